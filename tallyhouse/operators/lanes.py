@@ -1,0 +1,70 @@
+"""The step of `admission` that runs inside a task. It streams its input batch by batch."""
+
+import sys
+from collections import Counter
+from collections.abc import Iterator
+from itertools import groupby, islice
+from operator import itemgetter
+
+import pyarrow as pa
+from pyspark import cloudpickle
+
+_OUTPUT_ROWS = 10_000
+
+# Tasks receive this code with their work, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn legs sorted by lane and seq into (seq, undecided) for each request not accepted."""
+    verdicts = _verdicts(_legs(batches))
+    while chunk := list(islice(verdicts, _OUTPUT_ROWS)):
+        seq, undecided = zip(*chunk, strict=True)
+        yield pa.record_batch({"seq": pa.array(seq, pa.int64()), "undecided": pa.array(undecided)})
+
+
+def _verdicts(legs: Iterator[tuple]) -> Iterator[tuple[int, bool]]:
+    for _, lane in groupby(legs, itemgetter(0)):
+        raised, lowered = Counter(), Counter()
+        for seq, request in groupby(lane, itemgetter(1)):
+            certain, possible, moves = True, True, []
+            for _, _, pot, delta, checked, low, high in request:
+                moves.append((pot, delta))
+                if checked:
+                    certain = certain and low + raised[pot] >= 0
+                    possible = possible and high - lowered[pot] >= 0
+            if not certain:
+                yield seq, possible
+            if certain or not possible:
+                # A credit that arrives, or a debit that stays, lifts the worst case of later
+                # checks. The opposite lowers their best case.
+                for pot, delta in moves:
+                    (raised if (delta > 0) == certain else lowered)[pot] += abs(delta)
+
+
+def _legs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        lane, seq, delta, low, high, *pot = batch.columns
+        yield from zip(
+            _values(lane),
+            _values(seq),
+            zip(*map(_values, pot), strict=True),
+            _cents(delta),
+            _values(low.is_valid()),
+            _cents(low),
+            _cents(high),
+            strict=True,
+        )
+
+
+def _values(column: pa.Array) -> list:
+    return column.to_numpy(zero_copy_only=False).tolist()
+
+
+def _cents(column: pa.Array) -> list[int]:
+    """Exact integers for a decimal column, also beyond 64 bits; 0 for null."""
+    unscaled = column.view(pa.decimal128(38, 0))
+    try:
+        return _values(unscaled.cast(pa.int64()).fill_null(0))
+    except pa.ArrowInvalid:
+        return [int(value or 0) for value in unscaled.to_pylist()]
