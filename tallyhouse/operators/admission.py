@@ -21,22 +21,22 @@ and leaves the working set, which shrinks quickly. A long chain of requests that
 one before would still cost a pass per link, so later passes give a bounded number of the oldest
 undecided legs a lane of their own. They depend on nothing outside it and are all decided.
 
-The bounds come from sliced windows and lanes are split by range, so a busy pot is shared by tasks.
+Busy pots and lanes are cut into slices of the queue, so many tasks share them.
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import TOTAL
 from tallyhouse.operators import lanes
-from tallyhouse.operators.ordered import SlicedWindow, running_sum
+from tallyhouse.operators.ordered import SLICE, SlicedWindow, running_sum
 from tallyhouse.session import SERIAL_ROWS, setting
 from tallyhouse.sources.scratch import materialize
 
-_OLDEST_LANE = -(2**63)
+_OLDEST_LANE = 0
 _CUTOFF_SAMPLES = 100
 
 
@@ -44,44 +44,44 @@ class Admission:
     """The decided queue. `refused` holds the `seq` of every refused request."""
 
     def __init__(self, legs: DataFrame, pot: Sequence[str]):
-        self._pot = list(pot)
         amounts = (F.col(name).cast(TOTAL) for name in ("delta", "slack"))
         numbers = (F.col(name).cast("bigint") for name in ("seq", "lane"))
-        self._legs = materialize(legs.select(*numbers, *pot, *amounts))
-        self._window = self._window_over(self._legs)
+        self._queue = _Queue(legs.select(*numbers, *pot, *amounts), pot)
         self.refused = self._decide()
 
     def checks(self) -> DataFrame:
         """The legs that have a slack, with `moved`: what accepted requests added to the pot before."""
-        marked = self._legs.join(self.refused.withColumn("refused", F.lit(True)), "seq", "left")
-        moved = running_sum(F.when(F.col("refused").isNull(), F.col("delta")))
-        return (
-            self._window.earlier(marked, moved=moved)
-            .filter(F.col("slack").isNotNull())
-            .select("seq", *self._pot, "moved")
-        )
+        marked = self._queue.legs.join(self.refused.withColumn("refused", F.lit(True)), "seq", "left")
+        moved = running_sum(F.when(F.isnull("refused"), F.col("delta")))
+        totals = self._queue.by_pot.earlier(marked, moved=moved)
+        return totals.filter(F.isnotnull("slack")).select("seq", *self._queue.pot, "moved")
 
     def _decide(self) -> DataFrame:
-        legs, window = self._legs, self._window
-        bounded = self._with_bounds(legs.withColumn("undecided", F.lit(True)), window)
-        oldest, refused = F.lit(False), []
-        while True:
-            verdicts = materialize(self._walk_lanes(bounded, oldest))
-            refused.append(verdicts.filter(~F.col("undecided")).select("seq"))
-            if verdicts.filter("undecided").isEmpty():
-                return reduce(DataFrame.union, refused)
-            judged = legs.drop("low", "high").join(verdicts, "seq", "left")
-            legs = bounded = materialize(self._with_bounds(judged, window))
-            window, oldest = self._window_over(legs), _among_oldest(legs)
-
-    def _window_over(self, legs: DataFrame) -> SlicedWindow:
+        queue = self._queue
+        bounded = queue.bounded(queue.legs.withColumn("undecided", F.lit(True)))
+        passes = [queue.walk(bounded, oldest=F.lit(False))]
+        while not passes[-1].filter("undecided").isEmpty():
+            queue = _Queue(queue.bounded(queue.legs.join(passes[-1], "seq", "left")), queue.pot)
+            passes.append(queue.walk(queue.legs, queue.among_oldest()))
+        return reduce(DataFrame.union, passes).filter(~F.col("undecided")).select("seq")
+
+
+class _Queue:
+    """The stored legs of the requests that one pass works on."""
+
+    def __init__(self, legs: DataFrame, pot: Sequence[str]):
+        self.legs, self.pot = materialize(legs), pot
+        self._size = self.legs.count()
+
+    @cached_property
+    def by_pot(self) -> SlicedWindow:
         """A request's check comes before its own other legs on the same pot."""
-        return SlicedWindow(legs, self._pot, ["seq", F.isnull("slack")])
+        return SlicedWindow(self.legs, self.pot, ["seq", F.isnull("slack")], self._size)
 
-    def _with_bounds(self, legs: DataFrame, window: SlicedWindow) -> DataFrame:
+    def bounded(self, legs: DataFrame) -> DataFrame:
         """Keep the undecided legs and bound their checks. `undecided` is null on accepted legs."""
         undecided, delta = F.col("undecided"), F.col("delta")
-        totals = window.earlier(
+        totals = self.by_pot.earlier(
             legs,
             accepted=running_sum(F.when(undecided.isNull(), delta)),
             may_leave=running_sum(F.when(undecided & (delta < 0), delta)),
@@ -91,36 +91,32 @@ class Admission:
         return totals.filter(undecided).select(
             "seq",
             "lane",
-            *self._pot,
+            *self.pot,
             "delta",
             slack.alias("slack"),
             (slack + F.col("may_leave")).alias("low"),
             (slack + F.col("may_arrive")).alias("high"),
         )
 
-    def _walk_lanes(self, legs: DataFrame, oldest: Column) -> DataFrame:
-        """The requests that are not accepted, and whether each is undecided rather than refused."""
-        routed = legs.filter(oldest | F.col("slack").isNotNull()).select(
-            F.when(oldest, _OLDEST_LANE).otherwise(F.col("lane")).alias("lane"),
-            "seq",
-            "delta",
-            "low",
-            "high",
-            *self._pot,
+    def walk(self, bounded: DataFrame, oldest: Column) -> DataFrame:
+        """The requests that are not accepted, and whether each is `undecided` rather than refused."""
+        by_lane = SlicedWindow(self.legs, ["lane"], ["seq"], self._size)
+        routed = by_lane.sliced(bounded.filter(oldest | F.isnotnull("slack"))).withColumn(
+            "lane", F.when(oldest, _OLDEST_LANE).otherwise(F.xxhash64("lane", SLICE))
         )
-        return (
-            routed.repartitionByRange("lane", F.when(~oldest, F.col("seq")))
+        return materialize(
+            routed.select("lane", "seq", "delta", "low", "high", *self.pot)
+            .repartition("lane")
             .sortWithinPartitions("lane", "seq")
             .mapInArrow(lanes.walk, "seq bigint, undecided boolean")
         )
 
-
-def _among_oldest(legs: DataFrame) -> Column:
-    """A test for the front of the queue: about as many legs as one task may take."""
-    limit, size = setting(legs.sparkSession, SERIAL_ROWS), legs.count()
-    if size <= limit:
-        return F.lit(True)
-    samples = min(_CUTOFF_SAMPLES, limit)
-    front = legs.select("seq").sample(samples / limit, seed=0).orderBy("seq").limit(samples)
-    cutoff = front.agg(F.max("seq")).first()[0]
-    return F.lit(False) if cutoff is None else F.col("seq") < cutoff
+    def among_oldest(self) -> Column:
+        """A test for the front of the queue: about as many legs as one task may take."""
+        limit = setting(self.legs.sparkSession, SERIAL_ROWS)
+        if self._size <= limit:
+            return F.lit(True)
+        samples = min(_CUTOFF_SAMPLES, limit)
+        front = self.legs.select("seq").sample(samples / limit, seed=0).orderBy("seq").limit(samples)
+        cutoff = front.agg(F.max("seq")).first()[0]
+        return F.lit(False) if cutoff is None else F.col("seq") < cutoff

@@ -1,9 +1,9 @@
 """Running totals, previous rows, row numbers and ranks that never hold a large group in one task.
 
 A plain window sends each group to a single task, and an order without groups sends it everything.
-Here a small sample picks cut points in (group, order), which divide the rows into even slices. The
-window runs inside each slice. Only a group that touches a cut can span slices, so what one slice
-passes on to the next is a table of at most two rows per slice, however large the input is.
+Here a small sample finds the large groups and picks cut points that divide them into even slices.
+The window runs inside each slice. What a slice passes on to the later ones is a single row, so that
+table can be broadcast however large the input is, and the rows themselves are shuffled only once.
 
 Orders are lists of ascending expressions with nulls first; `nulls_last` and `descending` build the
 others. The input is scanned more than once, so materialize it first if it is costly to compute.
@@ -23,6 +23,8 @@ from tallyhouse.session import SLICE_ROWS, setting, shuffle_partitions
 
 Order = Sequence[Column | str]
 
+SLICE = "_slice"
+
 # These bound the sample, the cut points and the broadcast table of carried totals.
 MAX_SLICES = 20_000
 SAMPLES_PER_SLICE = 24
@@ -64,42 +66,31 @@ def descending(whole_number: Column | str) -> Column:
 
 
 class SlicedWindow:
-    """Groups and an order, with cut points sampled from `rows`.
+    """Groups and an order, with cut points sampled from `rows`, of which there are `size`.
 
     The cuts affect only the balance of the work, so one instance serves any rows with the same
-    columns. Grouped rows that fit into a single slice are not cut at all.
+    columns. If no group is larger than a slice, this is a plain window.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Order):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Order, size: int | None = None):
         self._keys = list(keys)
         self._order = [F.col(part) if isinstance(part, str) else part for part in order]
         self._group = F.struct(*keys) if keys else F.lit(0)
-        self._position = F.struct(
-            self._group.alias("group"),
-            *(part.alias(f"order_{number}") for number, part in enumerate(self._order)),
-        )
-        spark, size = rows.sparkSession, rows.count()
+        # The digest leads, so that most comparisons of two positions end at their first field.
+        parts = (part.alias(f"order_{number}") for number, part in enumerate(self._order))
+        self._position = F.struct(F.xxhash64(self._group).alias("digest"), *parts)
+        spark, size = rows.sparkSession, rows.count() if size is None else size
         most = min(SLICES_PER_TASK * shuffle_partitions(spark), MAX_SLICES)
         fewest = 1 if keys else SLICES_PER_TASK
         self._slices = min(max(ceil(size / setting(spark, SLICE_ROWS)), fewest), most)
-        self._cuts = self._sample_cuts(rows, size) if self._slices > 1 else None
+        self._cuts, self._cut_groups = self._sample_cuts(rows, size) if self._slices > 1 else (None, [])
 
     def earlier(self, rows: DataFrame, **totals: Total) -> DataFrame:
         """Add each named total over the rows that come before a row in its group."""
-        if self._cuts is None:
-            before = _before(self._keys, self._order)
-            return rows.withColumns(
-                {
-                    name: total.combine(total.aggregate(total.value).over(before), F.lit(None))
-                    for name, total in totals.items()
-                }
-            )
-        sliced = self._sliced(rows)
-        before = _before([*self._keys, "_slice"], self._order)
-        inside = sliced.withColumns(
-            {name: total.aggregate(total.value).over(before) for name, total in totals.items()}
-        )
-        return _add_carried(inside, sliced, totals)
+        sliced = self.sliced(rows)
+        before = _before([*self._keys, SLICE], self._order)
+        inside = sliced.withColumns({name: total.aggregate(total.value).over(before) for name, total in totals.items()})
+        return self._add_carried(inside, sliced, totals)
 
     def rank(self, rows: DataFrame, name: str, spread_by: str) -> DataFrame:
         """Add 1 plus the number of rows of the group that come strictly before a row.
@@ -107,46 +98,67 @@ class SlicedWindow:
         A value that many rows share ends up as a cut and gets a slice of its own. Its rows all tie,
         so they are spread over tasks by the column `spread_by`.
         """
-        if self._cuts is None:
-            whole = Window.partitionBy(*self._keys).orderBy(*self._order)
-            return rows.withColumn(name, F.rank().over(whole).cast("bigint"))
-        sliced = self._sliced(rows)
-        salt = F.when(F.col("_slice") % 2 == 1, F.pmod(F.xxhash64(spread_by), F.lit(self._slices)))
-        part = Window.partitionBy(*self._keys, "_slice", salt).orderBy(*self._order)
-        inside = sliced.withColumn(name, F.rank().over(part))
-        return _add_carried(inside, sliced, {name: running_sum(F.lit(1))})
-
-    def _sample_cuts(self, rows: DataFrame, size: int) -> Column:
-        """A sorted literal array of fewer positions than there are slices."""
+        sliced = self.sliced(rows)
+        salt = F.when(F.col(SLICE) % 2 == 1, F.pmod(F.xxhash64(spread_by), F.lit(self._slices)))
+        part = Window.partitionBy(*self._keys, SLICE, salt).orderBy(*self._order)
+        inside = sliced.withColumn(name, F.rank().over(part).cast("bigint"))
+        return self._add_carried(inside, sliced, {name: running_sum(F.lit(1))})
+
+    def sliced(self, rows: DataFrame) -> DataFrame:
+        """Add the column `SLICE`, which ascends with the order and is odd for rows exactly on a cut."""
+        if not self._cut_groups:
+            return rows.withColumn(SLICE, F.lit(0))
+        # A binary search, with one projection per step so that it stays in generated code.
+        position, below = F.col("_position"), F.col("_below")
+        search = rows.withColumns({"_position": F.when(self._is_cut(), self._position), "_below": F.lit(0)})
+        for power in reversed(range((self._slices - 1).bit_length())):
+            passed = position > F.get(self._cuts, below + (2**power - 1))
+            search = search.withColumn("_below", below + F.when(passed, 2**power).otherwise(0))
+        on_cut = F.when(position == F.get(self._cuts, below), 1).otherwise(0)
+        return search.select(*rows.columns, (2 * below + on_cut).alias(SLICE))
+
+    def _is_cut(self) -> Column:
+        digest = f"xxhash64(struct({', '.join(f'`{key}`' for key in self._keys)}))"
+        return F.expr(f"{digest} IN ({', '.join(map(str, self._cut_groups))})" if self._keys else "true")
+
+    def _sample_cuts(self, rows: DataFrame, size: int) -> tuple[Column, list[int]]:
+        """A sorted literal array of fewer positions than there are slices, and their groups' digests."""
         positions = rows.select(self._position.alias("position"))
         share = min(1.0, SAMPLES_PER_SLICE * self._slices / max(size, 1))
-        sample = positions.sample(share, seed=0).agg(F.sort_array(F.collect_list("position")).alias("all"))
-        spacing = F.size("all") / self._slices
-        evenly_spaced = F.transform(
-            F.sequence(F.lit(1), F.lit(self._slices - 1)),
-            lambda number: F.get("all", (number * spacing).cast("int")),
-        )
-        cuts = sample.select(documents.write(F.array_compact(evenly_spaced))).first()[0]
+        sample = positions.sample(share, seed=0).agg(F.sort_array(F.collect_list("position")).alias("sample"))
+
+        def sampled(slices: Column) -> Column:
+            return F.get("sample", (slices * F.size("sample") / self._slices).cast("int"))
+
+        def cut_if_large(number: Column) -> Column:
+            nearby = (sampled(number + offset)["digest"] for offset in (-0.5, 0.5))
+            return F.when(sampled(number + 0.0)["digest"].isin(*nearby), sampled(number + 0.0))
+
+        cuts = F.array_compact(F.transform(F.sequence(F.lit(1), F.lit(self._slices - 1)), cut_if_large))
+        chosen = sample.select(cuts.alias("cuts"))
+        text, groups = chosen.select(documents.write(F.col("cuts")), F.array_distinct("cuts.digest")).first()
         schema = ArrayType(positions.schema["position"].dataType)
-        return F.sort_array(F.from_json(F.lit(cuts), schema, documents.TIME_FORMAT))
-
-    def _sliced(self, rows: DataFrame) -> DataFrame:
-        """Add `_slice`, odd for rows exactly on a cut, and `_shared`, the group if it touches one."""
-        steps = [1 << power for power in reversed(range((self._slices - 1).bit_length()))]
-        cuts_below = F.aggregate(
-            F.lit(steps),
-            F.lit(0),
-            lambda found, step: F.when(
-                F.get(self._cuts, found + step - 1) < self._position, found + step
-            ).otherwise(found),
+        return F.sort_array(F.from_json(F.lit(text), schema, documents.TIME_FORMAT)), groups
+
+    def _add_carried(self, inside: DataFrame, sliced: DataFrame, totals: dict[str, Total]) -> DataFrame:
+        """Combine the totals inside each slice with those of the group's earlier slices."""
+        if not self._cut_groups:
+            alone = {name: total.combine(F.col(name), F.lit(None)) for name, total in totals.items()}
+            return inside.withColumns(alone).drop(SLICE)
+        parts = (
+            sliced.filter(self._is_cut())
+            .groupBy(self._group.alias("_group"), SLICE)
+            .agg(*(total.aggregate(total.value).alias(name) for name, total in totals.items()))
         )
-        index = F.col("_cuts_below")
-        lower, upper = F.get(self._cuts, index - 1), F.get(self._cuts, index)
-        touched = (F.when(cut["group"] == self._group, cut["group"]) for cut in (lower, upper))
-        return rows.withColumn("_cuts_below", cuts_below).select(
-            *rows.columns,
-            (2 * index + upper.eqNullSafe(self._position).cast("int")).alias("_slice"),
-            F.coalesce(*touched).alias("_shared"),
+        before = _before(["_group"], [SLICE])
+        so_far = (total.aggregate(name).over(before).alias(name) for name, total in totals.items())
+        carried = parts.select("_group", SLICE, F.struct(*so_far).alias("_carried"))
+        combined = {name: total.combine(F.col(name), F.col("_carried")[name]) for name, total in totals.items()}
+        return (
+            inside.withColumn("_group", self._group)
+            .join(F.broadcast(carried), ["_group", SLICE], "left")
+            .withColumns(combined)
+            .drop("_group", SLICE, "_carried")
         )
 
 
@@ -177,21 +189,3 @@ def rank_rows(
 
 def _before(keys: Sequence[str], order: Order) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _add_carried(inside: DataFrame, sliced: DataFrame, totals: dict[str, Total]) -> DataFrame:
-    """Combine the totals inside each slice with those of the group's earlier slices."""
-    parts = (
-        sliced.filter(F.col("_shared").isNotNull())
-        .groupBy("_shared", "_slice")
-        .agg(*(total.aggregate(total.value).alias(name) for name, total in totals.items()))
-    )
-    before = _before(["_shared"], ["_slice"])
-    so_far = (total.aggregate(name).over(before).alias(name) for name, total in totals.items())
-    carried = parts.select("_shared", "_slice", F.struct(*so_far).alias("_carried"))
-    combined = {name: total.combine(F.col(name), F.col("_carried")[name]) for name, total in totals.items()}
-    return (
-        inside.join(F.broadcast(carried), ["_shared", "_slice"], "left")
-        .withColumns(combined)
-        .drop("_shared", "_slice", "_carried")
-    )
