@@ -29,7 +29,7 @@ def or_zero(value: Column | str) -> Column:
 def quotient(dividend: Column, divisor: Column, places: int) -> Column:
     """`dividend / divisor` rounded once to `places` (at most 5); null if the divisor is zero.
 
-    Spark rounds a wide decimal quotient to six places, which can push 0.00499996 over a half.
+    Spark keeps only six places of a wide decimal quotient, which can push 0.00499996 over a half.
     Cutting the quotient off one place further, by removing the remainder, avoids that.
     """
     shift = 10 ** (places + 1)

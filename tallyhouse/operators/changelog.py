@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import first_true
 from tallyhouse.operators.joins import per_key
+from tallyhouse.operators.mutations import DELETED, Merge
 from tallyhouse.operators.ordered import descending, earlier, previous, running_max, running_min
 from tallyhouse.sources.scratch import materialize
 
@@ -62,29 +63,29 @@ def committed_changes(log: DataFrame, key: str) -> DataFrame:
     return changes.drop("fate").withColumnRenamed("end_seq", "commit_seq")
 
 
-def merge_changes(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """Apply committed changes. Only the last one per row matters, so they are reduced first.
+def net_effect(table: DataFrame, changes: DataFrame, key: str) -> Merge:
+    """What committed changes do to a table: only the last change of each row matters.
 
     Insert and update alike set the columns of `new_row`. A row's other columns are kept unless it
     was deleted on the way. `commit_seq` and `last_seq` tell which change last wrote a row.
     """
-    last = changes.groupBy(key).agg(
-        F.max(F.struct("commit_seq", "seq", "op", "new_row")).alias("_last"),
-        F.bool_or(F.col("op") == "delete").alias("_was_deleted"),
-    )
-    written = {name: F.col("_last.new_row")[name] for name in changes.schema["new_row"].dataType.names}
-    stamps = {"commit_seq": F.col("_last.commit_seq"), "last_seq": F.col("_last.seq")}
-    table = table.withColumns({name: F.lit(None).cast("bigint") for name in stamps if name not in table.columns})
-
-    def merged(name: str) -> Column:
-        changed = (written | stamps).get(name, F.when(~F.col("_was_deleted"), F.col(name)))
-        return F.when(F.col("_last").isNull(), F.col(name)).otherwise(changed).alias(name)
-
-    return (
-        table.join(last, key, "full")
-        .filter(~F.col("_last.op").eqNullSafe("delete"))
-        .select(*(F.col(key) if name == key else merged(name) for name in table.columns))
+    last = materialize(
+        changes.groupBy(key).agg(
+            F.max(F.struct("commit_seq", "seq", "op", "new_row")).alias("_last"),
+            F.bool_or(F.col("op") == "delete").alias("_was_deleted"),
+        )
     )
+    columns = {
+        **{name: F.when(~F.col("_was_deleted"), F.col(name)) for name in table.columns},
+        **{name: F.col("_last.new_row")[name] for name in changes.schema["new_row"].dataType.names},
+        key: F.col(key),
+        "commit_seq": F.col("_last.commit_seq"),
+        "last_seq": F.col("_last.seq"),
+        DELETED: F.col("_last.op") == "delete",
+    }
+    # Picking the touched rows first lets Spark leave a large table unshuffled for a few changes.
+    touched = last.join(table.join(last, key, "left_semi"), key, "left")
+    return Merge(touched.select(*(value.alias(name) for name, value in columns.items())), [key])
 
 
 def row_history(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Join helpers that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,10 +59,21 @@ def full_join(children: DataFrame, parents: DataFrame, keys: Sequence[str]) -> D
     return _plus_childless(children.join(parents, list(keys), "left"), parents, children, keys)
 
 
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all parts, matched by column name. A column that a part lacks is null there."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+
 def unseen(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The `rows` whose key `stored` lacks, reading only the part of it in their key range."""
-    low, high = rows.agg(F.min(key), F.max(key)).first()
-    return rows.join(stored.select(key).filter(F.col(key).between(low, high)), key, "left_anti")
+    """The `rows` whose key is not among the unique keys of `stored`, a table that keeps growing.
+
+    Only its part in their key range is read, and for few enough rows none of it is shuffled.
+    """
+    low, high, size = rows.agg(F.min(key), F.max(key), F.count("*")).first()
+    seen = stored.select(key).filter(F.col(key).between(low, high))
+    if size <= setting(rows.sparkSession, BROADCAST_ROWS):
+        seen = F.broadcast(seen.join(F.broadcast(rows.select(key)), key, "left_semi"))
+    return rows.join(seen, key, "left_anti")
 
 
 def _plus_childless(joined: DataFrame, parents: DataFrame, children: DataFrame, keys: Sequence[str]) -> DataFrame:

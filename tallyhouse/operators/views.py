@@ -85,7 +85,6 @@ class StoredView:
         if not versions.groupBy("_fresh", *keys).count().filter(F.col("count") > 1).isEmpty():
             raise ConstraintViolation(f"{', '.join(keys)} is not a unique key of {self.name}")
         changes = materialize(mutations.difference(stored, fresh, keys))
-        arriving = changes.filter(F.col("new").isNotNull()).select("new.*")
-        merged = mutations.without_keys(stored, changes, keys).unionByName(arriving)
-        self.warehouse.publish({self.name: merged})
+        rows = changes.select(F.coalesce("new", "old").alias("row"), F.isnull("new").alias(mutations.DELETED))
+        self.warehouse.publish(merge={self.name: mutations.Merge(rows.select("row.*", mutations.DELETED), keys)})
         return changes

@@ -24,9 +24,7 @@ def merge_log(warehouse: Warehouse, log: DataFrame) -> None:
     ended = changelog.transaction_ends(log)
     changes = changelog.committed_changes(log, "account_id")
     warehouse.publish(
-        replace={
-            "bank_accounts": changelog.merge_changes(warehouse.read("bank_accounts"), changes, "account_id"),
-            HELD: log.join(ended, "txn_id", "left_anti"),
-        },
+        replace={HELD: log.join(ended, "txn_id", "left_anti")},
         append={ENDED: ended},
+        merge={"bank_accounts": changelog.net_effect(warehouse.read("bank_accounts"), changes, "account_id")},
     )

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import on_days
 from tallyhouse.functions.money import BALANCE, or_zero, total
 from tallyhouse.operators.joins import per_key
-from tallyhouse.policy import REPORT_DATE
+from tallyhouse.operators.mutations import Merge
+
+ACCOUNT_DAY = ["account_id", "transfer_date"]
 
 
 def completed(ledger: DataFrame) -> DataFrame:
@@ -23,7 +25,7 @@ def completed_transfers(ledger: DataFrame) -> DataFrame:
 
 def sent(ledger: DataFrame) -> DataFrame:
     """Completed rows that have a sender, which is renamed `account_id`."""
-    return completed(ledger).withColumnRenamed("from_account_id", "account_id").dropna(subset="account_id")
+    return completed(ledger).withColumnRenamed("from_account_id", "account_id").filter(F.isnotnull("account_id"))
 
 
 def between(ledger: DataFrame, first: date, last: date) -> DataFrame:
@@ -31,15 +33,15 @@ def between(ledger: DataFrame, first: date, last: date) -> DataFrame:
     return ledger.filter(on_days(F.col("created_at"), first, last))
 
 
-def daily_outflows(ledger: DataFrame) -> DataFrame:
-    """Per `account_id` and `transfer_date`: `transfer_count` and `outflow_kzt` of what it sent."""
-    dated = sent(completed_transfers(ledger)).dropna(subset="created_at")
-    return per_key(
-        dated.withColumn("transfer_date", F.to_date("created_at")),
-        ["account_id", "transfer_date"],
-        F.count("*").alias("transfer_count"),
-        total("amount_kzt").alias("outflow_kzt"),
-    )
+def limited_transfers(ledger: DataFrame) -> DataFrame:
+    """The rows that count toward the daily limit of an `account_id` on a `transfer_date`."""
+    return sent(completed_transfers(ledger)).withColumn("transfer_date", F.to_date("created_at"))
+
+
+def daily_outflows(transfers: DataFrame) -> DataFrame:
+    """The `transfer_count` and `outflow_kzt` of `limited_transfers` per account and date."""
+    figures = F.count("*").alias("transfer_count"), total("amount_kzt").alias("outflow_kzt")
+    return per_key(transfers.filter(F.isnotnull("transfer_date")), ACCOUNT_DAY, *figures)
 
 
 def owned_accounts(accounts: DataFrame, customers: DataFrame) -> DataFrame:
@@ -66,11 +68,10 @@ def distinct_requests(requests: DataFrame, kind: str, *columns: str) -> DataFram
     return requests.filter(F.col("kind") == kind).select("request_id", *columns).distinct()
 
 
-def requested_days(requests: DataFrame) -> tuple[date, date]:
-    """The first and last day with a request; any one day if there are no requests."""
+def on_requested_days(transfers: DataFrame, requests: DataFrame) -> DataFrame:
+    """The rows whose `transfer_date` lies from the first to the last day with a request."""
     day = F.to_date("requested_at")
-    first, last = requests.agg(F.min(day), F.max(day)).first()
-    return first or REPORT_DATE, last or REPORT_DATE
+    return transfers.filter(F.col("transfer_date").between(*requests.agg(F.min(day), F.max(day)).first()))
 
 
 def postings(movements: DataFrame) -> DataFrame:
@@ -90,8 +91,8 @@ def postings(movements: DataFrame) -> DataFrame:
     )
 
 
-def after_postings(accounts: DataFrame, sums: DataFrame) -> DataFrame:
-    """The accounts with `postings` applied. A null balance stays null."""
-    balance = F.col("balance") - or_zero("debited") + or_zero("credited")
-    posted = accounts.join(sums, "account_id", "left").withColumn("balance", balance.cast(BALANCE))
-    return posted.select(*accounts.columns)
+def new_balances(accounts: DataFrame, sums: DataFrame) -> Merge:
+    """The accounts that `postings` touch, with those applied. A null balance stays null."""
+    balance = F.col("balance") - F.col("debited") + F.col("credited")
+    posted = accounts.join(sums, "account_id").withColumn("balance", balance.cast(BALANCE))
+    return Merge(posted.select(*accounts.columns), ["account_id"])

@@ -1,14 +1,13 @@
 """The insert feed: lines of JSON, each meant for one of five tables."""
 
-from collections.abc import Iterable
-from functools import reduce
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import documents
 from tallyhouse.functions.text import first_true
-from tallyhouse.operators.constraints import row_fault
+from tallyhouse.operators.constraints import rejected, row_fault
 from tallyhouse.operators.mutations import default_of
 from tallyhouse.sources.specs import Field, ForeignKey, TableSpec
 
@@ -89,32 +88,54 @@ TARGETS = (*SHOP, HIRES)
 LINE = ("line_id", "statement_id", "target", "row_json")
 
 
-def distinct_lines(feed: DataFrame, spec: TableSpec) -> DataFrame:
-    """The lines for one table, once however often they were delivered."""
-    return feed.filter(F.col("target") == spec.name).select(*LINE).distinct()
+def distinct_lines(feed: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
+    """The lines for the given tables, once however often they were delivered."""
+    return feed.filter(F.col("target").isin([spec.name for spec in specs])).select(*LINE).distinct()
 
 
-def parse_lines(lines: DataFrame, spec: TableSpec, defaults: bool = True) -> DataFrame:
-    """The lines for one table with their typed values and the `fault` that each has on its own.
+def parse_lines(lines: DataFrame, specs: Sequence[TableSpec], defaults: bool = True) -> DataFrame:
+    """Add each line's typed values, and the `fault` that it has on its own. Works on a stream too.
 
-    The fault is `malformed` if the line is no JSON object, `bad_type` if the value named by `misfit`
-    does not fit its column, or else what the table's row rules find. With `defaults`, a column that
-    the line leaves out takes its default; an explicit null never does.
+    There is a column for each field of any of the tables. The fault is `unknown_target` if the line
+    is for none of them, `malformed` if it is no JSON object, `bad_type` if the value named by
+    `misfit` does not fit its column, or else what the table's row rules find. With `defaults`, a
+    column that the line leaves out takes its default; an explicit null never does.
     """
+    names = list(dict.fromkeys(name for spec in specs for name in spec.columns))
     text, row = F.col("row_json"), F.col("_row")
-    values = {column.name: documents.typed(row[column.name], column.type) for column in spec.fields}
-    misfit = first_true({name: row[name].isNotNull() & value.isNull() for name, value in values.items()})
-    for column in spec.fields:
-        if defaults and column.default:
-            omitted = ~F.array_contains(F.json_object_keys(text), column.name)
-            values[column.name] = F.coalesce(values[column.name], F.when(omitted, default_of(column)))
-    own = lines.filter(F.col("target") == spec.name)
-    parsed = documents.parse_once(own, "_row", documents.literals(text, spec.columns))
-    typed = parsed.withColumns({**values, "misfit": misfit})
-    fault = first_true({"malformed": row.isNull(), "bad_type": F.isnotnull("misfit")})
-    return typed.select(*LINE, *spec.columns, "misfit", F.coalesce(fault, row_fault(spec)).alias("fault"))
-
-
-def all_lines(parsed: Iterable[DataFrame], *extra: str) -> DataFrame:
-    """The raw text, the fault and any `extra` columns of the lines of several tables, together."""
-    return reduce(DataFrame.union, (rows.select(*LINE, "fault", *extra) for rows in parsed))
+
+    def value(column: Field) -> Column:
+        read = documents.typed(row[column.name], column.type)
+        if not (defaults and column.default):
+            return read
+        return F.coalesce(read, F.when(~F.array_contains(F.json_object_keys(text), column.name), default_of(column)))
+
+    def misfit(spec: TableSpec) -> Column:
+        return first_true({name: F.expr(f"_row.{name} IS NOT NULL AND {name} IS NULL") for name in spec.columns})
+
+    def by_target(choices: dict[str, Column]) -> Column:
+        return F.coalesce(*(F.when(F.col("target") == name, choice) for name, choice in choices.items()))
+
+    values = {name: by_target({s.name: value(s[name]) for s in specs if name in s.columns}) for name in names}
+    unreadable = {
+        "unknown_target": ~F.col("target").isin([spec.name for spec in specs]),
+        "malformed": row.isNull(),
+        "bad_type": F.isnotnull("misfit"),
+    }
+    return (
+        documents.parse_once(lines, "_row", documents.literals(text, names))
+        .withColumns(values)
+        .withColumn("misfit", by_target({spec.name: misfit(spec) for spec in specs}))
+        .withColumn("fault", F.coalesce(first_true(unreadable), by_target({s.name: row_fault(s) for s in specs})))
+        .drop("_row")
+    )
+
+
+def sound(parsed: DataFrame, spec: TableSpec) -> DataFrame:
+    """The id and typed values of the lines for one table that have no fault."""
+    return parsed.filter(F.isnull("fault") & (F.col("target") == spec.name)).select("line_id", *spec.columns)
+
+
+def quarantined(parsed: DataFrame) -> DataFrame:
+    """The raw text and reason of the lines with a fault."""
+    return rejected(parsed).select(*LINE, "fault", "misfit")

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.constraints import rejected
 from tallyhouse.operators.joins import per_key
 from tallyhouse.operators.mutations import insert
 from tallyhouse.operators.ordered import number_rows
 from tallyhouse.operators.uniqueness import first_wins
-from tallyhouse.plans.loads.feed import HIRES, LINE, distinct_lines, parse_lines
+from tallyhouse.plans.loads.feed import HIRES, distinct_lines, parse_lines, quarantined, sound
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import EMPLOYEES
 from tallyhouse.sources.warehouse import Warehouse
@@ -25,7 +24,7 @@ def coerce_hire_rows(spark: SparkSession, input_dir: str, output_dir: str | None
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
     lines = hire_lines(warehouse, defaults=False)
-    warehouse.publish({"typed_hires": sound(lines), QUARANTINE: quarantined(lines)})
+    warehouse.publish({"typed_hires": sound(lines, HIRES), QUARANTINE: quarantined(lines)})
     values = (F.when(F.isnull("fault"), F.col(name)).alias(name) for name in HIRES.columns)
     return lines.select("line_id", F.coalesce("misfit", "fault").alias("fault"), *values)
 
@@ -64,17 +63,7 @@ def hire_if_absent(spark: SparkSession, input_dir: str, output_dir: str | None =
 
 def hire_lines(warehouse: Warehouse, defaults: bool = True) -> DataFrame:
     """The feed's distinct lines for the employees, parsed once."""
-    return materialize(parse_lines(distinct_lines(warehouse.read("insert_feed"), HIRES), HIRES, defaults))
-
-
-def sound(lines: DataFrame) -> DataFrame:
-    """The id and typed values of the hire lines without a fault."""
-    return lines.filter(F.isnull("fault")).select("line_id", *HIRES.columns)
-
-
-def quarantined(lines: DataFrame) -> DataFrame:
-    """The raw text and reason of the hire lines with a fault."""
-    return rejected(lines).select(*LINE, "fault", "misfit")
+    return materialize(parse_lines(distinct_lines(warehouse.read("insert_feed"), [HIRES]), [HIRES], defaults))
 
 
 def with_employee_ids(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
@@ -84,8 +73,8 @@ def with_employee_ids(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
 
 def _undecided(warehouse: Warehouse, lines: DataFrame, record: str) -> DataFrame:
     if not warehouse.has(record):
-        return sound(lines)
-    return materialize(sound(lines).join(warehouse.read(record), "line_id", "left_anti"))
+        return sound(lines, HIRES)
+    return materialize(sound(lines, HIRES).join(warehouse.read(record), "line_id", "left_anti"))
 
 
 def _publish(warehouse: Warehouse, lines: DataFrame, hired: DataFrame, record: dict[str, DataFrame]) -> None:

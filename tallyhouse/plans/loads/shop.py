@@ -1,13 +1,11 @@
 """Loads of the four shop tables from the insert feed."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.constraints import accepted, judge_load, rejected
-from tallyhouse.plans.loads.feed import SHOP, all_lines, distinct_lines, parse_lines
-from tallyhouse.session import concurrently
+from tallyhouse.operators.constraints import accepted, judge_load
+from tallyhouse.operators.joins import union_all
+from tallyhouse.plans.loads.feed import SHOP, distinct_lines, parse_lines, quarantined, sound
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -18,12 +16,17 @@ def load_shop_tables(spark: SparkSession, input_dir: str, output_dir: str | None
     Publishes `shop_<table>` and `shop_quarantine`, and returns each line's outcome.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    judged = judge_load(SHOP, _parsed(warehouse), "line_id")
-    _publish(warehouse, "shop", judged)
-    sound = F.isnull("fault")
-    keyed = (judged[spec.name].withColumn("row_key", F.when(sound, F.col(spec.key[0]))) for spec in SHOP)
-    return all_lines(keyed, "row_key").select(
-        "line_id", "target", F.coalesce("fault", F.lit("accepted")).alias("outcome"), "row_key"
+    feed = warehouse.read("insert_feed")
+    offered = {spec.name: parse_lines(distinct_lines(feed, [spec]), [spec]) for spec in SHOP}
+    judged = judge_load(SHOP, offered, "line_id")
+    lines = union_all(judged[spec.name].withColumn("row_key", F.col(spec.key[0])) for spec in SHOP)
+    tables = {f"shop_{spec.name}": accepted(judged[spec.name], spec) for spec in SHOP}
+    warehouse.publish({**tables, "shop_quarantine": quarantined(lines)})
+    return lines.select(
+        "line_id",
+        "target",
+        F.coalesce("fault", F.lit("accepted")).alias("outcome"),
+        F.when(F.isnull("fault"), F.col("row_key")).alias("row_key"),
     )
 
 
@@ -33,31 +36,18 @@ def load_statements_strict(spark: SparkSession, input_dir: str, output_dir: str
     Publishes `strict_<table>` and `strict_quarantine`, and returns each statement's result.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    parsed = _parsed(warehouse)
-    stored = concurrently(spark, (partial(materialize, rows) for rows in parsed.values()))
-    faulty_line = F.when(F.isnotnull("fault"), F.col("line_id"))
+    lines = materialize(parse_lines(distinct_lines(warehouse.read("insert_feed"), SHOP), SHOP))
     statements = materialize(
-        all_lines(stored)
-        .groupBy("statement_id")
-        .agg(
+        lines.groupBy("statement_id").agg(
             F.count("*").alias("line_count"),
             F.count("fault").alias("faulty_count"),
-            F.min(faulty_line).alias("first_faulty_line_id"),
+            F.min(F.when(F.isnotnull("fault"), F.col("line_id"))).alias("first_faulty_line_id"),
             (F.count("fault") == 0).alias("loaded"),
         )
     )
-    failed = statements.filter(~F.col("loaded")).select("statement_id", "loaded")
-    fault = F.coalesce("fault", F.when(~F.col("loaded"), "statement_failed"))
-    judged = (rows.join(failed, "statement_id", "left").withColumn("fault", fault) for rows in stored)
-    _publish(warehouse, "strict", dict(zip(parsed, judged, strict=True)))
+    failed = statements.filter(~F.col("loaded"))
+    loaded = lines.join(failed, "statement_id", "left_anti")
+    held_back = lines.join(failed, "statement_id", "left_semi").fillna({"fault": "statement_failed"})
+    tables = {f"strict_{spec.name}": sound(loaded, spec).drop("line_id") for spec in SHOP}
+    warehouse.publish({**tables, "strict_quarantine": quarantined(held_back)})
     return statements
-
-
-def _parsed(warehouse: Warehouse) -> dict[str, DataFrame]:
-    feed = warehouse.read("insert_feed")
-    return {spec.name: parse_lines(distinct_lines(feed, spec), spec) for spec in SHOP}
-
-
-def _publish(warehouse: Warehouse, prefix: str, judged: dict[str, DataFrame]) -> None:
-    tables = {f"{prefix}_{spec.name}": accepted(judged[spec.name], spec) for spec in SHOP}
-    warehouse.publish({**tables, f"{prefix}_quarantine": rejected(all_lines(judged.values()))})

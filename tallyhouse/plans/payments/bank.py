@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import per_key
 from tallyhouse.plans.currency.rates import RateHistory
-from tallyhouse.plans.ledger import by_number
+from tallyhouse.plans.ledger import by_number, limited_transfers
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
 
 SUCCESS = "00000"
@@ -15,18 +16,32 @@ SUCCESS = "00000"
 
 @dataclass(frozen=True)
 class Bank:
-    """Accounts, customers, rates and ledger as of one release."""
+    """Accounts, customers, rates, and the `transfers` that have used up daily limits so far."""
 
     accounts: DataFrame
     customers: DataFrame
-    ledger: DataFrame
     rates: RateHistory
+    transfers: DataFrame
 
     @classmethod
-    def read(cls, warehouse: Warehouse, rates: RateHistory | None = None) -> "Bank":
-        """The current tables. Pass `rates` to reuse a history that is already prepared."""
-        tables = map(warehouse.read, ("bank_accounts", "bank_customers", "bank_transactions"))
-        return cls(*tables, rates or RateHistory(warehouse.read("exchange_rates")))
+    def read(cls, warehouse: Warehouse) -> "Bank":
+        """The bank as the warehouse holds it now."""
+        return cls(
+            accounts=warehouse.read("bank_accounts"),
+            customers=warehouse.read("bank_customers"),
+            rates=RateHistory(warehouse.read("exchange_rates")),
+            transfers=limited_transfers(warehouse.read("bank_transactions")),
+        )
+
+    def named_in(self, requests: DataFrame) -> "Bank":
+        """Only what concerns the senders and receivers of some stored requests.
+
+        For a small batch, Spark then scans the bank's large tables without shuffling them.
+        """
+        numbers = requests.select(F.explode(F.array("from_account_number", "to_account_number"))).distinct()
+        accounts = materialize(self.accounts.join(numbers.toDF("account_number"), "account_number", "left_semi"))
+        customers = self.customers.join(accounts.select("customer_id").distinct(), "customer_id", "left_semi")
+        return Bank(accounts, customers, self.rates, self.transfers.join(accounts, "account_id", "left_semi"))
 
     def parties(self) -> DataFrame:
         """A lookup by account number of everything that the rules ask about a payer or receiver."""

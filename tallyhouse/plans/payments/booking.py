@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import unseen
-from tallyhouse.plans.currency.rates import RateHistory
-from tallyhouse.plans.ledger import after_postings, postings
+from tallyhouse.plans.ledger import new_balances, postings
 from tallyhouse.plans.payments import journal
 from tallyhouse.plans.payments.bank import SUCCESS, Bank
 from tallyhouse.session import concurrently
@@ -18,13 +17,8 @@ from tallyhouse.sources.warehouse import Warehouse
 OUTCOMES = "payment_outcomes"
 
 
-def book_requests(
-    warehouse: Warehouse,
-    requests: DataFrame,
-    kinds: Collection[str] = journal.KINDS,
-    rates: RateHistory | None = None,
-) -> None:
-    """Settle the requests that have no stored outcome yet, against the warehouse's current state.
+def book_requests(warehouse: Warehouse, requests: DataFrame, kinds: Collection[str], bank: Bank | None = None) -> None:
+    """Settle the requests that have no stored outcome yet, by default against the whole stored bank.
 
     Outcomes, balances, ledger rows and audit records appear in one release. Readers therefore never
     see a debit without its credit, and a run that stopped earlier has posted nothing.
@@ -37,7 +31,7 @@ def book_requests(
     entries, last_transaction_id, last_log_id = concurrently(
         warehouse.spark,
         [
-            lambda: journal.settle(requests, Bank.read(warehouse, rates), kinds),
+            lambda: journal.settle(requests, bank or Bank.read(warehouse), kinds),
             partial(warehouse.last_id, "bank_transactions"),
             partial(warehouse.last_id, "audit_log"),
         ],
@@ -46,7 +40,7 @@ def book_requests(
     paid, audited = entries.agg(F.count("transaction_id"), F.count("log_id")).first()
     moved = postings(entries.dropna(subset="transaction_id"))
     warehouse.publish(
-        replace={"bank_accounts": after_postings(warehouse.read("bank_accounts"), moved)},
+        merge={"bank_accounts": new_balances(warehouse.read("bank_accounts"), moved)},
         append={
             OUTCOMES: entries.drop("new_values").withColumn("success", F.col("code") == SUCCESS),
             "bank_transactions": journal.ledger_rows(entries),

@@ -25,7 +25,7 @@ def guarded_transfers(spark: SparkSession, input_dir: str, output_dir: str | Non
         requests = unseen(requests, warehouse.read(MOVES), "request_id")
     moves = materialize(decide_moves(requests, accounts))
     sums = ledger.postings(moves.filter("moved").withColumn("credited", F.col("amount")))
-    warehouse.publish({"bank_accounts": ledger.after_postings(accounts, sums)}, {MOVES: moves})
+    warehouse.publish(append={MOVES: moves}, merge={"bank_accounts": ledger.new_balances(accounts, sums)})
     return warehouse.read(MOVES).select("request_id", "moved", "sender_balance")
 
 

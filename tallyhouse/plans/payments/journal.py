@@ -18,8 +18,6 @@ from tallyhouse.plans.payments.funds import standing_before
 from tallyhouse.session import concurrently
 from tallyhouse.sources.scratch import materialize
 
-KINDS = ("transfer", "payroll")
-
 _COLUMNS = {
     "request_id": "bigint",
     "item_no": "int",
@@ -46,7 +44,7 @@ _COLUMNS = {
 }
 
 
-def settle(requests: DataFrame, bank: Bank, kinds: Collection[str] = KINDS) -> DataFrame:
+def settle(requests: DataFrame, bank: Bank, kinds: Collection[str]) -> DataFrame:
     """Decide the requests of the given kinds in `request_id` order, on one set of balances."""
     queues = {"transfer": _Transfers, "payroll": _Payroll}
     queues = concurrently(requests.sparkSession, (partial(queues[kind], requests, bank) for kind in kinds))

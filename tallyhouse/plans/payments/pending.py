@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import moment
 from tallyhouse.functions.money import times
-from tallyhouse.operators.mutations import delete, update_from
+from tallyhouse.operators.mutations import Merge, update
 from tallyhouse.plans.currency.rates import RateHistory
-from tallyhouse.plans.ledger import after_postings, postings
+from tallyhouse.plans.ledger import new_balances, postings
 from tallyhouse.policy import REPORT_TIME
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
@@ -25,20 +25,16 @@ def post_pending_transfers(
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
     accounts = warehouse.read("bank_accounts")
-    others, pending = delete(warehouse.read("bank_transactions"), F.expr("type = 'transfer' AND status = 'pending'"))
+    pending = warehouse.read("bank_transactions").filter("type = 'transfer' AND status = 'pending'")
     moves = materialize(_convertible(pending, accounts, RateHistory(warehouse.read("exchange_rates")), as_of))
     sums = postings(moves)
     if not moves.isEmpty():
-        # Only the pending rows are joined; the rest of the ledger is copied without a shuffle.
-        marked = update_from(
-            pending,
-            moves.select("transaction_id", "credited"),
-            ["transaction_id"],
-            {"status": F.lit("completed"), "completed_at": moment(as_of)},
-            where=F.isnotnull("credited"),
-        )
+        completed = update(moves.drop("credited"), {"status": F.lit("completed"), "completed_at": moment(as_of)})
         warehouse.publish(
-            {"bank_accounts": after_postings(accounts, sums), "bank_transactions": others.unionByName(marked.table)}
+            merge={
+                "bank_accounts": new_balances(accounts, sums),
+                "bank_transactions": Merge(completed.table, ["transaction_id"]),
+            }
         )
     return sums.join(accounts, "account_id").selectExpr(
         "account_id", "debited", "credited", "balance - debited + credited AS new_balance"
@@ -54,6 +50,4 @@ def _convertible(pending: DataFrame, accounts: DataFrame, rates: RateHistory, as
     )
     rated = rates.with_conversion(rows, F.col("currency"), F.col("to_currency"), "posted_at")
     credited = times(F.col("amount"), F.col("pair_rate"), 24).alias("credited")
-    return rated.dropna(subset="pair_rate").select(
-        "transaction_id", "from_account_id", "to_account_id", "amount", credited
-    )
+    return rated.filter(F.isnotnull("pair_rate")).select(*pending.columns, credited)

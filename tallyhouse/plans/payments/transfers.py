@@ -24,9 +24,10 @@ def screen(requests: DataFrame, bank: Bank) -> DataFrame:
     rows = ledger.look_up_account(rows, parties, "from_account_number", "sender")
     rows = ledger.look_up_account(rows, parties, "to_account_number", "receiver")
     rows = bank.rates.with_conversion(rows, F.col("currency"), F.col("receiver.currency"), "requested_at")
+    booked = ledger.daily_outflows(ledger.on_requested_days(bank.transfers, requests))
     same_day = F.expr("account_id = sender.account_id AND transfer_date = to_date(requested_at)")
     amount, pair_rate = F.col("amount"), F.when(F.isnotnull("sender.currency"), F.col("pair_rate"))
-    return rows.join(_booked_outflows(requests, bank), same_day, "left").select(
+    return rows.join(booked, same_day, "left").select(
         "request_id",
         *_COLUMNS,
         "sender",
@@ -82,10 +83,6 @@ def judge_in_order(screened: DataFrame, standing: DataFrame) -> DataFrame:
     )
 
 
-def _booked_outflows(requests: DataFrame, bank: Bank) -> DataFrame:
-    return ledger.daily_outflows(ledger.between(bank.ledger, *ledger.requested_days(requests)))
-
-
 def _form_rules() -> list[Rule]:
     return [
         Rule("BADAM", F.expr("amount IS NULL OR amount <= 0"), "The amount must be positive"),

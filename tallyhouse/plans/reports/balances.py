@@ -2,12 +2,13 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import documents
 from tallyhouse.functions.money import TOTAL, or_zero, quotient
-from tallyhouse.operators.ordered import rank_rows
+from tallyhouse.functions.text import fill
+from tallyhouse.operators.ordered import SLICE, SlicedWindow, rank_rows
 from tallyhouse.operators.views import define_view
 from tallyhouse.plans.currency.rates import base_rates_at
 from tallyhouse.plans.reports.limits import customer_outflows
@@ -16,7 +17,7 @@ from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import RATE, read_tables
 
 _VALUE = "decimal(38,8)"
-_NO_ACCOUNTS = '[{"currency":null,"balance":null,"balance_kzt":0}]'
+_NO_ACCOUNT = '{"currency":null,"balance":null,"balance_kzt":0}'
 
 
 def customer_balance_summary(spark: SparkSession, input_dir: str, *, as_of: datetime = REPORT_TIME) -> DataFrame:
@@ -35,9 +36,9 @@ def top_customers_by_balance(
 
     Everyone richer than a listed customer is listed too, so only these few rows need ranking.
     """
-    tables = read_tables(spark, input_dir, "bank_customers", "bank_accounts", "exchange_rates")
+    customers, accounts, quotes = read_tables(spark, input_dir, "bank_customers", "bank_accounts", "exchange_rates")
     richest_first = F.desc("total_balance_kzt")
-    top = holdings(*tables, as_of).orderBy(richest_first, "customer_id").limit(count)
+    top = _with_totals(customers, _valued(accounts, quotes, as_of)).orderBy(richest_first, "customer_id").limit(count)
     rank = F.rank().over(Window.orderBy(richest_first)).cast("bigint")
     return top.select("customer_id", "full_name", "total_balance_kzt", rank.alias("balance_rank"))
 
@@ -45,36 +46,65 @@ def top_customers_by_balance(
 def balance_summary(
     customers: DataFrame, accounts: DataFrame, quotes: DataFrame, ledger: DataFrame, as_of: datetime
 ) -> DataFrame:
-    """The rows of `customer_balance_summary`. Transfers from inactive accounts use the limit too."""
-    outflows = customer_outflows(accounts, ledger, as_of.date())
+    """The rows of `customer_balance_summary`. Transfers from inactive accounts use the limit too.
+
+    Only the narrow totals are ranked. The rest is joined by customer, so Catalyst drops the ledger
+    scan or the account lists from a query that does not ask for them.
+    """
+    valued = _valued(accounts, quotes, as_of)
+    totals = materialize(_with_totals(customers.select("customer_id"), valued))
+    ranked = rank_rows(totals, [], [-F.col("total_balance_kzt")], "balance_rank", "customer_id")
     used = or_zero(quotient(F.col("outflow_kzt") * 100, F.col("daily_limit_kzt"), 2)).cast(TOTAL)
-    held = holdings(customers, accounts, quotes, as_of)
-    summary = held.join(outflows, "customer_id", "left").select(*held.columns, used.alias("limit_used_percent"))
-    return rank_rows(materialize(summary), [], [-F.col("total_balance_kzt")], "balance_rank", "customer_id")
+    return (
+        customers.join(ranked, "customer_id")
+        .join(_account_lists(valued), "customer_id", "left")
+        .join(customer_outflows(accounts, ledger, as_of.date()), "customer_id", "left")
+        .select(
+            "customer_id",
+            "full_name",
+            "status",
+            "daily_limit_kzt",
+            "account_count",
+            fill("[%s]", F.coalesce("listed", F.lit(_NO_ACCOUNT))).alias("accounts"),
+            "total_balance_kzt",
+            used.alias("limit_used_percent"),
+            "balance_rank",
+        )
+    )
 
 
-def holdings(customers: DataFrame, accounts: DataFrame, quotes: DataFrame, as_of: datetime) -> DataFrame:
-    """Each customer with their active accounts. A balance that cannot be valued counts as 0."""
+def _valued(accounts: DataFrame, quotes: DataFrame, as_of: datetime) -> DataFrame:
+    """The active, owned accounts with `balance_kzt`. A balance that cannot be valued counts as 0."""
+    # At most one row per foreign currency, so it is safe to broadcast.
     rates = base_rates_at(quotes.filter(F.col("from_currency").isin(*FOREIGN_CURRENCIES)), as_of)
     rate = F.when(F.col("currency") == BASE_CURRENCY, F.lit(1).cast(RATE)).otherwise(F.col("rate"))
-    # `rates` has at most one row per foreign currency.
-    valued = (
-        accounts.filter("is_active")
+    return (
+        accounts.filter("is_active AND customer_id IS NOT NULL")
         .join(F.broadcast(rates), "currency", "left")
         .withColumn("balance_kzt", or_zero(F.col("balance") * rate))
     )
-    listed = F.sort_array(F.collect_list(F.struct("currency", "balance", "balance_kzt")))
-    per_customer = valued.groupBy("customer_id").agg(
-        F.count("*").alias("account_count"),
-        documents.write(listed).alias("accounts"),
-        F.sum("balance_kzt").cast(_VALUE).alias("total_balance_kzt"),
-    )
-    return customers.join(per_customer, "customer_id", "left").select(
-        "customer_id",
-        "full_name",
-        "status",
-        "daily_limit_kzt",
-        or_zero("account_count").alias("account_count"),
-        F.coalesce("accounts", F.lit(_NO_ACCOUNTS)).alias("accounts"),
-        or_zero("total_balance_kzt").alias("total_balance_kzt"),
+
+
+def _with_totals(customers: DataFrame, valued: DataFrame) -> DataFrame:
+    totals = valued.groupBy("customer_id").agg(F.count("*").alias("held"), F.sum("balance_kzt").alias("worth"))
+    return customers.join(totals, "customer_id", "left").select(
+        *customers.columns,
+        or_zero("held").alias("account_count"),
+        or_zero("worth").cast(_VALUE).alias("total_balance_kzt"),
     )
+
+
+def _account_lists(valued: DataFrame) -> DataFrame:
+    """Per customer, `listed`: one JSON object per account, in id order, with commas between them.
+
+    The list of a customer with very many accounts is built in slices by many tasks. The task that
+    returns the row only joins those finished pieces.
+    """
+
+    def joined(order: str) -> Column:
+        pieces = F.sort_array(F.collect_list(F.struct(order, "listed")))
+        return F.array_join(pieces["listed"], ",").alias("listed")
+
+    sliced = SlicedWindow(valued, ["customer_id"], ["account_id"]).sliced(valued)
+    objects = sliced.withColumn("listed", documents.write(F.struct("currency", "balance", "balance_kzt")))
+    return objects.groupBy("customer_id", SLICE).agg(joined("account_id")).groupBy("customer_id").agg(joined(SLICE))

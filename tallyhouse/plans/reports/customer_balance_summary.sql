@@ -7,14 +7,15 @@ WITH rates AS (
     UNION ALL
     SELECT 'KZT', 1
 ), valued AS (
-    SELECT customer_id, currency, balance, coalesce(balance::DECIMAL(20, 2) * rate, 0)::DECIMAL(38, 8) AS kzt
+    SELECT account_id, customer_id, currency, balance,
+           coalesce(balance::DECIMAL(20, 2) * rate, 0)::DECIMAL(38, 8) AS kzt
     FROM bank_accounts LEFT JOIN rates USING (currency) WHERE is_active
 ), held AS (
     SELECT customer_id, count(*) AS account_count, sum(kzt) AS kzt,
            string_agg(
                format('{{"currency":{},"balance":{},"balance_kzt":{}}}', coalesce(to_json(currency)::TEXT, 'null'),
                       coalesce(balance::TEXT, 'null'), if(valued.kzt = 0, '0E-8', valued.kzt::TEXT)),
-               ',' ORDER BY currency NULLS FIRST, balance NULLS FIRST
+               ',' ORDER BY account_id
            ) AS listed
     FROM valued GROUP BY customer_id
 ), today AS (

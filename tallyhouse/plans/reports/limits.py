@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import TOTAL, or_zero, total
 from tallyhouse.operators.ordered import earlier, running_sum
 from tallyhouse.operators.views import define_view
-from tallyhouse.plans.ledger import between, completed_transfers, daily_outflows, owned_accounts, sent
+from tallyhouse.plans.ledger import ACCOUNT_DAY, between, daily_outflows, limited_transfers, owned_accounts
 from tallyhouse.policy import REPORT_DATE
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import read_tables
@@ -43,32 +43,31 @@ def daily_limit_breaches(spark: SparkSession, input_dir: str) -> DataFrame:
     Daily totals find the breaches. Only the transfers of those days are then put in order.
     """
     customers, accounts, ledger = read_tables(spark, input_dir, "bank_customers", "bank_accounts", "bank_transactions")
-    account_day, limit = ["account_id", "transfer_date"], F.col("daily_limit_kzt")
+    limit = F.col("daily_limit_kzt")
     breaches = materialize(
-        daily_outflows(ledger)
+        daily_outflows(limited_transfers(ledger))
         .join(owned_accounts(accounts, customers), "account_id")
         .filter(F.col("outflow_kzt") > limit)
-        .select(*account_day, "customer_id", limit, "transfer_count", "outflow_kzt")
+        .select(*ACCOUNT_DAY, "customer_id", limit, "transfer_count", "outflow_kzt")
     )
     transfers = materialize(
-        sent(completed_transfers(ledger))
-        .withColumn("transfer_date", F.to_date("created_at"))
-        .join(breaches, account_day)
-        .select(*account_day, "transaction_id", "amount_kzt", limit)
+        limited_transfers(ledger)
+        .join(breaches, ACCOUNT_DAY)
+        .select(*ACCOUNT_DAY, "transaction_id", "amount_kzt", limit)
     )
     first_over = (
-        earlier(transfers, account_day, ["transaction_id"], sent_before=running_sum("amount_kzt"))
+        earlier(transfers, ACCOUNT_DAY, ["transaction_id"], sent_before=running_sum("amount_kzt"))
         .filter(F.col("sent_before") + F.col("amount_kzt") > limit)
-        .groupBy(*account_day)
+        .groupBy(*ACCOUNT_DAY)
         .agg(F.min("transaction_id").alias("first_over_id"))
     )
-    return breaches.join(first_over, account_day)
+    return breaches.join(first_over, ACCOUNT_DAY)
 
 
 def customer_outflows(accounts: DataFrame, ledger: DataFrame, day: date) -> DataFrame:
     """`transfer_count` and `outflow_kzt` of the customers who sent anything on a day."""
     return (
-        daily_outflows(between(ledger, day, day))
+        daily_outflows(limited_transfers(between(ledger, day, day)))
         .join(accounts.select("account_id", "customer_id"), "account_id")
         .groupBy("customer_id")
         .agg(F.sum("transfer_count").alias("transfer_count"), total("outflow_kzt").alias("outflow_kzt"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import hour_start, micros_between
 from tallyhouse.functions.money import total
+from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.ordered import earlier, running_max
 from tallyhouse.operators.views import define_view
 from tallyhouse.plans.ledger import owned_accounts, sent
@@ -47,9 +48,7 @@ def suspicious_feed(
             with_latest_earlier(timed(ledger)), rapid_seconds
         ),
     }
-    feed, *others = (rows.withColumn("reason", F.lit(reason)) for reason, rows in findings.items())
-    for rows in others:
-        feed = feed.unionByName(rows, allowMissingColumns=True)
+    feed = union_all(rows.withColumn("reason", F.lit(reason)) for reason, rows in findings.items())
     return (
         feed.join(owned_accounts(accounts, customers), "account_id")
         .select("reason", "account_number", "transaction_id", "created_at", "amount_kzt", "full_name", "tin")
@@ -67,10 +66,10 @@ def timed(ledger: DataFrame) -> DataFrame:
     return _outgoing(ledger).filter(F.isnotnull("created_at"))
 
 
-def busy_hours(rows: DataFrame, max_per_hour: int) -> DataFrame:
+def busy_hours(rows: DataFrame, max_per_hour: int, *also_by: str) -> DataFrame:
     """The clock hours in which an account has too many `timed` rows. Works on a stream too."""
     return (
-        rows.groupBy("account_id", hour_start(F.col("created_at")).alias("hour_start"))
+        rows.groupBy("account_id", hour_start(F.col("created_at")).alias("hour_start"), *also_by)
         .agg(F.count("*").alias("transaction_count"), total("amount_kzt").alias("volume_kzt"))
         .filter(F.col("transaction_count") > max_per_hour)
     )

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import band
+from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.views import FilteredView, define_view
-from tallyhouse.plans.loads.hires import QUARANTINE, hire_lines, quarantined, sound, with_employee_ids
+from tallyhouse.plans.loads.feed import HIRES, quarantined, sound
+from tallyhouse.plans.loads.hires import QUARANTINE, hire_lines, with_employee_ids
 from tallyhouse.plans.staff.people import full_name
 from tallyhouse.sources.tables import EMPLOYEES, read_tables
 from tallyhouse.sources.warehouse import Warehouse
@@ -40,12 +42,9 @@ def audience_views(spark: SparkSession, input_dir: str) -> DataFrame:
         "finance": employees.select(*common),
         "top_performers": well_paid.join(departments, "dept_id", "left_semi").select(*common, "dept_id"),
     }
-    listing, *others = (
+    return union_all(
         define_view(f"staff_{name}", rows).select(F.lit(name).alias("view_name"), "*") for name, rows in views.items()
     )
-    for rows in others:
-        listing = listing.unionByName(rows, allowMissingColumns=True)
-    return listing
 
 
 def write_through_view(
@@ -67,7 +66,7 @@ def write_through_view(
         lifted = FilteredView(warehouse.read("employees"), shows).update(
             {"salary": F.lit(minimum_salary)}, F.col("salary") < minimum_salary
         )
-        hired = FilteredView(lifted.table, shows).insert(with_employee_ids(warehouse, sound(lines)), EMPLOYEES)
+        hired = FilteredView(lifted.table, shows).insert(with_employee_ids(warehouse, sound(lines, HIRES)), EMPLOYEES)
         writes = (
             _outcome("updated", lifted.written, "emp_id")
             .union(_outcome("inserted", hired.written, "line_id"))

@@ -21,7 +21,8 @@ def project_overview(warehouse: Warehouse) -> StoredView:
         staffed = warehouse.read("departments").join(staff_totals(warehouse.read("employees")), "dept_id", "left")
         team = F.struct("dept_name", "location", or_zero("heads").alias("team_size"))
         teams = per_key(staffed, ["dept_id"], F.first(team).alias("team"))
-        return warehouse.read("projects").join(teams, "dept_id").select("project_id", "project_name", "budget", "team.*")
+        overview = warehouse.read("projects").join(teams, "dept_id")
+        return overview.select("project_id", "project_name", "budget", "team.*")
 
     return StoredView(warehouse, "project_overview", query)
 

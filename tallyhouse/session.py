@@ -16,8 +16,10 @@ SLICE_ROWS = "spark.tallyhouse.sliceRows"
 SERIAL_ROWS = "spark.tallyhouse.serialRows"
 # A narrow lookup table is broadcast only if it has at most this many rows.
 BROADCAST_ROWS = "spark.tallyhouse.broadcastRows"
+# A table of up to this many bytes is simply rewritten when rows are merged into it.
+REWRITE_BYTES = "spark.tallyhouse.rewriteBytes"
 
-_DEFAULTS = {SLICE_ROWS: 50_000, SERIAL_ROWS: 100_000, BROADCAST_ROWS: 500_000}
+_DEFAULTS = {SLICE_ROWS: 100_000, SERIAL_ROWS: 100_000, BROADCAST_ROWS: 500_000, REWRITE_BYTES: 128 * 2**20}
 
 RECOMMENDED = {
     "spark.ui.enabled": "false",
@@ -29,6 +31,8 @@ RECOMMENDED = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A payment run has more stages than the default cache holds, and streams repeat them every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -1,5 +1,7 @@
 """Small file operations on whichever Hadoop file system a path names."""
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -7,8 +9,7 @@ class Location:
     """A file or folder that all of the cluster can reach."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def absolute(self) -> str:
@@ -33,18 +34,16 @@ class Location:
         finally:
             stream.close()
 
-    def write_text(self, text: str) -> None:
-        """Create the file; it must not exist yet."""
-        stream = self._files.create(self._path, False)
+    def create(self, text: str) -> None:
+        """Create a file that appears with all of its text at once. It must not exist yet."""
+        draft = self._path.suffix(f".{uuid4().hex}.draft")
+        stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-
-    def rename(self, target: "Location") -> None:
-        """Give the file a name that is not taken yet."""
-        if target.exists() or not self._files.rename(self._path, target._path):
-            raise FileExistsError(target.absolute())
+        if self.exists() or not self._files.rename(draft, self._path):
+            raise FileExistsError(self.absolute())
 
     def modified(self) -> int:
         """The modification time in milliseconds."""

@@ -1,7 +1,7 @@
 """Where jobs publish the tables that they change."""
 
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict
 from functools import partial
@@ -11,13 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.session import concurrently
+from tallyhouse.operators.mutations import DELETED, Merge
+from tallyhouse.session import REWRITE_BYTES, concurrently, setting
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.layout import Layout
 from tallyhouse.sources.scratch import new_folder
 from tallyhouse.sources.tables import DECLARED, read_table, table_path
 
-Tables = Mapping[str, DataFrame]
+# A table is rewritten once its pending changes have reached this share of its size.
+_PENDING_SHARE = 0.25
+
+# What a release will say about a table, and the write that makes it true.
+_Planned = tuple[dict, Callable[[], None]]
 
 
 class Warehouse:
@@ -34,8 +39,8 @@ class Warehouse:
         self.spark = spark
         self.input_dir = str(input_dir)
         self.output_dir = Location(spark, str(output_dir or new_folder(spark, "output"))).absolute()
-        releases = Location(spark, f"{self.output_dir}/_releases").names()
-        self._number = max((int(name[:-5]) for name in releases if name.endswith(".json")), default=0)
+        files = Location(spark, f"{self.output_dir}/_releases").names()
+        self._number = max((int(name.removesuffix(".json")) for name in files if name.endswith(".json")), default=0)
         self._release = {"steps": [], "batches": {}, "tables": {}}
         self._open_batch = {}
         if self._number:
@@ -43,9 +48,7 @@ class Warehouse:
 
     def has(self, name: str) -> bool:
         """Whether the table has been published or lies in the input folder."""
-        if name in self._release["tables"]:
-            return True
-        return name in DECLARED and self._input(name).exists()
+        return name in self._release["tables"] or (name in DECLARED and self._input(name).exists())
 
     def read(self, name: str) -> DataFrame:
         """The table as last published, or else as it lies in the input folder."""
@@ -54,8 +57,8 @@ class Warehouse:
             if name not in DECLARED:
                 raise LookupError(f"table {name} has not been published in {self.output_dir}")
             return read_table(self.spark, self.input_dir, name)
-        schema = StructType.fromJson(entry["schema"])
-        return Layout(**entry["layout"]).read(self.spark, schema, entry["folders"])
+        rows = Layout(**entry["layout"]).read(self.spark, StructType.fromJson(entry["schema"]), entry["folders"])
+        return self._pending(entry).into(rows) if "pending" in entry else rows
 
     def done(self, step: str) -> bool:
         """Whether a release under this step name exists."""
@@ -83,48 +86,75 @@ class Warehouse:
 
     def publish(
         self,
-        replace: Tables | None = None,
-        append: Tables | None = None,
+        replace: Mapping[str, DataFrame] | None = None,
+        append: Mapping[str, DataFrame] | None = None,
+        merge: Mapping[str, Merge] | None = None,
         *,
         step: str | None = None,
         layouts: Mapping[str, Layout] | None = None,
         last_ids: Mapping[str, int] | None = None,
     ) -> None:
-        """Replace some tables and append to others, all or nothing.
+        """Replace some tables, append to others and merge rows by key into others, all or nothing.
 
-        A named `step` is published once; repeating it does nothing. Appending writes only the new
-        rows, whose decimal columns may be wider than the stored ones. `last_ids` records the
-        greatest key that a table now holds.
+        Appending writes only the new rows, and merging into a large table only the changed ones.
+        Their decimal columns may be wider than the stored ones. A named `step` is published once;
+        repeating it does nothing. `last_ids` records the greatest key that a table now holds.
         """
         if step and self.done(step):
             return
-        replace, append = replace or {}, append or {}
-        tables, writes = dict(self._release["tables"]), []
-        for name, rows in {**replace, **append}.items():
-            layout = (layouts or {}).get(name) or Layout(**tables.get(name, {}).get("layout", {}))
-            kept = []
-            if name in append and self.has(name):
-                rows = self.read(name).limit(0).unionByName(rows)
-                kept = tables[name]["folders"] if name in tables else [self._input(name).absolute()]
-            folder = self.new_folder(name)
-            writes.append(partial(layout.write, rows, folder))
-            tables[name] = {
-                "schema": rows.schema.toNullable().jsonValue(),
-                "layout": asdict(layout),
-                "folders": [*kept, folder],
-                "last_id": (last_ids or {}).get(name),
-            }
-        concurrently(self.spark, writes)
-        steps = [*self._release["steps"], step] if step else self._release["steps"]
-        batches = self._release["batches"] | self._open_batch
-        self._add_release({"steps": steps, "batches": batches, "tables": tables})
-
-    def _add_release(self, release: dict) -> None:
-        draft = Location(self.spark, f"{self.output_dir}/_releases/{uuid4().hex}.draft")
-        draft.write_text(json.dumps(release))
-        draft.rename(self._release_file(self._number + 1))
+        layouts, last_ids = layouts or {}, last_ids or {}
+        planned = {
+            **{name: self._replacing(name, rows, layouts.get(name)) for name, rows in (replace or {}).items()},
+            **{name: self._appending(name, rows) for name, rows in (append or {}).items()},
+            **{name: self._merging(name, changes) for name, changes in (merge or {}).items()},
+        }
+        concurrently(self.spark, (write for _, write in planned.values()))
+        entries = {name: entry | {"last_id": last_ids.get(name)} for name, (entry, _) in planned.items()}
+        release = {
+            "steps": [*self._release["steps"], step] if step else self._release["steps"],
+            "batches": self._release["batches"] | self._open_batch,
+            "tables": self._release["tables"] | entries,
+        }
+        self._release_file(self._number + 1).create(json.dumps(release))
         self._number, self._release = self._number + 1, release
 
+    def _replacing(self, name: str, rows: DataFrame, layout: Layout | None = None) -> _Planned:
+        layout, folder = layout or Layout(**self._entry(name)["layout"]), self.new_folder(name)
+        entry = {"schema": rows.schema.toNullable().jsonValue(), "layout": asdict(layout), "folders": [folder]}
+        return entry, partial(layout.write, rows, folder)
+
+    def _appending(self, name: str, rows: DataFrame) -> _Planned:
+        if not self.has(name):
+            return self._replacing(name, rows)
+        stored = self._entry(name)
+        if "pending" in stored:
+            return self._replacing(name, self.read(name).unionByName(rows))
+        entry, write = self._replacing(name, self.read(name).limit(0).unionByName(rows))
+        return entry | {"folders": stored["folders"] + entry["folders"]}, write
+
+    def _merging(self, name: str, changes: Merge) -> _Planned:
+        if not self.has(name):
+            return self._replacing(name, changes.live_rows())
+        stored, merged = self._entry(name), changes.into(self.read(name))
+        size = sum(Location(self.spark, folder).size() for folder in stored["folders"])
+        if size <= setting(self.spark, REWRITE_BYTES):
+            return self._replacing(name, merged)
+        if "pending" in stored:
+            if Location(self.spark, stored["pending"]["folder"]).size() >= size * _PENDING_SHARE:
+                return self._replacing(name, merged)
+            changes = self._pending(stored).then(changes)
+        pending = {"folder": self.new_folder(name), "keys": list(changes.keys)}
+        rows = merged.limit(0).unionByName(changes.rows, allowMissingColumns=True)
+        entry = stored | {"schema": merged.schema.toNullable().jsonValue(), "pending": pending}
+        return entry, partial(rows.write.parquet, pending["folder"])
+
+    def _pending(self, entry: dict) -> Merge:
+        schema = StructType.fromJson(entry["schema"]).add(DELETED, "boolean")
+        return Merge(self.spark.read.schema(schema).parquet(entry["pending"]["folder"]), entry["pending"]["keys"])
+
+    def _entry(self, name: str) -> dict:
+        return self._release["tables"].get(name) or {"layout": {}, "folders": [self._input(name).absolute()]}
+
     def _release_file(self, number: int) -> Location:
         return Location(self.spark, f"{self.output_dir}/_releases/{number:08d}.json")
 

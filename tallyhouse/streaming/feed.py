@@ -1,15 +1,10 @@
 """The insert feed as a stream."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.operators.constraints import rejected
-from tallyhouse.plans.loads.feed import LINE, TARGETS, all_lines, parse_lines
-from tallyhouse.session import concurrently
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.plans.loads.feed import LINE, TARGETS, parse_lines, quarantined, sound
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.replay import BATCHES, replay
 from tallyhouse.streaming.sinks import publishing
@@ -21,16 +16,11 @@ def feed_ingest(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Append each line, once, either to the typed table `staged_<target>` or to the quarantine."""
 
     def route(lines: DataFrame) -> None:
-        parsed = concurrently(warehouse.spark, (partial(materialize, parse_lines(lines, spec)) for spec in TARGETS))
-        strays = lines.filter(~F.col("target").isin([spec.name for spec in TARGETS]))
-        staged = {
-            f"staged_{spec.name}": rows.filter(F.isnull("fault")).select("line_id", *spec.columns)
-            for spec, rows in zip(TARGETS, parsed, strict=True)
-        }
-        refused = rejected(all_lines([*parsed, strays.withColumn("fault", F.lit("unknown_target"))]))
-        warehouse.publish(append={**staged, QUARANTINE: refused})
-
-    return publishing(feed.select(*LINE).dropDuplicates(["line_id"]), warehouse, "feed_ingest", route)
+        staged = {f"staged_{spec.name}": sound(lines, spec) for spec in TARGETS}
+        warehouse.publish(append={**staged, QUARANTINE: quarantined(lines)})
+
+    parsed = parse_lines(feed.select(*LINE).dropDuplicates(["line_id"]), TARGETS)
+    return publishing(parsed, warehouse, "feed_ingest", route)
 
 
 def stream_feed_ingest(

@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyhouse.functions.dates import epoch_micros, hour_start
+from tallyhouse.operators.mutations import Merge
 from tallyhouse.plans.ledger import owned_accounts
 from tallyhouse.plans.reports import suspicious
 from tallyhouse.plans.reports.volumes import DAY_AND_TYPE, daily_volumes
 from tallyhouse.policy import LARGE_AMOUNT, MAX_PER_HOUR, RAPID_SECONDS
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.replay import BATCHES, replay
 from tallyhouse.streaming.sinks import appending, publishing, read_appended, upserting
@@ -24,15 +27,26 @@ def daily_volume(ledger: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     return upserting(daily_volumes(ledger), warehouse, "daily_volume", DAY_AND_TYPE)
 
 
-def hourly_velocity(ledger: DataFrame, warehouse: Warehouse, max_per_hour: int = MAX_PER_HOUR) -> DataStreamWriter:
-    """Keep `busy_hours` current. Counts only grow, so an alert is never taken back."""
-    hours = suspicious.busy_hours(suspicious.timed(ledger), max_per_hour)
+def hourly_velocity(
+    ledger: DataFrame, warehouse: Warehouse, max_per_hour: int = MAX_PER_HOUR, late_by: str | None = None
+) -> DataStreamWriter:
+    """Keep `busy_hours` current. Counts only grow, so an alert is never taken back.
+
+    The state is one count per account and hour. `late_by`, such as "7 days", bounds it: an hour
+    that far behind the newest one is closed, and rows that still arrive for it are ignored.
+    """
+    rows, watermarked = suspicious.timed(ledger), []
+    if late_by:
+        # A watermark needs an instant, so the zoneless hour is read as UTC.
+        instant = F.timestamp_micros(epoch_micros(hour_start(F.col("created_at"))))
+        rows, watermarked = rows.withColumn("instant", instant).withWatermark("instant", late_by), ["instant"]
+    hours = suspicious.busy_hours(rows, max_per_hour, *watermarked).drop(*watermarked)
     return upserting(hours, warehouse, "busy_hours", ["account_id", "hour_start"])
 
 
 def large_alerts(ledger: DataFrame, warehouse: Warehouse, large_amount: int = LARGE_AMOUNT) -> DataStreamWriter:
-    """Append each large transaction, with its sender's identity, to `large_alerts`."""
-    senders = owned_accounts(warehouse.read("bank_accounts"), warehouse.read("bank_customers"))
+    """Append each large transaction, with its sender's identity as of the stream's start, to `large_alerts`."""
+    senders = materialize(owned_accounts(warehouse.read("bank_accounts"), warehouse.read("bank_customers")))
     alerts = (
         suspicious.large(ledger, large_amount)
         .join(senders, "account_id")
@@ -50,14 +64,17 @@ def rapid_alerts(ledger: DataFrame, warehouse: Warehouse, rapid_seconds: int = R
 
     def flag(batch: DataFrame) -> None:
         own = batch.selectExpr("account_id", "created_at AS latest_at")
-        carried = warehouse.read("latest_activity") if warehouse.has("latest_activity") else own.limit(0)
+        carried = own.limit(0)
+        if warehouse.has("latest_activity"):
+            senders = batch.select("account_id").distinct()
+            carried = materialize(warehouse.read("latest_activity").join(senders, "account_id", "left_semi"))
         rows = suspicious.with_latest_earlier(batch).join(carried, "account_id", "left")
         rows = rows.withColumn("latest_earlier_at", F.greatest("latest_earlier_at", "latest_at"))
         alerts = suspicious.rapid(rows, rapid_seconds).select(
             "transaction_id", "account_id", "created_at", "latest_earlier_at", "gap_micros"
         )
         latest = own.union(carried).groupBy("account_id").agg(F.max("latest_at").alias("latest_at"))
-        warehouse.publish({"latest_activity": latest}, {"rapid_alerts": alerts})
+        warehouse.publish(append={"rapid_alerts": alerts}, merge={"latest_activity": Merge(latest, ["account_id"])})
 
     return publishing(suspicious.timed(ledger), warehouse, "rapid_alerts", flag)
 

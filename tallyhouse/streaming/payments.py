@@ -1,18 +1,18 @@
 """Streams that decide payment requests as they arrive. A decision is never revised."""
 
+from dataclasses import replace
 from decimal import Decimal
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.functions.money import TOTAL, or_zero, times, total
-from tallyhouse.operators.joins import per_key, unseen
+from tallyhouse.functions.money import TOTAL, or_zero, times
+from tallyhouse.operators.joins import unseen
 from tallyhouse.plans import ledger
-from tallyhouse.plans.currency.rates import RateHistory
+from tallyhouse.plans.ledger import ACCOUNT_DAY
 from tallyhouse.plans.payments.bank import Bank
-from tallyhouse.plans.payments.booking import book_requests, outcomes
+from tallyhouse.plans.payments.booking import OUTCOMES, book_requests, outcomes
 from tallyhouse.plans.payments.funds import allowance_leg, legs_of, standing_before
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
@@ -21,14 +21,27 @@ from tallyhouse.streaming.sinks import publishing
 
 DECISIONS = "limit_decisions"
 
-_ACCOUNT_DAY = ["account_id", "request_date"]
 # Stands in for a missing limit, so that the usage of such an account is tracked like any other.
 _UNLIMITED = Decimal(10**35)
 
 
 def settlement(requests: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Settle and book each batch of transfers on the balances and ledger that the last one left."""
-    book = partial(book_requests, warehouse, kinds=["transfer"], rates=RateHistory(warehouse.read("exchange_rates")))
+    """Settle and book each batch of transfers on the balances and limits that the last one left.
+
+    The ledger is read once, at the start, and condensed to what each account sent per day.
+    """
+    opening, last_id = Bank.read(warehouse), warehouse.last_id("bank_transactions")
+    per_day = ledger.daily_outflows(opening.transfers).selectExpr(*ACCOUNT_DAY, "outflow_kzt AS amount_kzt")
+    sent_before = materialize(per_day.sortWithinPartitions("transfer_date"))
+
+    def book(batch: DataFrame) -> None:
+        transfers = sent_before
+        if warehouse.has(OUTCOMES):
+            since = warehouse.read(OUTCOMES).filter(F.col("transaction_id") > last_id)
+            transfers = transfers.union(since.select("from_account_id", F.to_date("requested_at"), "amount_kzt"))
+        bank = replace(opening, accounts=warehouse.read("bank_accounts"), transfers=transfers)
+        book_requests(warehouse, batch, ["transfer"], bank.named_in(batch))
+
     return publishing(requests, warehouse, "settlement", book)
 
 
@@ -41,7 +54,7 @@ def daily_limit(requests: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
     def decide(batch: DataFrame) -> None:
         past = warehouse.read(DECISIONS) if warehouse.has(DECISIONS) else None
-        warehouse.publish(append={DECISIONS: _limit_decisions(batch, bank, past)})
+        warehouse.publish(append={DECISIONS: _limit_decisions(batch, bank.named_in(batch), past)})
 
     return publishing(requests, warehouse, DECISIONS, decide)
 
@@ -61,25 +74,24 @@ def stream_daily_limit(
     """Stream the request queue, tracking each account's daily usage and refusing what would pass its limit."""
     warehouse = Warehouse(spark, input_dir, output_dir)
     replay(warehouse, "payment_requests", daily_limit, batches)
-    return warehouse.read(DECISIONS).drop("request_date")
+    return warehouse.read(DECISIONS).drop("transfer_date")
 
 
 def _limit_decisions(batch: DataFrame, bank: Bank, past: DataFrame | None) -> DataFrame:
     if past is None:
-        rows = _priced(batch, bank).withColumn("carried_kzt", F.lit(0))
+        rows = _priced(batch, bank).withColumn("outflow_kzt", F.lit(0))
     else:
-        granted = past.filter(F.col("accepted") & F.col("request_date").between(*ledger.requested_days(batch)))
-        usage = per_key(granted, _ACCOUNT_DAY, total("amount_kzt").alias("carried_kzt"))
-        rows = _priced(unseen(batch, past, "request_id"), bank).join(usage, _ACCOUNT_DAY, "left")
+        usage = ledger.daily_outflows(ledger.on_requested_days(past.filter("accepted"), batch))
+        rows = _priced(unseen(batch, past, "request_id"), bank).join(usage, ACCOUNT_DAY, "left")
     rows = materialize(rows)
     account, amount = F.col("account_id"), F.col("amount_kzt")
     limit = F.coalesce("daily_limit_kzt", F.lit(_UNLIMITED))
-    leg = allowance_leg(account, -amount, limit - or_zero("carried_kzt") - amount)
-    before = or_zero("carried_kzt") + or_zero("allowance_used")
+    leg = allowance_leg(account, -amount, limit - or_zero("outflow_kzt") - amount)
+    before = or_zero("outflow_kzt") + or_zero("allowance_used")
     accepted = before + amount <= limit
     used = F.when(accepted, before + amount).otherwise(before).cast(TOTAL)
     return rows.join(standing_before(legs_of(rows, account, leg)), "request_id", "left").select(
-        "request_id", *_ACCOUNT_DAY, amount, accepted.alias("accepted"), used.alias("used_kzt")
+        "request_id", *ACCOUNT_DAY, amount, accepted.alias("accepted"), used.alias("used_kzt")
     )
 
 
@@ -92,7 +104,7 @@ def _priced(requests: DataFrame, bank: Bank) -> DataFrame:
         "request_id",
         "requested_at",
         "sender.account_id",
-        F.to_date("requested_at").alias("request_date"),
+        F.to_date("requested_at").alias("transfer_date"),
         times(F.col("amount"), F.col("base_rate"), 20).alias("amount_kzt"),
         "sender.daily_limit_kzt",
     )

@@ -34,10 +34,7 @@ def as_stream(warehouse: Warehouse, table: str, batches: int) -> DataFrame:
     spark = warehouse.spark
     pointer = Location(spark, f"{warehouse.output_dir}/replays/{table}")
     if not pointer.exists():
-        folder = _write_in_order(warehouse, table, batches)
-        draft = Location(spark, f"{folder}.draft")
-        draft.write_text(folder)
-        draft.rename(pointer)
+        pointer.create(_write_in_order(warehouse, table, batches))
     folder = pointer.read_text()
     per_batch = ceil(len(_data_files(warehouse, folder)) / batches)
     return spark.readStream.schema(DECLARED[table].schema).option("maxFilesPerTrigger", per_batch).parquet(folder)

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.operators.mutations import upsert
+from tallyhouse.operators.mutations import Merge
 from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -44,7 +44,7 @@ def upserting(groups: DataFrame, warehouse: Warehouse, name: str, keys: Sequence
     """Keep the table `name` equal to a streaming aggregate by merging the groups that each batch changed."""
 
     def merge(changed: DataFrame) -> None:
-        warehouse.publish({name: upsert(warehouse.read(name), changed, keys) if warehouse.has(name) else changed})
+        warehouse.publish(merge={name: Merge(changed, keys)})
 
     return publishing(groups, warehouse, name, merge).outputMode("update")
 

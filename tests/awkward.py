@@ -64,7 +64,9 @@ def _customers(dice: Dice) -> list[dict]:
             "customer_id": number,
             "tin": str(100_000_000_000 + number) if number != 19 else "019",
             "full_name": dice.choice(NAMES) or "Nobody",
-            "email": dice.pick("a@mail.test", "A@Mail.Test", " a@mail.test", f"{number}@inbox.test", "É@x.test", "", None),
+            "email": dice.pick(
+                "a@mail.test", "A@Mail.Test", " a@mail.test", f"{number}@inbox.test", "É@x.test", "", None
+            ),
             "status": {2: "blocked", 3: "Active", 4: None, 5: None}.get(number, "active"),
             "daily_limit_kzt": 9000 if number == 1 else dice.pick(0, 300, 2000, 2000, 50_000, 50_000, None),
         }
@@ -209,7 +211,9 @@ def _changes(dice: Dice) -> list[dict]:
     for number in range(700):
         long_running = dice.random() < 0.33
         endings = ["commit", "commit", "rollback"] if not long_running else ["commit"] if number > 600 else []
-        row = {"account_number": f"N{number}", "currency": dice.choice(CURRENCIES), "balance": dice.pick(1, "2.50", None)}
+        row = {
+            "account_number": f"N{number}", "currency": dice.choice(CURRENCIES), "balance": dice.pick(1, "2.50", None)
+        }
         rows.append(
             {
                 "seq": 2 * number,

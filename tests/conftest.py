@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from tallyhouse.session import SERIAL_ROWS, SLICE_ROWS, build_session
+from tallyhouse.session import REWRITE_BYTES, SERIAL_ROWS, SLICE_ROWS, build_session
 from tallyhouse.sources.files import Location
 from tests import awkward
 from tests.support import data_dir, write_tables
@@ -16,6 +16,9 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            # Tiny tables spend their time on compiling and on creating files, so do less of both.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.maxMetadataStringLength": "1000",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -46,7 +49,7 @@ def configure(spark):
 @pytest.fixture
 def tiny_tasks(configure):
     """Make a few hundred rows take the paths that large tables take."""
-    configure({SLICE_ROWS: 20, SERIAL_ROWS: 150})
+    configure({SLICE_ROWS: 20, SERIAL_ROWS: 150, REWRITE_BYTES: 0})
 
 
 @pytest.fixture(scope="session")
@@ -79,15 +82,15 @@ def stop_before_release(monkeypatch):
 
     @contextmanager
     def stopping(number: int):
-        rename = Location.rename
+        create = Location.create
 
-        def failing(draft: Location, target: Location) -> None:
-            if target.absolute().endswith(f"{number:08d}.json"):
+        def failing(file: Location, text: str) -> None:
+            if file.absolute().endswith(f"{number:08d}.json"):
                 raise OSError("stopped for the test")
-            rename(draft, target)
+            create(file, text)
 
         with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
-            patch.setattr(Location, "rename", failing)
+            patch.setattr(Location, "create", failing)
             yield
 
     return stopping

@@ -41,7 +41,9 @@ class SerialBank:
     def rate(self, source, target, time):
         if source is not None and source == target:
             return Decimal(1)
-        valid = [q for q in self.quotes[source, target] if q.valid_from <= time and (not q.valid_to or q.valid_to > time)]
+        valid = [
+            q for q in self.quotes[source, target] if q.valid_from <= time and (not q.valid_to or q.valid_to > time)
+        ]
         return max(valid, key=lambda quote: quote.valid_from).rate if valid else None
 
     def transfer(self, request) -> str:

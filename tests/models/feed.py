@@ -47,9 +47,10 @@ def shop_outcomes(folder: str) -> list[tuple]:
     for target, (key, *_) in REQUIRED.items():
         unique = [key, "email"] if target == "customers" else [key]
         for line in (line for line in feed if line.target == target):
+            named = [name for name in PARENTS.get(target, ()) if line.row.get(name) is not None]
             if line.fault:
                 outcome = line.fault
-            elif any(line.row[name] is not None and line.row[name] not in taken[name] for name in PARENTS.get(target, ())):
+            elif any(line.row[name] not in taken[name] for name in named):
                 outcome = "foreign_key"
             elif any(line.row[name] in taken[name] for name in unique):
                 outcome = "duplicate"

@@ -18,7 +18,9 @@ def standing(folder: str) -> tuple[dict, dict]:
             if {"grantee", "role"} <= names.keys():
                 apply(roles[names["grantee"]], [names["role"]])
             elif {"grantee", "object", "privilege"} <= names.keys():
-                single = ["SELECT", "INSERT", "UPDATE", "DELETE"] if names["privilege"] == "ALL" else [names["privilege"]]
+                single = [
+                    "SELECT", "INSERT", "UPDATE", "DELETE"
+                ] if names["privilege"] == "ALL" else [names["privilege"]]
                 apply(privileges[names["grantee"]], [(names["object"], name) for name in single])
     return dict(roles), dict(privileges)
 

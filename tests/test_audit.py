@@ -57,7 +57,9 @@ def test_field_changes(spark, input_dir):
             kinds = dict.fromkeys(row.old, "removed") | dict.fromkeys(row.new, "added")
             for name in row.old.keys() & row.new.keys():
                 kinds[name] = canonical(row.old[name]) != canonical(row.new[name]) and "changed"
-            expected += [(row.log_id, name, row.table_name, row.record_id, kind) for name, kind in kinds.items() if kind]
+            expected += [
+                (row.log_id, name, row.table_name, row.record_id, kind) for name, kind in kinds.items() if kind
+            ]
     assert_rows(audit.audit_field_changes(spark, input_dir), expected)
 
 
@@ -74,7 +76,9 @@ def test_search_and_preview(spark, input_dir):
     )
     preview = rows_of(audit.audit_json_preview(spark, input_dir))
     assert len(set(preview)) == len(preview) == 10
-    assert set(preview) <= {(row.log_id, "success", row.new_values) for row in rows if matches(row, {"status": "success"})}
+    assert set(preview) <= {
+        (row.log_id, "success", row.new_values) for row in rows if matches(row, {"status": "success"})
+    }
 
 
 def test_batch_summary(spark, input_dir):

@@ -44,5 +44,5 @@ def test_merge_keeps_other_columns_unless_the_row_was_deleted(spark):
         ACCOUNT_CHANGES.schema,
         [dict(seq=seq, txn_id=1, op=op, account_id=key, new_row={"balance": 5}) for seq, (op, key) in enumerate(steps)],
     )
-    merged = changelog.merge_changes(accounts, changelog.committed_changes(log, "account_id"), "account_id")
+    merged = changelog.net_effect(accounts, changelog.committed_changes(log, "account_id"), "account_id").into(accounts)
     assert_rows(merged.select("account_id", "customer_id", "balance"), [(1, 7, 5), (2, None, 5), (3, 7, None)])

@@ -28,10 +28,14 @@ SPELLINGS = r"""
 
 
 def read_as_every_type(spark, texts: list[str | None]) -> None:
-    parsed = documents.parse_once(frame(spark, "text string", zip(texts)), "row", documents.literals(F.col("text"), ["v"]))
+    parsed = documents.parse_once(
+        frame(spark, "text string", zip(texts)), "row", documents.literals(F.col("text"), ["v"])
+    )
     result = parsed.select("text", F.isnotnull("row"), *(documents.typed(F.col("row.v"), kind) for kind in TYPES))
     objects = map(parse_object, texts)
-    expected = [(raw, row is not None, *(lenient(row, "v", kind) for kind in TYPES)) for raw, row in zip(texts, objects)]
+    expected = [
+        (raw, row is not None, *(lenient(row, "v", kind) for kind in TYPES)) for raw, row in zip(texts, objects)
+    ]
     assert_rows(result, expected)
 
 
@@ -48,8 +52,9 @@ def test_long_documents_are_read_whole(spark):
     read_as_every_type(spark, [json.dumps({"w": list(range(50_000)), "x": '"\\' * 100_000, "v": 12.5})])
 
 
+json_numbers = st.integers(-3, 3) | st.sampled_from([1.0, 2.5, 1e22, 10**22])
 json_values = st.recursive(
-    st.none() | st.booleans() | st.integers(-3, 3) | st.sampled_from([1.0, 2.5, 1e22, 10**22]) | st.text('1a"\\', max_size=2),
+    st.none() | st.booleans() | json_numbers | st.text('1a"\\', max_size=2),
     lambda inner: st.lists(inner, max_size=2) | st.dictionaries(st.sampled_from("ab"), inner),
     max_leaves=4,
 )
@@ -66,7 +71,11 @@ def test_values_are_equal_by_type_and_content(spark, values):
 
 
 def test_written_objects_keep_nulls_and_digits(spark):
-    row = frame(spark, "a decimal(20,2), b string, c timestamp_ntz", [("123456789012345678.90", None, "2024-01-01 00:00:00.000001")])
+    row = frame(
+        spark,
+        "a decimal(20,2), b string, c timestamp_ntz",
+        [("123456789012345678.90", None, "2024-01-01 00:00:00.000001")],
+    )
     written = row.select(documents.write_object(a="a", b="b", c="c")).first()[0]
     assert written == '{"a":123456789012345678.90,"b":null,"c":"2024-01-01T00:00:00.000001"}'
 
@@ -76,7 +85,9 @@ def test_written_objects_keep_nulls_and_digits(spark):
 def test_quotient_rounds_once(spark, cents):
     cents += [(499_996, 100_000_000), (1, 200), (-1, 200), (1, -200), (5, 0)]
     pairs = [(Decimal(one) / 100, Decimal(other) / 100) for one, other in cents]
-    result = frame(spark, "a decimal(38,2), b decimal(38,2)", pairs).withColumn("q", money.quotient(F.col("a"), F.col("b"), 2))
+    result = frame(
+        spark, "a decimal(38,2), b decimal(38,2)", pairs
+    ).withColumn("q", money.quotient(F.col("a"), F.col("b"), 2))
     assert_rows(result, [(a, b, rounded(WIDE.divide(a, b)) if b else None) for a, b in pairs])
 
 

@@ -80,7 +80,9 @@ def test_namesakes_are_not_hired(spark, input_dir, output_dir):
     taken, expected = set(stored), []
     for line in feed.hires(input_dir):
         name = line.row["first_name"], line.row["last_name"]
-        expected.append((line.line_id, *name, *((True, None) if None in name else (name not in taken, stored.get(name)))))
+        expected.append(
+            (line.line_id, *name, *((True, None) if None in name else (name not in taken, stored.get(name))))
+        )
         taken.add(name)
     for _ in range(2):
         assert_rows(loads.hire_if_absent(spark, input_dir, output_dir), expected)

@@ -42,20 +42,23 @@ def test_insert_fills_only_omitted_columns(spark):
     assert_rows(table, [(1, "new"), (2, None)])
 
 
-@pytest.mark.parametrize("values", [[], [1], [1, None], [None]])
-def test_not_in_has_three_values(spark, values):
+@pytest.mark.parametrize(
+    ("values", "verdicts"),
+    [([], [True, True, True]), ([1], [False, True, None]), ([1, None], [False, None, None]), ([None], [None] * 3)],
+)
+def test_not_in_has_three_values(spark, values, verdicts):
     rows, listed = frame(spark, "a int", [(1,), (2,), (None,)]), frame(spark, "b int", zip(values))
-    expected = [(a, True if not values else False if a and a in values else None if None in (a, *values) else True) for a in (1, 2, None)]
+    expected = list(zip([1, 2, None], verdicts, strict=True))
     assert_rows(joins.flag_not_in(rows, "a", listed, "absent"), expected)
     assert_rows(mutations.delete_not_in(rows, "a", listed).table, [(a,) for a, absent in expected if not absent])
 
 
-def test_difference_and_upsert_treat_null_keys_as_equal(spark):
+def test_difference_and_merge_treat_null_keys_as_equal(spark):
     before = frame(spark, "k int, v int", [(None, 1), (1, None), (2, 2), (3, 3)])
     after = frame(spark, "k int, v int", [(None, 9), (1, None), (2, None), (4, 4)])
     kinds = mutations.difference(before, after, ["k"]).select("k", "change_kind")
     assert_rows(kinds, [(None, "update"), (2, "update"), (3, "delete"), (4, "insert")])
-    assert_rows(mutations.upsert(before, after, ["k"]), [(None, 9), (1, None), (2, None), (3, 3), (4, 4)])
+    assert_rows(mutations.Merge(after, ["k"]).into(before), [(None, 9), (1, None), (2, None), (3, 3), (4, 4)])
 
 
 def test_view_refuses_rows_that_it_would_not_show(spark):
@@ -98,7 +101,9 @@ def test_load_into_tables_that_hold_rows(spark):
 
 
 def test_restricting_key_refuses_a_delete(spark):
-    tables = {"shelves": frame(spark, SHELVES.schema, [(1, "a"), (2, "b")]), "boxes": frame(spark, BOXES.schema, [(1, 1, 1)])}
+    tables = {
+        "shelves": frame(spark, SHELVES.schema, [(1, "a"), (2, "b")]), "boxes": frame(spark, BOXES.schema, [(1, 1, 1)])
+    }
     assert_rows(delete_cascading([SHELVES, BOXES], tables, "shelves", F.col("shelf") == 2)["shelves"].table, [(1, "a")])
     with pytest.raises(constraints.ConstraintViolation, match="boxes still refers"):
         delete_cascading([SHELVES, BOXES], tables, "shelves", F.col("shelf") == 1)
@@ -113,7 +118,9 @@ def test_roots_of_a_deep_line_beside_a_loop(spark):
 
 def test_shortest_paths_around_a_ring(spark):
     size = 37
-    edges = frame(spark, "source int, target int", [(node, (node + 1) % size) for node in range(size)] + [(99, 0), (5, 5)])
+    edges = frame(
+        spark, "source int, target int", [(node, (node + 1) % size) for node in range(size)] + [(99, 0), (5, 5)]
+    )
     ring = [(start, (start + steps) % size, steps) for start in range(size) for steps in range(1, size)]
     assert_rows(hierarchy.reachable(edges), ring + [(99, node, node + 1) for node in range(size)])
 
@@ -133,6 +140,8 @@ def test_timeline_picks_the_latest_valid_period(spark, configure, broadcast_rows
         return max(valid)[1] if valid else None
 
     table = frame(spark, "key string, valid_from timestamp_ntz, valid_to timestamp_ntz, price int", periods)
-    found = Timeline(table, ["key"], ["price"]).attach(frame(spark, "key string, at timestamp_ntz", facts), [F.col("key")], "at", "held")
+    found = Timeline(table, ["key"], ["price"]).attach(
+        frame(spark, "key string, at timestamp_ntz", facts), [F.col("key")], "at", "held"
+    )
     assert_rows(found.select("key", "at", "held.price"), [(*fact, holding(*fact)) for fact in facts])
     assert ("Broadcast" in final_plan(found)) == bool(broadcast_rows)

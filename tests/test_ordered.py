@@ -29,7 +29,8 @@ def slice_size(request, configure):
 def test_totals_over_earlier_rows(rows, keys):
     before = Window.partitionBy(*keys).orderBy(F.desc("id")).rowsBetween(Window.unboundedPreceding, -1)
     totals = dict(a=ordered.running_sum("value"), b=ordered.running_max("value"), c=ordered.running_min("value"))
-    expected = F.coalesce(F.sum("value").over(before), F.lit(0)), F.max("value").over(before), F.min("value").over(before)
+    summed, greatest, least = (aggregate("value").over(before) for aggregate in (F.sum, F.max, F.min))
+    expected = F.coalesce(summed, F.lit(0)), greatest, least
     assert_rows(ordered.earlier(rows, keys, [ordered.descending("id")], **totals), rows.select("*", *expected))
 
 

@@ -78,12 +78,23 @@ def test_payroll_items_are_expanded_and_priced(spark, input_dir, output_dir):
     assert_rows(
         payments.payroll_payments(spark, input_dir, output_dir),
         [
-            (batch.request_id, i.number, i.iin, i.amount, i.payee and i.payee.account_id, i.code, i.credited, i.amount_kzt)
+            (
+                batch.request_id,
+                i.number,
+                i.iin,
+                i.amount,
+                i.payee and i.payee.account_id,
+                i.code,
+                i.credited,
+                i.amount_kzt,
+            )
             for batch in batches
             for i in bank.items(batch) or ()
         ],
     )
-    set_aside = {row.request_id for row in Warehouse(spark, input_dir, output_dir).read("unreadable_payrolls").collect()}
+    set_aside = {
+        row.request_id for row in Warehouse(spark, input_dir, output_dir).read("unreadable_payrolls").collect()
+    }
     for batch in batches:
         if batch.from_account_number in bank.accounts:
             assert (batch.request_id in set_aside) == (bank.items(batch) is None)
@@ -167,7 +178,9 @@ def test_worked_example(spark, tmp_path, output_dir):
     """Limits met exactly, a credit that funds a debit, a route through the base currency and a salary."""
 
     def transfer(sender: str, receiver: str, amount: str, currency: str) -> dict:
-        return dict(kind="transfer", from_account_number=sender, to_account_number=receiver, amount=amount, currency=currency)
+        return dict(
+            kind="transfer", from_account_number=sender, to_account_number=receiver, amount=amount, currency=currency
+        )
 
     # The people and their taxpayer numbers are made up.
     salaries = '[{"iin": "000000000003", "amount": 100}, {"iin": "999999999999", "amount": 50}]'
@@ -188,7 +201,14 @@ def test_worked_example(spark, tmp_path, output_dir):
             for number in (1, 2, 3)
         ],
         bank_accounts=[
-            dict(account_id=number, customer_id=number, account_number=name, currency=currency, balance=held, is_active=True)
+            dict(
+                account_id=number,
+                customer_id=number,
+                account_number=name,
+                currency=currency,
+                balance=held,
+                is_active=True,
+            )
             for number, (name, currency, held) in enumerate([("A", "KZT", 1000), ("B", "USD", 1), ("C", "RUB", 0)], 1)
         ],
         exchange_rates=[
@@ -210,4 +230,6 @@ def test_worked_example(spark, tmp_path, output_dir):
     summary = warehouse.read("customer_balance_summary").select("customer_id", "limit_used_percent", "balance_rank")
     assert_rows(summary, [(1, 100, 2), (2, Decimal("96.71"), 3), (3, 0, 1)])
     batches = reports.batch_processing_summary(spark, folder, output_dir)
-    assert_rows(batches.select("company_account", "total_successful", "total_failed", "total_amount"), [("A", 1, 1, 150)])
+    assert_rows(
+        batches.select("company_account", "total_successful", "total_failed", "total_amount"), [("A", 1, 1, 150)]
+    )

@@ -49,10 +49,14 @@ def test_rates_are_looked_up_without_shuffling_the_ledger(spark, awkward_dir, no
 def test_filter_and_columns_reach_the_scan(spark, awkward_dir):
     plan = final_plan(reports.daily_transaction_report(spark, awkward_dir))
     assert "EqualTo(status,completed)" in plan
-    assert re.findall(r"(\w+):", re.search(r"ReadSchema: (.*)", plan)[1]) == ["amount_kzt", "type", "status", "created_at"]
+    assert re.findall(
+        r"(\w+):", re.search(r"ReadSchema: (.*)", plan)[1]
+    ) == ["amount_kzt", "type", "status", "created_at"]
 
 
-@pytest.mark.parametrize(("job", "parses"), [(audit.audit_json_search, 1), (audit.accounts_as_of, 1), (audit.audit_field_changes, 2)])
+@pytest.mark.parametrize(
+    ("job", "parses"), [(audit.audit_json_search, 1), (audit.accounts_as_of, 1), (audit.audit_field_changes, 2)]
+)
 def test_each_document_is_parsed_once(spark, awkward_dir, job, parses):
     assert final_plan(job(spark, awkward_dir)).count("from_json(") == parses
 
@@ -61,3 +65,8 @@ def test_each_document_is_parsed_once(spark, awkward_dir, job, parses):
 def test_no_join_pairs_every_row_with_every_other(spark, awkward_dir, no_broadcast, name):
     plan = final_plan(getattr(staff, name)(spark, awkward_dir))
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
+
+
+def test_balance_summary_skips_the_parts_that_are_not_selected(spark, awkward_dir):
+    plan = final_plan(reports.customer_balance_summary(spark, awkward_dir).select("full_name", "balance_rank"))
+    assert "bank_transactions" not in plan and "collect_list" not in plan

@@ -28,7 +28,8 @@ def test_reports_are_published_as_views_newest_first(spark, awkward_dir):
 
 def test_balance_summary_takes_the_report_time(spark, awkward_dir):
     reports.customer_balance_summary(spark, awkward_dir, as_of=datetime(2020, 1, 1))
-    in_base = [row.balance or 0 for row in load(awkward_dir, "bank_accounts") if row.is_active and row.currency == "KZT" and row.customer_id == 1]
+    accounts = [row for row in load(awkward_dir, "bank_accounts") if row.is_active and row.customer_id == 1]
+    in_base = [row.balance or 0 for row in accounts if row.currency == "KZT"]
     row = spark.sql("SELECT * FROM customer_balance_summary WHERE customer_id = 1").first()
     assert (row.total_balance_kzt, row.limit_used_percent) == (sum(in_base), 0)
 
@@ -94,7 +95,9 @@ def test_risk_model_ranks_held_out_reversals(spark, output_dir):
     folder = data_dir("sf0.1")
     scores = reports.reversal_risk_scores(spark, folder, output_dir)
     later = read_table(spark, folder, "bank_transactions").filter("created_at >= '2024-05-15'")
-    rows = pd.DataFrame(rows_of(scores.join(later, "transaction_id").select("risk", "status")), columns=["risk", "status"])
+    rows = pd.DataFrame(
+        rows_of(scores.join(later, "transaction_id").select("risk", "status")), columns=["risk", "status"]
+    )
     assert len(rows) == later.count() and rows.risk.between(0, 1).all()
     known = rows[rows.status.isin(["completed", "reversed"])]
     reversals = known.status == "reversed"

@@ -9,10 +9,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.constraints import ConstraintViolation
+from tallyhouse.operators.mutations import DELETED, Merge
 from tallyhouse.operators.views import NotRefreshed, StoredView
 from tallyhouse.plans import layouts, views
 from tallyhouse.plans.layouts.ledger_copies import account_activity, transfers_since
 from tallyhouse.plans.views.stored import project_overview
+from tallyhouse.session import REWRITE_BYTES
 from tallyhouse.sources.delimited import read_delimited, write_delimited
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.scratch import materialize, scratch_path, scratch_scope
@@ -125,3 +127,23 @@ def test_any_text_survives_delimited_files(spark, texts):
     folder = scratch_path(spark)
     write_delimited(frame(spark, spec.schema, rows), spec, folder)
     assert_rows(read_delimited(spark, spec, folder), [(*row, None) for row in rows])
+
+
+def test_merges_into_a_large_table_write_only_changes_until_they_pile_up(spark, reopen, configure, output_dir):
+    configure({REWRITE_BYTES: 0})
+    table = spark.range(20_000, numPartitions=1).withColumn("value", F.xxhash64("id"))
+    reopen().publish({"large": table})
+    expected, (base_file,) = dict(rows_of(table)), reopen().read("large").inputFiles()
+
+    def merge(changes: dict[int | None, int | None]) -> bool:
+        rows = [(key, value, value is None) for key, value in changes.items()]
+        merged = Merge(frame(spark, f"id bigint, value bigint, {DELETED} boolean", rows), ["id"])
+        reopen().publish(merge={"large": merged})
+        expected.update(changes)
+        assert_rows(reopen().read("large"), [row for row in expected.items() if row[1] is not None])
+        return base_file in reopen().read("large").inputFiles()
+
+    assert merge({1: 10, 2: None, 3: None, None: 5, -1: 7})
+    assert merge({1: None, 2: 20, None: 6})
+    assert merge({key: value // 3 for key, value in expected.items() if key and key > 10_000})
+    assert not merge({4: 40})

@@ -1,7 +1,10 @@
 """Streams give the batch answer wherever they are cut, stopped and resumed."""
 
 import json
+from datetime import datetime
 from decimal import Decimal
+from functools import partial
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -41,7 +44,9 @@ def deliver(spark, awkward_dir, tmp_path, output_dir):
         inbox.mkdir()
         for number, rows in enumerate(deliveries):
             pq.write_table(arrow_table(schema, map(vars, rows)), inbox / f"{number}.parquet")
-            writer = stream(spark.readStream.schema(schema).parquet(str(inbox)), Warehouse(spark, awkward_dir, output_dir))
+            writer = stream(
+                spark.readStream.schema(schema).parquet(str(inbox)), Warehouse(spark, awkward_dir, output_dir)
+            )
             writer.trigger(availableNow=True).start().awaitTermination()
         return Warehouse(spark, awkward_dir, output_dir)
 
@@ -52,7 +57,9 @@ def test_replay_delivers_ordered_batches(spark, awkward_dir, output_dir):
     batches = []
 
     def note(rows, warehouse):
-        return publishing(rows, warehouse, "ids", lambda batch: batches.append(sorted(row[0] for row in batch.collect())))
+        return publishing(
+            rows, warehouse, "ids", lambda batch: batches.append(sorted(row[0] for row in batch.collect()))
+        )
 
     replay(Warehouse(spark, awkward_dir, output_dir), "bank_transactions", note, 5)
     assert len(batches) == 5
@@ -126,7 +133,7 @@ def test_requests_delivered_again_much_later_move_nothing(deliver, awkward_dir):
 def test_requests_delivered_again_much_later_use_no_allowance(deliver, awkward_dir):
     requests = load(awkward_dir, "payment_requests")
     warehouse = deliver(payments.daily_limit, "payment_requests", requests[:300], requests[100:])
-    assert_rows(warehouse.read(payments.DECISIONS).drop("request_date"), SerialBank(awkward_dir).limit_decisions())
+    assert_rows(warehouse.read(payments.DECISIONS).drop("transfer_date"), SerialBank(awkward_dir).limit_decisions())
 
 
 def test_changes_delivered_again_much_later_are_audited_once(deliver, awkward_dir):
@@ -152,4 +159,17 @@ def test_lines_delivered_again_much_later_are_staged_once(deliver, awkward_dir):
 def test_large_alerts_continue_after_a_restart(deliver, awkward_dir):
     ledger = load(awkward_dir, "bank_transactions")
     warehouse = deliver(monitoring.large_alerts, "bank_transactions", ledger[250:], ledger[:250])
-    assert_matches_sql(read_appended(warehouse, "large_alerts"), equivalent_sql(streaming.stream_large_alerts), awkward_dir)
+    assert_matches_sql(
+        read_appended(warehouse, "large_alerts"), equivalent_sql(streaming.stream_large_alerts), awkward_dir
+    )
+
+
+@pytest.mark.parametrize(("late_by", "counted"), [(None, 3), ("1 day", 2)])
+def test_watermark_closes_old_hours_only_on_request(deliver, late_by, counted):
+    def sent(*times: str) -> list[SimpleNamespace]:
+        return [SimpleNamespace(from_account_id=1, status="completed", amount_kzt=1, created_at=at) for at in times]
+
+    stream = partial(monitoring.hourly_velocity, max_per_hour=1, late_by=late_by)
+    early, later, straggler = sent("2024-05-01 09:00", "2024-05-01 09:30"), sent("2024-05-09"), sent("2024-05-01 09:59")
+    warehouse = deliver(stream, "bank_transactions", early, later, straggler)
+    assert_rows(warehouse.read("busy_hours"), [(1, datetime(2024, 5, 1, 9), counted, counted)])
