@@ -6,31 +6,45 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from inspect import Parameter, getdoc, signature
 
+from pyspark.sql import DataFrame, SparkSession
+
 from tallyhouse.catalog import JOBS
 from tallyhouse.session import build_session
+from tallyhouse.sources.warehouse import Warehouse
+
+
+def sql(spark: SparkSession, input_dir: str, output_dir: str | None = None, *, query: str = "SHOW TABLES") -> DataFrame:
+    """Run a Spark SQL query on the input tables and whatever has been published to the output folder."""
+    Warehouse(spark, input_dir, output_dir).create_views()
+    return spark.sql(query)
+
+
+COMMANDS = {**JOBS, "sql": sql}
 
 
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tallyhouse", description="Run one job on a folder of tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in COMMANDS.items():
         summary = getdoc(job).splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=getdoc(job))
         command.add_argument("--input", dest="input_dir", required=True, help="folder of the input tables")
         parameters = signature(job).parameters
         if "output_dir" in parameters:
-            command.add_argument("--output", dest="output_dir", required=True, help="folder to publish tables to")
+            command.add_argument(
+                "--output", dest="output_dir", required=job is not sql, help="folder of the published tables"
+            )
         command.add_argument("--result", help="new folder for the result as Parquet; without it, a few rows are shown")
         for option in parameters.values():
             if option.kind is Parameter.KEYWORD_ONLY:
-                flag = f"--{option.name.replace('_', '-')}"
-                command.add_argument(flag, type=_reader(option.default), default=option.default, help="(%(default)s)")
+                flag, default = f"--{option.name.replace('_', '-')}", option.default
+                command.add_argument(flag, type=_reader(default), default=default, help="default: %(default)s")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
-    job, result_dir = JOBS[options.pop("job")], options.pop("result")
+    job, result_dir = COMMANDS[options.pop("job")], options.pop("result")
     result = job(build_session(), **options)
     if result_dir:
         result.write.parquet(result_dir)

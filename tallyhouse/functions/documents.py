@@ -10,7 +10,6 @@ read in one of two ways:
 """
 
 import json
-import re
 from collections.abc import Iterable, Mapping
 from functools import reduce
 from operator import and_
@@ -144,7 +143,7 @@ def may_contain(document: Column, pattern: Mapping[str, Scalar]) -> Column:
 
 
 def _struct(keys: Iterable[str], field_type: str) -> str:
-    names = (re.sub("`", "``", key) for key in keys)
+    names = (key.replace("`", "``") for key in keys)
     return f"struct<{', '.join(f'`{name}`: {field_type}' for name in names)}>"
 
 

@@ -23,7 +23,7 @@ def total(amount: Column | str) -> Column:
 
 def or_zero(value: Column | str) -> Column:
     """Zero in place of null, in the value's own type."""
-    return F.coalesce(value, F.lit(0).cast("tinyint"))
+    return F.coalesce(value, F.expr("tinyint(0)"))
 
 
 def quotient(dividend: Column, divisor: Column, places: int) -> Column:

@@ -24,6 +24,6 @@ def first_true(tests: Mapping[str, Column]) -> Column:
 
 
 def all_true(tests: Mapping[str, Column]) -> Column:
-    """The labels of all tests that hold, as an array."""
-    labels = F.array(*(F.when(test, label) for label, test in tests.items()))
-    return F.array_compact(labels.cast("array<string>"))
+    """The labels, which must not be empty, of all tests that hold, as an array."""
+    labels = F.array(*(F.when(test, label).otherwise("") for label, test in tests.items()))
+    return F.array_remove(labels.cast("array<string>"), "")

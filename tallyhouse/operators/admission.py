@@ -37,6 +37,8 @@ from tallyhouse.session import SERIAL_ROWS, setting
 from tallyhouse.sources.scratch import materialize
 
 _OLDEST_LANE = 0
+# That lane starts small, and doubles up to the session's limit if more passes turn out to be needed.
+_FIRST_SERIAL_ROWS = 100_000
 _CUTOFF_SAMPLES = 100
 
 
@@ -60,9 +62,11 @@ class Admission:
         queue = self._queue
         bounded = queue.bounded(queue.legs.withColumn("undecided", F.lit(True)))
         passes = [queue.walk(bounded, oldest=F.lit(False))]
+        most = setting(queue.legs.sparkSession, SERIAL_ROWS)
         while not passes[-1].filter("undecided").isEmpty():
             queue = _Queue(queue.bounded(queue.legs.join(passes[-1], "seq", "left")), queue.pot)
-            passes.append(queue.walk(queue.legs, queue.among_oldest()))
+            oldest = queue.among_oldest(min(_FIRST_SERIAL_ROWS * 2 ** (len(passes) - 1), most))
+            passes.append(queue.walk(queue.legs, oldest))
         return reduce(DataFrame.union, passes).filter(~F.col("undecided")).select("seq")
 
 
@@ -111,9 +115,8 @@ class _Queue:
             .mapInArrow(lanes.walk, "seq bigint, undecided boolean")
         )
 
-    def among_oldest(self) -> Column:
-        """A test for the front of the queue: about as many legs as one task may take."""
-        limit = setting(self.legs.sparkSession, SERIAL_ROWS)
+    def among_oldest(self, limit: int) -> Column:
+        """A test for the whole requests at the front of the queue that have about `limit` legs."""
         if self._size <= limit:
             return F.lit(True)
         samples = min(_CUTOFF_SAMPLES, limit)

@@ -1,7 +1,9 @@
 """Declared rules as data-quality jobs that split a load into accepted and rejected rows."""
 
 from collections.abc import Iterable, Mapping
-from functools import partial
+from functools import partial, reduce
+from itertools import chain
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,10 +42,7 @@ def row_fault(spec: TableSpec) -> Column:
 
 def any_of(conditions: Iterable[Column]) -> Column:
     """The conditions joined by OR; false for none."""
-    result = F.lit(False)
-    for condition in conditions:
-        result = result | condition
-    return result
+    return reduce(or_, conditions, F.lit(False))
 
 
 def count_violations(rows: DataFrame, checks: Mapping[str, Column], unique: Mapping[str, Key]) -> DataFrame:
@@ -84,19 +83,26 @@ def judge_load(
     Tables load parents first, and rows in the order of the unique integer column `order`. A fault
     that a row brings along stands. Then come `row_fault`, `foreign_key` and `duplicate`, so a row
     that fails anything else claims no key. `stored` holds the rows already in the tables.
+
+    Each table is computed once. The rules between rows then shuffle only its key columns.
     """
     specs, stored = {spec.name: spec for spec in specs}, stored or {}
+    spark = next(iter(offered.values())).sparkSession
     parents = {name: rows.select(*specs[name].key) for name, rows in stored.items()}
-    judged = {}
+
+    def judge_alone(name: str) -> tuple[str, DataFrame]:
+        return name, materialize(_add_fault(with_defaults(offered[name], specs[name]), row_fault(specs[name])))
+
+    def judge_together(spec: TableSpec) -> tuple[str, DataFrame]:
+        rows = judged[spec.name]
+        faults = materialize(_key_faults(spec, rows, order, parents, stored.get(spec.name))).toDF(order, "_fault")
+        return spec.name, _add_fault(rows.join(faults, order, "left"), F.col("_fault")).select(*rows.columns)
+
+    judged = dict(concurrently(spark, (partial(judge_alone, name) for name in offered)))
     for level in parents_first(specs[name] for name in offered):
-        jobs = (
-            partial(_judge_table, spec, offered[spec.name], order, parents, stored.get(spec.name))
-            for spec in level
-        )
-        spark = offered[level[0].name].sparkSession
-        for spec, rows in zip(level, concurrently(spark, jobs), strict=True):
-            judged[spec.name] = rows
-            keys = accepted(rows, spec).select(*spec.key)
+        judged.update(concurrently(spark, (partial(judge_together, spec) for spec in level)))
+        for spec in level:
+            keys = judged[spec.name].filter(F.isnull("fault")).select(*spec.key)
             parents[spec.name] = parents[spec.name].union(keys) if spec.name in parents else keys
     return judged
 
@@ -118,29 +124,26 @@ def require_clean(judged: Mapping[str, DataFrame]) -> None:
             raise ConstraintViolation(f"{name} has a row with the fault {example.fault}")
 
 
-def _judge_table(
-    spec: TableSpec,
-    rows: DataFrame,
-    order: str,
-    parents: Mapping[str, DataFrame],
-    stored: DataFrame | None,
+def _key_faults(
+    spec: TableSpec, rows: DataFrame, order: str, parents: Mapping[str, DataFrame], stored: DataFrame | None
 ) -> DataFrame:
-    rows = _add_fault(with_defaults(rows, spec), row_fault(spec))
+    """The `order` and `fault` of the rows that are sound on their own but break a foreign or unique key."""
+    columns = dict.fromkeys(chain(*spec.unique_keys, *(key.columns for key in spec.foreign_keys)))
+    keys = unjoined = rows.filter(F.isnull("fault")).select(order, "fault", *columns)
     for key in spec.foreign_keys:
         if key.parent == spec.name:
             raise ValueError(f"{spec.name} is its own parent; test that key with `orphans` instead")
-        rows = flag_matches(rows, key.columns, parents[key.parent], "_found")
-        orphan = complete(key.columns) & ~F.col("_found")
-        rows = _add_fault(rows, F.when(orphan, "foreign_key")).drop("_found")
-    for columns in spec.unique_keys if stored is not None else ():
-        rows = flag_matches(rows, columns, stored.select(*columns), "_found")
-        rows = _add_fault(rows, F.when(F.col("_found"), "duplicate")).drop("_found")
-    rows = materialize(rows)
+        keys = flag_matches(keys, key.columns, parents[key.parent], "_found")
+        keys = _add_fault(keys, F.when(complete(key.columns) & ~F.col("_found"), "foreign_key")).drop("_found")
+    for unique in spec.unique_keys if stored is not None else ():
+        keys = flag_matches(keys, unique, stored.select(*unique), "_found")
+        keys = _add_fault(keys, F.when(F.col("_found"), "duplicate")).drop("_found")
     if not spec.unique_keys:
-        return rows
-    losers = materialize(first_wins(rows.filter(F.col("fault").isNull()), order, spec.unique_keys))
-    marked = rows.join(losers, order, "left")
-    return _add_fault(marked, F.when(F.isnotnull("blocked_by"), "duplicate")).select(*rows.columns)
+        return rejected(keys).select(order, "fault")
+    if keys is not unjoined:
+        keys = materialize(keys)
+    losers = first_wins(keys.filter(F.isnull("fault")), order, spec.unique_keys)
+    return rejected(keys).select(order, "fault").union(losers.select(order, F.lit("duplicate")))
 
 
 def _add_fault(rows: DataFrame, fault: Column) -> DataFrame:

@@ -50,7 +50,7 @@ class Timeline:
 
     def attach(self, facts: DataFrame, keys: Sequence[Column], time: str, name: str) -> DataFrame:
         """Add the struct of values that holds for `keys` at the column `time`, or null."""
-        segment = self.segments.select(*(F.col(c).alias(f"_{c}") for c in self.segments.columns))
+        segment = self.segments.toDF(*(f"_{column}" for column in self.segments.columns))
         match = [
             *(key == F.col(f"_{own}") for key, own in zip(keys, self._keys, strict=True)),
             F.expr(self.bucket_sql(time)) == F.col("_bucket"),

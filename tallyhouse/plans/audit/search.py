@@ -26,8 +26,8 @@ def audit_json_search(spark: SparkSession, input_dir: str, *, patterns: Patterns
 
 def audit_json_preview(spark: SparkSession, input_dir: str, *, status: str = "success", count: int = 10) -> DataFrame:
     """Any few records with a given status, for a quick look. The scan stops once it has enough."""
-    found = matching_records(read_table(spark, input_dir, "audit_log"), {status: {"status": status}})
-    return found.select("log_id", F.col("pattern_name").alias("status"), "new_values").limit(count)
+    found = matching_records(read_table(spark, input_dir, "audit_log"), {"preview": {"status": status}})
+    return found.select("log_id", F.lit(status).alias("status"), "new_values").limit(count)
 
 
 def matching_records(audit_log: DataFrame, patterns: Patterns) -> DataFrame:

@@ -42,7 +42,9 @@ def train(warehouse: Warehouse, ledger: DataFrame) -> None:
     """
     known = ledger.filter(F.col("status").isin("completed", "reversed"))
     label = (F.col("status") == "reversed").cast("double").alias("label")
-    examples = materialize(_with_features(known).groupBy(*FEATURES, label).agg(F.count("*").alias("weight")))
+    counted = _with_features(known).groupBy(*FEATURES, label).agg(F.count("*").alias("weight"))
+    # A fixed order keeps the floating-point sums, and so the model, the same from run to run.
+    examples = materialize(counted.orderBy(*FEATURES, "label"))
     share = examples.agg(F.try_divide(F.sum(F.col("label") * F.col("weight")), F.sum("weight"))).first()[0] or 0.0
     path = None
     if 0 < share < 1:

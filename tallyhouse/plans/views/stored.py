@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import or_zero, total
-from tallyhouse.operators.joins import per_key
 from tallyhouse.operators.views import StoredView
 from tallyhouse.plans.ledger import between, sent
 from tallyhouse.plans.staff.departments import department_totals, staff_totals
 from tallyhouse.policy import REPORT_DATE
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -19,10 +19,10 @@ def project_overview(warehouse: Warehouse) -> StoredView:
 
     def query() -> DataFrame:
         staffed = warehouse.read("departments").join(staff_totals(warehouse.read("employees")), "dept_id", "left")
-        team = F.struct("dept_name", "location", or_zero("heads").alias("team_size"))
-        teams = per_key(staffed, ["dept_id"], F.first(team).alias("team"))
-        overview = warehouse.read("projects").join(teams, "dept_id")
-        return overview.select("project_id", "project_name", "budget", "team.*")
+        # Stored first, so that Spark can split the next join if one department has most of the projects.
+        teams = materialize(staffed.select("dept_id", "dept_name", "location", or_zero("heads").alias("team_size")))
+        projects = warehouse.read("projects").select("dept_id", "project_id", "project_name", "budget")
+        return projects.join(teams, "dept_id").drop("dept_id")
 
     return StoredView(warehouse, "project_overview", query)
 

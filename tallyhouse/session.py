@@ -19,7 +19,7 @@ BROADCAST_ROWS = "spark.tallyhouse.broadcastRows"
 # A table of up to this many bytes is simply rewritten when rows are merged into it.
 REWRITE_BYTES = "spark.tallyhouse.rewriteBytes"
 
-_DEFAULTS = {SLICE_ROWS: 100_000, SERIAL_ROWS: 100_000, BROADCAST_ROWS: 500_000, REWRITE_BYTES: 128 * 2**20}
+_DEFAULTS = {SLICE_ROWS: 100_000, SERIAL_ROWS: 1_000_000, BROADCAST_ROWS: 500_000, REWRITE_BYTES: 128 * 2**20}
 
 RECOMMENDED = {
     "spark.ui.enabled": "false",

@@ -60,6 +60,11 @@ class Warehouse:
         rows = Layout(**entry["layout"]).read(self.spark, StructType.fromJson(entry["schema"]), entry["folders"])
         return self._pending(entry).into(rows) if "pending" in entry else rows
 
+    def create_views(self) -> None:
+        """Offer every table to Spark SQL, as it is now, under its own name."""
+        for name in filter(self.has, DECLARED | self._release["tables"]):
+            self.read(name).createOrReplaceTempView(name)
+
     def done(self, step: str) -> bool:
         """Whether a release under this step name exists."""
         return step in self._release["steps"]

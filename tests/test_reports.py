@@ -91,9 +91,9 @@ def test_quantile_estimates_are_close(spark, input_dir):
         assert first - tolerance <= count * per_mille / 1000 <= last + tolerance
 
 
-def test_risk_model_ranks_held_out_reversals(spark, output_dir):
+def test_risk_model_ranks_held_out_reversals_without_seeing_their_outcome(spark, tmp_path):
     folder = data_dir("sf0.1")
-    scores = reports.reversal_risk_scores(spark, folder, output_dir)
+    scores = reports.reversal_risk_scores(spark, folder)
     later = read_table(spark, folder, "bank_transactions").filter("created_at >= '2024-05-15'")
     rows = pd.DataFrame(
         rows_of(scores.join(later, "transaction_id").select("risk", "status")), columns=["risk", "status"]
@@ -105,8 +105,15 @@ def test_risk_model_ranks_held_out_reversals(spark, output_dir):
     assert area >= 0.70
     assert abs(known.risk.mean() / reversals.mean() - 1) <= 0.25
 
-    relabelled = later.withColumns({"status": F.lit("reversed"), "completed_at": F.lit(None)})
-    assert_rows(risk.score(Warehouse(spark, folder, output_dir), relabelled), scores)
+    scored = F.col("created_at") >= "2024-05-15"
+    relabelled = read_table(spark, folder, "bank_transactions").withColumns(
+        {
+            "status": F.when(scored, "reversed").otherwise(F.col("status")),
+            "completed_at": F.when(~scored, F.col("completed_at")),
+        }
+    )
+    relabelled.repartition(5).write.parquet(str(tmp_path / "bank_transactions.parquet"))
+    assert_rows(reports.reversal_risk_scores(spark, str(tmp_path)), scores)
 
 
 def test_risk_without_both_outcomes_is_the_reversed_share(spark, awkward_dir, output_dir):
