@@ -76,14 +76,16 @@ class SlicedWindow:
         self._keys = list(keys)
         self._order = [F.col(part) if isinstance(part, str) else part for part in order]
         self._group = F.struct(*keys) if keys else F.lit(0)
-        # The digest leads, so that most comparisons of two positions end at their first field.
+        # A digest stands for the group, so that most comparisons of two positions end at one number.
+        self._digest = f"xxhash64({', '.join(f'`{key}`' for key in keys) or 0})"
         parts = (part.alias(f"order_{number}") for number, part in enumerate(self._order))
-        self._position = F.struct(F.xxhash64(self._group).alias("digest"), *parts)
+        self._position = F.struct(F.expr(self._digest).alias("digest"), *parts)
+        self._positions = rows.select(self._position.alias("position"))
         spark, size = rows.sparkSession, rows.count() if size is None else size
         most = min(SLICES_PER_TASK * shuffle_partitions(spark), MAX_SLICES)
         fewest = 1 if keys else SLICES_PER_TASK
         self._slices = min(max(ceil(size / setting(spark, SLICE_ROWS)), fewest), most)
-        self._cuts, self._cut_groups = self._sample_cuts(rows, size) if self._slices > 1 else (None, [])
+        self._cuts, self._cut_groups = self._sample_cuts(size) if self._slices > 1 else ([], [])
 
     def earlier(self, rows: DataFrame, **totals: Total) -> DataFrame:
         """Add each named total over the rows that come before a row in its group."""
@@ -106,43 +108,43 @@ class SlicedWindow:
 
     def sliced(self, rows: DataFrame) -> DataFrame:
         """Add the column `SLICE`, which ascends with the order and is odd for rows exactly on a cut."""
-        if not self._cut_groups:
+        if not self._cuts:
             return rows.withColumn(SLICE, F.lit(0))
-        # A binary search, with one projection per step so that it stays in generated code.
-        position, below = F.col("_position"), F.col("_below")
-        search = rows.withColumns({"_position": F.when(self._is_cut(), self._position), "_below": F.lit(0)})
-        for power in reversed(range((self._slices - 1).bit_length())):
-            passed = position > F.get(self._cuts, below + (2**power - 1))
-            search = search.withColumn("_below", below + F.when(passed, 2**power).otherwise(0))
-        on_cut = F.when(position == F.get(self._cuts, below), 1).otherwise(0)
-        return search.select(*rows.columns, (2 * below + on_cut).alias(SLICE))
+        # A binary search that finds one bit per projection, which keeps it in generated code.
+        position, found = F.col("_position"), F.col(SLICE)
+        search = rows.withColumns({"_position": F.when(self._is_cut(), self._position), SLICE: F.lit(0)})
+        for power in reversed(range(len(self._cuts).bit_length())):
+            beyond = position > F.get(self._literal(self._cuts[2**power - 1 :: 2 ** (power + 1)]), found)
+            search = search.withColumn(SLICE, 2 * found + F.when(beyond, 1).otherwise(0))
+        on_cut = position == F.get(self._literal(self._cuts), found)
+        return search.withColumn(SLICE, 2 * found + F.when(on_cut, 1).otherwise(0)).drop("_position")
 
     def _is_cut(self) -> Column:
-        digest = f"xxhash64(struct({', '.join(f'`{key}`' for key in self._keys)}))"
-        return F.expr(f"{digest} IN ({', '.join(map(str, self._cut_groups))})" if self._keys else "true")
+        return F.expr(f"{self._digest} IN ({', '.join(map(str, self._cut_groups))})")
 
-    def _sample_cuts(self, rows: DataFrame, size: int) -> tuple[Column, list[int]]:
-        """A sorted literal array of fewer positions than there are slices, and their groups' digests."""
-        positions = rows.select(self._position.alias("position"))
+    def _literal(self, cuts: Sequence[str]) -> Column:
+        schema = ArrayType(self._positions.schema["position"].dataType)
+        return F.from_json(F.lit(f"[{','.join(cuts)}]"), schema, documents.TIME_FORMAT)
+
+    def _sample_cuts(self, size: int) -> tuple[list[str], list[int]]:
+        """Fewer positions than there are slices, in order and as JSON, and the digests of their groups."""
         share = min(1.0, SAMPLES_PER_SLICE * self._slices / max(size, 1))
-        sample = positions.sample(share, seed=0).agg(F.sort_array(F.collect_list("position")).alias("sample"))
+        sample = self._positions.sample(share, seed=0).agg(F.sort_array(F.collect_list("position")).alias("sample"))
 
         def sampled(slices: Column) -> Column:
-            return F.get("sample", (slices * F.size("sample") / self._slices).cast("int"))
+            return F.get("sample", (F.size("sample") / self._slices * slices).cast("int"))
 
         def cut_if_large(number: Column) -> Column:
-            nearby = (sampled(number + offset)["digest"] for offset in (-0.5, 0.5))
-            return F.when(sampled(number + 0.0)["digest"].isin(*nearby), sampled(number + 0.0))
+            cut, nearby = sampled(number), (sampled(number + offset)["digest"] for offset in (-0.5, 0.5))
+            return F.when(cut["digest"].isin(*nearby), cut)
 
         cuts = F.array_compact(F.transform(F.sequence(F.lit(1), F.lit(self._slices - 1)), cut_if_large))
         chosen = sample.select(cuts.alias("cuts"))
-        text, groups = chosen.select(documents.write(F.col("cuts")), F.array_distinct("cuts.digest")).first()
-        schema = ArrayType(positions.schema["position"].dataType)
-        return F.sort_array(F.from_json(F.lit(text), schema, documents.TIME_FORMAT)), groups
+        return chosen.select(F.transform("cuts", documents.write), F.array_distinct("cuts.digest")).first()
 
     def _add_carried(self, inside: DataFrame, sliced: DataFrame, totals: dict[str, Total]) -> DataFrame:
         """Combine the totals inside each slice with those of the group's earlier slices."""
-        if not self._cut_groups:
+        if not self._cuts:
             alone = {name: total.combine(F.col(name), F.lit(None)) for name, total in totals.items()}
             return inside.withColumns(alone).drop(SLICE)
         parts = (
@@ -180,9 +182,7 @@ def number_rows(rows: DataFrame, order: Order, name: str, after: int = 0) -> Dat
     return counted.withColumn(name, F.col("_before") + (after + 1)).drop("_before")
 
 
-def rank_rows(
-    rows: DataFrame, keys: Sequence[str], order: Order, name: str, spread_by: str
-) -> DataFrame:
+def rank_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str, spread_by: str) -> DataFrame:
     """Rank rows inside their group, or among all rows; ties share a rank and leave a gap."""
     return SlicedWindow(rows, keys, order).rank(rows, name, spread_by)
 

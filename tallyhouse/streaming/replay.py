@@ -1,43 +1,55 @@
 """Feed a stored table to a stream in key order, to backfill it or to try it out."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.tables import DECLARED, read_table, table_path
 from tallyhouse.sources.warehouse import Warehouse
 
 BATCHES = 3
 
-_FILE_BYTES = 8 * 2**20
+_SMALLEST_FILE_BYTES = 2**20
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def replay(
     warehouse: Warehouse, table: str, stream: Callable[[DataFrame, Warehouse], DataStreamWriter], batches: int
 ) -> None:
-    """Run a stream over an input table until it has seen every row. A stopped run resumes."""
-    query = stream(as_stream(warehouse, table, batches), warehouse).trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    """Run a stream over an input table, in about `batches` batches ordered by its first column.
 
-
-def as_stream(warehouse: Warehouse, table: str, batches: int) -> DataFrame:
-    """An input table as a stream of about `batches` batches, in the order of its first column.
-
-    The files that feed the stream are written once per output folder.
+    The files that feed the stream are written once per output folder, so a stopped run resumes.
     """
     spark = warehouse.spark
     pointer = Location(spark, f"{warehouse.output_dir}/replays/{table}")
     if not pointer.exists():
         pointer.create(_write_in_order(warehouse, table, batches))
     folder = pointer.read_text()
-    per_batch = ceil(len(_data_files(warehouse, folder)) / batches)
-    return spark.readStream.schema(DECLARED[table].schema).option("maxFilesPerTrigger", per_batch).parquet(folder)
+    files = len(_data_files(spark, folder))
+    reader = spark.readStream.schema(DECLARED[table].schema).option("maxFilesPerTrigger", ceil(files / batches))
+    writer = stream(reader.parquet(folder), warehouse).trigger(availableNow=True)
+    with _at_most_partitions(spark, max(files, spark.sparkContext.defaultParallelism)):
+        query = writer.start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
+@contextmanager
+def _at_most_partitions(spark: SparkSession, most: int) -> Iterator[None]:
+    """A stream keeps one state store per partition that it starts with, however little data it gets."""
+    configured = spark.conf.get(_PARTITIONS)
+    spark.conf.set(_PARTITIONS, min(int(configured), most))
+    try:
+        yield
+    finally:
+        spark.conf.set(_PARTITIONS, configured)
 
 
 def _write_in_order(warehouse: Warehouse, table: str, batches: int) -> str:
@@ -45,8 +57,9 @@ def _write_in_order(warehouse: Warehouse, table: str, batches: int) -> str:
     spark, folder = warehouse.spark, warehouse.new_folder("replays")
     rows = read_table(spark, warehouse.input_dir, table)
     size = Location(spark, table_path(warehouse.input_dir, table)).size()
-    rows.repartitionByRange(batches * ceil(size / batches / _FILE_BYTES), rows.columns[0]).write.parquet(folder)
-    files = [Location(spark, f"{folder}/{name}") for name in _data_files(warehouse, folder)]
+    per_batch = min(ceil(size / batches / _SMALLEST_FILE_BYTES), shuffle_partitions(spark))
+    rows.repartitionByRange(batches * max(per_batch, 1), rows.columns[0]).write.parquet(folder)
+    files = [Location(spark, f"{folder}/{name}") for name in _data_files(spark, folder)]
     newest = files[-1].modified()
     for age, file in enumerate(reversed(files)):
         file.set_modified(newest - 1000 * age)
@@ -56,7 +69,7 @@ def _write_in_order(warehouse: Warehouse, table: str, batches: int) -> str:
     return folder
 
 
-def _data_files(warehouse: Warehouse, folder: str) -> list[str]:
+def _data_files(spark: SparkSession, folder: str) -> list[str]:
     """The names of the written files, in the order of the partitions that they came from."""
-    names = (name for name in Location(warehouse.spark, folder).names() if name.startswith("part-"))
+    names = (name for name in Location(spark, folder).names() if name.startswith("part-"))
     return sorted(names, key=lambda name: int(name.split("-")[1]))
