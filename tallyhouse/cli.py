@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.catalog import JOBS
 from tallyhouse.session import build_session
-from tallyhouse.sources.warehouse import Warehouse
+from tallyhouse.sources.snapshot import Snapshot
 
 
-def sql(spark: SparkSession, input_dir: str, output_dir: str | None = None, *, query: str = "SHOW TABLES") -> DataFrame:
-    """Run a Spark SQL query on the input tables and whatever has been published to the output folder."""
-    Warehouse(spark, input_dir, output_dir).create_views()
+def sql(spark: SparkSession, input_dir: str, *, query: str = "SHOW TABLES") -> DataFrame:
+    """Run any Spark SQL query on the tables of a folder."""
+    Snapshot(spark, input_dir).create_views()
     return spark.sql(query)
 
 
@@ -28,23 +28,23 @@ def build_parser() -> ArgumentParser:
     for name, job in COMMANDS.items():
         summary = getdoc(job).splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=getdoc(job))
-        command.add_argument("--input", dest="input_dir", required=True, help="folder of the input tables")
+        command.add_argument("--input", dest="input_dir", required=True, help="input tables, or an earlier output")
         parameters = signature(job).parameters
         if "output_dir" in parameters:
-            command.add_argument(
-                "--output", dest="output_dir", required=job is not sql, help="folder of the published tables"
-            )
+            command.add_argument("--output", dest="output_dir", required=True, help="folder to publish tables to")
         command.add_argument("--result", help="new folder for the result as Parquet; without it, a few rows are shown")
         for option in parameters.values():
             if option.kind is Parameter.KEYWORD_ONLY:
-                flag, default = f"--{option.name.replace('_', '-')}", option.default
+                flag = f"--{option.name.replace('_', '-')}"
+                default = option.default
                 command.add_argument(flag, type=_reader(default), default=default, help="default: %(default)s")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
-    job, result_dir = COMMANDS[options.pop("job")], options.pop("result")
+    job = COMMANDS[options.pop("job")]
+    result_dir = options.pop("result")
     result = job(build_session(), **options)
     if result_dir:
         result.write.parquet(result_dir)

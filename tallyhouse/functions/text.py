@@ -1,6 +1,4 @@
-"""Expressions that build text and labels."""
-
-from collections.abc import Mapping
+"""Expressions that build text."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,19 +9,6 @@ def fill(template: str, *values: Column | str) -> Column:
     return F.format_string(template, *(F.concat_ws("", value) for value in values))
 
 
-def band(value: Column, above: Mapping[str, int], otherwise: str) -> Column:
-    """The label of the highest threshold that `value` exceeds; `otherwise` for none, or null."""
-    highest_first = sorted(above, key=above.get, reverse=True)
-    return F.coalesce(first_true({label: value > above[label] for label in highest_first}), F.lit(otherwise))
-
-
-def first_true(tests: Mapping[str, Column]) -> Column:
-    """The label of the first test that holds, else null. A null test does not hold."""
-    labels = (F.when(test, label) for label, test in tests.items())
-    return F.coalesce(*labels, F.lit(None).cast("string"))
-
-
-def all_true(tests: Mapping[str, Column]) -> Column:
-    """The labels, which must not be empty, of all tests that hold, as an array."""
-    labels = F.array(*(F.when(test, label).otherwise("") for label, test in tests.items()))
-    return F.array_remove(labels.cast("array<string>"), "")
+def full_name(first: str = "first_name", last: str = "last_name") -> Column:
+    """Two name columns with one space between them; null if either is null."""
+    return F.concat(first, F.lit(" "), last)

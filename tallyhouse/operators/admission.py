@@ -25,13 +25,14 @@ Busy pots and lanes are cut into slices of the queue, so many tasks share them.
 """
 
 from collections.abc import Sequence
-from functools import cached_property, reduce
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import TOTAL
 from tallyhouse.operators import lanes
+from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.ordered import SLICE, SlicedWindow, running_sum
 from tallyhouse.session import SERIAL_ROWS, setting
 from tallyhouse.sources.scratch import materialize
@@ -67,14 +68,15 @@ class Admission:
             queue = _Queue(queue.bounded(queue.legs.join(passes[-1], "seq", "left")), queue.pot)
             oldest = queue.among_oldest(min(_FIRST_SERIAL_ROWS * 2 ** (len(passes) - 1), most))
             passes.append(queue.walk(queue.legs, oldest))
-        return reduce(DataFrame.union, passes).filter(~F.col("undecided")).select("seq")
+        return union_all(passes).filter(~F.col("undecided")).select("seq")
 
 
 class _Queue:
     """The stored legs of the requests that one pass works on."""
 
     def __init__(self, legs: DataFrame, pot: Sequence[str]):
-        self.legs, self.pot = materialize(legs), pot
+        self.legs = materialize(legs)
+        self.pot = pot
         self._size = self.legs.count()
 
     @cached_property

@@ -7,10 +7,10 @@ A log has the columns `seq`, `txn_id`, `op` and `savepoint_name`, the key of the
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import first_true
+from tallyhouse.functions.conditions import first_true
 from tallyhouse.operators.joins import per_key
-from tallyhouse.operators.mutations import DELETED, Merge
 from tallyhouse.operators.ordered import descending, earlier, previous, running_max, running_min
+from tallyhouse.sources.merge import DELETED, Merge
 from tallyhouse.sources.scratch import materialize
 
 ROW_OPERATIONS = ("insert", "update", "delete")

@@ -8,8 +8,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.conditions import all_true, any_of, first_true
 from tallyhouse.functions.money import or_zero
-from tallyhouse.functions.text import all_true, first_true
 from tallyhouse.operators.joins import flag_matches
 from tallyhouse.operators.mutations import with_defaults
 from tallyhouse.operators.uniqueness import Key, complete, first_wins, key_text
@@ -86,7 +86,8 @@ def judge_load(
 
     Each table is computed once. The rules between rows then shuffle only its key columns.
     """
-    specs, stored = {spec.name: spec for spec in specs}, stored or {}
+    specs = {spec.name: spec for spec in specs}
+    stored = stored or {}
     spark = next(iter(offered.values())).sparkSession
     parents = {name: rows.select(*specs[name].key) for name, rows in stored.items()}
 

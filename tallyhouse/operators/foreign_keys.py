@@ -41,7 +41,8 @@ def delete_cascading(
     """
     specs = [spec for level in parents_first(specs) for spec in level]
     needed = {key.parent for spec in specs for key in spec.foreign_keys}
-    results, deleted_keys = {}, {}
+    results = {}
+    deleted_keys = {}
     for spec in specs:
         cascades = [key for key in spec.foreign_keys if key.on_delete == "cascade"]
         if any(key.parent == spec.name for key in cascades):

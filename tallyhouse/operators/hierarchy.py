@@ -27,7 +27,8 @@ def roots(rows: DataFrame, key: str, parent: str) -> DataFrame:
         )
     )
     # While any line is still on its way to a top, each pass brings at least one there.
-    before, on_the_way = None, pointers.filter(~F.col("arrived")).count()
+    before = None
+    on_the_way = pointers.filter(~F.col("arrived")).count()
     while on_the_way not in (0, before):
         onward = pointers.select(
             F.col("node").alias("ancestor"), F.struct("ancestor", "depth", "arrived").alias("next")
@@ -38,7 +39,8 @@ def roots(rows: DataFrame, key: str, parent: str) -> DataFrame:
             .select("node", "next.ancestor", F.col("depth") + F.col("next.depth"), "next.arrived")
         )
         pointers = materialize(pointers.filter("arrived").union(jumped))
-        before, on_the_way = on_the_way, pointers.filter(~F.col("arrived")).count()
+        before = on_the_way
+        on_the_way = pointers.filter(~F.col("arrived")).count()
     return pointers.select(
         F.col("node").alias(key),
         F.when(F.col("arrived"), F.col("ancestor")).alias("root"),
@@ -55,10 +57,12 @@ def reachable(edges: DataFrame) -> DataFrame:
     edges = edges.filter(F.col("source") != F.col("target")).select("source", "target").distinct()
     edges = materialize(edges.withColumn("distance", F.lit(1)))
     targets = per_key(edges.select(F.col("target").alias("source")), ["source"])
-    paths, reach = materialize(edges.join(targets, "source", "left_semi")), 1
+    paths = materialize(edges.join(targets, "source", "left_semi"))
+    reach = 1
     # A shortest path longer than `reach` starts with a shortest path of exactly that length.
     while not (longest := paths.filter(F.col("distance") == reach)).isEmpty():
-        paths, reach = materialize(_shortest(paths, _extended(longest, paths))), 2 * reach
+        paths = materialize(_shortest(paths, _extended(longest, paths)))
+        reach = 2 * reach
     return _shortest(edges, _extended(edges, paths))
 
 

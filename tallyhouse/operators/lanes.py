@@ -25,9 +25,12 @@ def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _verdicts(legs: Iterator[tuple]) -> Iterator[tuple[int, bool]]:
     for _, lane in groupby(legs, itemgetter(0)):
-        raised, lowered = Counter(), Counter()
+        raised = Counter()
+        lowered = Counter()
         for seq, request in groupby(lane, itemgetter(1)):
-            certain, possible, moves = True, True, []
+            certain = True
+            possible = True
+            moves = []
             for _, _, pot, delta, checked, low, high in request:
                 moves.append((pot, delta))
                 if checked:

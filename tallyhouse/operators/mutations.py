@@ -6,14 +6,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.conditions import holds
 from tallyhouse.functions.money import assigned
 from tallyhouse.operators.joins import flag_not_in
 from tallyhouse.sources.specs import Field, TableSpec
 
 Assignments = Mapping[str, Column]
 
-DELETED = "_deleted"
-
 
 class Mutation(NamedTuple):
     """The table after a statement, and the rows that the statement touched.
@@ -79,40 +78,13 @@ def delete_not_in(table: DataFrame, column: str, values: DataFrame) -> Mutation:
     return Mutation(*(part.drop("_absent") for part in marked))
 
 
-class Merge(NamedTuple):
-    """Rows that replace those with their key, or are added. Null keys count as equal.
-
-    A row for which the optional column `DELETED` is true removes its key instead.
-    """
-
-    rows: DataFrame
-    keys: Sequence[str]
-
-    def into(self, table: DataFrame) -> DataFrame:
-        """The table after the merge. Columns that only the new rows have are added."""
-        return self._other_rows(table).unionByName(self.live_rows(), allowMissingColumns=True)
-
-    def then(self, later: "Merge") -> "Merge":
-        """One merge with the effect of this one followed by a later one."""
-        if list(later.keys) != list(self.keys):
-            raise ValueError(f"cannot combine merges on {self.keys} and on {later.keys}")
-        return Merge(later._other_rows(self.rows).unionByName(later.rows, allowMissingColumns=True), self.keys)
-
-    def live_rows(self) -> DataFrame:
-        """The rows that are not deletes."""
-        return delete(self.rows, F.col(DELETED)).table.drop(DELETED) if DELETED in self.rows.columns else self.rows
-
-    def _other_rows(self, table: DataFrame) -> DataFrame:
-        own = self.rows.select(*(F.col(key).alias(f"_{key}") for key in self.keys))
-        return table.join(own, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in self.keys], "left_anti")
-
-
 def difference(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
     """What changed between two versions of a table with a unique key.
 
     Gives the keys, `change_kind` (insert, update or delete) and the rows as structs `old` and `new`.
     """
-    key, row = F.struct(*keys).alias("_key"), F.struct(*before.columns)
+    key = F.struct(*keys).alias("_key")
+    row = F.struct(*before.columns)
     old, new = F.col("old"), F.col("new")
     paired = before.select(key, row.alias("old")).join(after.select(key, row.alias("new")), "_key", "full")
     kind = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")

@@ -81,7 +81,8 @@ class SlicedWindow:
         parts = (part.alias(f"order_{number}") for number, part in enumerate(self._order))
         self._position = F.struct(F.expr(self._digest).alias("digest"), *parts)
         self._positions = rows.select(self._position.alias("position"))
-        spark, size = rows.sparkSession, rows.count() if size is None else size
+        spark = rows.sparkSession
+        size = rows.count() if size is None else size
         most = min(SLICES_PER_TASK * shuffle_partitions(spark), MAX_SLICES)
         fewest = 1 if keys else SLICES_PER_TASK
         self._slices = min(max(ceil(size / setting(spark, SLICE_ROWS)), fewest), most)
@@ -111,7 +112,8 @@ class SlicedWindow:
         if not self._cuts:
             return rows.withColumn(SLICE, F.lit(0))
         # A binary search that finds one bit per projection, which keeps it in generated code.
-        position, found = F.col("_position"), F.col(SLICE)
+        position = F.col("_position")
+        found = F.col(SLICE)
         search = rows.withColumns({"_position": F.when(self._is_cut(), self._position), SLICE: F.lit(0)})
         for power in reversed(range(len(self._cuts).bit_length())):
             beyond = position > F.get(self._literal(self._cuts[2**power - 1 :: 2 ** (power + 1)]), found)
@@ -135,7 +137,8 @@ class SlicedWindow:
             return F.get("sample", (F.size("sample") / self._slices * slices).cast("int"))
 
         def cut_if_large(number: Column) -> Column:
-            cut, nearby = sampled(number), (sampled(number + offset)["digest"] for offset in (-0.5, 0.5))
+            cut = sampled(number)
+            nearby = (sampled(number + offset)["digest"] for offset in (-0.5, 0.5))
             return F.when(cut["digest"].isin(*nearby), cut)
 
         cuts = F.array_compact(F.transform(F.sequence(F.lit(1), F.lit(self._slices - 1)), cut_if_large))

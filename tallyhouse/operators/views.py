@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import mutations
 from tallyhouse.operators.constraints import ConstraintViolation
+from tallyhouse.sources.merge import DELETED, Merge
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.specs import TableSpec
 from tallyhouse.sources.warehouse import Warehouse
@@ -80,11 +81,12 @@ class StoredView:
 
     def refresh_by_key(self, keys: Sequence[str]) -> DataFrame:
         """Merge only the rows that differ, and return them as `mutations.difference` gives them."""
-        stored, fresh = self.read(), materialize(self.query())
+        stored = self.read()
+        fresh = materialize(self.query())
         versions = stored.withColumn("_fresh", F.lit(False)).unionByName(fresh.withColumn("_fresh", F.lit(True)))
         if not versions.groupBy("_fresh", *keys).count().filter(F.col("count") > 1).isEmpty():
             raise ConstraintViolation(f"{', '.join(keys)} is not a unique key of {self.name}")
         changes = materialize(mutations.difference(stored, fresh, keys))
-        rows = changes.select(F.coalesce("new", "old").alias("row"), F.isnull("new").alias(mutations.DELETED))
-        self.warehouse.publish(merge={self.name: mutations.Merge(rows.select("row.*", mutations.DELETED), keys)})
+        rows = changes.select(F.coalesce("new", "old").alias("row"), F.isnull("new").alias(DELETED))
+        self.warehouse.publish(merge={self.name: Merge(rows.select("row.*", DELETED), keys)})
         return changes

@@ -7,7 +7,7 @@ from tallyhouse.functions import documents
 from tallyhouse.operators.hierarchy import reachable
 from tallyhouse.operators.joins import per_key
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.snapshot import read_table
 
 # What granting or revoking ALL stands for.
 ALL_PRIVILEGES = ["SELECT", "INSERT", "UPDATE", "DELETE"]

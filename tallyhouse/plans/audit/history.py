@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import documents
+from tallyhouse.functions.conditions import first_true
 from tallyhouse.functions.dates import moment
-from tallyhouse.functions.text import first_true
 from tallyhouse.operators.ordered import previous
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.tables import MONEY, read_table
+from tallyhouse.sources.snapshot import read_table
+from tallyhouse.sources.tables import MONEY
 
 _ACCOUNT_FIELDS = {"currency": "string", "balance": MONEY, "is_active": "boolean"}
 

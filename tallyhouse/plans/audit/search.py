@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import documents
-from tallyhouse.functions.text import all_true
-from tallyhouse.operators.constraints import any_of
-from tallyhouse.sources.tables import read_table
+from tallyhouse.functions.conditions import all_true, any_of
+from tallyhouse.sources.snapshot import read_table
 
 Patterns = Mapping[str, Mapping[str, documents.Scalar]]
 

@@ -6,7 +6,7 @@ from tallyhouse.operators import changelog
 from tallyhouse.plans.audit.records import as_log_rows, with_images
 from tallyhouse.plans.changes.merging import ACCOUNT_COLUMNS, merge_log
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.snapshot import read_table
 from tallyhouse.sources.warehouse import Warehouse
 
 AUDITED = "audited_changes"

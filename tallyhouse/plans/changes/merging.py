@@ -1,9 +1,11 @@
 """Keep the stored accounts current from a change log that may arrive in pieces."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.operators import changelog
-from tallyhouse.operators.joins import unseen
+from tallyhouse.operators.joins import union_all, unseen
+from tallyhouse.sources.merge import DELETED, Merge
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -18,13 +20,20 @@ def merge_log(warehouse: Warehouse, log: DataFrame) -> None:
     Rows of transactions that ended before are dropped, so replaying a log changes nothing. The
     accounts and the bookkeeping share one release, so readers see a transaction whole or not at all.
     """
-    if warehouse.has(ENDED):
-        log = unseen(log, warehouse.read(ENDED), "txn_id").unionByName(warehouse.read(HELD))
-    log = materialize(log.distinct())
-    ended = changelog.transaction_ends(log)
-    changes = changelog.committed_changes(log, "account_id")
+    continuing = warehouse.has(ENDED)
+    arriving = materialize((unseen(log, warehouse.read(ENDED), "txn_id") if continuing else log).distinct())
+    ended = changelog.transaction_ends(arriving)
+    known = arriving
+    held = arriving.join(ended, "txn_id", "left_anti")
+    if continuing:
+        released = warehouse.read(HELD).join(ended, "txn_id", "left_semi")
+        known = materialize(arriving.unionByName(released).distinct())
+        held = union_all([held, released.withColumn(DELETED, F.lit(True))])
+    changes = changelog.committed_changes(known, "account_id")
     warehouse.publish(
-        replace={HELD: log.join(ended, "txn_id", "left_anti")},
         append={ENDED: ended},
-        merge={"bank_accounts": changelog.net_effect(warehouse.read("bank_accounts"), changes, "account_id")},
+        merge={
+            "bank_accounts": changelog.net_effect(warehouse.read("bank_accounts"), changes, "account_id"),
+            HELD: Merge(held, ["seq"]),
+        },
     )

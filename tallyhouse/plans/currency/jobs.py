@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.conditions import first_true
 from tallyhouse.functions.money import times
-from tallyhouse.functions.text import first_true
 from tallyhouse.plans.currency.rates import RateHistory
 from tallyhouse.plans.ledger import distinct_requests
 from tallyhouse.policy import BASE_CURRENCY
-from tallyhouse.sources.tables import RATE, read_tables
+from tallyhouse.sources.snapshot import read_tables
+from tallyhouse.sources.tables import RATE
 
 
 def rate_lookup(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -5,8 +5,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.conditions import first_true
 from tallyhouse.functions.dates import moment
-from tallyhouse.functions.text import first_true
 from tallyhouse.operators.intervals import Timeline, valid_at
 from tallyhouse.policy import BASE_CURRENCY
 from tallyhouse.sources.tables import RATE

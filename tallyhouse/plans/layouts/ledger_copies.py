@@ -17,7 +17,8 @@ from tallyhouse.sources.warehouse import Warehouse
 
 ROWS_PER_BUCKET = 5_000_000
 # The fewest buckets worth having, and the most that Spark allows by default.
-MIN_BUCKETS, MAX_BUCKETS = 8, 100_000
+MIN_BUCKETS = 8
+MAX_BUCKETS = 100_000
 
 
 def recent_transfers_clustered(

@@ -11,7 +11,8 @@ from tallyhouse.sources.warehouse import Warehouse
 
 def email_lookup_table(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store `customers_by_email` under the lower-cased address, and search it for every staff email."""
-    warehouse, key = Warehouse(spark, input_dir, output_dir), F.lower("email").alias("email_key")
+    warehouse = Warehouse(spark, input_dir, output_dir)
+    key = F.lower("email").alias("email_key")
     customers = warehouse.read("bank_customers").filter(F.isnotnull("email"))
     lookup = _stored(warehouse, "customers_by_email", customers.select(key, "customer_id", "full_name"))
     staff = warehouse.read("employees").select("emp_id", key)

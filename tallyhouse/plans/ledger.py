@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import on_days
 from tallyhouse.functions.money import BALANCE, or_zero, total
 from tallyhouse.operators.joins import per_key
-from tallyhouse.operators.mutations import Merge
+from tallyhouse.sources.merge import Merge
 
 ACCOUNT_DAY = ["account_id", "transfer_date"]
 

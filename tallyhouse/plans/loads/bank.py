@@ -1,12 +1,13 @@
 """The bank's four tables to and from delimited text."""
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import or_zero
 from tallyhouse.operators.constraints import accepted, judge_load, rejected
+from tallyhouse.operators.joins import union_all
 from tallyhouse.session import concurrently
 from tallyhouse.sources.delimited import read_delimited, write_delimited
 from tallyhouse.sources.specs import TableSpec
@@ -45,7 +46,7 @@ def load_bank_files(spark: SparkSession, input_dir: str, output_dir: str | None
         {spec.name: accepted(judged[spec.name], spec) for spec in BANK}
         | {f"{name}_quarantine": rejected(rows).drop("position") for name, rows in judged.items()}
     )
-    return reduce(DataFrame.union, (_control_totals(warehouse, spec.name) for spec in BANK))
+    return union_all(_control_totals(warehouse, spec.name) for spec in BANK)
 
 
 def _control_totals(warehouse: Warehouse, name: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import documents
-from tallyhouse.functions.text import first_true
+from tallyhouse.functions.conditions import first_true
 from tallyhouse.operators.constraints import rejected, row_fault
 from tallyhouse.operators.mutations import default_of
 from tallyhouse.sources.specs import Field, ForeignKey, TableSpec

@@ -1,13 +1,14 @@
 """A hospital's nested records, normalised into nine related tables."""
 
 from collections.abc import Mapping
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import documents
 from tallyhouse.operators.constraints import accepted, judge_load, rejected
+from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.ordered import number_rows
 from tallyhouse.policy import REPORT_TIME
 from tallyhouse.session import concurrently
@@ -33,7 +34,8 @@ RECORDS = {
     ),
 }
 
-_PATIENT_ID, _DOCTOR_ID = Field("patient_id", "bigint"), Field("doctor_id", "bigint")
+_PATIENT_ID = Field("patient_id", "bigint")
+_DOCTOR_ID = Field("doctor_id", "bigint")
 _OF_PATIENT = ForeignKey(("patient_id",), "patient", "cascade")
 _OF_DOCTOR = ForeignKey(("doctor_id",), "doctor", "cascade")
 _NAME = Field("name", "varchar(100)", required=True)
@@ -122,7 +124,7 @@ def load_hospital(warehouse: Warehouse, records: Mapping[str, DataFrame]) -> Dat
         for name, rows in judged.items()
     )
     tables = {spec.name: accepted(judged[spec.name], spec) for spec in HOSPITAL}
-    warehouse.publish({**tables, "hospital_quarantine": reduce(DataFrame.union, refused)})
+    warehouse.publish({**tables, "hospital_quarantine": union_all(refused)})
     outcomes = warehouse.read("hospital_quarantine").selectExpr("table_name", "fault AS outcome")
     for name in tables:
         outcomes = outcomes.union(warehouse.read(name).select(F.lit(name), F.lit("accepted")))
@@ -132,7 +134,9 @@ def load_hospital(warehouse: Warehouse, records: Mapping[str, DataFrame]) -> Dat
 def _normalised(spark: SparkSession, records: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The rows offered for each table, with the `position` in which they load."""
     people = _with_keys(spark, patient=records["patients"], doctor=records["doctors"])
-    patients, doctors, wards = people["patient"], people["doctor"], records["wards"]
+    patients = people["patient"]
+    doctors = people["doctor"]
+    wards = records["wards"]
     dependants = _with_keys(
         spark,
         patient_phone=_values(patients, "patient_id", "phones", "phone_number"),
@@ -166,7 +170,8 @@ def _values(owners: DataFrame, key: str, attribute: str, name: str) -> DataFrame
 def _resolved(rows: DataFrame, people: Mapping[str, DataFrame]) -> DataFrame:
     """Swap source ids for generated keys. An unknown one becomes 0, which no parent has."""
     for role, table in people.items():
-        source, key = f"{role}_source_id", f"{role}_id"
+        source = f"{role}_source_id"
+        key = f"{role}_id"
         rows = rows.join(table.select(F.col("source_id").alias(source), key), source, "left")
         rows = rows.withColumn(key, F.coalesce(key, F.when(F.isnotnull(source), 0)))
     return rows

@@ -20,7 +20,8 @@ def order_maintenance_script(
 
     Publishes both tables and returns the remaining orders with their number of lines.
     """
-    warehouse, status = Warehouse(spark, input_dir, output_dir), F.col("o_orderstatus")
+    warehouse = Warehouse(spark, input_dir, output_dir)
+    status = F.col("o_orderstatus")
     discount = {"o_totalprice": F.col("o_totalprice") * 0.9, "o_orderstatus": F.lit("Discounted")}
     orders = update(warehouse.read("orders"), discount, status == "P").table
     orders = delete(orders, (status == "F") & (F.col("o_orderdate") < moment(keep_from))).table

@@ -50,9 +50,11 @@ def add_column_backfill(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, as_of: datetime = REPORT_TIME
 ) -> DataFrame:
     """Widen the projects by `created_date`, filled with a default, and their department's `manager_id`."""
-    warehouse, step = Warehouse(spark, input_dir, output_dir), "widen projects"
+    warehouse = Warehouse(spark, input_dir, output_dir)
+    step = "widen projects"
     if not warehouse.done(step):
-        projects, managers = warehouse.read("projects"), warehouse.read("departments").select("dept_id", "manager_id")
+        projects = warehouse.read("projects")
+        managers = warehouse.read("departments").select("dept_id", "manager_id")
         widened = projects.join(managers, "dept_id", "left").select(
             *projects.columns, moment(as_of).alias("created_date"), "manager_id"
         )

@@ -65,7 +65,8 @@ def promote_sales_audited(
     run: str = "",
 ) -> DataFrame:
     """Promote everyone in Sales with a 15% raise, and audit each changed row in the same release."""
-    warehouse, step = Warehouse(spark, input_dir, output_dir), f"sales promotion {run}"
+    warehouse = Warehouse(spark, input_dir, output_dir)
+    step = f"sales promotion {run}"
     if not warehouse.done(step):
         promotion = {"salary": F.col("salary") * Decimal("1.15"), "status": F.lit("Promoted")}
         change = update(_staff(warehouse).drop("stored_salary"), promotion, F.col("department") == "Sales")

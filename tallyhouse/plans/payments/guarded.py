@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.conditions import holds
 from tallyhouse.functions.money import TOTAL, or_zero
 from tallyhouse.operators.joins import unseen
-from tallyhouse.operators.mutations import holds
 from tallyhouse.plans import ledger
 from tallyhouse.plans.payments.funds import balance_leg, legs_of, standing_before
 from tallyhouse.sources.scratch import materialize
@@ -20,7 +20,8 @@ def guarded_transfers(spark: SparkSession, input_dir: str, output_dir: str | Non
     Publishes the decisions and the new balances. A request that was decided before is left alone.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    accounts, requests = warehouse.read("bank_accounts"), warehouse.read("payment_requests")
+    accounts = warehouse.read("bank_accounts")
+    requests = warehouse.read("payment_requests")
     if warehouse.has(MOVES):
         requests = unseen(requests, warehouse.read(MOVES), "request_id")
     moves = materialize(decide_moves(requests, accounts))

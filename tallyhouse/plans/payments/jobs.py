@@ -12,8 +12,8 @@ from tallyhouse.plans.payments.bank import SUCCESS, Bank
 from tallyhouse.plans.payments.booking import OUTCOMES, book_requests, outcomes
 from tallyhouse.plans.reports.refresh import refresh_reports
 from tallyhouse.policy import REPORT_TIME
-from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.scratch import materialize, scratch_scope
+from tallyhouse.sources.snapshot import read_table
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -108,7 +108,8 @@ def process_payment_queue(
     warehouse = _booked(spark, input_dir, output_dir, "transfer", "payroll")
     refresh_reports(warehouse, as_of)
     turnover = postings(warehouse.read(OUTCOMES).dropna(subset="transaction_id"))
-    debited, credited = or_zero("debited"), or_zero("credited")
+    debited = or_zero("debited")
+    credited = or_zero("credited")
     return (
         read_table(spark, input_dir, "bank_accounts")
         .join(turnover, "account_id", "left")
@@ -140,7 +141,8 @@ def payment_audit_events(spark: SparkSession, input_dir: str, output_dir: str |
 
 def _booked(spark: SparkSession, input_dir: str, output_dir: str | None, *kinds: str) -> Warehouse:
     warehouse = Warehouse(spark, input_dir, output_dir)
-    book_requests(warehouse, warehouse.read("payment_requests"), kinds)
+    with scratch_scope(spark):
+        book_requests(warehouse, warehouse.read("payment_requests"), kinds)
     return warehouse
 
 

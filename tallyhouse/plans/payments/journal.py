@@ -5,12 +5,13 @@ entry that moved money has a `transaction_id`, and one that is audited has an `e
 """
 
 from collections.abc import Collection
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.documents import write_object
+from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.ordered import earlier, running_sum
 from tallyhouse.plans.payments import payroll, transfers
 from tallyhouse.plans.payments.bank import SUCCESS, Bank
@@ -46,17 +47,18 @@ _COLUMNS = {
 
 def settle(requests: DataFrame, bank: Bank, kinds: Collection[str]) -> DataFrame:
     """Decide the requests of the given kinds in `request_id` order, on one set of balances."""
-    queues = {"transfer": _Transfers, "payroll": _Payroll}
-    queues = concurrently(requests.sparkSession, (partial(queues[kind], requests, bank) for kind in kinds))
-    standing = standing_before(reduce(DataFrame.unionByName, (queue.legs() for queue in queues)))
-    if "payroll" in kinds:
+    queue_types = {"transfer": _TransferQueue, "payroll": _PayrollQueue}
+    queues = concurrently(requests.sparkSession, (partial(queue_types[kind], requests, bank) for kind in kinds))
+    standing = standing_before(union_all(queue.legs() for queue in queues))
+    if len(queues) > 1:
         standing = materialize(standing)
-    return materialize(reduce(DataFrame.union, (queue.entries(standing) for queue in queues)))
+    return materialize(union_all(queue.entries(standing) for queue in queues))
 
 
 def with_ids(entries: DataFrame, last_transaction_id: int, last_log_id: int) -> DataFrame:
     """Number the payments and the audit events in the order in which they happened."""
-    paid, audited = F.isnotnull("credited"), F.isnotnull("event")
+    paid = F.isnotnull("credited")
+    audited = F.isnotnull("event")
     counted = earlier(
         entries,
         [],
@@ -107,7 +109,9 @@ def audit_records(journal: DataFrame) -> DataFrame:
     )
 
 
-class _Transfers:
+class _TransferQueue:
+    """Screened transfers: what they ask of the funds, and their entries once those are shared out."""
+
     def __init__(self, requests: DataFrame, bank: Bank):
         self._screened = materialize(transfers.screen(requests, bank))
 
@@ -138,7 +142,9 @@ class _Transfers:
         )
 
 
-class _Payroll:
+class _PayrollQueue:
+    """The same for screened salary batches."""
+
     def __init__(self, requests: DataFrame, bank: Bank):
         self._items = materialize(payroll.screen(requests, bank))
         self._batches = materialize(payroll.summarize(self._items))

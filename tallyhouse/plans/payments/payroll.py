@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import documents
+from tallyhouse.functions.conditions import first_true
 from tallyhouse.functions.money import or_zero, times, total
-from tallyhouse.functions.text import fill, first_true
+from tallyhouse.functions.text import fill
 from tallyhouse.plans import ledger
 from tallyhouse.plans.payments.bank import SUCCESS, Bank
 from tallyhouse.plans.payments.funds import allowance_leg, balance_leg, legs_of
@@ -62,7 +63,8 @@ def legs(items: DataFrame, batches: DataFrame) -> DataFrame:
     The balance must cover all items, even those that fail, but only paid ones leave it. Salaries
     are not held to the daily limit, yet they use it up for later transfers.
     """
-    company, well_formed = F.col("company.account_id"), passes(_form_rules())
+    company = F.col("company.account_id")
+    well_formed = passes(_form_rules())
     debits = legs_of(
         batches.filter(well_formed),
         company,
@@ -75,7 +77,8 @@ def legs(items: DataFrame, batches: DataFrame) -> DataFrame:
 
 def judge_in_order(batches: DataFrame, standing: DataFrame) -> DataFrame:
     """Add `code` and `message`, given `funds.standing_before`. A refused batch pays nothing."""
-    balance, currency = F.col("company.balance") + or_zero("balance_moved"), "company.currency"
+    balance = F.col("company.balance") + or_zero("balance_moved")
+    currency = "company.currency"
     short = fill("A balance of %s cannot cover %s", balance, "total_amount")
     rules = [*_form_rules(), Rule("INSUB", balance < F.col("total_amount"), short)]
     summary = fill(

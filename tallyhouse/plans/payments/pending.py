@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import moment
 from tallyhouse.functions.money import times
-from tallyhouse.operators.mutations import Merge, update
+from tallyhouse.operators.mutations import update
 from tallyhouse.plans.currency.rates import RateHistory
 from tallyhouse.plans.ledger import new_balances, postings
 from tallyhouse.policy import REPORT_TIME
+from tallyhouse.sources.merge import Merge
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
 

@@ -6,8 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.constraints import any_of
-from tallyhouse.operators.mutations import holds
+from tallyhouse.functions.conditions import any_of, holds
 from tallyhouse.plans.payments.bank import SUCCESS
 
 
@@ -27,9 +26,11 @@ def passes(rules: Sequence[Rule]) -> Column:
 def with_verdict(rows: DataFrame, rules: Sequence[Rule], success: Column | str) -> DataFrame:
     """Add the `code` and `message` of the first rule that fails, else those of success."""
     first, *others = rules
-    code, message = F.when(first.fails, first.code), F.when(first.fails, first.message)
+    code = F.when(first.fails, first.code)
+    message = F.when(first.fails, first.message)
     for rule in others:
-        code, message = code.when(rule.fails, rule.code), message.when(rule.fails, rule.message)
+        code = code.when(rule.fails, rule.code)
+        message = message.when(rule.fails, rule.message)
     return rows.withColumns({"code": code.otherwise(SUCCESS), "message": message.otherwise(success)})
 
 

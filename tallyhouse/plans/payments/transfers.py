@@ -20,13 +20,15 @@ def screen(requests: DataFrame, bank: Bank) -> DataFrame:
     Adds the structs `sender` and `receiver`, `base_rate`, `amount_kzt`, `credited` and `booked_kzt`,
     which the ledger shows the sender to have sent on that day already.
     """
-    rows, parties = ledger.distinct_requests(requests, "transfer", *_COLUMNS), bank.parties()
+    rows = ledger.distinct_requests(requests, "transfer", *_COLUMNS)
+    parties = bank.parties()
     rows = ledger.look_up_account(rows, parties, "from_account_number", "sender")
     rows = ledger.look_up_account(rows, parties, "to_account_number", "receiver")
     rows = bank.rates.with_conversion(rows, F.col("currency"), F.col("receiver.currency"), "requested_at")
     booked = ledger.daily_outflows(ledger.on_requested_days(bank.transfers, requests))
     same_day = F.expr("account_id = sender.account_id AND transfer_date = to_date(requested_at)")
-    amount, pair_rate = F.col("amount"), F.when(F.isnotnull("sender.currency"), F.col("pair_rate"))
+    amount = F.col("amount")
+    pair_rate = F.when(F.isnotnull("sender.currency"), F.col("pair_rate"))
     return rows.join(booked, same_day, "left").select(
         "request_id",
         *_COLUMNS,

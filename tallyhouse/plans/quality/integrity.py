@@ -1,14 +1,14 @@
 """Foreign keys across the bank and staff tables."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import or_zero
 from tallyhouse.operators.foreign_keys import delete_cascading, orphans, referrers
+from tallyhouse.operators.joins import union_all
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.tables import BANK, DECLARED, STAFF, read_table
+from tallyhouse.sources.snapshot import read_table
+from tallyhouse.sources.tables import BANK, DECLARED, STAFF
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -28,13 +28,14 @@ def foreign_key_orphans(spark: SparkSession, input_dir: str) -> DataFrame:
                     F.col(column).alias("missing_id"),
                 )
             )
-    return reduce(DataFrame.union, found)
+    return union_all(found)
 
 
 def delete_restrict(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Delete the inactive accounts that the ledger does not mention, and tell what blocks the others."""
     warehouse = Warehouse(spark, input_dir, output_dir)
-    accounts, ledger = warehouse.read("bank_accounts"), warehouse.read("bank_transactions")
+    accounts = warehouse.read("bank_accounts")
+    ledger = warehouse.read("bank_transactions")
     blockers = referrers(ledger, "transaction_id", ["from_account_id", "to_account_id"], "account_id")
     decisions = materialize(
         accounts.filter(~F.col("is_active"))
@@ -65,4 +66,4 @@ def delete_cascade(
         results[spec.name].rows.select(F.lit(spec.name).alias("table_name"), F.col(spec.key[0]).alias("row_id"))
         for spec in STAFF
     )
-    return reduce(DataFrame.union, deleted)
+    return union_all(deleted)

@@ -1,16 +1,15 @@
 """Row rules and unique keys on the staff tables."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.constraints import broken_checks, count_violations
-from tallyhouse.operators.joins import flag_matches
+from tallyhouse.operators.joins import flag_matches, union_all
 from tallyhouse.operators.mutations import delete
 from tallyhouse.operators.uniqueness import first_wins
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.tables import ASSIGNMENTS, EMPLOYEES, PROJECTS, read_tables
+from tallyhouse.sources.snapshot import read_tables
+from tallyhouse.sources.tables import ASSIGNMENTS, EMPLOYEES, PROJECTS
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -20,7 +19,8 @@ def check_row_rules(spark: SparkSession, input_dir: str, output_dir: str | None
     Publishes `<table>_accepted`, and `<table>_quarantine` with each bad row and all its reasons.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    specs, tables = (EMPLOYEES, PROJECTS, ASSIGNMENTS), {}
+    specs = (EMPLOYEES, PROJECTS, ASSIGNMENTS)
+    tables = {}
     for spec in specs:
         checked = warehouse.read(spec.name).withColumn("reasons", broken_checks(spec))
         clean, faulty = delete(checked, F.size("reasons") > 0)
@@ -34,7 +34,7 @@ def check_row_rules(spark: SparkSession, input_dir: str, output_dir: str | None
         )
         for spec in specs
     )
-    return reduce(DataFrame.union, breaches)
+    return union_all(breaches)
 
 
 def audit_constraints(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -73,7 +73,8 @@ def unique_contacts_first_wins(spark: SparkSession, input_dir: str, output_dir:
 def reject_repeated_assignments(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep one booking per employee, project and date, and move later ones to `repeated_assignments`."""
     warehouse = Warehouse(spark, input_dir, output_dir)
-    assignments, key = warehouse.read("assignments"), ["employee_id", "project_id", "assignment_date"]
+    assignments = warehouse.read("assignments")
+    key = ["employee_id", "project_id", "assignment_date"]
     losers = materialize(first_wins(assignments, "assignment_id", [key])).withColumnRenamed("blocked_by", "kept_id")
     warehouse.publish(
         replace={"assignments": assignments.join(losers, "assignment_id", "left_anti")},

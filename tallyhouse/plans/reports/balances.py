@@ -14,7 +14,8 @@ from tallyhouse.plans.currency.rates import base_rates_at
 from tallyhouse.plans.reports.limits import customer_outflows
 from tallyhouse.policy import BASE_CURRENCY, FOREIGN_CURRENCIES, REPORT_TIME
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.tables import RATE, read_tables
+from tallyhouse.sources.snapshot import read_tables
+from tallyhouse.sources.tables import RATE
 
 _VALUE = "decimal(38,8)"
 _NO_ACCOUNT = '{"currency":null,"balance":null,"balance_kzt":0}'

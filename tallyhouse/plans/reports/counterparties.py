@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import moment
 from tallyhouse.plans.ledger import between, completed
 from tallyhouse.policy import REPORT_DATE
-from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.snapshot import read_table
 
 _PAIR = ("from_account_id", "to_account_id")
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.ledger import completed
-from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.snapshot import read_table
 
 PER_MILLE = (500, 900, 990, 999)
 # A quantile's rank is off by at most 1 / QUANTILE_ACCURACY of the group's size.

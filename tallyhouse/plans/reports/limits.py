@@ -11,7 +11,7 @@ from tallyhouse.operators.views import define_view
 from tallyhouse.plans.ledger import ACCOUNT_DAY, between, daily_outflows, limited_transfers, owned_accounts
 from tallyhouse.policy import REPORT_DATE
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.tables import read_tables
+from tallyhouse.sources.snapshot import read_tables
 
 
 def customer_daily_outflow(spark: SparkSession, input_dir: str, *, day: date = REPORT_DATE) -> DataFrame:

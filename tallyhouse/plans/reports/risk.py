@@ -28,7 +28,8 @@ def reversal_risk_scores(
 ) -> DataFrame:
     """Train on the rows before `cutoff`, store the model, and give each later row its risk of reversal."""
     warehouse = Warehouse(spark, input_dir, output_dir)
-    ledger, created = warehouse.read("bank_transactions"), F.col("created_at")
+    ledger = warehouse.read("bank_transactions")
+    created = F.col("created_at")
     train(warehouse, ledger.filter(created < moment(cutoff)))
     return score(warehouse, ledger.filter(created >= moment(cutoff)))
 

@@ -10,7 +10,7 @@ from tallyhouse.operators.ordered import earlier, running_max
 from tallyhouse.operators.views import define_view
 from tallyhouse.plans.ledger import owned_accounts, sent
 from tallyhouse.policy import BASE_CURRENCY, LARGE_AMOUNT, MAX_PER_HOUR, RAPID_SECONDS
-from tallyhouse.sources.tables import read_tables
+from tallyhouse.sources.snapshot import read_tables
 
 
 def suspicious_activity(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import TOTAL, or_zero, quotient, total
 from tallyhouse.operators.views import define_view
 from tallyhouse.plans.ledger import completed
-from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.snapshot import read_table
 
 DAY_AND_TYPE = ("transaction_date", "type")
 

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import TOTAL, or_zero, quotient, total
-from tallyhouse.plans.staff.people import full_name
-from tallyhouse.sources.tables import read_table, read_tables
+from tallyhouse.functions.text import full_name
+from tallyhouse.sources.snapshot import read_table, read_tables
 
 _SALARY = "decimal(10,2)"
 
@@ -78,7 +78,8 @@ def department_statistics(spark: SparkSession, input_dir: str) -> DataFrame:
 def department_dashboard(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per department name and location: staff, mean pay, projects, their budget and budget per head."""
     totals = department_totals(*read_tables(spark, input_dir, "departments", "employees", "projects"))
-    heads, budget = or_zero(F.sum("heads")), or_zero(total("funding"))
+    heads = or_zero(F.sum("heads"))
+    budget = or_zero(total("funding"))
     return totals.groupBy("dept_name", "location").agg(
         heads.alias("employee_count"),
         _mean(F.sum("pay"), F.sum("salaried")).alias("avg_salary"),

@@ -2,26 +2,22 @@
 
 from datetime import date
 from decimal import Decimal
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.conditions import all_true
 from tallyhouse.functions.dates import whole_years
-from tallyhouse.functions.text import all_true
+from tallyhouse.functions.text import full_name
 from tallyhouse.operators.hierarchy import roots
+from tallyhouse.operators.joins import union_all
 from tallyhouse.policy import REPORT_DATE
-from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.snapshot import read_table
 
 HIGH_SALARY = 65_000
 RECENT_SINCE = date(2020, 1, 1)
 
 
-def full_name() -> Column:
-    """First and last name with one space between them; null if either is null."""
-    return F.concat("first_name", F.lit(" "), "last_name")
-
-
 def employee_directory(spark: SparkSession, input_dir: str, *, day: date = REPORT_DATE) -> DataFrame:
     """A staff directory with derived name, contact, pay and length-of-service columns."""
     return read_table(spark, input_dir, "employees").select(
@@ -70,7 +66,7 @@ def employee_name_sets(spark: SparkSession, input_dir: str) -> DataFrame:
         "high_and_recent": high.intersect(recent),
         "high_not_recent": high.subtract(recent),
     }
-    return reduce(DataFrame.union, (rows.select(F.lit(name).alias("list_name"), "*") for name, rows in lists.items()))
+    return union_all(rows.select(F.lit(name).alias("list_name"), "*") for name, rows in lists.items())
 
 
 def paid_above_any_sales(spark: SparkSession, input_dir: str) -> DataFrame:

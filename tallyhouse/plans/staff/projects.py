@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.conditions import band
 from tallyhouse.functions.money import quotient
-from tallyhouse.functions.text import band, fill
+from tallyhouse.functions.text import fill, full_name
 from tallyhouse.operators.joins import flag_not_in
 from tallyhouse.operators.ordered import rank_rows
-from tallyhouse.plans.staff.people import full_name
-from tallyhouse.sources.tables import read_table, read_tables
+from tallyhouse.sources.snapshot import read_table, read_tables
 
 # The approval that a budget above each amount needs.
 APPROVALS = {"Critical Review Required": 150_000, "Management Approval Needed": 100_000}

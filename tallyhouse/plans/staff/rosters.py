@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import all_true, first_true
+from tallyhouse.functions.conditions import all_true, first_true
+from tallyhouse.functions.text import full_name
 from tallyhouse.operators.joins import full_join, with_children
 from tallyhouse.operators.ordered import nulls_last, number_rows
-from tallyhouse.plans.staff.people import full_name
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.tables import read_tables
+from tallyhouse.sources.snapshot import read_tables
 
 
 def staff_department_roster(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import band
+from tallyhouse.functions.conditions import band
+from tallyhouse.functions.text import full_name
 from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.views import FilteredView, define_view
 from tallyhouse.plans.loads.feed import HIRES, quarantined, sound
 from tallyhouse.plans.loads.hires import QUARANTINE, hire_lines, with_employee_ids
-from tallyhouse.plans.staff.people import full_name
-from tallyhouse.sources.tables import EMPLOYEES, read_tables
+from tallyhouse.sources.snapshot import read_tables
+from tallyhouse.sources.tables import EMPLOYEES
 from tallyhouse.sources.warehouse import Warehouse
 
 # The grade of a salary above each amount.
@@ -60,9 +61,11 @@ def write_through_view(
 
     Hires that the view would not show go to `view_quarantine`. Applied once per `run` name.
     """
-    warehouse, step = Warehouse(spark, input_dir, output_dir), f"write through {department} view {run}"
+    warehouse = Warehouse(spark, input_dir, output_dir)
+    step = f"write through {department} view {run}"
     if not warehouse.done(step):
-        shows, lines = F.col("department") == department, hire_lines(warehouse)
+        shows = F.col("department") == department
+        lines = hire_lines(warehouse)
         lifted = FilteredView(warehouse.read("employees"), shows).update(
             {"salary": F.lit(minimum_salary)}, F.col("salary") < minimum_salary
         )

@@ -1,7 +1,5 @@
 """The input tables. Each is read under its declared schema; nothing is inferred."""
 
-from pyspark.sql import DataFrame, SparkSession
-
 from tallyhouse.sources.specs import Field, ForeignKey, TableSpec
 
 MONEY = "decimal(15,2)"
@@ -258,13 +256,3 @@ DECLARED = {spec.name: spec for spec in (*BANK, *STAFF, *LOGS, ORDERS, LINEITEM)
 def table_path(folder: str, name: str) -> str:
     """Where a table lies in an input folder, as one Parquet file or a folder of them."""
     return f"{folder}/{name}.parquet"
-
-
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one declared table from an input folder."""
-    return spark.read.schema(DECLARED[name].schema).parquet(table_path(folder, name))
-
-
-def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    """Read several declared tables from an input folder."""
-    return [read_table(spark, folder, name) for name in names]

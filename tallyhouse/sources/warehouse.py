@@ -8,15 +8,13 @@ from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tallyhouse.operators.mutations import DELETED, Merge
 from tallyhouse.session import REWRITE_BYTES, concurrently, setting
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.layout import Layout
+from tallyhouse.sources.merge import Merge
 from tallyhouse.sources.scratch import new_folder
-from tallyhouse.sources.tables import DECLARED, read_table, table_path
+from tallyhouse.sources.snapshot import Snapshot, newest_release, release_file
 
 # A table is rewritten once its pending changes have reached this share of its size.
 _PENDING_SHARE = 0.25
@@ -25,45 +23,23 @@ _PENDING_SHARE = 0.25
 _Planned = tuple[dict, Callable[[], None]]
 
 
-class Warehouse:
+class Warehouse(Snapshot):
     """The tables of an input folder, overlaid with what jobs have published to an output folder.
 
-    Nothing is overwritten or deleted. `publish` writes plain Parquet to new folders and then adds
-    one small JSON file, a release, that lists the current folders of every table. A job that stops
-    earlier changes nothing that readers can see. An instance stays on the release that it opened
-    or last published, so the tables that it returns belong together. One job at a time may write
-    to an output folder.
+    Nothing is overwritten or deleted. `publish` writes plain Parquet to new folders and only then
+    adds the release that lists them, so a job that stops earlier changes nothing that readers can
+    see. One job at a time may write to an output folder.
     """
 
     def __init__(self, spark: SparkSession, input_dir: str, output_dir: str | None = None):
-        self.spark = spark
-        self.input_dir = str(input_dir)
-        self.output_dir = Location(spark, str(output_dir or new_folder(spark, "output"))).absolute()
-        files = Location(spark, f"{self.output_dir}/_releases").names()
-        self._number = max((int(name.removesuffix(".json")) for name in files if name.endswith(".json")), default=0)
-        self._release = {"steps": [], "batches": {}, "tables": {}}
+        self.input_dir = input_dir
+        self.output_dir = Location(spark, output_dir or new_folder(spark, "output")).absolute()
+        self._number = newest_release(spark, self.output_dir)
+        super().__init__(spark, self.output_dir if self._number else input_dir)
+        if not self._number:
+            # Batch numbers go with stream checkpoints, and a new output folder has none.
+            self._release["batches"] = {}
         self._open_batch = {}
-        if self._number:
-            self._release = json.loads(self._release_file(self._number).read_text())
-
-    def has(self, name: str) -> bool:
-        """Whether the table has been published or lies in the input folder."""
-        return name in self._release["tables"] or (name in DECLARED and self._input(name).exists())
-
-    def read(self, name: str) -> DataFrame:
-        """The table as last published, or else as it lies in the input folder."""
-        entry = self._release["tables"].get(name)
-        if entry is None:
-            if name not in DECLARED:
-                raise LookupError(f"table {name} has not been published in {self.output_dir}")
-            return read_table(self.spark, self.input_dir, name)
-        rows = Layout(**entry["layout"]).read(self.spark, StructType.fromJson(entry["schema"]), entry["folders"])
-        return self._pending(entry).into(rows) if "pending" in entry else rows
-
-    def create_views(self) -> None:
-        """Offer every table to Spark SQL, as it is now, under its own name."""
-        for name in filter(self.has, DECLARED | self._release["tables"]):
-            self.read(name).createOrReplaceTempView(name)
 
     def done(self, step: str) -> bool:
         """Whether a release under this step name exists."""
@@ -78,13 +54,6 @@ class Warehouse:
         finally:
             self._open_batch = {}
 
-    def last_id(self, name: str) -> int:
-        """The greatest primary key of a declared table, or 0. A recorded value spares the scan."""
-        known = self._release["tables"].get(name, {}).get("last_id")
-        if known is None and self.has(name):
-            known = self.read(name).agg(F.max(DECLARED[name].key[0])).first()[0]
-        return known or 0
-
     def new_folder(self, name: str) -> str:
         """An unused path for the next version of a table or model."""
         return f"{self.output_dir}/{name}/{self._number + 1:08d}-{uuid4().hex[:12]}"
@@ -107,7 +76,8 @@ class Warehouse:
         """
         if step and self.done(step):
             return
-        layouts, last_ids = layouts or {}, last_ids or {}
+        layouts = layouts or {}
+        last_ids = last_ids or {}
         planned = {
             **{name: self._replacing(name, rows, layouts.get(name)) for name, rows in (replace or {}).items()},
             **{name: self._appending(name, rows) for name, rows in (append or {}).items()},
@@ -116,15 +86,18 @@ class Warehouse:
         concurrently(self.spark, (write for _, write in planned.values()))
         entries = {name: entry | {"last_id": last_ids.get(name)} for name, (entry, _) in planned.items()}
         release = {
+            "base": self._release["base"],
             "steps": [*self._release["steps"], step] if step else self._release["steps"],
             "batches": self._release["batches"] | self._open_batch,
             "tables": self._release["tables"] | entries,
         }
-        self._release_file(self._number + 1).create(json.dumps(release))
-        self._number, self._release = self._number + 1, release
+        release_file(self.spark, self.output_dir, self._number + 1).create(json.dumps(release))
+        self._number = self._number + 1
+        self._release = release
 
     def _replacing(self, name: str, rows: DataFrame, layout: Layout | None = None) -> _Planned:
-        layout, folder = layout or Layout(**self._entry(name)["layout"]), self.new_folder(name)
+        layout = layout or Layout(**self._entry(name)["layout"])
+        folder = self.new_folder(name)
         entry = {"schema": rows.schema.toNullable().jsonValue(), "layout": asdict(layout), "folders": [folder]}
         return entry, partial(layout.write, rows, folder)
 
@@ -140,7 +113,8 @@ class Warehouse:
     def _merging(self, name: str, changes: Merge) -> _Planned:
         if not self.has(name):
             return self._replacing(name, changes.live_rows())
-        stored, merged = self._entry(name), changes.into(self.read(name))
+        stored = self._entry(name)
+        merged = changes.into(self.read(name))
         size = sum(Location(self.spark, folder).size() for folder in stored["folders"])
         if size <= setting(self.spark, REWRITE_BYTES):
             return self._replacing(name, merged)
@@ -152,16 +126,3 @@ class Warehouse:
         rows = merged.limit(0).unionByName(changes.rows, allowMissingColumns=True)
         entry = stored | {"schema": merged.schema.toNullable().jsonValue(), "pending": pending}
         return entry, partial(rows.write.parquet, pending["folder"])
-
-    def _pending(self, entry: dict) -> Merge:
-        schema = StructType.fromJson(entry["schema"]).add(DELETED, "boolean")
-        return Merge(self.spark.read.schema(schema).parquet(entry["pending"]["folder"]), entry["pending"]["keys"])
-
-    def _entry(self, name: str) -> dict:
-        return self._release["tables"].get(name) or {"layout": {}, "folders": [self._input(name).absolute()]}
-
-    def _release_file(self, number: int) -> Location:
-        return Location(self.spark, f"{self.output_dir}/_releases/{number:08d}.json")
-
-    def _input(self, name: str) -> Location:
-        return Location(self.spark, table_path(self.input_dir, name))

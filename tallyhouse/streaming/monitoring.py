@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.dates import epoch_micros, hour_start
-from tallyhouse.operators.mutations import Merge
 from tallyhouse.plans.ledger import owned_accounts
 from tallyhouse.plans.reports import suspicious
 from tallyhouse.plans.reports.volumes import DAY_AND_TYPE, daily_volumes
 from tallyhouse.policy import LARGE_AMOUNT, MAX_PER_HOUR, RAPID_SECONDS
+from tallyhouse.sources.merge import Merge
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.replay import BATCHES, replay
@@ -28,18 +28,20 @@ def daily_volume(ledger: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
 
 def hourly_velocity(
-    ledger: DataFrame, warehouse: Warehouse, max_per_hour: int = MAX_PER_HOUR, late_by: str | None = None
+    ledger: DataFrame, warehouse: Warehouse, max_per_hour: int = MAX_PER_HOUR, late_by: str = ""
 ) -> DataStreamWriter:
     """Keep `busy_hours` current. Counts only grow, so an alert is never taken back.
 
     The state is one count per account and hour. `late_by`, such as "7 days", bounds it: an hour
     that far behind the newest one is closed, and rows that still arrive for it are ignored.
     """
-    rows, watermarked = suspicious.timed(ledger), []
+    rows = suspicious.timed(ledger)
+    watermarked = []
     if late_by:
         # A watermark needs an instant, so the zoneless hour is read as UTC.
         instant = F.timestamp_micros(epoch_micros(hour_start(F.col("created_at"))))
-        rows, watermarked = rows.withColumn("instant", instant).withWatermark("instant", late_by), ["instant"]
+        rows = rows.withColumn("instant", instant).withWatermark("instant", late_by)
+        watermarked = ["instant"]
     hours = suspicious.busy_hours(rows, max_per_hour, *watermarked).drop(*watermarked)
     return upserting(hours, warehouse, "busy_hours", ["account_id", "hour_start"])
 
@@ -94,11 +96,13 @@ def stream_hourly_velocity(
     output_dir: str | None = None,
     *,
     max_per_hour: int = MAX_PER_HOUR,
+    late_by: str = "",
     batches: int = BATCHES,
 ) -> DataFrame:
     """Stream the ledger and list every clock hour in which an account sent too many transactions."""
     warehouse = Warehouse(spark, input_dir, output_dir)
-    replay(warehouse, "bank_transactions", partial(hourly_velocity, max_per_hour=max_per_hour), batches)
+    stream = partial(hourly_velocity, max_per_hour=max_per_hour, late_by=late_by)
+    replay(warehouse, "bank_transactions", stream, batches)
     return warehouse.read("busy_hours")
 
 

@@ -30,7 +30,8 @@ def settlement(requests: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
     The ledger is read once, at the start, and condensed to what each account sent per day.
     """
-    opening, last_id = Bank.read(warehouse), warehouse.last_id("bank_transactions")
+    opening = Bank.read(warehouse)
+    last_id = warehouse.last_id("bank_transactions")
     per_day = ledger.daily_outflows(opening.transfers).selectExpr(*ACCOUNT_DAY, "outflow_kzt AS amount_kzt")
     sent_before = materialize(per_day.sortWithinPartitions("transfer_date"))
 
@@ -50,11 +51,17 @@ def daily_limit(requests: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
     The stored decisions are the only state: they tell which requests were seen and what they used.
     """
-    bank = Bank.read(warehouse)
+    opening = Bank.read(warehouse)
 
     def decide(batch: DataFrame) -> None:
-        past = warehouse.read(DECISIONS) if warehouse.has(DECISIONS) else None
-        warehouse.publish(append={DECISIONS: _limit_decisions(batch, bank.named_in(batch), past)})
+        new = batch
+        granted = opening.transfers.limit(0)
+        if warehouse.has(DECISIONS):
+            past = warehouse.read(DECISIONS)
+            new = unseen(batch, past, "request_id")
+            granted = past.filter("accepted")
+        bank = replace(opening, transfers=ledger.on_requested_days(granted, batch))
+        warehouse.publish(append={DECISIONS: _limit_decisions(new, bank.named_in(batch))})
 
     return publishing(requests, warehouse, DECISIONS, decide)
 
@@ -77,13 +84,8 @@ def stream_daily_limit(
     return warehouse.read(DECISIONS).drop("transfer_date")
 
 
-def _limit_decisions(batch: DataFrame, bank: Bank, past: DataFrame | None) -> DataFrame:
-    if past is None:
-        rows = _priced(batch, bank).withColumn("outflow_kzt", F.lit(0))
-    else:
-        usage = ledger.daily_outflows(ledger.on_requested_days(past.filter("accepted"), batch))
-        rows = _priced(unseen(batch, past, "request_id"), bank).join(usage, ACCOUNT_DAY, "left")
-    rows = materialize(rows)
+def _limit_decisions(requests: DataFrame, bank: Bank) -> DataFrame:
+    rows = materialize(_priced(requests, bank).join(ledger.daily_outflows(bank.transfers), ACCOUNT_DAY, "left"))
     account, amount = F.col("account_id"), F.col("amount_kzt")
     limit = F.coalesce("daily_limit_kzt", F.lit(_UNLIMITED))
     leg = allowance_leg(account, -amount, limit - or_zero("outflow_kzt") - amount)

@@ -3,19 +3,22 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from math import ceil
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.files import Location
-from tallyhouse.sources.tables import DECLARED, read_table, table_path
+from tallyhouse.sources.snapshot import Snapshot
+from tallyhouse.sources.tables import DECLARED
 from tallyhouse.sources.warehouse import Warehouse
 
 BATCHES = 3
 
 _SMALLEST_FILE_BYTES = 2**20
 _PARTITIONS = "spark.sql.shuffle.partitions"
+_STARTING = Lock()
 
 
 def replay(
@@ -44,19 +47,22 @@ def replay(
 @contextmanager
 def _at_most_partitions(spark: SparkSession, most: int) -> Iterator[None]:
     """A stream keeps one state store per partition that it starts with, however little data it gets."""
-    configured = spark.conf.get(_PARTITIONS)
-    spark.conf.set(_PARTITIONS, min(int(configured), most))
-    try:
-        yield
-    finally:
-        spark.conf.set(_PARTITIONS, configured)
+    with _STARTING:
+        configured = spark.conf.get(_PARTITIONS)
+        spark.conf.set(_PARTITIONS, min(int(configured), most))
+        try:
+            yield
+        finally:
+            spark.conf.set(_PARTITIONS, configured)
 
 
 def _write_in_order(warehouse: Warehouse, table: str, batches: int) -> str:
     """Write one file per key range, dated in key order, since a file stream reads the oldest first."""
-    spark, folder = warehouse.spark, warehouse.new_folder("replays")
-    rows = read_table(spark, warehouse.input_dir, table)
-    size = Location(spark, table_path(warehouse.input_dir, table)).size()
+    spark = warehouse.spark
+    folder = warehouse.new_folder("replays")
+    source = Snapshot(spark, warehouse.input_dir)
+    rows = source.read(table)
+    size = source.size(table)
     per_batch = min(ceil(size / batches / _SMALLEST_FILE_BYTES), shuffle_partitions(spark))
     rows.repartitionByRange(batches * max(per_batch, 1), rows.columns[0]).write.parquet(folder)
     files = [Location(spark, f"{folder}/{name}") for name in _data_files(spark, folder)]

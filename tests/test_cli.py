@@ -27,7 +27,7 @@ def test_job_publishes_its_tables_and_writes_its_result(spark, awkward_dir, outp
     result = str(tmp_path / "result")
     cli.main(["raise_returning", "--input", awkward_dir, "--output", output_dir, "--result", result, "--amount", "7"])
     assert {row[0] for row in spark.read.parquet(result).selectExpr("new_salary - old_salary").collect()} == {7, None}
-    assert_rows(cli.sql(spark, awkward_dir, output_dir, query="FROM flat_raises"), spark.read.parquet(result))
+    assert_rows(cli.sql(spark, output_dir, query="FROM flat_raises"), spark.read.parquet(result))
 
 
 def test_sql_runs_on_the_input_tables(spark, awkward_dir, capsys):

@@ -1,6 +1,6 @@
-"""Every job copes with tables that have no rows."""
+"""Every job copes with tables that have no rows, also while other jobs run in the same session."""
 
-import pytest
+from concurrent.futures import ThreadPoolExecutor
 
 from tallyhouse.catalog import JOBS
 
@@ -8,6 +8,8 @@ OWN_INPUTS = ("load_bank_files", "load_hospital_records")
 ROWS_WITHOUT_INPUT = {"salary_totals": 1, "audit_constraints": 7}
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name not in OWN_INPUTS])
-def test_job_runs_on_empty_tables(spark, empty_dir, name):
-    assert len(JOBS[name](spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+def test_jobs_run_side_by_side_on_empty_tables(spark, empty_dir):
+    names = [name for name in JOBS if name not in OWN_INPUTS]
+    with ThreadPoolExecutor(6) as pool:
+        counts = pool.map(lambda name: len(JOBS[name](spark, empty_dir).collect()), names)
+    assert dict(zip(names, counts, strict=True)) == dict.fromkeys(names, 0) | ROWS_WITHOUT_INPUT

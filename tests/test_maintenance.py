@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.plans import maintenance, quality, views
-from tallyhouse.sources.tables import STAFF, read_table
+from tallyhouse.sources.snapshot import read_table
+from tallyhouse.sources.tables import STAFF
 from tallyhouse.sources.warehouse import Warehouse
 from tests.support import assert_rows, load, rows_of
 

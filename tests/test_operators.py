@@ -13,6 +13,7 @@ from tallyhouse.operators.intervals import Timeline
 from tallyhouse.operators.uniqueness import first_wins
 from tallyhouse.operators.views import FilteredView
 from tallyhouse.session import BROADCAST_ROWS
+from tallyhouse.sources.merge import Merge
 from tallyhouse.sources.specs import Field, ForeignKey, TableSpec
 from tests.support import assert_rows, final_plan, frame
 
@@ -58,7 +59,7 @@ def test_difference_and_merge_treat_null_keys_as_equal(spark):
     after = frame(spark, "k int, v int", [(None, 9), (1, None), (2, None), (4, 4)])
     kinds = mutations.difference(before, after, ["k"]).select("k", "change_kind")
     assert_rows(kinds, [(None, "update"), (2, "update"), (3, "delete"), (4, "insert")])
-    assert_rows(mutations.Merge(after, ["k"]).into(before), [(None, 9), (1, None), (2, None), (3, 3), (4, 4)])
+    assert_rows(Merge(after, ["k"]).into(before), [(None, 9), (1, None), (2, None), (3, 3), (4, 4)])
 
 
 def test_view_refuses_rows_that_it_would_not_show(spark):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.plans import currency, reports
 from tallyhouse.plans.reports import risk
-from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.snapshot import read_table
 from tallyhouse.sources.warehouse import Warehouse
 from tests.support import assert_rows, data_dir, load, rows_of
 

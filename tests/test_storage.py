@@ -9,14 +9,14 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.constraints import ConstraintViolation
-from tallyhouse.operators.mutations import DELETED, Merge
 from tallyhouse.operators.views import NotRefreshed, StoredView
-from tallyhouse.plans import layouts, views
+from tallyhouse.plans import layouts, maintenance, staff, views
 from tallyhouse.plans.layouts.ledger_copies import account_activity, transfers_since
 from tallyhouse.plans.views.stored import project_overview
 from tallyhouse.session import REWRITE_BYTES
 from tallyhouse.sources.delimited import read_delimited, write_delimited
 from tallyhouse.sources.files import Location
+from tallyhouse.sources.merge import DELETED, Merge
 from tallyhouse.sources.scratch import materialize, scratch_path, scratch_scope
 from tallyhouse.sources.specs import Field, TableSpec
 from tallyhouse.sources.warehouse import Warehouse
@@ -147,3 +147,12 @@ def test_merges_into_a_large_table_write_only_changes_until_they_pile_up(spark,
     assert merge({1: None, 2: 20, None: 6})
     assert merge({key: value // 3 for key, value in expected.items() if key and key > 10_000})
     assert not merge({4: 40})
+
+
+def test_an_output_folder_serves_as_the_next_input(spark, awkward_dir, tmp_path):
+    first, second = str(tmp_path / "first"), str(tmp_path / "second")
+    maintenance.raise_returning(spark, awkward_dir, first, amount=1)
+    maintenance.raise_returning(spark, first, second, amount=2)
+    payrolls = [staff.salary_totals(spark, folder).first().total_payroll for folder in (awkward_dir, first, second)]
+    assert payrolls[2] - payrolls[1] == 2 * (payrolls[1] - payrolls[0]) > 0
+    assert_rows(staff.project_labels(spark, second), staff.project_labels(spark, awkward_dir))
