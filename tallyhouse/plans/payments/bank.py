@@ -11,8 +11,6 @@ from tallyhouse.plans.ledger import by_number, limited_transfers
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
 
-SUCCESS = "00000"
-
 
 @dataclass(frozen=True)
 class Bank:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import unseen
 from tallyhouse.plans.ledger import new_balances, postings
-from tallyhouse.plans.payments import journal
-from tallyhouse.plans.payments.bank import SUCCESS, Bank
+from tallyhouse.plans.payments import journal, records
+from tallyhouse.plans.payments.bank import Bank
 from tallyhouse.session import concurrently
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
@@ -38,13 +38,13 @@ def book_requests(warehouse: Warehouse, requests: DataFrame, kinds: Collection[s
     )
     entries = materialize(journal.with_ids(entries, last_transaction_id, last_log_id))
     paid, audited = entries.agg(F.count("transaction_id"), F.count("log_id")).first()
-    moved = postings(entries.dropna(subset="transaction_id"))
+    moved = postings(entries.filter(F.isnotnull("transaction_id")))
     warehouse.publish(
         merge={"bank_accounts": new_balances(warehouse.read("bank_accounts"), moved)},
         append={
-            OUTCOMES: entries.drop("new_values").withColumn("success", F.col("code") == SUCCESS),
-            "bank_transactions": journal.ledger_rows(entries),
-            "audit_log": journal.audit_records(entries),
+            OUTCOMES: entries,
+            "bank_transactions": records.ledger_rows(entries),
+            "audit_log": records.audit_records(entries),
         },
         last_ids={"bank_transactions": last_transaction_id + paid, "audit_log": last_log_id + audited},
     )

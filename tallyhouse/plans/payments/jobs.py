@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import or_zero
 from tallyhouse.plans.ledger import distinct_requests, postings
 from tallyhouse.plans.payments import payroll, transfers
-from tallyhouse.plans.payments.bank import SUCCESS, Bank
+from tallyhouse.plans.payments.bank import Bank
 from tallyhouse.plans.payments.booking import OUTCOMES, book_requests, outcomes
 from tallyhouse.plans.reports.refresh import refresh_reports
 from tallyhouse.policy import REPORT_TIME
@@ -25,7 +25,7 @@ def validate_transfers(spark: SparkSession, input_dir: str, output_dir: str | No
     warehouse = Warehouse(spark, input_dir, output_dir)
     screened = transfers.screen(warehouse.read("payment_requests"), Bank.read(warehouse))
     judged = materialize(transfers.judge_alone(screened).drop("sender", "receiver"))
-    valid = F.col("code") == SUCCESS
+    valid = F.col("success")
     warehouse.publish(
         {"valid_transfers": judged.filter(valid).drop("message"), "rejected_transfers": judged.filter(~valid)}
     )
@@ -107,7 +107,7 @@ def process_payment_queue(
     """
     warehouse = _booked(spark, input_dir, output_dir, "transfer", "payroll")
     refresh_reports(warehouse, as_of)
-    turnover = postings(warehouse.read(OUTCOMES).dropna(subset="transaction_id"))
+    turnover = postings(warehouse.read(OUTCOMES).filter(F.isnotnull("transaction_id")))
     debited = or_zero("debited")
     credited = or_zero("credited")
     return (
@@ -126,14 +126,14 @@ def process_payment_queue(
 def payment_audit_events(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Settle the whole queue and return the records that the run appended to the audit log."""
     warehouse = _booked(spark, input_dir, output_dir, "transfer", "payroll")
-    events = warehouse.read(OUTCOMES).select("request_id", "item_no", "event", "code", "log_id")
+    events = warehouse.read(OUTCOMES).select("request_id", "item_no", "event", "success", "code", "log_id")
     return _read_back(events, warehouse.read("audit_log"), "log_id").select(
         "request_id",
         "item_no",
         "event",
         "table_name",
         "changed_by",
-        F.nullif("code", F.lit(SUCCESS)).alias("error_code"),
+        F.when(~F.col("success"), F.col("code")).alias("error_code"),
         "changed_at",
         "new_values",
     )

@@ -7,14 +7,13 @@ entry that moved money has a `transaction_id`, and one that is audited has an `e
 from collections.abc import Collection
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.documents import write_object
 from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.ordered import earlier, running_sum
 from tallyhouse.plans.payments import payroll, transfers
-from tallyhouse.plans.payments.bank import SUCCESS, Bank
+from tallyhouse.plans.payments.bank import Bank
 from tallyhouse.plans.payments.funds import standing_before
 from tallyhouse.session import concurrently
 from tallyhouse.sources.scratch import materialize
@@ -24,12 +23,17 @@ _COLUMNS = {
     "item_no": "int",
     "kind": "string",
     "requested_at": "timestamp_ntz",
+    "success": "boolean",
     "code": "string",
     "message": "string",
+    "from_account_number": "string",
+    "to_account_number": "string",
+    "iin": "string",
     "from_account_id": "bigint",
     "to_account_id": "bigint",
     "amount": "decimal(15,2)",
     "currency": "string",
+    "to_currency": "string",
     "exchange_rate": "decimal(10,6)",
     "amount_kzt": "decimal(20,2)",
     "credited": "decimal(24,2)",
@@ -41,7 +45,6 @@ _COLUMNS = {
     "processed_amount": "decimal(38,2)",
     "failed_items": "string",
     "event": "string",
-    "new_values": "string",
 }
 
 
@@ -74,41 +77,6 @@ def with_ids(entries: DataFrame, last_transaction_id: int, last_log_id: int) ->
     )
 
 
-def ledger_rows(journal: DataFrame) -> DataFrame:
-    """A completed ledger row for each payment."""
-    return journal.dropna(subset="transaction_id").selectExpr(
-        "transaction_id",
-        "from_account_id",
-        "to_account_id",
-        "amount",
-        "currency",
-        "exchange_rate",
-        "amount_kzt",
-        "'transfer' AS type",
-        "'completed' AS status",
-        "requested_at AS created_at",
-        "requested_at AS completed_at",
-        "description",
-    )
-
-
-def audit_records(journal: DataFrame) -> DataFrame:
-    """An audit record for each event, filed under the transaction or the payee's account, else 0."""
-    transfer = F.col("kind") == "transfer"
-    concerned = F.when(transfer, F.col("transaction_id")).when(F.isnotnull("transaction_id"), F.col("to_account_id"))
-    return journal.dropna(subset="log_id").select(
-        "log_id",
-        F.when(transfer, "transactions").otherwise("batch_processing").alias("table_name"),
-        F.coalesce(concerned, F.lit(0)).alias("record_id"),
-        F.lit("INSERT").alias("action"),
-        F.lit(None).cast("string").alias("old_values"),
-        "new_values",
-        F.when(transfer, "system").otherwise("batch_processor").alias("changed_by"),
-        F.col("requested_at").alias("changed_at"),
-        F.lit(None).cast("string").alias("ip_address"),
-    )
-
-
 class _TransferQueue:
     """Screened transfers: what they ask of the funds, and their entries once those are shared out."""
 
@@ -119,26 +87,15 @@ class _TransferQueue:
         return transfers.legs(self._screened)
 
     def entries(self, standing: DataFrame) -> DataFrame:
-        request = {
-            "from_account": "from_account_number",
-            "to_account": "to_account_number",
-            "amount": "amount",
-            "currency": "currency",
-        }
-        done = write_object(
-            **request, converted_amount="credited", to_currency="receiver.currency", status=F.lit("completed")
-        )
-        failed = write_object(**request, error="message", error_code="code")
-        accepted = F.col("code") == SUCCESS
         return _entries(
             transfers.judge_in_order(self._screened, standing),
-            item_no=F.lit(0),
-            kind=F.lit("transfer"),
-            from_account_id=F.col("sender.account_id"),
-            to_account_id=F.col("receiver.account_id"),
-            exchange_rate=F.col("base_rate"),
-            event=F.when(accepted, "transfer").otherwise("transfer_failed"),
-            new_values=F.when(accepted, done).otherwise(failed),
+            item_no="0",
+            kind="'transfer'",
+            from_account_id="sender.account_id",
+            to_account_id="receiver.account_id",
+            to_currency="receiver.currency",
+            exchange_rate="base_rate",
+            event="if(success, 'transfer', 'transfer_failed')",
         )
 
 
@@ -154,62 +111,23 @@ class _PayrollQueue:
 
     def entries(self, standing: DataFrame) -> DataFrame:
         batches = materialize(payroll.judge_in_order(self._batches, standing))
-        items = self._items.dropna(subset="item_no").join(
-            batches.filter(F.col("code") == SUCCESS), "request_id", "left_semi"
-        )
-        return self._batch_entries(batches).union(self._item_entries(items))
-
-    def _batch_entries(self, batches: DataFrame) -> DataFrame:
-        event = F.when(F.col("code") == SUCCESS, "batch_summary")
-        summary = write_object(
-            type=event,
-            company_account="from_account_number",
-            total_payments=F.col("paid_count") + F.col("failed_count"),
-            successful="paid_count",
-            failed="failed_count",
-            total_amount="total_amount",
-            processed_amount="processed_amount",
-            company_currency="company.currency",
-            processing_time="requested_at",
-        )
-        values = F.when(event.isNotNull(), summary)
-        return _entries(batches, **self._payer(), item_no=F.lit(0), event=event, new_values=values)
-
-    def _item_entries(self, items: DataFrame) -> DataFrame:
-        paid = F.col("code") == SUCCESS
-        event = F.when(paid, "salary_payment").otherwise("salary_payment_failed")
-        item = {"type": event, "company_account": "from_account_number", "employee_iin": "iin", "amount": "amount"}
-        done = write_object(
-            **item,
-            currency="company.currency",
-            converted_amount="credited",
-            employee_currency="payee.currency",
-            status=F.lit("success"),
-        )
-        failed = write_object(**item, error="message", error_code="code", status=F.lit("failed"))
-        return _entries(
+        items = self._items.filter(F.isnotnull("item_no")).join(batches.filter("success"), "request_id", "left_semi")
+        payer = dict(kind="'payroll'", from_account_id="company.account_id", currency="company.currency")
+        item_entries = _entries(
             items,
-            **self._payer(),
-            to_account_id=F.col("payee.account_id"),
-            exchange_rate=F.col("pair_rate"),
-            description=F.concat(F.lit("SALARY: "), F.coalesce("description", F.lit("Monthly salary"))),
-            event=event,
-            new_values=F.when(paid, done).otherwise(failed),
+            **payer,
+            to_account_id="payee.account_id",
+            to_currency="payee.currency",
+            exchange_rate="pair_rate",
+            description="concat('SALARY: ', coalesce(description, 'Monthly salary'))",
+            event="if(success, 'salary_payment', 'salary_payment_failed')",
         )
-
-    @staticmethod
-    def _payer() -> dict[str, Column]:
-        return {
-            "kind": F.lit("payroll"),
-            "from_account_id": F.col("company.account_id"),
-            "currency": F.col("company.currency"),
-        }
+        return item_entries.union(_entries(batches, **payer, item_no="0", event="if(success, 'batch_summary', NULL)"))
 
 
-def _entries(rows: DataFrame, **given: Column) -> DataFrame:
-    """Rows in the journal's columns. Those neither present nor given are null."""
-    rows = rows.withColumns(given)
-    present = set(rows.columns)
+def _entries(rows: DataFrame, **given: str) -> DataFrame:
+    """Rows in the journal's columns, some of them `given` as SQL. Those that the rows lack are null."""
+    sources = {name: name for name in rows.columns} | given
     return rows.selectExpr(
-        *(f"CAST({name if name in present else 'NULL'} AS {kind}) AS {name}" for name, kind in _COLUMNS.items())
+        *(f"CAST({sources.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in _COLUMNS.items())
     )

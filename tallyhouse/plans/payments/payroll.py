@@ -8,7 +8,7 @@ from tallyhouse.functions.conditions import first_true
 from tallyhouse.functions.money import or_zero, times, total
 from tallyhouse.functions.text import fill
 from tallyhouse.plans import ledger
-from tallyhouse.plans.payments.bank import SUCCESS, Bank
+from tallyhouse.plans.payments.bank import Bank
 from tallyhouse.plans.payments.funds import allowance_leg, balance_leg, legs_of
 from tallyhouse.plans.payments.rules import Rule, passes, standing_rules, with_verdict
 from tallyhouse.sources.tables import MONEY
@@ -33,7 +33,7 @@ def screen(requests: DataFrame, bank: Bank) -> DataFrame:
         Rule("EXC001", F.isnull("pair_rate") | F.isnull("base_rate"), "A rate for the payment is missing"),
         Rule("BADAM", amount.isNull() | (amount <= 0), "The amount must be positive"),
     ]
-    paid = F.col("code") == SUCCESS
+    paid = F.col("success")
     return with_verdict(items, rules, "Paid").withColumns(
         {
             "credited": F.when(paid, times(amount, F.col("pair_rate"), 20)),
@@ -44,7 +44,7 @@ def screen(requests: DataFrame, bank: Bank) -> DataFrame:
 
 def summarize(items: DataFrame) -> DataFrame:
     """One row per batch with what it would pay. Its `failed_items` are no larger than its payload."""
-    paid = F.col("code") == SUCCESS
+    paid = F.col("success")
     failed = F.isnotnull("item_no") & ~paid
     failure = F.expr("struct(item_no, iin, amount, message AS error, code AS error_code)")
     return items.groupBy(*_BATCH).agg(
@@ -86,7 +86,7 @@ def judge_in_order(batches: DataFrame, standing: DataFrame) -> DataFrame:
         *("paid_count", "failed_count", "processed_amount", "total_amount", currency),
     )
     judged = with_verdict(batches.join(standing, "request_id", "left"), rules, summary)
-    accepted = F.col("code") == SUCCESS
+    accepted = F.col("success")
     results = ("paid_count", "failed_count", "processed_amount")
     return judged.withColumns(
         {

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.conditions import any_of, holds
-from tallyhouse.plans.payments.bank import SUCCESS
+
+SUCCESS = "00000"
 
 
 class Rule(NamedTuple):
@@ -23,15 +24,16 @@ def passes(rules: Sequence[Rule]) -> Column:
     return ~holds(any_of(rule.fails for rule in rules))
 
 
-def with_verdict(rows: DataFrame, rules: Sequence[Rule], success: Column | str) -> DataFrame:
-    """Add the `code` and `message` of the first rule that fails, else those of success."""
+def with_verdict(rows: DataFrame, rules: Sequence[Rule], success_message: Column | str) -> DataFrame:
+    """Add `success`, and the `code` and `message` of the first rule that fails or else those of success."""
     first, *others = rules
     code = F.when(first.fails, first.code)
     message = F.when(first.fails, first.message)
     for rule in others:
         code = code.when(rule.fails, rule.code)
         message = message.when(rule.fails, rule.message)
-    return rows.withColumns({"code": code.otherwise(SUCCESS), "message": message.otherwise(success)})
+    judged = rows.withColumns({"code": code.otherwise(SUCCESS), "message": message.otherwise(success_message)})
+    return judged.withColumn("success", F.col("code") == SUCCESS)
 
 
 def standing_rules(*parties: str) -> list[Rule]:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import TOTAL, or_zero, times
 from tallyhouse.functions.text import fill
 from tallyhouse.plans import ledger
-from tallyhouse.plans.payments.bank import SUCCESS, Bank
+from tallyhouse.plans.payments.bank import Bank
 from tallyhouse.plans.payments.funds import allowance_leg, balance_leg, legs_of
 from tallyhouse.plans.payments.rules import Rule, passes, standing_rules, with_verdict
 from tallyhouse.policy import BASE_CURRENCY
@@ -75,7 +75,7 @@ def judge_in_order(screened: DataFrame, standing: DataFrame) -> DataFrame:
     used = F.col("booked_kzt") + or_zero("allowance_used")
     judged = _judge(screened.join(standing, "request_id", "left"), balance, used)
     returned = or_zero(F.when(F.expr("sender.account_id = receiver.account_id"), F.col("credited")))
-    accepted = F.col("code") == SUCCESS
+    accepted = F.col("success")
     return judged.withColumns(
         {
             "sender_balance": F.when(accepted, balance - F.col("amount") + returned).cast(TOTAL),

@@ -136,7 +136,13 @@ def test_whole_queue_shares_one_set_of_balances(spark, input_dir, output_dir):
         ]
     records = payments.payment_audit_events(spark, input_dir, output_dir).collect()
     assert_rows([record[:-1] for record in records], expected)
-    assert all(KEYS[record.event] <= json.loads(record.new_values).keys() for record in records)
+    details = {record[:2]: json.loads(record.new_values, parse_float=Decimal) for record in records}
+    assert all(KEYS[record.event] <= details[record[:2]].keys() for record in records)
+    for request in served:
+        parts = {0: request} if request.kind == "transfer" else {i.number: i for i in request.paid + request.failed}
+        for number, part in parts.items():
+            written = details[request.request_id, number]
+            assert (written["amount"], written.get("converted_amount")) == (part.amount, part.credited)
 
 
 @pytest.mark.parametrize("stops_at", [1, 2], ids=["before the postings", "before the reports"])
