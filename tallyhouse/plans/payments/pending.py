@@ -26,7 +26,8 @@ def post_pending_transfers(
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
     accounts = warehouse.read("bank_accounts")
-    pending = warehouse.read("bank_transactions").filter("type = 'transfer' AND status = 'pending'")
+    is_pending = F.expr("type = 'transfer' AND status = 'pending'")
+    pending = warehouse.read("bank_transactions").filter(is_pending)
     moves = materialize(_convertible(pending, accounts, RateHistory(warehouse.read("exchange_rates")), as_of))
     sums = postings(moves)
     if not moves.isEmpty():
@@ -34,7 +35,7 @@ def post_pending_transfers(
         warehouse.publish(
             merge={
                 "bank_accounts": new_balances(accounts, sums),
-                "bank_transactions": Merge(completed.table, ["transaction_id"]),
+                "bank_transactions": Merge(completed.table, ["transaction_id"], among=is_pending),
             }
         )
     return sums.join(accounts, "account_id").selectExpr(

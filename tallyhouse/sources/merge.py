@@ -3,20 +3,24 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.conditions import holds
+
 DELETED = "_deleted"
 
 
 class Merge(NamedTuple):
     """Rows that replace those with their key, or are added. Null keys count as equal.
 
-    A row for which the optional column `DELETED` is true removes its key instead.
+    A row for which the optional column `DELETED` is true removes its key instead. If the rows to
+    replace are known to satisfy a condition, `among` spares the others a shuffle.
     """
 
     rows: DataFrame
     keys: Sequence[str]
+    among: Column | None = None
 
     def into(self, table: DataFrame) -> DataFrame:
         """The table after the merge. Columns that only the new rows have are added."""
@@ -36,4 +40,7 @@ class Merge(NamedTuple):
 
     def _other_rows(self, table: DataFrame) -> DataFrame:
         own = self.rows.select(*(F.col(key).alias(f"_{key}") for key in self.keys))
-        return table.join(own, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in self.keys], "left_anti")
+        same_key = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in self.keys]
+        if self.among is None:
+            return table.join(own, same_key, "left_anti")
+        return table.filter(~holds(self.among)).union(table.filter(self.among).join(own, same_key, "left_anti"))

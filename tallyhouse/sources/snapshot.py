@@ -63,9 +63,10 @@ class Snapshot:
         return self._release["tables"].get(name) or {"layout": {}, "folders": [self._base_path(name)]}
 
     def _pending(self, entry: dict) -> Merge:
-        """The merged rows that a large table keeps beside its files until it is next rewritten."""
+        """The changes kept beside a large table. They were counted against the broadcast limit when written."""
         schema = StructType.fromJson(entry["schema"]).add(DELETED, "boolean")
-        return Merge(self.spark.read.schema(schema).parquet(entry["pending"]["folder"]), entry["pending"]["keys"])
+        rows = self.spark.read.schema(schema).parquet(entry["pending"]["folder"])
+        return Merge(F.broadcast(rows), entry["pending"]["keys"])
 
     def _base_path(self, name: str) -> str:
         return table_path(self._release["base"], name)

@@ -9,16 +9,13 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.session import REWRITE_BYTES, concurrently, setting
+from tallyhouse.session import BROADCAST_ROWS, REWRITE_BYTES, concurrently, setting
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.layout import Layout
 from tallyhouse.sources.merge import Merge
-from tallyhouse.sources.scratch import new_folder
+from tallyhouse.sources.scratch import materialize, new_folder
 from tallyhouse.sources.snapshot import Snapshot, newest_release, release_file
 
-# A table is rewritten once its pending changes have reached this share of its size.
-_PENDING_SHARE = 0.25
-
 # What a release will say about a table, and the write that makes it true.
 _Planned = tuple[dict, Callable[[], None]]
 
@@ -70,7 +67,7 @@ class Warehouse(Snapshot):
     ) -> None:
         """Replace some tables, append to others and merge rows by key into others, all or nothing.
 
-        Appending writes only the new rows, and merging into a large table only the changed ones.
+        Appending writes only the new rows, and so does merging a few rows into a large table.
         Their decimal columns may be wider than the stored ones. A named `step` is published once;
         repeating it does nothing. `last_ids` records the greatest key that a table now holds.
         """
@@ -92,7 +89,7 @@ class Warehouse(Snapshot):
             "tables": self._release["tables"] | entries,
         }
         release_file(self.spark, self.output_dir, self._number + 1).create(json.dumps(release))
-        self._number = self._number + 1
+        self._number += 1
         self._release = release
 
     def _replacing(self, name: str, rows: DataFrame, layout: Layout | None = None) -> _Planned:
@@ -106,23 +103,23 @@ class Warehouse(Snapshot):
             return self._replacing(name, rows)
         stored = self._entry(name)
         if "pending" in stored:
-            return self._replacing(name, self.read(name).unionByName(rows))
+            return self._merging(name, Merge(rows, stored["pending"]["keys"]))
         entry, write = self._replacing(name, self.read(name).limit(0).unionByName(rows))
         return entry | {"folders": stored["folders"] + entry["folders"]}, write
 
     def _merging(self, name: str, changes: Merge) -> _Planned:
+        """A large table keeps changes beside its files for as long as readers can broadcast them."""
         if not self.has(name):
             return self._replacing(name, changes.live_rows())
+        if self.size(name) <= setting(self.spark, REWRITE_BYTES):
+            return self._replacing(name, changes.into(self.read(name)))
         stored = self._entry(name)
+        changes = changes._replace(rows=materialize(changes.rows))
         merged = changes.into(self.read(name))
-        size = sum(Location(self.spark, folder).size() for folder in stored["folders"])
-        if size <= setting(self.spark, REWRITE_BYTES):
+        pending = self._pending(stored).then(changes) if "pending" in stored else changes
+        if pending.rows.count() > setting(self.spark, BROADCAST_ROWS):
             return self._replacing(name, merged)
-        if "pending" in stored:
-            if Location(self.spark, stored["pending"]["folder"]).size() >= size * _PENDING_SHARE:
-                return self._replacing(name, merged)
-            changes = self._pending(stored).then(changes)
-        pending = {"folder": self.new_folder(name), "keys": list(changes.keys)}
-        rows = merged.limit(0).unionByName(changes.rows, allowMissingColumns=True)
-        entry = stored | {"schema": merged.schema.toNullable().jsonValue(), "pending": pending}
-        return entry, partial(rows.write.parquet, pending["folder"])
+        folder = self.new_folder(name)
+        rows = merged.limit(0).unionByName(pending.rows, allowMissingColumns=True)
+        entry = {"schema": merged.schema.toNullable().jsonValue(), "pending": {"folder": folder, "keys": changes.keys}}
+        return stored | entry, partial(rows.write.parquet, folder)

@@ -13,7 +13,7 @@ from tallyhouse.operators.views import NotRefreshed, StoredView
 from tallyhouse.plans import layouts, maintenance, staff, views
 from tallyhouse.plans.layouts.ledger_copies import account_activity, transfers_since
 from tallyhouse.plans.views.stored import project_overview
-from tallyhouse.session import REWRITE_BYTES
+from tallyhouse.session import BROADCAST_ROWS, REWRITE_BYTES
 from tallyhouse.sources.delimited import read_delimited, write_delimited
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.merge import DELETED, Merge
@@ -129,8 +129,8 @@ def test_any_text_survives_delimited_files(spark, texts):
     assert_rows(read_delimited(spark, spec, folder), [(*row, None) for row in rows])
 
 
-def test_merges_into_a_large_table_write_only_changes_until_they_pile_up(spark, reopen, configure, output_dir):
-    configure({REWRITE_BYTES: 0})
+def test_merges_into_a_large_table_write_only_changes_until_they_pile_up(spark, reopen, configure):
+    configure({REWRITE_BYTES: 0, BROADCAST_ROWS: 100, "spark.sql.autoBroadcastJoinThreshold": -1})
     table = spark.range(20_000, numPartitions=1).withColumn("value", F.xxhash64("id"))
     reopen().publish({"large": table})
     expected, (base_file,) = dict(rows_of(table)), reopen().read("large").inputFiles()
@@ -145,8 +145,11 @@ def test_merges_into_a_large_table_write_only_changes_until_they_pile_up(spark,
 
     assert merge({1: 10, 2: None, 3: None, None: 5, -1: 7})
     assert merge({1: None, 2: 20, None: 6})
-    assert merge({key: value // 3 for key, value in expected.items() if key and key > 10_000})
-    assert not merge({4: 40})
+    reopen().publish(append={"large": frame(spark, "id bigint, value bigint", [(3, 30)])})
+    expected[3] = 30
+    assert merge(dict.fromkeys(range(10, 90), 0))
+    assert "Exchange hashpartitioning" not in final_plan(reopen().read("large"))
+    assert not merge(dict.fromkeys(range(80, 160), 1))
 
 
 def test_an_output_folder_serves_as_the_next_input(spark, awkward_dir, tmp_path):
