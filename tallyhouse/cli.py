@@ -1,8 +1,8 @@
 """Run any job from the command line. Its keyword parameters become options."""
 
 import json
-from argparse import ArgumentParser
-from collections.abc import Callable, Sequence
+from argparse import ArgumentParser, BooleanOptionalAction
+from collections.abc import Sequence
 from datetime import date
 from inspect import Parameter, getdoc, signature
 
@@ -36,8 +36,7 @@ def build_parser() -> ArgumentParser:
         for option in parameters.values():
             if option.kind is Parameter.KEYWORD_ONLY:
                 flag = f"--{option.name.replace('_', '-')}"
-                default = option.default
-                command.add_argument(flag, type=_reader(default), default=default, help="default: %(default)s")
+                command.add_argument(flag, default=option.default, help="default: %(default)s", **_reading(option))
     return parser
 
 
@@ -52,8 +51,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(truncate=60)
 
 
-def _reader(default: object) -> Callable[[str], object]:
-    """How to turn an option's text into a value like its default."""
-    if isinstance(default, date):
-        return type(default).fromisoformat
-    return json.loads if isinstance(default, dict) else type(default)
+def _reading(option: Parameter) -> dict:
+    """How the parser turns an option into a value like its default."""
+    kind = type(option.default)
+    if kind is bool:
+        return {"action": BooleanOptionalAction}
+    if issubclass(kind, date):
+        return {"type": kind.fromisoformat}
+    return {"type": json.loads if kind is dict else kind}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import or_zero
-from tallyhouse.operators.constraints import accepted, judge_load, rejected
+from tallyhouse.operators.constraints import accepted, judge_load, rejected, require_clean
 from tallyhouse.operators.joins import union_all
 from tallyhouse.session import concurrently
 from tallyhouse.sources.delimited import read_delimited, write_delimited
@@ -29,10 +29,13 @@ def export_bank_files(warehouse: Warehouse, folder: str) -> None:
     concurrently(warehouse.spark, exports)
 
 
-def load_bank_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_bank_files(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, strict: bool = False
+) -> DataFrame:
     """Load the bank from delimited text under its declared rules, and report control totals.
 
     Publishes the four tables, each with a `<table>_quarantine`. The totals come from what was written.
+    With `strict`, any rejected row fails the job and nothing is published.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
     offered = {
@@ -42,6 +45,8 @@ def load_bank_files(spark: SparkSession, input_dir: str, output_dir: str | None
         for spec in BANK
     }
     judged = judge_load(BANK, offered, "position")
+    if strict:
+        require_clean(judged)
     warehouse.publish(
         {spec.name: accepted(judged[spec.name], spec) for spec in BANK}
         | {f"{name}_quarantine": rejected(rows).drop("position") for name, rows in judged.items()}

@@ -3,22 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.constraints import accepted, judge_load
+from tallyhouse.operators.constraints import accepted, judge_load, require_clean
 from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.loads.feed import SHOP, distinct_lines, parse_lines, quarantined, sound
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
 
 
-def load_shop_tables(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_shop_tables(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, strict: bool = False
+) -> DataFrame:
     """Load the shop from scratch, line by line, under all its types, checks, keys and foreign keys.
 
-    Publishes `shop_<table>` and `shop_quarantine`, and returns each line's outcome.
+    Publishes `shop_<table>` and `shop_quarantine`, and returns each line's outcome. With `strict`,
+    any rejected line fails the job and nothing is published.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
     feed = warehouse.read("insert_feed")
     offered = {spec.name: parse_lines(distinct_lines(feed, [spec]), [spec]) for spec in SHOP}
     judged = judge_load(SHOP, offered, "line_id")
+    if strict:
+        require_clean(judged)
     lines = union_all(judged[spec.name].withColumn("row_key", F.col(spec.key[0])) for spec in SHOP)
     tables = {f"shop_{spec.name}": accepted(judged[spec.name], spec) for spec in SHOP}
     warehouse.publish({**tables, "shop_quarantine": quarantined(lines)})

@@ -21,6 +21,7 @@ def test_options_take_the_type_of_their_default():
     assert (top.count, top.as_of) == (5, datetime(2024, 5, 1, 12))
     search = parse(["audit_json_search", "--input", "tables", "--patterns", '{"late": {"days": 3}}'])
     assert search.patterns == {"late": {"days": 3}}
+    assert parse(["load_shop_tables", "--input", "tables", "--output", "shop", "--strict"]).strict is True
 
 
 def test_job_publishes_its_tables_and_writes_its_result(spark, awkward_dir, output_dir, tmp_path):

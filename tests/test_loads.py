@@ -4,8 +4,10 @@ from collections import defaultdict
 from datetime import datetime
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.constraints import ConstraintViolation
 from tallyhouse.operators.foreign_keys import delete_cascading
 from tallyhouse.plans import loads, views
 from tallyhouse.plans.loads.bank import export_bank_files
@@ -35,6 +37,12 @@ def test_shop_load(spark, input_dir, output_dir):
     )
 
 
+def test_strict_load_publishes_nothing_if_a_line_is_rejected(spark, awkward_dir, output_dir):
+    with pytest.raises(ConstraintViolation):
+        loads.load_shop_tables(spark, awkward_dir, output_dir, strict=True)
+    assert not Warehouse(spark, awkward_dir, output_dir).has("shop_products")
+
+
 def test_one_bad_line_fails_its_statement(spark, input_dir, output_dir):
     statements = defaultdict(list)
     for line in feed.lines(input_dir):

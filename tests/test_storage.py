@@ -2,7 +2,9 @@
 
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -17,7 +19,7 @@ from tallyhouse.session import BROADCAST_ROWS, REWRITE_BYTES
 from tallyhouse.sources.delimited import read_delimited, write_delimited
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.merge import DELETED, Merge
-from tallyhouse.sources.scratch import materialize, scratch_path, scratch_scope
+from tallyhouse.sources.scratch import materialize, scratch_path, scratch_scope, shared_folder
 from tallyhouse.sources.specs import Field, TableSpec
 from tallyhouse.sources.warehouse import Warehouse
 from tests import awkward
@@ -69,6 +71,12 @@ def test_scratch_lies_in_the_shared_folder_and_only_scratch_is_removed(spark, tm
     assert tmp_path.exists()
 
 
+def test_cluster_without_a_shared_folder_is_refused():
+    on_cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=on_cluster))
+
+
 def test_stored_view_is_unreadable_until_refreshed_and_then_stale(reopen):
     warehouse = reopen()
     view = project_overview(warehouse)
@@ -99,6 +107,9 @@ def test_refresh_by_key_needs_a_unique_key(spark, reopen):
 def test_recent_read_skips_older_dates(spark, awkward_dir, output_dir, reopen):
     layouts.recent_transfers_clustered(spark, awkward_dir, output_dir)
     assert_rows(reopen().read("ledger_by_date").drop("created_on"), reopen().read("bank_transactions"))
+    for file in Path(output_dir).glob("ledger_by_date/*/*/*.parquet"):
+        rows = pq.ParquetFile(file).read(["status", "type", "created_at"]).drop_null().to_pylist()
+        assert rows == sorted(rows, key=lambda row: (row["status"], row["type"], row["created_at"]))
     older = list(Path(output_dir).glob("ledger_by_date/*/created_on=2024-04*/*.parquet"))
     for file in older:
         file.write_text("made unreadable for the test")
