@@ -25,11 +25,6 @@ class Mutation(NamedTuple):
     rows: DataFrame
 
 
-def holds(condition: Column) -> Column:
-    """Whether a condition is true, as opposed to false or null."""
-    return condition.eqNullSafe(True)
-
-
 def default_of(column: Field) -> Column:
     """The value that a column takes when a statement leaves it out or resets it."""
     return F.expr(column.default or "NULL").cast(column.stored_type)
@@ -67,9 +62,15 @@ def update_from(
     return _update(table.join(source, list(keys), "left"), table.columns, assignments, where)
 
 
+def split(rows: DataFrame, condition: Column) -> tuple[DataFrame, DataFrame]:
+    """The rows for which a condition is true, and those for which it is false or null."""
+    return rows.filter(condition), rows.filter(~holds(condition))
+
+
 def delete(table: DataFrame, where: Column) -> Mutation:
     """Remove the rows for which `where` is true; null keeps a row."""
-    return Mutation(table.filter(~holds(where)), table.filter(where))
+    removed, remaining = split(table, where)
+    return Mutation(remaining, removed)
 
 
 def delete_not_in(table: DataFrame, column: str, values: DataFrame) -> Mutation:

@@ -29,7 +29,7 @@ SLICE = "_slice"
 MAX_SLICES = 20_000
 SAMPLES_PER_SLICE = 24
 # Slices are hashed to tasks, so several per task even out the collisions.
-SLICES_PER_TASK = 4
+SLICES_PER_TASK = 8
 
 
 class Total(NamedTuple):
@@ -69,7 +69,7 @@ class SlicedWindow:
     """Groups and an order, with cut points sampled from `rows`, of which there are `size`.
 
     The cuts affect only the balance of the work, so one instance serves any rows with the same
-    columns. If no group is larger than a slice, this is a plain window.
+    columns. If no group is large, this is a plain window.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Order, size: int | None = None):
@@ -83,10 +83,9 @@ class SlicedWindow:
         self._positions = rows.select(self._position.alias("position"))
         spark = rows.sparkSession
         size = rows.count() if size is None else size
-        most = min(SLICES_PER_TASK * shuffle_partitions(spark), MAX_SLICES)
-        fewest = 1 if keys else SLICES_PER_TASK
-        self._slices = min(max(ceil(size / setting(spark, SLICE_ROWS)), fewest), most)
-        self._cuts, self._cut_groups = self._sample_cuts(size) if self._slices > 1 else ([], [])
+        tasks = min(max(ceil(size / setting(spark, SLICE_ROWS)), 1), shuffle_partitions(spark))
+        self._slices = min(SLICES_PER_TASK * tasks, MAX_SLICES)
+        self._cuts, self._cut_groups = self._sample_cuts(size) if tasks > 1 or not keys else ([], [])
 
     def earlier(self, rows: DataFrame, **totals: Total) -> DataFrame:
         """Add each named total over the rows that come before a row in its group."""

@@ -43,13 +43,13 @@ class FilteredView:
         return self.base.filter(self.shows)
 
     def insert(self, rows: DataFrame, spec: TableSpec) -> CheckedWrite:
-        refused, written = mutations.delete(mutations.with_defaults(rows, spec), self.shows)
+        written, refused = mutations.split(mutations.with_defaults(rows, spec), self.shows)
         return CheckedWrite(mutations.insert(self.base, written, spec).table, written, refused)
 
     def update(self, assignments: mutations.Assignments, where: Column) -> CheckedWrite:
         target = self.shows & where
         attempted = mutations.update(self.base, assignments, target).rows.select("old", "new.*")
-        refused, written = mutations.delete(attempted, self.shows)
+        written, refused = mutations.split(attempted, self.shows)
         unchanged = mutations.delete(self.base, target).table.unionByName(refused.select("old.*"))
         return CheckedWrite(unchanged.unionByName(written.drop("old")), written.drop("old"), refused.drop("old"))
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.constraints import broken_checks, count_violations
 from tallyhouse.operators.joins import flag_matches, union_all
-from tallyhouse.operators.mutations import delete
+from tallyhouse.operators.mutations import split
 from tallyhouse.operators.uniqueness import first_wins
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.snapshot import read_tables
@@ -23,7 +23,7 @@ def check_row_rules(spark: SparkSession, input_dir: str, output_dir: str | None
     tables = {}
     for spec in specs:
         checked = warehouse.read(spec.name).withColumn("reasons", broken_checks(spec))
-        clean, faulty = delete(checked, F.size("reasons") > 0)
+        faulty, clean = split(checked, F.size("reasons") > 0)
         tables |= {f"{spec.name}_accepted": clean.drop("reasons"), f"{spec.name}_quarantine": faulty}
     warehouse.publish(tables)
     breaches = (
@@ -65,7 +65,7 @@ def unique_contacts_first_wins(spark: SparkSession, input_dir: str, output_dir:
     employees = warehouse.read("employees")
     losers = materialize(first_wins(employees, "emp_id", [["email"], ["phone"]]))
     judged = employees.join(losers, "emp_id", "left")
-    kept, clashing = delete(judged, F.isnotnull("blocked_by"))
+    clashing, kept = split(judged, F.isnotnull("blocked_by"))
     warehouse.publish({"unique_contacts": kept.drop("blocked_by"), "clashing_contacts": clashing})
     return judged.select("emp_id", F.isnull("blocked_by").alias("accepted"), "blocked_by")
 

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# Ordered work is cut into slices of at least this many rows.
+# Ordered work is cut into slices until a task's share of it is about this many rows.
 SLICE_ROWS = "spark.tallyhouse.sliceRows"
 # About this many undecided rows, at most, are resolved one after another in a single task.
 SERIAL_ROWS = "spark.tallyhouse.serialRows"
