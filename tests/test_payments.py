@@ -1,16 +1,18 @@
 """Payment jobs agree with a bank that serves one request after another."""
 
 import json
+from collections import Counter
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.plans import payments, reports
+from tallyhouse.plans import layouts, payments, reports
 from tallyhouse.plans.payments.booking import outcomes
 from tallyhouse.sources.warehouse import Warehouse
 from tests import awkward
 from tests.models.bank import OK, SerialBank
+from tests.models.values import lenient, parse
 from tests.support import assert_rows, load, rows_of, write_tables
 
 KEYS = {
@@ -239,3 +241,15 @@ def test_worked_example(spark, tmp_path, output_dir):
     assert_rows(
         batches.select("company_account", "total_successful", "total_failed", "total_amount"), [("A", 1, 1, 150)]
     )
+
+
+def test_payees_are_identified_by_taxpayer_number(spark, input_dir):
+    mentions = Counter()
+    for request in load(input_dir, "payment_requests"):
+        items = parse(request.payments_json)
+        if request.kind == "payroll" and isinstance(items, list) and all(isinstance(item, dict) for item in items):
+            mentions.update(lenient(item, "iin", "string") for item in items)
+    del mentions[None]
+    known = {row.tin: (row.customer_id, row.full_name, row.status) for row in load(input_dir, "bank_customers")}
+    expected = [(tin, count, *known.get(tin, (None,) * 3)) for tin, count in mentions.items()]
+    assert_rows(layouts.payee_tin_lookup(spark, input_dir), expected)
