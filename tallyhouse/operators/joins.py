@@ -6,7 +6,9 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.session import BROADCAST_ROWS, setting
+from tallyhouse.session import BROADCAST_BYTES, BROADCAST_ROWS, setting
+from tallyhouse.sources.files import Location
+from tallyhouse.sources.scratch import scratch_path
 
 
 def per_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -27,6 +29,15 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if small else lookup
 
 
+def stored_lookup(rows: DataFrame) -> DataFrame:
+    """Store the smaller side of a join, and mark it for broadcast if its bytes and rows are within the limits."""
+    spark = rows.sparkSession
+    path = scratch_path(spark)
+    rows.write.parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    return broadcast_if_small(stored) if Location(spark, path).size() <= setting(spark, BROADCAST_BYTES) else stored
+
+
 def flag_matches(rows: DataFrame, columns: Sequence[str], keys: DataFrame, name: str) -> DataFrame:
     """Add whether `columns` equal some row of `keys`, by position. Nulls match nothing."""
     found = per_key(keys.toDF(*columns).dropna(), columns).withColumn(name, F.lit(True))

@@ -16,10 +16,18 @@ SLICE_ROWS = "spark.tallyhouse.sliceRows"
 SERIAL_ROWS = "spark.tallyhouse.serialRows"
 # A narrow lookup table is broadcast only if it has at most this many rows.
 BROADCAST_ROWS = "spark.tallyhouse.broadcastRows"
+# A stored lookup table with wide rows must also be within this many bytes.
+BROADCAST_BYTES = "spark.tallyhouse.broadcastBytes"
 # A table of up to this many bytes is simply rewritten when rows are merged into it.
 REWRITE_BYTES = "spark.tallyhouse.rewriteBytes"
 
-_DEFAULTS = {SLICE_ROWS: 100_000, SERIAL_ROWS: 1_000_000, BROADCAST_ROWS: 500_000, REWRITE_BYTES: 128 * 2**20}
+_DEFAULTS = {
+    SLICE_ROWS: 100_000,
+    SERIAL_ROWS: 1_000_000,
+    BROADCAST_ROWS: 500_000,
+    BROADCAST_BYTES: 32 * 2**20,
+    REWRITE_BYTES: 128 * 2**20,
+}
 
 RECOMMENDED = {
     "spark.ui.enabled": "false",
