@@ -6,12 +6,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallyhouse.llm.kernels.arrays import bytes_of, to_binary
+from tallyhouse.llm.kernels.arrays import bytes_of, run_bounds, to_binary
 
 # The counters are summed in this many stripes side by side.
 STRIPES = 1024
 
+_STRIPES_AT_ONCE = 32
 _SCHEMA = "stripe bigint, counts binary"
+_ENTRY = np.dtype([("counter", "<u4"), ("count", "<f4")])
 
 
 def count_hashes(rows: DataFrame, hashes: Callable[[pa.RecordBatch], Iterable[np.ndarray]], bits: int) -> np.ndarray:
@@ -21,29 +23,31 @@ def count_hashes(rows: DataFrame, hashes: Callable[[pa.RecordBatch], Iterable[np
     numbers whatever the size of the table.
     """
     size = 2**bits
-    shape = (min(STRIPES, size), -1)
 
     def striped(counts: np.ndarray) -> pa.RecordBatch:
-        used = np.flatnonzero(counts.any(axis=1))
-        return pa.record_batch({"stripe": used, "counts": to_binary(counts[used], np.arange(len(used) + 1))})
+        used = np.flatnonzero(counts > 0)
+        stripes = used * STRIPES >> bits
+        bounds = run_bounds(stripes)
+        entries = to_binary(np.rec.fromarrays([used, counts[used]], _ENTRY), bounds)
+        return pa.record_batch({"stripe": stripes[bounds[:-1]], "counts": entries})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(size, np.int64)
         for batch in batches:
             for values in hashes(batch):
                 np.add.at(counts, (values & (size - 1)).astype(np.intp), 1)
-        yield striped(counts.astype(np.float32).reshape(shape))
+        yield striped(counts)
 
     def total(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
-        counts = np.zeros(size).reshape(shape)
+        counts = np.zeros(size)
         for batch in filter(len, batches):
-            parts = bytes_of(batch["counts"]).values.view(np.float32).reshape(len(batch), -1)
-            for stripe, part in zip(batch["stripe"].to_pylist(), parts, strict=True):
-                counts[stripe] += part
-        return counts.astype(np.float32)
+            for start in range(0, len(batch), _STRIPES_AT_ONCE):
+                entries = bytes_of(batch["counts"][start : start + _STRIPES_AT_ONCE]).values.view(_ENTRY)
+                np.add.at(counts, entries["counter"].astype(np.intp), entries["count"].astype(float))
+        return counts
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield striped(total(batches))
 
     stripes = rows.mapInArrow(count, _SCHEMA).repartition("stripe").mapInArrow(add_up, _SCHEMA)
-    return total(stripes.toArrow().to_batches()).ravel()
+    return total(stripes.toArrow().to_batches())

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # A slice of texts is small enough for its working arrays to stay in the processor's cache.
-SLICE_BYTES = 2**20
+SLICE_BYTES = 2**18
 _ROW_BYTES = 256
 
 

@@ -2,16 +2,17 @@
 
 from collections.abc import Iterator
 from fractions import Fraction
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from tallyhouse.llm.kernels.arrays import Lists, mix, run_bounds, spread, text_slices
+from tallyhouse.llm.kernels.arrays import Lists, mix, portions, run_bounds, spread, text_slices
 
 TILE = ("host", "low", "high")
 
 _COLUMNS_AT_ONCE = 1024
+# Most tiles hold two or three texts, so small ones share a product.
+_ROWS_PER_PRODUCT = 48
 
 
 def whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -35,21 +36,23 @@ def similar_rows(tiles: pa.RecordBatch, sets: Lists, threshold: Fraction) -> tup
     earlier = Lists.from_arrow(tiles["earlier_hosts"])
     set_bounds, earlier_bounds = sets.bounds(), earlier.bounds()
     in_low, in_high = (tiles["block"].to_numpy() == tiles[side].to_numpy() for side in ("low", "high"))
+    bounds = _tile_bounds(tiles)
+    tile, _ = spread(np.diff(bounds))
     found = []
-    for start, stop in pairwise(_tile_bounds(tiles).tolist()):
+    for portion in portions(np.diff(bounds), _ROWS_PER_PRODUCT):
+        start, stop = bounds[portion.start], bounds[portion.stop]
         low, high = np.flatnonzero(in_low[start:stop]), np.flatnonzero(in_high[start:stop])
         sizes = sets.sizes[start:stop]
         shared = overlaps(Lists(sets.values[set_bounds[start] : set_bounds[stop]], sizes), low, high)
         similar = shared * threshold.denominator >= (sizes[low, None] + sizes[high] - shared) * threshold.numerator
-        if in_low[start] and in_high[start]:
-            similar &= low[:, None] < high
         hosts = earlier.values[earlier_bounds[start] : earlier_bounds[stop]]
         if len(hosts) > 1:
             similar &= overlaps(Lists(hosts, earlier.sizes[start:stop]), low, high) == 0
         one, other = np.nonzero(similar)
         found.append((start + low[one], start + high[other]))
     one, other = map(np.concatenate, zip(*found, strict=True))
-    return np.minimum(one, other), np.maximum(one, other)
+    wanted = (tile[one] == tile[other]) & ((one < other) | ~in_high[one])
+    return np.minimum(one, other)[wanted], np.maximum(one, other)[wanted]
 
 
 def overlaps(sets: Lists, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:

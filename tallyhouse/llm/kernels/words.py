@@ -4,17 +4,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallyhouse.llm.kernels.arrays import Lists, bytes_of, mix, run_bounds, spread
+from tallyhouse.llm.kernels.arrays import Lists, bytes_of, mix, run_bounds, spread, to_binary
 
 _GOLDEN_RATIO = 0x9E3779B97F4A7C15
 
 
 def word_hashes(texts: pa.Array, ignore_case: bool) -> Lists:
     """The words of each text in order. Words are runs of anything but ASCII white space."""
-    pieces = pc.ascii_split_whitespace(pc.utf8_lower(texts) if ignore_case else texts)
-    data, lengths = bytes_of(pieces.flatten())
-    owners = pc.list_parent_indices(pieces).to_numpy()[lengths > 0]
-    return Lists(_hash_words(data, lengths[lengths > 0]), np.bincount(owners, minlength=len(texts)))
+    # A space before and after each text makes every word start and end at a change of kind.
+    space, nothing = pa.scalar(" ", texts.type), pa.scalar("", texts.type)
+    data = bytes_of(pc.binary_join_element_wise(space, pc.utf8_lower(texts) if ignore_case else texts, space, nothing))
+    blank = (data.values == 0x20) | ((data.values >= 0x09) & (data.values <= 0x0D))
+    starts, ends = (np.flatnonzero(blank[1:] != blank[:-1]) + 1).reshape(-1, 2).T.copy()
+    return Lists(_hash_words(data.values, starts, ends - starts), np.diff(np.searchsorted(starts, data.bounds())))
 
 
 def shingle_sets(texts: pa.Array, width: int, ignore_case: bool) -> Lists:
@@ -42,13 +44,23 @@ def distinct(lists: Lists, order: np.ndarray | None = None) -> Lists:
     return Lists(values[firsts], np.bincount(owners[firsts], minlength=len(lists.sizes)))
 
 
-def _hash_words(data: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def set_digests(sets: Lists) -> pa.Array:
+    """Sixteen bytes that stand for each set, none of which may be empty."""
+    sums = [np.add.reduceat(values, sets.bounds()[:-1]) for values in (mix(sets.values), mix(~sets.values))]
+    return to_binary(np.column_stack(sums), np.arange(len(sets.sizes) + 1))
+
+
+def _hash_words(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Read eight bytes at a time, scramble them with the number of bytes left, and add up per word."""
-    reads = (lengths + 7) >> 3
-    word, nth = spread(reads)
-    left = lengths[word] - 8 * nth
     eight_bytes = np.ndarray(len(data), "<u8", np.concatenate((data, np.zeros(8, np.uint8))), strides=(1,))
-    values = eight_bytes[np.cumsum(lengths)[word] - left]
-    left = left.view(np.uint64)
-    values <<= 64 - 8 * np.minimum(left, 8)
-    return np.add.reduceat(mix(values + left * _GOLDEN_RATIO), np.cumsum(reads) - reads)
+
+    def read(places: np.ndarray, left: np.ndarray) -> np.ndarray:
+        left = left.view(np.uint64)
+        return mix((eight_bytes[places] << 64 - 8 * np.minimum(left, 8)) + left * _GOLDEN_RATIO)
+
+    hashes = read(starts, lengths)
+    long = np.flatnonzero(lengths > 8)
+    word, nth = spread((lengths[long] - 1) >> 3)
+    word, skipped = long[word], 8 * (nth + 1)
+    np.add.at(hashes, word, read(starts[word] + skipped, lengths[word] - skipped))
+    return hashes

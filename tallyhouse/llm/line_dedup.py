@@ -6,21 +6,23 @@ filters of `kernels.prefixes` are then read again and verified on all their word
 """
 
 from collections.abc import Iterator
+from functools import partial
 from math import ceil
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.llm.counters import count_hashes
-from tallyhouse.llm.expressions import WORD, digest, text_of
+from tallyhouse.llm.expressions import WORD, let, text_of
 from tallyhouse.llm.frames import ROW, column, pack, quoted, unpack
-from tallyhouse.llm.kernels.arrays import text_portions, text_slices
+from tallyhouse.llm.kernels.arrays import Lists, spread, text_portions, text_slices
 from tallyhouse.llm.kernels.prefixes import PrefixFilter
-from tallyhouse.llm.kernels.words import distinct, word_hashes
+from tallyhouse.llm.kernels.words import distinct, set_digests, word_hashes
 from tallyhouse.llm.verification import Similarity, verify
 from tallyhouse.operators.joins import stored_lookup
 from tallyhouse.session import shuffle_partitions
@@ -60,19 +62,16 @@ def remove_similar_lines(docs: DataFrame, dedup: LineDedup = LineDedup()) -> Dat
     rows that repeat both are one document and get the same result. `removed_lines` replaces a column
     of that name, and no rows give no rows.
     """
-    identity, text = column(dedup.id), text_of(dedup.text)
-    document = F.struct(identity.isNull().alias("unnamed"), identity.alias("id"), F.xxhash64(text).alias("hash"))
-    lines = (
-        docs.select(document.alias("document"), F.split(text, "\n").alias("lines"))
-        .select("document", F.posexplode_outer("lines").alias("number", "text"))
-        .filter(F.col("text").rlike(WORD))
-        .select(F.struct("document", "number").alias("place"), digest(F.col("text")).alias("digest"), "text")
-    )
-    items = _first_occurrences(lines, _rarity(docs.select(text.alias("text")), dedup), dedup)
+    identity, version = column(dedup.id), F.xxhash64(column(dedup.text))
+    document = F.struct(identity.isNull().alias("unnamed"), identity.alias("id"), version.alias("hash"))
+    texts = docs.select(document.alias("document"), column(dedup.text).alias("text"))
+    readable = texts.withColumn("text", text_of("text"))
+    frequencies = _word_counts(readable.select("text"), dedup)
+    items = _first_occurrences(readable, frequencies, dedup)
     matched = verify(
-        _candidates(items, dedup),
-        items.withColumn("detail", F.col("place")),
-        lines.drop("place"),
+        _candidates(items, frequencies, dedup),
+        items.select("item", "size", F.col("place").alias("detail")),
+        partial(_with_line, texts),
         dedup.similarity(),
         _later_lines,
         "item bigint",
@@ -84,44 +83,59 @@ def remove_similar_lines(docs: DataFrame, dedup: LineDedup = LineDedup()) -> Dat
     return unpack(_rewrite(rows, dedup.text), "removed_lines")
 
 
-def _rarity(texts: DataFrame, dedup: LineDedup) -> np.ndarray:
-    """By word hash, one byte that grows with the word's count in the corpus."""
-
+def _word_counts(texts: DataFrame, dedup: LineDedup) -> np.ndarray:
     def hashes(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         return (word_hashes(batch["text"][part], dedup.ignore_case).values for part in text_portions(batch["text"]))
 
-    return (5 * np.log2(1 + count_hashes(texts, hashes, dedup.counter_bits))).astype(np.uint8)
+    return count_hashes(texts, hashes, dedup.counter_bits)
 
 
-def _first_occurrences(lines: DataFrame, rarity: np.ndarray, dedup: LineDedup) -> DataFrame:
-    """Each distinct line as an `item` with its first `place` and the summary that the filters need."""
+def _first_occurrences(texts: DataFrame, frequencies: np.ndarray, dedup: LineDedup) -> DataFrame:
+    """Each distinct set of words as an `item`, with its first line's `place` and the summary for the filters."""
     filters = PrefixFilter(dedup.similarity().exact_threshold())
+    # One byte that grows with a word's count; the word's hash orders those that share it.
+    commonness = (5 * np.log2(1 + frequencies)).astype(np.uint8)
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            words = word_hashes(batch["text"], dedup.ignore_case)
-            counts = rarity[(words.values & (len(rarity) - 1)).view(np.int64)]
-            sets = distinct(words, order=counts.astype(np.uint64) << 56 | words.values >> 8)
+            lines = pc.split_pattern(batch["text"], "\n")
+            row, number = spread(pc.list_value_length(lines).to_numpy())
+            words, counts = word_hashes(lines.flatten(), dedup.ignore_case)
+            ranks = commonness.take((words & (len(commonness) - 1)).view(np.int64))
+            sets = distinct(Lists(words, counts[counts > 0]), order=ranks.astype(np.uint64) << 56 | words >> 8)
             prefixes, bitmaps = filters.summarize(sets)
-            yield (
-                batch.drop_columns("text")
-                .append_column("size", pa.array(sets.sizes))
-                .append_column("prefix", prefixes.to_arrow())
-                .append_column("bitmap", bitmaps.to_arrow())
+            yield pa.record_batch(
+                {
+                    "document": batch["document"].take(row[counts > 0]),
+                    "number": number[counts > 0].astype(np.int32),
+                    "digest": set_digests(sets),
+                    "size": sets.sizes,
+                    "prefix": prefixes.to_arrow(),
+                    "bitmap": bitmaps.to_arrow(),
+                }
             )
 
-    summary = StructType.fromDDL("size bigint, prefix array<int>, bitmap array<bigint>")
-    summarized = lines.mapInArrow(summarize, StructType([*lines.drop("text").schema, *summary]))
-    firsts = summarized.groupBy("digest").agg(F.min(F.struct("place", *summary.names)).alias("first"))
-    return materialize(firsts.select(F.monotonically_increasing_id().alias("item"), "digest", "first.*"))
+    added = StructType.fromDDL("number int, digest binary, size bigint, prefix array<int>, bitmap array<bigint>")
+    lines = texts.mapInArrow(summarize, StructType([texts.schema["document"], *added]))
+    first = F.min(F.struct(F.struct("document", "number").alias("place"), "size", "prefix", "bitmap"))
+    firsts = lines.groupBy("digest").agg(first.alias("first"))
+    return materialize(firsts.select(F.monotonically_increasing_id().alias("item"), "first.*"))
 
 
-def _candidates(items: DataFrame, dedup: LineDedup) -> DataFrame:
+def _candidates(items: DataFrame, frequencies: np.ndarray, dedup: LineDedup) -> DataFrame:
     filters = PrefixFilter(dedup.similarity().exact_threshold())
-    lengths = count_hashes(items.select("prefix"), lambda batch: [batch[0].flatten().to_numpy()], dedup.counter_bits)
-    blocks = np.ceil(lengths / dedup.block_postings)
+    frequent = frequencies > dedup.block_postings
+
+    def frequent_tokens(batch: pa.RecordBatch) -> list[np.ndarray]:
+        tokens = batch["prefix"].flatten().to_numpy()
+        return [tokens[frequent[tokens & (len(frequent) - 1)]]]
+
+    # Only the list of a frequent word can be long enough to need blocks.
+    lengths = count_hashes(items.select("prefix"), frequent_tokens, dedup.counter_bits)
+    blocks = np.maximum(np.ceil(lengths / dedup.block_postings), 1)
     blocks = blocks.astype(np.min_scalar_type(int(blocks.max())))
-    parcels = max(ceil(float((lengths * blocks).sum()) / PARCEL_POSTINGS), 4 * shuffle_partitions(items.sparkSession))
+    tokens = items.agg(F.sum(F.col("size") * (1 - dedup.threshold) + 1)).first()[0] or 0
+    parcels = max(ceil((tokens + lengths @ (blocks - 1)) / PARCEL_POSTINGS), 4 * shuffle_partitions(items.sparkSession))
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -135,6 +149,17 @@ def _candidates(items: DataFrame, dedup: LineDedup) -> DataFrame:
     return postings.groupBy("parcel", "band").applyInArrow(connect, "first bigint, item bigint")
 
 
+def _with_line(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Add the `text` of the line at the place `detail`. Only the documents that have such a line are split."""
+
+    def quote(lines: Column) -> Column:
+        return F.transform("wanted", lambda line: line.withField("text", lines[line["detail"]["number"]]))
+
+    per_document = wanted.groupBy("detail.document").agg(F.collect_list(F.struct(*wanted.columns)).alias("wanted"))
+    quoted_lines = let(F.split(text_of("text"), "\n"), quote)
+    return texts.join(stored_lookup(per_document), "document").select(F.inline_outer(quoted_lines))
+
+
 def _later_lines(tiles: pa.RecordBatch, _: np.ndarray, later: np.ndarray) -> pa.RecordBatch:
     return tiles.select(["item"]).filter(np.bincount(later, minlength=len(tiles)) > 0)
 

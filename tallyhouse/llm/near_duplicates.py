@@ -74,8 +74,8 @@ def _classify(docs: DataFrame, join: JaccardJoin) -> DataFrame:
     )
     reports = verify(
         candidate_groups(items, join.forest, join.similarity.threshold),
-        items.withColumn("detail", F.col("copies")),
-        texts.drop("id"),
+        items.select("item", "digest", "size", F.col("copies").alias("detail")),
+        lambda wanted: texts.join(wanted, "digest"),
         join.similarity,
         _count_links,
         "item bigint, root bigint, links bigint",

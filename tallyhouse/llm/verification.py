@@ -48,7 +48,7 @@ class Similarity(NamedTuple):
 def verify(
     candidates: DataFrame,
     items: DataFrame,
-    texts: DataFrame,
+    with_text: Callable[[DataFrame], DataFrame],
     similarity: Similarity,
     report: Report,
     schema: str,
@@ -57,8 +57,8 @@ def verify(
     """Compare all items that share a candidate group, and return what `report` makes of the matches.
 
     `candidates` has (`first`, `item`) for each member of a group but its least, `first`. `items` has
-    `item`, the `digest` and set `size` of its text, and a `detail` by which a tile's rows are sorted.
-    `texts` has `digest` and `text`, with any number of repeats. Each matching pair is reported once.
+    `item`, the `size` of its set, and a `detail` by which a tile's rows are sorted. `with_text` adds
+    `text` to the items that need it, and may repeat them. Each matching pair is reported once.
     """
     threshold = similarity.exact_threshold()
 
@@ -66,13 +66,13 @@ def verify(
         for tiles in whole_tiles(batches):
             yield report(tiles, *similar_rows(tiles, similarity.sets(tiles["text"]), threshold))
 
-    guests = stored_lookup(items.select("item", "digest", "size", "detail").join(_hosts(candidates), "item"))
+    guests = stored_lookup(items.join(_hosts(candidates), "item"))
     needed = F.ceil(F.greatest(F.count("*") / block_texts, F.sum("size") / BLOCK_ELEMENTS))
     sizes = guests.select("size", F.explode("hosts").alias("host"))
     crowded = sizes.groupBy("host").agg(F.least(needed, F.count("*")).alias("blocks")).filter("blocks > 1")
     blocks = F.coalesce("blocks", F.lit(1))
     seats = (
-        texts.join(guests, "digest")
+        with_text(guests)
         .select("item", "detail", "hosts", "text")
         .distinct()
         .withColumn("host", F.explode("hosts"))
