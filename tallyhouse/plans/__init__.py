@@ -12,5 +12,5 @@ from pathlib import Path
 
 def equivalent_sql(job: Callable) -> str | None:
     """DuckDB SQL that states what a job returns, if a file of its name lies beside its code."""
-    path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
+    path = Path(inspect.getfile(inspect.unwrap(job))).with_name(f"{job.__name__}.sql")
     return path.read_text() if path.exists() else None

@@ -12,21 +12,21 @@ T = TypeVar("T")
 
 # Ordered work is cut into slices until a task's share of it is about this many rows.
 SLICE_ROWS = "spark.tallyhouse.sliceRows"
-# About this many undecided rows, at most, are resolved one after another in a single task.
+# A chain of decisions that wait for each other is worked through in ranges of about this many rows.
 SERIAL_ROWS = "spark.tallyhouse.serialRows"
 # A narrow lookup table is broadcast only if it has at most this many rows.
 BROADCAST_ROWS = "spark.tallyhouse.broadcastRows"
 # A stored lookup table with wide rows must also be within this many bytes.
 BROADCAST_BYTES = "spark.tallyhouse.broadcastBytes"
-# A table of up to this many bytes is simply rewritten when rows are merged into it.
-REWRITE_BYTES = "spark.tallyhouse.rewriteBytes"
+# A stored table that is replayed as a stream arrives in batches of at most about this many bytes.
+BATCH_BYTES = "spark.tallyhouse.batchBytes"
 
 _DEFAULTS = {
     SLICE_ROWS: 100_000,
     SERIAL_ROWS: 1_000_000,
     BROADCAST_ROWS: 500_000,
     BROADCAST_BYTES: 32 * 2**20,
-    REWRITE_BYTES: 128 * 2**20,
+    BATCH_BYTES: 16 * 2**30,
 }
 
 RECOMMENDED = {

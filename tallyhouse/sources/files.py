@@ -27,6 +27,10 @@ class Location:
         entries = self._files.listStatus(self._path) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def data_names(self) -> list[str]:
+        """The entries that Spark reads, without markers and checksums."""
+        return [name for name in self.names() if not name.startswith(("_", "."))]
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:
@@ -45,13 +49,6 @@ class Location:
         if self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(self.absolute())
 
-    def modified(self) -> int:
-        """The modification time in milliseconds."""
-        return self._files.getFileStatus(self._path).getModificationTime()
-
-    def set_modified(self, millis: int) -> None:
-        self._files.setTimes(self._path, millis, -1)
-
     def make_temporary(self) -> None:
         """Create a new folder that is removed when the application ends."""
         if self.exists():

@@ -2,20 +2,25 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import reduce
 from hashlib import sha256
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+_DAY = "stored_day"
+
 
 @dataclass(frozen=True)
 class Layout:
     """How a table's rows are spread over files.
 
-    `partition_by` lets a scan skip folders and `sort_by` lets it skip row groups. `bucket_by`
-    lets an equality lookup read one bucket and lets a join on that column skip its shuffle.
+    `partition_by` lets a scan skip folders and `sort_by` lets it skip row groups. `by_day_of` makes
+    one folder per date of a time column without adding a column to the table. `bucket_by` lets an
+    equality lookup read one bucket and lets a join on that column skip its shuffle.
     End `sort_by` with a unique column: a busy date or bucket is then written by many tasks.
     """
 
@@ -23,30 +28,41 @@ class Layout:
     sort_by: Sequence[str] = ()
     bucket_by: str | None = None
     buckets: int = 0
+    by_day_of: str | None = None
 
     def write(self, rows: DataFrame, folder: str) -> None:
         """Write `rows` to a folder that does not exist yet."""
         bucket = [F.pmod(F.hash(self.bucket_by), F.lit(self.buckets))] if self.bucket_by else []
-        if order := [*self.partition_by, *bucket, *self.sort_by]:
+        if self.by_day_of:
+            rows = rows.withColumn(_DAY, F.to_date(self.by_day_of))
+        if order := [*self._partitions(), *bucket, *self.sort_by]:
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
         writer = rows.write.format("parquet").option("path", folder)
-        if self.partition_by:
-            writer = writer.partitionBy(*self.partition_by)
+        if self._partitions():
+            writer = writer.partitionBy(*self._partitions())
         if self.bucket_by:
             writer = writer.bucketBy(self.buckets, self.bucket_by).sortBy(self.bucket_by)
             writer.saveAsTable(_catalog_name(folder))
         else:
             writer.save()
 
-    def read(self, spark: SparkSession, schema: StructType, folders: Sequence[str]) -> DataFrame:
-        """Read folders that were written in this layout as one table."""
+    def read(
+        self, spark: SparkSession, schema: StructType, paths: Sequence[str], days: tuple[date, date] | None = None
+    ) -> DataFrame:
+        """Read folders of this layout, or parts of them, as one table. If it is by day, only those `days`."""
         if self.bucket_by:
-            parts = [self._bucketed(spark, schema, folder) for folder in folders]
-        elif self.partition_by:
-            parts = [spark.read.schema(schema).parquet(folder) for folder in folders]
+            parts = [self._bucketed(spark, schema, folder) for folder in paths]
+        elif partitions := self._partitions():
+            stored = StructType([*schema, *(StructType.fromDDL(f"{_DAY} date") if self.by_day_of else ())])
+            folders = groupby(paths, lambda path: path.rsplit(f"/{partitions[0]}=", 1)[0])
+            parts = [spark.read.schema(stored).option("basePath", base).parquet(*within) for base, within in folders]
         else:
-            return spark.read.schema(schema).parquet(*folders)
-        return reduce(DataFrame.unionByName, parts).select(*schema.names)
+            return spark.read.schema(schema).parquet(*paths)
+        rows = reduce(DataFrame.unionByName, parts)
+        return (rows.filter(F.col(_DAY).between(*days)) if days and self.by_day_of else rows).select(*schema.names)
+
+    def _partitions(self) -> list[str]:
+        return [_DAY, *self.partition_by] if self.by_day_of else list(self.partition_by)
 
     def _bucketed(self, spark: SparkSession, schema: StructType, folder: str) -> DataFrame:
         """Spark knows of buckets only through its catalog, so a new session declares them again."""

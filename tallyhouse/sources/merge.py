@@ -26,11 +26,9 @@ class Merge(NamedTuple):
         """The table after the merge. Columns that only the new rows have are added."""
         return self._other_rows(table).unionByName(self.live_rows(), allowMissingColumns=True)
 
-    def then(self, later: "Merge") -> "Merge":
-        """One merge with the effect of this one followed by a later one."""
-        if list(later.keys) != list(self.keys):
-            raise ValueError(f"cannot combine merges on {self.keys} and on {later.keys}")
-        return Merge(later._other_rows(self.rows).unionByName(later.rows, allowMissingColumns=True), self.keys)
+    def replaced_in(self, table: DataFrame) -> DataFrame:
+        """The rows of a table that have one of the merge's keys."""
+        return self._join(table, "left_semi")
 
     def live_rows(self) -> DataFrame:
         """The rows that are not deletes."""
@@ -39,8 +37,10 @@ class Merge(NamedTuple):
         return self.rows.filter(f"{DELETED} IS NOT TRUE").drop(DELETED)
 
     def _other_rows(self, table: DataFrame) -> DataFrame:
-        own = self.rows.select(*(F.col(key).alias(f"_{key}") for key in self.keys))
-        same_key = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in self.keys]
         if self.among is None:
-            return table.join(own, same_key, "left_anti")
-        return table.filter(~holds(self.among)).union(table.filter(self.among).join(own, same_key, "left_anti"))
+            return self._join(table, "left_anti")
+        return table.filter(~holds(self.among)).union(self._join(table.filter(self.among), "left_anti"))
+
+    def _join(self, table: DataFrame, how: str) -> DataFrame:
+        own = self.rows.select(*(F.col(key).alias(f"_{key}") for key in self.keys))
+        return table.join(own, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in self.keys], how)

@@ -1,11 +1,12 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
-import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from uuid import uuid4
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.files import Location
@@ -15,15 +16,17 @@ _application_folders: dict[tuple[str, str], str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
+    """The folder named by `spark.checkpoint.dir`. A cluster must set it.
+
+    A local session, whose executors are its own threads, falls back on Spark's folder for that session.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
-    return context.getCheckpointDir()
+    return f"file:{SparkFiles.getRootDirectory()}"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -61,6 +64,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         location.remove_temporary()
 
 
+def scoped(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run a job in a `scratch_scope`. Its result must read only input or published tables."""
+
+    @wraps(job)
+    def in_scope(spark: SparkSession, *arguments, **options) -> DataFrame:
+        with scratch_scope(spark):
+            return job(spark, *arguments, **options)
+
+    return in_scope
+
+
 def _application_folder(spark: SparkSession) -> str:
     owner = (spark.sparkContext.applicationId, shared_folder(spark))
     if owner not in _application_folders:

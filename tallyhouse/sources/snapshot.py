@@ -1,6 +1,7 @@
 """Reading a folder of tables."""
 
 import json
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,6 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.layout import Layout
-from tallyhouse.sources.merge import DELETED, Merge
 from tallyhouse.sources.tables import DECLARED, table_path
 
 
@@ -16,7 +16,7 @@ class Snapshot:
     """The tables of a folder at the moment it is opened, so that they all belong together.
 
     The folder holds either declared tables as `<name>.parquet`, or what jobs have published to it.
-    In that case its newest release, a small JSON file, lists the Parquet folders of each published
+    In that case its newest release, a small JSON file, lists the Parquet paths of each published
     table and names the `base` folder that has the others.
     """
 
@@ -33,19 +33,28 @@ class Snapshot:
             return True
         return name in DECLARED and Location(self.spark, self._base_path(name)).exists()
 
-    def read(self, name: str) -> DataFrame:
-        """The table as last published, or else as it lies in the base folder."""
+    def read(self, name: str, days: tuple[date, date] | None = None) -> DataFrame:
+        """The table as last published, or else as it lies in the base folder.
+
+        `days`, a first and a last, lets a table that is stored by day skip the others. It is no filter.
+        """
         entry = self._release["tables"].get(name)
         if entry is None:
             if name not in DECLARED:
                 raise LookupError(f"table {name} is neither declared nor published")
             return self.spark.read.schema(DECLARED[name].schema).parquet(self._base_path(name))
-        rows = Layout(**entry["layout"]).read(self.spark, StructType.fromJson(entry["schema"]), entry["folders"])
-        return self._pending(entry).into(rows) if "pending" in entry else rows
+        return self.layout(name).read(self.spark, StructType.fromJson(entry["schema"]), self.paths(name), days)
+
+    def layout(self, name: str) -> Layout:
+        return Layout(**self._entry(name)["layout"])
+
+    def paths(self, name: str) -> list[str]:
+        """The folders and files that make up a table."""
+        return self._entry(name)["folders"]
 
     def size(self, name: str) -> int:
-        """The bytes in a table's files, without its pending changes."""
-        return sum(Location(self.spark, folder).size() for folder in self._entry(name)["folders"])
+        """The bytes in a table's files."""
+        return sum(Location(self.spark, path).size() for path in self.paths(name))
 
     def last_id(self, name: str) -> int:
         """The greatest primary key of a declared table, or 0. A recorded value spares the scan."""
@@ -62,12 +71,6 @@ class Snapshot:
     def _entry(self, name: str) -> dict:
         return self._release["tables"].get(name) or {"layout": {}, "folders": [self._base_path(name)]}
 
-    def _pending(self, entry: dict) -> Merge:
-        """The changes kept beside a large table. They were counted against the broadcast limit when written."""
-        schema = StructType.fromJson(entry["schema"]).add(DELETED, "boolean")
-        rows = self.spark.read.schema(schema).parquet(entry["pending"]["folder"])
-        return Merge(F.broadcast(rows), entry["pending"]["keys"])
-
     def _base_path(self, name: str) -> str:
         return table_path(self._release["base"], name)
 

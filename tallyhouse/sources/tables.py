@@ -252,6 +252,9 @@ STAFF = (DEPARTMENTS, EMPLOYEES, PROJECTS, ASSIGNMENTS)
 LOGS = (PAYMENT_REQUESTS, AUDIT_LOG, ACCOUNT_CHANGES, INSERT_FEED)
 DECLARED = {spec.name: spec for spec in (*BANK, *STAFF, *LOGS, ORDERS, LINEITEM)}
 
+# The time column by whose date a table is arranged when it is compacted.
+DAY_COLUMNS = {"bank_transactions": "created_at", "audit_log": "changed_at", "insert_feed": "received_at"}
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a table lies in an input folder, as one Parquet file or a folder of them."""

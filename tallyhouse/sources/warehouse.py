@@ -1,24 +1,25 @@
 """Where jobs publish the tables that they change."""
 
 import json
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict
 from functools import partial
+from hashlib import sha256
+from itertools import accumulate
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.session import BROADCAST_ROWS, REWRITE_BYTES, concurrently, setting
+from tallyhouse.session import concurrently
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.layout import Layout
 from tallyhouse.sources.merge import Merge
 from tallyhouse.sources.scratch import materialize, new_folder
 from tallyhouse.sources.snapshot import Snapshot, newest_release, release_file
 
-# What a release will say about a table, and the write that makes it true.
-_Planned = tuple[dict, Callable[[], None]]
-
 
 class Warehouse(Snapshot):
     """The tables of an input folder, overlaid with what jobs have published to an output folder.
@@ -42,6 +43,10 @@ class Warehouse(Snapshot):
         """Whether a release under this step name exists."""
         return step in self._release["steps"]
 
+    def returned(self, step: str) -> DataFrame:
+        """The rows that a step gave as `returning`, whatever has been published since."""
+        return self.read(_returned_by(step))
+
     @contextmanager
     def stream_batch(self, stream: str, number: int) -> Iterator[bool]:
         """Tell whether a stream's batch is new, and record it in the release published meanwhile."""
@@ -62,26 +67,29 @@ class Warehouse(Snapshot):
         merge: Mapping[str, Merge] | None = None,
         *,
         step: str | None = None,
+        returning: DataFrame | None = None,
         layouts: Mapping[str, Layout] | None = None,
         last_ids: Mapping[str, int] | None = None,
     ) -> None:
         """Replace some tables, append to others and merge rows by key into others, all or nothing.
 
-        Appending writes only the new rows, and so does merging a few rows into a large table.
-        Their decimal columns may be wider than the stored ones. A named `step` is published once;
-        repeating it does nothing. `last_ids` records the greatest key that a table now holds.
+        An append only adds files. A merge also rewrites the files that hold its keys, and no others.
+        Their decimal columns may be wider than the stored ones. A named `step` is published once, with
+        the rows that it is `returning`; repeating it does nothing, so the name must hold all that the
+        step depends on. `last_ids` records the greatest key that a table now holds.
         """
         if step and self.done(step):
             return
         layouts = layouts or {}
         last_ids = last_ids or {}
-        planned = {
-            **{name: self._replacing(name, rows, layouts.get(name)) for name, rows in (replace or {}).items()},
-            **{name: self._appending(name, rows) for name, rows in (append or {}).items()},
-            **{name: self._merging(name, changes) for name, changes in (merge or {}).items()},
+        replace = dict(replace or {}) | ({} if returning is None else {_returned_by(step): returning})
+        writes = {
+            **{name: partial(self._replace, name, rows, layouts.get(name)) for name, rows in replace.items()},
+            **{name: partial(self._append, name, rows) for name, rows in (append or {}).items()},
+            **{name: partial(self._merge, name, changes) for name, changes in (merge or {}).items()},
         }
-        concurrently(self.spark, (write for _, write in planned.values()))
-        entries = {name: entry | {"last_id": last_ids.get(name)} for name, (entry, _) in planned.items()}
+        written = zip(writes, concurrently(self.spark, writes.values()), strict=True)
+        entries = {name: entry | {"last_id": last_ids.get(name)} for name, entry in written}
         release = {
             "base": self._release["base"],
             "steps": [*self._release["steps"], step] if step else self._release["steps"],
@@ -92,34 +100,51 @@ class Warehouse(Snapshot):
         self._number += 1
         self._release = release
 
-    def _replacing(self, name: str, rows: DataFrame, layout: Layout | None = None) -> _Planned:
-        layout = layout or Layout(**self._entry(name)["layout"])
+    def compact(self, name: str, layout: Layout | None = None) -> None:
+        """Publish a table's rows again as one folder, by default in the layout that it has."""
+        self.publish({name: self.read(name)}, layouts={name: layout}, last_ids={name: self._entry(name).get("last_id")})
+
+    def _replace(self, name: str, rows: DataFrame, layout: Layout | None = None, beside: Sequence[str] = ()) -> dict:
+        """Write a new folder, and return what a release says of a table made of it and the paths `beside`."""
+        layout = layout or self.layout(name)
         folder = self.new_folder(name)
-        entry = {"schema": rows.schema.toNullable().jsonValue(), "layout": asdict(layout), "folders": [folder]}
-        return entry, partial(layout.write, rows, folder)
+        layout.write(rows, folder)
+        return {"schema": rows.schema.toNullable().jsonValue(), "layout": asdict(layout), "folders": [*beside, folder]}
 
-    def _appending(self, name: str, rows: DataFrame) -> _Planned:
+    def _append(self, name: str, rows: DataFrame) -> dict:
         if not self.has(name):
-            return self._replacing(name, rows)
-        stored = self._entry(name)
-        if "pending" in stored:
-            return self._merging(name, Merge(rows, stored["pending"]["keys"]))
-        entry, write = self._replacing(name, self.read(name).limit(0).unionByName(rows))
-        return entry | {"folders": stored["folders"] + entry["folders"]}, write
-
-    def _merging(self, name: str, changes: Merge) -> _Planned:
-        """A large table keeps changes beside its files for as long as readers can broadcast them."""
+            return self._replace(name, rows)
+        return self._replace(name, self.read(name).limit(0).unionByName(rows), beside=self.paths(name))
+
+    def _merge(self, name: str, changes: Merge) -> dict:
         if not self.has(name):
-            return self._replacing(name, changes.live_rows())
-        if self.size(name) <= setting(self.spark, REWRITE_BYTES):
-            return self._replacing(name, changes.into(self.read(name)))
-        stored = self._entry(name)
+            return self._replace(name, changes.live_rows())
+        table, layout = self.read(name), self.layout(name)
+        if layout.bucket_by:
+            # Spark reads buckets only from whole folders.
+            return self._replace(name, changes.into(table))
         changes = changes._replace(rows=materialize(changes.rows))
-        merged = changes.into(self.read(name))
-        pending = self._pending(stored).then(changes) if "pending" in stored else changes
-        if pending.rows.count() > setting(self.spark, BROADCAST_ROWS):
-            return self._replacing(name, merged)
-        folder = self.new_folder(name)
-        rows = merged.limit(0).unionByName(pending.rows, allowMissingColumns=True)
-        entry = {"schema": merged.schema.toNullable().jsonValue(), "pending": {"folder": folder, "keys": changes.keys}}
-        return stored | entry, partial(rows.write.parquet, folder)
+        candidates = table if changes.among is None else table.filter(changes.among)
+        holders = changes.replaced_in(candidates.select(*changes.keys, F.input_file_name().alias("_file")))
+        files = holders.select("_file").distinct().collect()
+        touched = sorted(Location(self.spark, unquote(file)).absolute() for (file,) in files)
+        affected = layout.read(self.spark, table.schema, touched) if touched else table.limit(0)
+        return self._replace(name, changes.into(affected), beside=self._without(self.paths(name), touched))
+
+    def _without(self, paths: Sequence[str], files: Sequence[str]) -> list[str]:
+        """All that lies under `paths` but the `files`. A folder that holds none of them stays one path."""
+        gone = set(files)
+        leading = {path for file in files for path in accumulate(file.split("/"), "{}/{}".format)}
+
+        def rest(path: str) -> Iterator[str]:
+            if path not in leading:
+                yield path
+            elif path not in gone:
+                for name in Location(self.spark, path).data_names():
+                    yield from rest(f"{path}/{name}")
+
+        return [kept for path in paths for kept in rest(path)]
+
+
+def _returned_by(step: str) -> str:
+    return f"returned_{sha256(step.encode()).hexdigest()[:16]}"

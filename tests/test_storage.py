@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.constraints import ConstraintViolation
 from tallyhouse.operators.views import NotRefreshed, StoredView
-from tallyhouse.plans import layouts, maintenance, staff, views
+from tallyhouse.plans import layouts, maintenance, payments, staff, views
 from tallyhouse.plans.layouts.ledger_copies import account_activity, transfers_since
 from tallyhouse.plans.views.stored import project_overview
-from tallyhouse.session import BROADCAST_ROWS, REWRITE_BYTES
 from tallyhouse.sources.delimited import read_delimited, write_delimited
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.merge import DELETED, Merge
@@ -23,7 +22,7 @@ from tallyhouse.sources.scratch import materialize, scratch_path, scratch_scope,
 from tallyhouse.sources.specs import Field, TableSpec
 from tallyhouse.sources.warehouse import Warehouse
 from tests import awkward
-from tests.support import assert_rows, final_plan, frame, rows_of
+from tests.support import assert_rows, final_plan, frame, rows_of, write_tables
 
 
 @pytest.fixture
@@ -140,27 +139,50 @@ def test_any_text_survives_delimited_files(spark, texts):
     assert_rows(read_delimited(spark, spec, folder), [(*row, None) for row in rows])
 
 
-def test_merges_into_a_large_table_write_only_changes_until_they_pile_up(spark, reopen, configure):
-    configure({REWRITE_BYTES: 0, BROADCAST_ROWS: 100, "spark.sql.autoBroadcastJoinThreshold": -1})
-    table = spark.range(20_000, numPartitions=1).withColumn("value", F.xxhash64("id"))
-    reopen().publish({"large": table})
-    expected, (base_file,) = dict(rows_of(table)), reopen().read("large").inputFiles()
+def test_append_after_a_merge_adds_rows_and_a_merge_may_use_any_key(spark, reopen):
+    def rows(*values):
+        return frame(spark, "id bigint, value string", values)
 
-    def merge(changes: dict[int | None, int | None]) -> bool:
+    reopen().publish({"t": rows((1, "a"), (2, "b"))})
+    reopen().publish(merge={"t": Merge(rows((2, "B")), ["id"])})
+    reopen().publish(append={"t": rows((1, "again"))})
+    assert_rows(reopen().read("t"), [(1, "a"), (2, "B"), (1, "again")])
+    reopen().publish(merge={"t": Merge(rows((7, "a")), ["value"])})
+    reopen().compact("t")
+    assert_rows(reopen().read("t"), [(7, "a"), (2, "B"), (1, "again")])
+    assert len(reopen().paths("t")) == 1
+
+
+def test_merge_rewrites_only_the_files_that_hold_its_keys(spark, awkward_dir, tmp_path):
+    warehouse = Warehouse(spark, awkward_dir, str(tmp_path / "odd name%41"))
+    table = spark.range(400, numPartitions=4).withColumn("value", F.xxhash64("id"))
+    warehouse.publish({"t": table})
+    expected, first_files = dict(rows_of(table)), set(warehouse.read("t").inputFiles())
+
+    def merge(changes: dict[int | None, int | None]) -> int:
         rows = [(key, value, value is None) for key, value in changes.items()]
-        merged = Merge(frame(spark, f"id bigint, value bigint, {DELETED} boolean", rows), ["id"])
-        reopen().publish(merge={"large": merged})
+        warehouse.publish(merge={"t": Merge(frame(spark, f"id bigint, value bigint, {DELETED} boolean", rows), ["id"])})
         expected.update(changes)
-        assert_rows(reopen().read("large"), [row for row in expected.items() if row[1] is not None])
-        return base_file in reopen().read("large").inputFiles()
-
-    assert merge({1: 10, 2: None, 3: None, None: 5, -1: 7})
-    assert merge({1: None, 2: 20, None: 6})
-    reopen().publish(append={"large": frame(spark, "id bigint, value bigint", [(3, 30)])})
-    expected[3] = 30
-    assert merge(dict.fromkeys(range(10, 90), 0))
-    assert "Exchange hashpartitioning" not in final_plan(reopen().read("large"))
-    assert not merge(dict.fromkeys(range(80, 160), 1))
+        assert_rows(warehouse.read("t"), [row for row in expected.items() if row[1] is not None])
+        return len(first_files & set(warehouse.read("t").inputFiles()))
+
+    assert merge({None: 5, -1: 7}) == 4
+    assert merge({1: 10, 2: None, None: 6}) == 3
+    assert merge({2: 20, 399: None}) == 2
+
+
+def test_posting_one_day_leaves_the_files_of_other_days_untouched(spark, tmp_path, output_dir):
+    transfer = dict(from_account_id=1, to_account_id=1, amount=5, amount_kzt=5, currency="KZT", type="transfer")
+    days = {"2024-05-01": "completed", "2024-05-02": "pending", "2024-05-02 09:00": "failed", None: "failed"}
+    ledger = [dict(transfer, transaction_id=n, created_at=day, status=days[day]) for n, day in enumerate(days)]
+    accounts = [dict(account_id=1, currency="KZT", balance=9)]
+    folder = write_tables(tmp_path / "bank", bank_transactions=ledger, bank_accounts=accounts)
+    before = set(layouts.compact_table(spark, folder, output_dir).inputFiles())
+    payments.post_pending_transfers(spark, folder, output_dir)
+    after = Warehouse(spark, folder, output_dir).read("bank_transactions")
+    (rewritten,) = before - set(after.inputFiles())
+    assert "=2024-05-02/" in rewritten
+    assert_rows(after.select("transaction_id", "status"), enumerate(["completed", "completed", "failed", "failed"]))
 
 
 def test_an_output_folder_serves_as_the_next_input(spark, awkward_dir, tmp_path):
