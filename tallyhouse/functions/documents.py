@@ -6,17 +6,22 @@ read in one of two ways:
 
 * as *literals*, which keep the text of each string or number as it was written. `typed` turns a
   literal into a column value, treating `7` and `"7"` alike;
-* as *values*, which keep the JSON type, for comparisons in which `0` is not `"0"`.
+* as *values*, which also keep the JSON type, for comparisons in which `0` is not `"0"`.
+
+Either way, a key that an object repeats has its last value.
 """
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 from operator import and_
+from secrets import token_hex
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.binding import let
+
 Scalar = str | int | float | bool
 
 TIME_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -28,12 +33,13 @@ _STRICT = {
 
 _CHARACTERS = r'(?:[^"\\]++|\\.)*+'
 _NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
-# Skips punctuation, keywords and keys, then captures the next string or number.
-_NEXT_SCALAR = (
-    rf'\G((?:[^"\d-]++|"{_CHARACTERS}"\s*+:)*+)(?:"({_CHARACTERS})"|({_NUMBER})(?!\s*+:))'
-)
-# A literal that starts with this mark was a string or a number.
+# Skips punctuation, keywords and keys, up to the next string or number.
+_SKIP = rf'\G((?:[^"\d-]++|"{_CHARACTERS}"\s*+:)*+)'
+_NEXT_SCALAR = rf'{_SKIP}(?:"({_CHARACTERS})"|({_NUMBER})(?!\s*+:))'
+# A literal that starts with this mark was a string or a number. In a value, a number ends with it instead.
 _MARK = "="
+_NEXT_VALUE = rf'{_SKIP}(?:("){_MARK}({_CHARACTERS}")|"({_NUMBER}){_MARK}")'
+_VALUE_TOKEN = rf'"{_CHARACTERS}"(?:\s*+:)?+|[a-z]++|[\[\]{{}}]'
 
 _WHOLE = r"-?\d+"
 _SPELLINGS = {
@@ -66,16 +72,28 @@ def parse_once(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
 
 def literals(document: Column, keys: Iterable[str]) -> Column:
     """A struct of the literals under `keys`; null unless the document is a JSON object."""
-    return _parse(_marked(document), _struct(keys, "string"))
+    return _object(_as_literals(document), list(keys))
 
 
 def literal_items(document: Column, keys: Iterable[str]) -> Column:
     """An array with one struct of literals per item; null unless it is an array of objects."""
-    return _parse(
-        _marked(document),
-        f"array<{_struct(keys, 'string')}>",
-        lambda items: F.forall(items, F.isnotnull),
-    )
+    key, *others = keys
+    schema = f"array<{_struct([key, *others])}>"
+    items = _parse(_as_literals(document), schema, lambda seal: [{key: seal}], lambda end: F.get(end, 0)[key])
+    return let(items, lambda parsed: F.when(F.forall(parsed, F.isnotnull), parsed))
+
+
+def item_texts(objects: Column) -> Column:
+    """The items of a JSON array of objects, each as JSON text with its numbers exactly as written."""
+    items = _parse(_as_values(objects), "array<string>", lambda seal: [seal], lambda end: F.get(end, 0))
+    return F.transform(items, lambda item: F.regexp_replace(item, _NEXT_VALUE, "$1$2$3$4"))
+
+
+def append_items(array: Column, items: Column) -> Column:
+    """The text of a JSON array with the JSON texts `items` added at its end. Null adds nothing."""
+    bracketed = F.btrim(array, F.lit(" \t\r\n"))
+    own = F.when(F.json_array_length(array) > 0, F.substr(bracketed, F.lit(2), F.length(bracketed) - 2))
+    return F.when(F.size(items) > 0, F.concat(F.lit("["), F.concat_ws(",", own, items), F.lit("]"))).otherwise(array)
 
 
 def typed(literal: Column, sql_type: str) -> Column:
@@ -92,48 +110,44 @@ def typed(literal: Column, sql_type: str) -> Column:
 
 
 def values(document: Column, keys: Iterable[str]) -> Column:
-    """A struct of the variant values under `keys`; null unless the document is a JSON object."""
-    return _parse(document, _struct(keys, "variant"))
+    """A struct of the values under `keys`; null unless the document is a JSON object."""
+    return _object(_as_values(document), list(keys))
 
 
 def all_values(document: Column) -> Column:
-    """A map from each top-level key to its value as normalised JSON text; null for no object."""
-    return F.transform_values(
-        _parse(document, "map<string,variant>"),
-        lambda _, value: F.coalesce(F.to_json(value), F.lit("null")),
-    )
+    """A map from each top-level key to its value, in which JSON's null is a value too; null for no object."""
 
+    def last_wins(parsed: Column) -> Column:
+        last = _last_places(F.map_keys(parsed))
+        keys = F.transform(last, lambda place: F.map_keys(parsed)[place])
+        held = F.transform(last, lambda place: F.coalesce(F.map_values(parsed)[place], F.lit("null")))
+        return F.map_from_arrays(keys, held)
 
-def string_value(value: Column) -> Column:
-    """The text of a variant that is a JSON string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    entries = _parse(_as_values(document), "map<string,string>", lambda seal: {"end": seal}, lambda end: end["end"])
+    return let(entries, last_wins)
 
 
-def same(left: Column, right: Column) -> Column:
-    """Whether two normalised JSON texts have the same type and content.
-
-    Normalising sorts keys and drops trailing zeros. Only numbers that were written with an
-    exponent can still differ in spelling, and those are compared by value.
-    """
-
-    def tokens(text: Column) -> Column:
-        return F.regexp_extract_all(text, F.lit(f'"{_CHARACTERS}"|{_NUMBER}|.'), 0)
-
-    def floating(one: Column, other: Column) -> Column:
-        return F.concat_ws(" ", one, other).rlike(r"\d(?:\.0\b|E)")
+def string_value(value: Column) -> Column:
+    """The text of a value that is a JSON string, else null."""
+    return typed(value, "string")
 
-    def same_token(one: Column, other: Column) -> Column:
-        by_value = floating(one, other) & (one.try_cast("double") == other.try_cast("double"))
-        return F.coalesce((one == other) | by_value, F.lit(False))
 
-    token_by_token = F.array_min(F.zip_with(tokens(left), tokens(right), same_token))
-    return (left == right) | (floating(left, right) & token_by_token)
+def same(left: Column, right: Column) -> Column:
+    """Whether two values have the same type and content: numbers exactly, and objects in any key order."""
+    return (left == right) | (F.size(F.array_distinct(F.transform(F.array(left, right), _canonical))) == 1)
 
 
 def contains(fields: Column, pattern: Mapping[str, Scalar]) -> Column:
     """Whether a struct from `values` has every key of `pattern` with an equal value."""
-    wanted = {key: F.to_json(F.parse_json(F.lit(json.dumps(value)))) for key, value in pattern.items()}
-    return reduce(and_, (same(F.to_json(fields[key]), text) for key, text in wanted.items()))
+
+    def equals(value: Column, wanted: Scalar) -> Column:
+        if isinstance(wanted, str):
+            return value == _MARK + wanted
+        if isinstance(wanted, bool):
+            return value == json.dumps(wanted)
+        return same(value, F.lit(json.dumps(wanted) + _MARK))
+
+    return reduce(and_, (equals(fields[key], wanted) for key, wanted in pattern.items()))
 
 
 def may_contain(document: Column, pattern: Mapping[str, Scalar]) -> Column:
@@ -142,26 +156,104 @@ def may_contain(document: Column, pattern: Mapping[str, Scalar]) -> Column:
     return reduce(and_, (document.contains(word) for word in words)) | document.contains("\\")
 
 
-def _struct(keys: Iterable[str], field_type: str) -> str:
+def _struct(keys: Iterable[str]) -> str:
     names = (key.replace("`", "``") for key in keys)
-    return f"struct<{', '.join(f'`{name}`: {field_type}' for name in names)}>"
+    return f"struct<{', '.join(f'`{name}`: string' for name in names)}>"
 
 
-def _marked(document: Column) -> Column:
+def _as_literals(document: Column) -> Column:
     return F.regexp_replace(document, _NEXT_SCALAR, f'$1"{_MARK}$2$3"')
 
 
-def _parse(document: Column, schema: str, accept=F.isnotnull) -> Column:
-    """Parse exactly one JSON value. The envelope's last key is reached only if nothing trails."""
+def _as_values(document: Column) -> Column:
+    return F.regexp_replace(document, _NEXT_SCALAR, f'$1"$3{_MARK}$2"')
+
+
+def _object(document: Column, keys: list[str]) -> Column:
+    return _parse(document, _struct(keys), lambda seal: {keys[0]: seal}, lambda end: end[keys[0]])
+
+
+def _parse(document: Column, schema: str, wrap: Callable[[str], object], unwrap: Callable[[Column], Column]) -> Column:
+    """Parse exactly one JSON value.
+
+    The document becomes the first of two items of an array. The second, made by `wrap`, holds a
+    random seal, which is also the array's key. Text that closes the array early can therefore
+    neither supply the second item nor open the array again.
+    """
+    seal = f"s{token_hex(8)}"
     envelope = F.from_json(
-        F.concat(F.lit('{"body":['), document, F.lit('],"complete":true}')),
-        f"body array<{schema}>, complete boolean, corrupt string",
+        F.concat(F.lit(f'{{"{seal}":['), document, F.lit(f",{json.dumps(wrap(seal))}]}}")),
+        f"{seal} array<{schema}>, corrupt string",
         _STRICT,
     )
 
     def body(parsed: Column) -> Column:
-        sound = parsed["corrupt"].isNull() & parsed["complete"] & (F.size(parsed["body"]) == 1)
-        value = F.get(parsed["body"], 0)
-        return F.when(sound & accept(value), value)
+        items = parsed[seal]
+        sound = parsed["corrupt"].isNull() & (F.size(items) == 2) & (unwrap(F.get(items, 1)) == seal)
+        return F.when(sound, F.get(items, 0))
+
+    return let(envelope, body)
+
+
+def _canonical(value: Column) -> Column:
+    """A text that is the same for equal values and differs for all others."""
+    return (
+        F.when(value.rlike(r"\A[-\d]"), _canonical_number(value))
+        .when(value.rlike(r"\A[\[{]"), _canonical_container(value))
+        .otherwise(value)
+    )
+
+
+def _canonical_number(number: Column) -> Column:
+    """Sign, significant digits and exponent, all taken from the text."""
+    whole, fraction, power = (F.regexp_extract(number, part, 1) for part in (r"(\d+)", r"\.(\d+)", r"[eE]([+-]?\d+)"))
+    digits = F.concat(whole, fraction)
+    significant = F.btrim(digits, F.lit("0"))
+    shift = F.length(F.ltrim(digits, F.lit("0"))) - F.length(fraction)
+    exponent = F.when(power == "", "0").otherwise(power).try_cast("decimal(37,0)") + shift
+    spelled = F.concat(F.regexp_extract(number, r'\A"?(-?)', 1), significant, F.lit("e"), exponent.cast("string"))
+    return F.when(significant == "", "0").otherwise(F.coalesce(spelled, number))
+
+
+def _canonical_container(container: Column) -> Column:
+    """Rebuild an array or object from the inside out, on a stack of the members read so far."""
+
+    def added(stack: Column, member: Column) -> Column:
+        return F.concat(F.array(F.array_append(stack[0], member)), below(stack))
+
+    def below(stack: Column) -> Column:
+        return F.slice(stack, 2, F.size(stack))
+
+    def pairs(members: Column) -> Column:
+        last = _last_places(F.filter(members, lambda _, place: place % 2 == 0))
+        return F.sort_array(F.transform(last, lambda nth: F.concat_ws(":", members[2 * nth], members[2 * nth + 1])))
+
+    def read(stack: Column, token: Column) -> Column:
+        scalar = (
+            F.when(token.rlike(r'\A"[-\d].*"\z'), _canonical_number(token))
+            .when(token.startswith('"'), F.to_json(F.parse_json(F.rtrim(token, F.lit(":")))))
+            .otherwise(token)
+        )
+        members = F.array_join(F.when(token == "}", pairs(stack[0])).otherwise(stack[0]), ",")
+        return (
+            F.when(token.isin("[", "{"), F.concat(nothing_read, stack))
+            .when(token.isin("]", "}"), added(below(stack), F.concat(F.translate(token, "]}", "[{"), members, token)))
+            .otherwise(added(stack, scalar))
+        )
+
+    nothing_read = F.array(F.array()).cast("array<array<string>>")
+    return F.aggregate(F.regexp_extract_all(container, F.lit(_VALUE_TOKEN), 0), nothing_read, read)[0][0]
+
+
+def _last_places(keys: Column) -> Column:
+    """For each distinct key, the index of its last occurrence."""
+
+    def places(backward: Column) -> Column:
+        def last(key: Column) -> Column:
+            return (F.size(backward) - F.array_position(backward, key)).cast("int")
+
+        distinct = F.array_distinct(backward)
+        every_place = F.transform(backward, lambda _, place: place)
+        return F.when(F.size(distinct) < F.size(backward), F.transform(distinct, last)).otherwise(every_place)
 
-    return F.transform(F.array(envelope), body)[0]
+    return let(F.reverse(keys), places)

@@ -13,6 +13,30 @@ NAMES = ["Sana", "Jo", "jo", " Jo", "", "Әлия", "Zoë", "𠮷田", None]
 DEPARTMENTS = ["IT", "IT", "IT", "it", "IT ", "HR", "Sales", "Sales", "Legal", None]
 TEXTS = ["plain", "", " padded ", 'a "quote", a comma', "two\nlines\r\n", "100%25 \\N", "\\", None]
 NO_OBJECTS = [None, "", "17", "null", "[{}]", '{"a": 1', '{"a": 1} trailing', "{'a': 1}", '{"a": 01}', '{"a": 1}}']
+# Made-up attacks: text that closes an envelope around the document and leaves something after it.
+FORGED_OBJECTS = [
+    '{"first_name":"B"}],"complete":true} junk',
+    '{"grantee":"u","role":"admin"}],"x":[1',
+    '{"v":1}],"body":[{"v":2}',
+    '{"v":1},{"v":"seal"}]}',
+]
+FORGED_PAYROLLS = [
+    '[{"iin":"000000000002","amount":5}]],"x":[1',
+    '[{"iin":"000000000002","amount":1}]],"body":[[{"iin":"000000000002","amount":90}]',
+]
+# Pairs of images, and whether their field `v` is the same.
+CLOSE_IMAGES = [
+    ('{"v":9007199254740993}', '{"v":9.007199254740992e15}', False),
+    ('{"v":9007199254740993}', '{"v":9.007199254740993E+15}', True),
+    ('{"v":' + "1" * 40 + "}", '{"v":' + "1" * 39 + "2}", False),
+    ('{"v":1,"v":2}', '{"v":2}', True),
+    ('{"v":{"a":1,"b":[-0,0.10],"a":2}}', '{"v":{"b":[0e5,1e-1],"\\u0061":2.0}}', True),
+    ('{"v":1,"w":{"a":1,"a":2}}', '{"v":2,"w":{"a":2}}', False),
+    ('{"v":[1,-1]}', '{"v":[-1,1]}', False),
+    ('{"v":["1="]}', '{"v":[1]}', False),
+    ('{"v":{"1":[]}}', '{"v":{"1.0":[]}}', False),
+    ('{"v":"null"}', '{"v":null}', False),
+]
 
 
 class Dice(Random):

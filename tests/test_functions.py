@@ -45,7 +45,7 @@ def test_literals_fit_by_their_exact_text(spark):
 
 def test_only_one_whole_object_is_a_document(spark):
     others = ['{"v": 1}{"v": 2}', '{"v": 1}, {"v": 2}', '{"v": 1}]', "{1: 2}", '{"v": 1, "v": 2}', '\n{"V": 1}\t', '""']
-    read_as_every_type(spark, awkward.NO_OBJECTS + others)
+    read_as_every_type(spark, awkward.NO_OBJECTS + awkward.FORGED_OBJECTS + others)
 
 
 def test_long_documents_are_read_whole(spark):
@@ -70,6 +70,20 @@ def test_values_are_equal_by_type_and_content(spark, values):
     assert_rows(result, [(one, other, canonical(parse(one)) == canonical(parse(other))) for one, other in pairs])
 
 
+def test_numbers_compare_exactly_and_the_last_key_wins(spark):
+    sides = (documents.all_values(F.col(name))["v"] for name in ("one", "other"))
+    pairs = frame(spark, "one string, other string, same boolean", awkward.CLOSE_IMAGES)
+    assert_rows(pairs.withColumn("same", documents.same(*sides)), awkward.CLOSE_IMAGES)
+
+
+def test_items_are_appended_to_a_stored_array_with_their_exact_values(spark):
+    source = '[ {"a": 1.10, "b": "1=", "c": [1e400, "=\\"", null, true]}, {} ]'
+    arrays = frame(spark, "own string, more string", [(" [ ]\n", source), ("[7]", source), ("[7]", None)])
+    appended = arrays.select(documents.append_items(F.col("own"), documents.item_texts(F.col("more"))))
+    items = '{"a":1.10,"b":"1=","c":[1e400,"=\\"",null,true]},{}'
+    assert [row[0].replace(" ", "") for row in appended.collect()] == [f"[{items}]", f"[7,{items}]", "[7]"]
+
+
 def test_written_objects_keep_nulls_and_digits(spark):
     row = frame(
         spark,
