@@ -4,8 +4,6 @@ A request is a set of *legs*, each on one *pot*: an account's balance, a day's a
 use of a unique value. Legs are rows with these columns, plus non-null columns that name the pot:
 
 * `seq`: the request's place in the queue.
-* `lane`: a number that all legs of a request share, and that competing requests tend to share,
-  such as the payer. It affects speed only.
 * `delta`: what the leg adds to its pot if the request is accepted.
 * `slack`: what the pot would have to spare for this request if nothing had moved before it; null
   for a leg that checks nothing. A request checks a pot at most once.
@@ -14,43 +12,43 @@ A request is accepted if each slack, plus what accepted requests have added to t
 not negative. A running sum cannot decide this, since a refused request uses nothing, and neither
 can one pass per payer, since a credit may fund a later debit.
 
-So each pass bounds every check from below and above, by assuming the worst and the best of the
-undecided requests before it. Tasks then walk their lanes in order, decide every request whose
-bounds agree and tighten the bounds of those that follow. What is decided is folded into the slacks
-and leaves the working set, which shrinks quickly. A long chain of requests that each wait for the
-one before would still cost a pass per link, so later passes give a bounded number of the oldest
-undecided legs a lane of their own. They depend on nothing outside it and are all decided.
+So each check is first bounded from below and above, by assuming the worst and the best of the
+requests before it. These are running sums, cut into slices where a pot is busy. Most requests are
+decided by their bounds and are folded into the slacks of the others.
 
-Busy pots and lanes are cut into slices of the queue, so many tasks share them.
+The rest really wait for each other, but only through pots that still have an open check. The groups
+that such pots connect are independent, and tasks walk them side by side. A group too long for one
+task is sorted once and walked range by range, with the totals of its pots carried along.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import TOTAL
-from tallyhouse.operators import lanes
-from tallyhouse.operators.joins import union_all
-from tallyhouse.operators.ordered import SLICE, SlicedWindow, running_sum
+from tallyhouse.functions.money import TOTAL, or_zero, total
+from tallyhouse.operators import in_task
+from tallyhouse.operators.components import component_roots, shortened
+from tallyhouse.operators.joins import per_key, union_all
+from tallyhouse.operators.ordered import SlicedWindow, rank_rows, running_sum
 from tallyhouse.session import SERIAL_ROWS, setting
 from tallyhouse.sources.scratch import materialize
 
-_OLDEST_LANE = 0
-# That lane starts small, and doubles up to the session's limit if more passes turn out to be needed.
-_FIRST_SERIAL_ROWS = 100_000
-_CUTOFF_SAMPLES = 100
+# Bounding is repeated on what it leaves open for as long as that is at most this share of its input.
+_WORTH_REPEATING = 0.25
 
 
 class Admission:
-    """The decided queue. `refused` holds the `seq` of every refused request."""
+    """The decided queue. `refused` holds the `seq` of every refused request.
+
+    The legs are scanned several times, so they should come straight from a stored table.
+    """
 
     def __init__(self, legs: DataFrame, pot: Sequence[str]):
         amounts = (F.col(name).cast(TOTAL) for name in ("delta", "slack"))
-        numbers = (F.col(name).cast("bigint") for name in ("seq", "lane"))
-        self._queue = _Queue(legs.select(*numbers, *pot, *amounts), pot)
-        self.refused = self._decide()
+        self._queue = _Queue(legs.select(F.col("seq").cast("bigint"), *pot, *amounts), list(pot))
+        self.refused = union_all(self._refusals())
 
     def checks(self) -> DataFrame:
         """The legs that have a slack, with `moved`: what accepted requests added to the pot before."""
@@ -59,69 +57,90 @@ class Admission:
         totals = self._queue.by_pot.earlier(marked, moved=moved)
         return totals.filter(F.isnotnull("slack")).select("seq", *self._queue.pot, "moved")
 
-    def _decide(self) -> DataFrame:
+    def _refusals(self) -> Iterator[DataFrame]:
         queue = self._queue
-        bounded = queue.bounded(queue.legs.withColumn("undecided", F.lit(True)))
-        passes = [queue.walk(bounded, oldest=F.lit(False))]
-        most = setting(queue.legs.sparkSession, SERIAL_ROWS)
-        while not passes[-1].filter("undecided").isEmpty():
-            queue = _Queue(queue.bounded(queue.legs.join(passes[-1], "seq", "left")), queue.pot)
-            oldest = queue.among_oldest(min(_FIRST_SERIAL_ROWS * 2 ** (len(passes) - 1), most))
-            passes.append(queue.walk(queue.legs, oldest))
-        return union_all(passes).filter(~F.col("undecided")).select("seq")
+        doubtful = materialize(_doubtful(queue.bounded(queue.legs.withColumn("undecided", F.lit(True)))))
+        while True:
+            yield doubtful.filter("NOT undecided").select("seq")
+            before = queue.size
+            queue = _Queue(materialize(queue.bounded(queue.legs.join(doubtful, "seq", "left"))), queue.pot)
+            if not 0 < queue.size <= _WORTH_REPEATING * before:
+                break
+            doubtful = _doubtful(queue.legs)
+        if queue.size:
+            yield from queue.walk()
 
 
 class _Queue:
-    """The stored legs of the requests that one pass works on."""
+    """The legs of the requests that are not decided yet."""
 
-    def __init__(self, legs: DataFrame, pot: Sequence[str]):
-        self.legs = materialize(legs)
+    def __init__(self, legs: DataFrame, pot: list[str]):
+        self.legs = legs
         self.pot = pot
-        self._size = self.legs.count()
+        self.size = legs.count()
 
     @cached_property
     def by_pot(self) -> SlicedWindow:
         """A request's check comes before its own other legs on the same pot."""
-        return SlicedWindow(self.legs, self.pot, ["seq", F.isnull("slack")], self._size)
+        return SlicedWindow(self.legs, self.pot, ["seq", F.isnull("slack")], self.size)
 
     def bounded(self, legs: DataFrame) -> DataFrame:
         """Keep the undecided legs and bound their checks. `undecided` is null on accepted legs."""
-        undecided, delta = F.col("undecided"), F.col("delta")
         totals = self.by_pot.earlier(
             legs,
-            accepted=running_sum(F.when(undecided.isNull(), delta)),
-            may_leave=running_sum(F.when(undecided & (delta < 0), delta)),
-            may_arrive=running_sum(F.when(undecided & (delta > 0), delta)),
+            accepted=running_sum(F.expr("if(undecided IS NULL, delta, NULL)")),
+            may_leave=running_sum(F.expr("if(undecided AND delta < 0, delta, NULL)")),
+            may_arrive=running_sum(F.expr("if(undecided AND delta > 0, delta, NULL)")),
         )
-        slack = F.col("slack") + F.col("accepted")
-        return totals.filter(undecided).select(
+        return totals.filter("undecided").selectExpr(
             "seq",
-            "lane",
             *self.pot,
             "delta",
-            slack.alias("slack"),
-            (slack + F.col("may_leave")).alias("low"),
-            (slack + F.col("may_arrive")).alias("high"),
-        )
-
-    def walk(self, bounded: DataFrame, oldest: Column) -> DataFrame:
-        """The requests that are not accepted, and whether each is `undecided` rather than refused."""
-        by_lane = SlicedWindow(self.legs, ["lane"], ["seq"], self._size)
-        routed = by_lane.sliced(bounded.filter(oldest | F.isnotnull("slack"))).withColumn(
-            "lane", F.when(oldest, _OLDEST_LANE).otherwise(F.xxhash64("lane", SLICE))
-        )
-        return materialize(
-            routed.select("lane", "seq", "delta", "low", "high", *self.pot)
-            .repartition("lane")
-            .sortWithinPartitions("lane", "seq")
-            .mapInArrow(lanes.walk, "seq bigint, undecided boolean")
+            "slack + accepted AS slack",
+            "slack + accepted + may_leave AS low",
+            "slack + accepted + may_arrive AS high",
         )
 
-    def among_oldest(self, limit: int) -> Column:
-        """A test for the whole requests at the front of the queue that have about `limit` legs."""
-        if self._size <= limit:
-            return F.lit(True)
-        samples = min(_CUTOFF_SAMPLES, limit)
-        front = self.legs.select("seq").sample(samples / limit, seed=0).orderBy("seq").limit(samples)
-        cutoff = front.agg(F.max("seq")).first()[0]
-        return F.lit(False) if cutoff is None else F.col("seq") < cutoff
+    def walk(self) -> Iterator[DataFrame]:
+        """Decide bounded legs one request after another, and give the refusals of each range of them."""
+        limit = setting(self.legs.sparkSession, SERIAL_ROWS)
+        if self.size <= limit:
+            yield _walk_groups(self._grouped(), self.pot)
+            return
+        ranges = self._in_ranges(materialize(self._grouped()), limit)
+        carried = ranges.select(*self.pot, "last_range", F.col("delta").alias("moved")).limit(0)
+        for (number,) in sorted(ranges.select("range").distinct().collect()):
+            legs = ranges.filter(F.col("range") == number)
+            caught_up = legs.join(carried, self.pot, "left").withColumn("slack", F.col("slack") + or_zero("moved"))
+            refused = _walk_groups(caught_up, self.pot)
+            yield refused
+            moves = carried.union(legs.join(refused, "seq", "left_anti").select(*self.pot, "last_range", "delta"))
+            needed = moves.filter(F.col("last_range") > number)
+            carried = materialize(needed.groupBy(*self.pot, "last_range").agg(total("moved").alias("moved")))
+
+    def _grouped(self) -> DataFrame:
+        """The legs on pots with an open check, and the `group` of the requests that those pots connect."""
+        contested = self.legs.join(per_key(self.legs.filter("low < 0"), self.pot), self.pot, "left_semi")
+        # Pots are linked by digest. A collision only joins two groups.
+        digest = F.xxhash64(*self.pot)
+        legs = materialize(contested.withColumn("node", F.min(digest).over(Window.partitionBy("seq"))))
+        roots = component_roots(shortened(legs.select("node", digest.alias("pot_node"))))
+        group = F.coalesce("root", "node").alias("group")
+        return legs.join(roots, "node", "left").select(group, "seq", "delta", "slack", *self.pot)
+
+    def _in_ranges(self, grouped: DataFrame, limit: int) -> DataFrame:
+        """Number each group's stretches of about `limit` legs as `range`, and note each pot's `last_range`."""
+        ranked = rank_rows(grouped, ["group"], ["seq"], "rank", "seq")
+        legs = materialize(ranked.withColumn("range", F.floor((F.col("rank") - 1) / limit)).drop("rank"))
+        ended = legs.join(per_key(legs, self.pot, F.max("range").alias("last_range")), self.pot)
+        return materialize(ended.repartitionByRange("range", "seq").sortWithinPartitions("range"))
+
+
+def _doubtful(bounded: DataFrame) -> DataFrame:
+    """The requests that their bounds do not accept, and whether each is `undecided` rather than refused."""
+    return bounded.filter("low < 0").groupBy("seq").agg(F.expr("min(high) >= 0 AS undecided"))
+
+
+def _walk_groups(legs: DataFrame, pot: Sequence[str]) -> DataFrame:
+    ordered = legs.select("group", "seq", "delta", "slack", *pot).repartition("group")
+    return materialize(ordered.sortWithinPartitions("group", "seq").mapInArrow(in_task.refusals, "seq bigint"))

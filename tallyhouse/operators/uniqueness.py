@@ -61,9 +61,8 @@ def _losers_on_one_key(rows: DataFrame, order: str, key: Key) -> DataFrame:
 def _contested_claims(rows: DataFrame, order: str, keys: Sequence[Key]) -> DataFrame:
     """One row per row and key value, for the values that several rows claim."""
     values = F.array_compact(F.array(*map(key_text, keys)))
-    claims = rows.select(
-        F.col(order).alias("seq"), F.xxhash64(*keys[0]).alias("lane"), F.explode(values).alias("value")
-    ).withColumn("digest", F.xxhash64("value"))
+    claims = rows.select(F.col(order).alias("seq"), F.explode(values).alias("value"))
+    claims = claims.withColumn("digest", F.xxhash64("value"))
     # Counting digests shuffles less. A collision only lets a harmless claim through.
     contested = per_key(claims, ["digest"], F.count("*").alias("rows")).filter(F.col("rows") > 1)
     return claims.join(contested, "digest", "left_semi").drop("digest")

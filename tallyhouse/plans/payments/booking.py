@@ -1,6 +1,6 @@
 """Store the results of a payment run so that each request takes effect exactly once."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -8,20 +8,32 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import unseen
 from tallyhouse.plans.ledger import new_balances, postings
-from tallyhouse.plans.payments import journal, records
+from tallyhouse.plans.payments import balance_trail, journal, records
 from tallyhouse.plans.payments.bank import Bank
 from tallyhouse.session import concurrently
+from tallyhouse.sources.merge import Merge
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
 
 OUTCOMES = "payment_outcomes"
+BALANCE_UPDATES = "balance_updates"
 
 
-def book_requests(warehouse: Warehouse, requests: DataFrame, kinds: Collection[str], bank: Bank | None = None) -> None:
+def book_requests(
+    warehouse: Warehouse,
+    requests: DataFrame,
+    kinds: Collection[str],
+    bank: Bank | None = None,
+    *,
+    audit_balances_as: str | None = None,
+    ledger_totals: Mapping[str, Merge] | None = None,
+) -> None:
     """Settle the requests that have no stored outcome yet, by default against the whole stored bank.
 
     Outcomes, balances, ledger rows and audit records appear in one release. Readers therefore never
-    see a debit without its credit, and a run that stopped earlier has posted nothing.
+    see a debit without its credit, and a run that stopped earlier has posted nothing. With a user in
+    `audit_balances_as`, that release also records the account's row before and after each debit and
+    credit. `ledger_totals` are merged in it too, and noted as covering the ledger before this run.
     """
     requests = requests.filter(F.col("kind").isin(*kinds))
     if warehouse.has(OUTCOMES):
@@ -39,14 +51,23 @@ def book_requests(warehouse: Warehouse, requests: DataFrame, kinds: Collection[s
     entries = materialize(journal.with_ids(entries, last_transaction_id, last_log_id))
     paid, audited = entries.agg(F.count("transaction_id"), F.count("log_id")).first()
     moved = postings(entries.filter(F.isnotnull("transaction_id")))
+    accounts = warehouse.read("bank_accounts")
+    appended = {
+        OUTCOMES: entries,
+        "bank_transactions": records.ledger_rows(entries),
+        "audit_log": records.audit_records(entries),
+    }
+    if audit_balances_as is not None:
+        updates = materialize(balance_trail.updates(entries, accounts, last_transaction_id, last_log_id + audited))
+        appended[BALANCE_UPDATES] = updates.drop("account")
+        appended["audit_log"] = appended["audit_log"].union(balance_trail.audit_records(updates, audit_balances_as))
+        audited += 2 * paid
+    totals = dict(ledger_totals or {})
+    last_ids = {"bank_transactions": last_transaction_id + paid, "audit_log": last_log_id + audited}
     warehouse.publish(
-        merge={"bank_accounts": new_balances(warehouse.read("bank_accounts"), moved)},
-        append={
-            OUTCOMES: entries,
-            "bank_transactions": records.ledger_rows(entries),
-            "audit_log": records.audit_records(entries),
-        },
-        last_ids={"bank_transactions": last_transaction_id + paid, "audit_log": last_log_id + audited},
+        append=appended,
+        merge=totals | {"bank_accounts": new_balances(accounts, moved)},
+        last_ids=last_ids | dict.fromkeys(totals, last_transaction_id),
     )
 
 

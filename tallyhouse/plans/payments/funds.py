@@ -22,9 +22,9 @@ def allowance_leg(account_id: Column, delta: Column, slack: Column | None = None
     return _leg(account_id, F.to_date("requested_at").cast("string"), delta, slack)
 
 
-def legs_of(requests: DataFrame, payer_id: Column, *legs: Column) -> DataFrame:
+def legs_of(requests: DataFrame, *legs: Column) -> DataFrame:
     """The given legs of every request, without those that neither check nor move anything."""
-    rows = requests.select(F.col("request_id").alias("seq"), payer_id.alias("lane"), F.inline(F.array(*legs)))
+    rows = requests.select(F.col("request_id").alias("seq"), F.inline(F.array(*legs)))
     return rows.filter("slack IS NOT NULL OR delta != 0")
 
 

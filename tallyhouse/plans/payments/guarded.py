@@ -8,12 +8,13 @@ from tallyhouse.functions.money import TOTAL, or_zero
 from tallyhouse.operators.joins import unseen
 from tallyhouse.plans import ledger
 from tallyhouse.plans.payments.funds import balance_leg, legs_of, standing_before
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, scoped
 from tallyhouse.sources.warehouse import Warehouse
 
 MOVES = "guarded_moves"
 
 
+@scoped
 def guarded_transfers(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Move money in order while the sender has enough: both legs or neither.
 
@@ -47,7 +48,7 @@ def decide_moves(requests: DataFrame, accounts: DataFrame) -> DataFrame:
     )
     sender, receiver, amount = map(F.col, ("from_account_id", "to_account_id", "amount"))
     debit = balance_leg(sender, -amount, F.col("opening") - amount)
-    legs = legs_of(moves.dropna(subset="opening"), sender, debit, balance_leg(receiver, amount))
+    legs = legs_of(moves.dropna(subset="opening"), debit, balance_leg(receiver, amount))
     before = F.col("opening") + or_zero("balance_moved")
     moved = holds(before >= amount)
     after = F.when(moved & (sender != receiver), before - amount).otherwise(before)

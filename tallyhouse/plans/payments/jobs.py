@@ -9,11 +9,11 @@ from tallyhouse.functions.money import or_zero
 from tallyhouse.plans.ledger import distinct_requests, postings
 from tallyhouse.plans.payments import payroll, transfers
 from tallyhouse.plans.payments.bank import Bank
-from tallyhouse.plans.payments.booking import OUTCOMES, book_requests, outcomes
+from tallyhouse.plans.payments.booking import BALANCE_UPDATES, OUTCOMES, book_requests, outcomes
 from tallyhouse.plans.reports.refresh import refresh_reports
 from tallyhouse.policy import REPORT_TIME
-from tallyhouse.sources.scratch import materialize, scratch_scope
-from tallyhouse.sources.snapshot import read_table
+from tallyhouse.sources.scratch import materialize, scoped, scratch_scope
+from tallyhouse.sources.snapshot import Snapshot
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -60,6 +60,7 @@ def book_settled_transfers(spark: SparkSession, input_dir: str, output_dir: str
     )
 
 
+@scoped
 def payroll_payments(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Expand salary batches into single payments, each with its payee and amounts or its failure.
 
@@ -106,12 +107,15 @@ def process_payment_queue(
     same output folder finishes a stopped run, or books only the requests that have arrived since.
     """
     warehouse = _booked(spark, input_dir, output_dir, "transfer", "payroll")
-    refresh_reports(warehouse, as_of)
-    turnover = postings(warehouse.read(OUTCOMES).filter(F.isnotnull("transaction_id")))
+    with scratch_scope(spark):
+        refresh_reports(warehouse, as_of)
+    opening = Snapshot(spark, input_dir)
+    # The input may be an earlier output, whose payments its balances already include.
+    turnover = postings(warehouse.read(OUTCOMES).filter(F.col("transaction_id") > opening.last_id("bank_transactions")))
     debited = or_zero("debited")
     credited = or_zero("credited")
     return (
-        read_table(spark, input_dir, "bank_accounts")
+        opening.read("bank_accounts")
         .join(turnover, "account_id", "left")
         .select(
             "account_id",
@@ -139,6 +143,24 @@ def payment_audit_events(spark: SparkSession, input_dir: str, output_dir: str |
     )
 
 
+@scoped
+def post_payments_audited(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, changed_by: str = "system"
+) -> DataFrame:
+    """Settle the whole queue and audit each debit and credit with the account's row before and after.
+
+    Returns those balance updates. They share a release with the balances, so the trail explains each.
+    """
+    warehouse = Warehouse(spark, input_dir, output_dir)
+    requests = warehouse.read("payment_requests")
+    book_requests(warehouse, requests, ("transfer", "payroll"), audit_balances_as=changed_by)
+    if not warehouse.has(BALANCE_UPDATES):
+        raise LookupError("every request is booked already, and without an audit of the balances")
+    updates = warehouse.read(BALANCE_UPDATES).drop("requested_at")
+    records = warehouse.read("audit_log").select("log_id", "old_values", "new_values", "changed_at")
+    return _read_back(updates, records, "log_id").drop("log_id")
+
+
 def _booked(spark: SparkSession, input_dir: str, output_dir: str | None, *kinds: str) -> Warehouse:
     warehouse = Warehouse(spark, input_dir, output_dir)
     with scratch_scope(spark):

@@ -47,7 +47,7 @@ def summarize(items: DataFrame) -> DataFrame:
     paid = F.col("success")
     failed = F.isnotnull("item_no") & ~paid
     failure = F.expr("struct(item_no, iin, amount, message AS error, code AS error_code)")
-    return items.groupBy(*_BATCH).agg(
+    sums = items.groupBy("request_id").agg(
         or_zero(total("amount")).alias("total_amount"),
         F.count_if(paid).alias("paid_count"),
         F.count_if(failed).alias("failed_count"),
@@ -55,6 +55,7 @@ def summarize(items: DataFrame) -> DataFrame:
         or_zero(total("amount_kzt")).alias("processed_kzt"),
         documents.write(F.sort_array(F.collect_list(F.when(failed, failure)))).alias("failed_items"),
     )
+    return items.filter("item_no IS NULL OR item_no = 1").select(*_BATCH).join(sums, "request_id")
 
 
 def legs(items: DataFrame, batches: DataFrame) -> DataFrame:
@@ -67,12 +68,11 @@ def legs(items: DataFrame, batches: DataFrame) -> DataFrame:
     well_formed = passes(_form_rules())
     debits = legs_of(
         batches.filter(well_formed),
-        company,
         balance_leg(company, -F.col("processed_amount"), F.expr("company.balance - total_amount")),
         allowance_leg(company, -F.col("processed_kzt")),
     )
     credit = balance_leg(F.col("payee.account_id"), F.col("credited"))
-    return debits.unionByName(legs_of(items.filter(well_formed), company, credit))
+    return debits.unionByName(legs_of(items.filter(well_formed), credit))
 
 
 def judge_in_order(batches: DataFrame, standing: DataFrame) -> DataFrame:

@@ -50,7 +50,6 @@ def legs(screened: DataFrame) -> DataFrame:
     sender = F.col("sender.account_id")
     return legs_of(
         screened.filter(passes(_form_rules())),
-        sender,
         balance_leg(sender, F.when(payable, -F.col("amount")), F.expr("sender.balance - amount")),
         allowance_leg(
             sender,

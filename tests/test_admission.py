@@ -5,39 +5,41 @@ from itertools import groupby
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallyhouse.operators import admission
 from tallyhouse.operators.admission import Admission
 from tallyhouse.session import SERIAL_ROWS, SLICE_ROWS
 from tests.support import assert_rows, frame
 
-LEGS = "seq bigint, lane bigint, pot bigint, delta decimal(38,2), slack decimal(38,2)"
+LEGS = "seq bigint, pot bigint, delta decimal(38,2), slack decimal(38,2)"
 
 
 def assert_serial(spark, legs: list[tuple]) -> int:
     moved, refused, checks = Counter(), [], []
     for seq, request in groupby(legs, lambda leg: leg[0]):
-        request = [leg[2:] for leg in request]
+        request = [leg[1:] for leg in request]
         checks += [(seq, pot, moved[pot]) for pot, _, slack in request if slack is not None]
         if all(slack is None or slack + moved[pot] >= 0 for pot, _, slack in request):
             for pot, delta, _ in request:
                 moved[pot] += delta
         else:
             refused.append((seq,))
-    admission = Admission(frame(spark, LEGS, legs), ["pot"])
-    assert_rows(admission.refused, refused)
-    assert_rows(admission.checks(), checks)
+    decided = Admission(frame(spark, LEGS, legs), ["pot"])
+    assert_rows(decided.refused, refused)
+    assert_rows(decided.checks(), checks)
     return len(refused)
 
 
 def transfer(seq: int, sender: int, receiver: int, amount: int, opening: int) -> list[tuple]:
-    return [(seq, sender, sender, -amount, opening - amount), (seq, sender, receiver, amount, None)]
+    return [(seq, sender, -amount, opening - amount), (seq, receiver, amount, None)]
 
 
-@pytest.mark.parametrize(("serial_rows", "scale"), [(1, 1), (120, 1), (100_000, 10**25)])
+@pytest.mark.parametrize(("serial_rows", "scale"), [(30, 1), (200, 1), (100_000, 10**25)])
 def test_random_transfers_around_a_busy_account(spark, configure, serial_rows, scale):
     configure({SERIAL_ROWS: serial_rows, SLICE_ROWS: 50})
     dice, legs = Random(serial_rows), []
-    for seq in range(60 if serial_rows == 1 else 400):
+    for seq in range(60 if serial_rows == 30 else 400):
         sender, receiver = (dice.choice([0, dice.randrange(30), dice.randrange(30)]) for _ in range(2))
         legs += transfer(seq, sender, receiver, dice.randint(1, 9) * scale, opening=sender % 7 * 2 * scale)
     assert assert_serial(spark, legs) > 0
@@ -54,5 +56,41 @@ def test_request_needs_room_in_every_pot(spark):
     dice, legs = Random(5), []
     for seq in range(300):
         for pot in dice.sample(range(25), 3):
-            legs.append((seq, seq % 4, pot, dice.randint(-6, 4), dice.choice([None, -1, 0, 3, 9])))
+            legs.append((seq, pot, dice.randint(-6, 4), dice.choice([None, -1, 0, 3, 9])))
     assert assert_serial(spark, legs) > 0
+
+
+@pytest.fixture
+def calls(monkeypatch):
+    """Record the first argument of every call that the operator makes to one of its functions."""
+
+    def watch(name: str) -> list:
+        seen, function = [], getattr(admission, name)
+        monkeypatch.setattr(admission, name, lambda rows, *rest: seen.append(rows) or function(rows, *rest))
+        return seen
+
+    return watch
+
+
+def test_only_open_requests_are_walked_and_independent_chains_apart(spark, calls):
+    walked = calls("_walk_groups")
+    rich = [leg for seq in range(100) for leg in transfer(seq, -1, -2, 1, 1000)]
+    broke = [leg for seq in range(100, 200) for leg in transfer(seq, -3, -2, 1, 0)]
+    links = [link for link in range(1000, 1400) if link % 20 < 19]
+    chains = [leg for link in links for leg in transfer(link, link, link + 1, 5, 0 if link % 20 else 5)]
+    assert assert_serial(spark, rich + broke + chains) == 100
+    (legs,) = walked
+    assert {row.seq for row in legs.collect()} == {link for link in links if link % 20}
+    assert legs.select("group").distinct().count() == 20
+    assert legs.repartition(8, "group").select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_rows_written_grow_in_step_with_a_hot_chain(spark, configure, calls):
+    configure({SERIAL_ROWS: 500})
+    written, totals = calls("materialize"), []
+    for size in (600, 2400):
+        legs = [(seq, 0, 3, None) if seq % 2 else (seq, 0, -5, -5) for seq in range(2 * size)]
+        assert_serial(spark, legs)
+        totals.append(sum(rows.count() for rows in written))
+        written.clear()
+    assert totals[1] < 4.2 * totals[0]
