@@ -1,6 +1,7 @@
 """Bulk updates and deletes. One that is not safe to repeat runs once per output folder and `run`."""
 
 from tallyhouse.plans.maintenance.catalogue import order_maintenance_script
+from tallyhouse.plans.maintenance.customers import update_customers_audited
 from tallyhouse.plans.maintenance.organisation import (
     add_column_backfill,
     delete_ended_projects,
@@ -24,4 +25,5 @@ __all__ = [
     "raise_by_department_budget",
     "raise_returning",
     "staff_maintenance_script",
+    "update_customers_audited",
 ]

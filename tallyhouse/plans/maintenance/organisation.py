@@ -15,16 +15,25 @@ from tallyhouse.sources.warehouse import Warehouse
 
 
 def department_budget_from_pay(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, factor: Decimal = Decimal("1.2")
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    factor: Decimal = Decimal("1.2"),
+    run: str = "",
 ) -> DataFrame:
-    """Set each budget to a multiple of the mean salary under that department's name; null without one."""
+    """Set each budget to a multiple of the mean salary under that department's name; null without one.
+
+    Applied once per `run` name.
+    """
     warehouse = Warehouse(spark, input_dir, output_dir)
     wanted = quotient(F.sum("salary") * factor, F.count("salary"), 0).alias("wanted")
     by_name = per_key(warehouse.read("employees").withColumnRenamed("department", "dept_name"), ["dept_name"], wanted)
     change = update_from(warehouse.read("departments"), by_name, ["dept_name"], {"budget": F.col("wanted")})
     budgets = change.rows.selectExpr("new.dept_id", "old.budget AS old_budget", "new.budget AS new_budget")
-    warehouse.publish({"departments": change.table, "budget_changes": budgets})
-    return warehouse.read("budget_changes")
+    step = f"budgets at {factor} times the mean pay {run}"
+    warehouse.publish({"departments": change.table}, step=step, returning=budgets)
+    return warehouse.returned(step)
 
 
 def delete_ended_projects(

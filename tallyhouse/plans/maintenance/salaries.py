@@ -1,4 +1,4 @@
-"""Pay changes. Each is applied once per `run` name, so that a retry raises nobody twice."""
+"""Pay changes. Each is applied once per `run` name, so a retry raises nobody twice and returns the same rows."""
 
 from datetime import date, datetime
 from decimal import Decimal
@@ -11,7 +11,7 @@ from tallyhouse.operators.joins import flag_matches
 from tallyhouse.operators.mutations import Mutation, default_of, delete, update
 from tallyhouse.plans.audit.records import as_log_rows, with_images
 from tallyhouse.policy import REPORT_TIME
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, scoped
 from tallyhouse.sources.tables import EMPLOYEES
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -31,11 +31,9 @@ def raise_returning(
     warehouse = Warehouse(spark, input_dir, output_dir)
     change = update(_staff(warehouse), {"salary": F.col("salary") + amount}, F.col("department") == department)
     raises = change.rows.selectExpr("new.emp_id", *_OLD_AND_NEW)
-    warehouse.publish(
-        {"employees": change.table.drop("stored_salary"), "flat_raises": raises},
-        step=f"flat raise of {amount} in {department} {run}",
-    )
-    return warehouse.read("flat_raises")
+    step = f"flat raise of {amount} in {department!r} {run}"
+    warehouse.publish({"employees": change.table.drop("stored_salary")}, step=step, returning=raises)
+    return warehouse.returned(step)
 
 
 def raise_by_department_budget(
@@ -48,13 +46,12 @@ def raise_by_department_budget(
     factor = F.when(F.col("well_funded"), Decimal("1.10")).otherwise(Decimal("1.05"))
     change = update(staff, {"salary": F.col("salary") * factor})
     raises = change.rows.selectExpr("new.emp_id", "new.well_funded", *_OLD_AND_NEW)
-    warehouse.publish(
-        {"employees": change.table.drop("stored_salary", "well_funded"), "budget_raises": raises},
-        step=f"raise by budget {run}",
-    )
-    return warehouse.read("budget_raises")
+    step = f"raise by budget above {large_budget} {run}"
+    warehouse.publish({"employees": change.table.drop("stored_salary", "well_funded")}, step=step, returning=raises)
+    return warehouse.returned(step)
 
 
+@scoped
 def promote_sales_audited(
     spark: SparkSession,
     input_dir: str,
@@ -81,8 +78,8 @@ def promote_sales_audited(
             "new.salary AS new_salary",
             "old.status AS old_status",
         )
-        warehouse.publish({"employees": change.table, "promotions": promotions}, {"audit_log": log_rows}, step=step)
-    return warehouse.read("promotions")
+        warehouse.publish({"employees": change.table}, {"audit_log": log_rows}, step=step, returning=promotions)
+    return warehouse.returned(step)
 
 
 def staff_maintenance_script(

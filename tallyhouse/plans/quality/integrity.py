@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import or_zero
 from tallyhouse.operators.foreign_keys import delete_cascading, orphans, referrers
 from tallyhouse.operators.joins import union_all
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, scoped
 from tallyhouse.sources.snapshot import read_table
 from tallyhouse.sources.tables import BANK, DECLARED, STAFF
 from tallyhouse.sources.warehouse import Warehouse
@@ -31,39 +31,49 @@ def foreign_key_orphans(spark: SparkSession, input_dir: str) -> DataFrame:
     return union_all(found)
 
 
-def delete_restrict(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Delete the inactive accounts that the ledger does not mention, and tell what blocks the others."""
+@scoped
+def delete_restrict(spark: SparkSession, input_dir: str, output_dir: str | None = None, *, run: str = "") -> DataFrame:
+    """Delete the inactive accounts that the ledger does not mention, and tell what blocks the others.
+
+    Applied once per `run` name.
+    """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    accounts = warehouse.read("bank_accounts")
-    ledger = warehouse.read("bank_transactions")
-    blockers = referrers(ledger, "transaction_id", ["from_account_id", "to_account_id"], "account_id")
-    decisions = materialize(
-        accounts.filter(~F.col("is_active"))
-        .join(blockers, "account_id", "left")
-        .select(
-            "account_id",
-            or_zero("referring_rows").alias("referring_rows"),
-            "first_blocker_id",
-            F.isnull("referring_rows").alias("deleted"),
+    step = f"delete inactive accounts {run}"
+    if not warehouse.done(step):
+        accounts = warehouse.read("bank_accounts")
+        ledger = warehouse.read("bank_transactions")
+        blockers = referrers(ledger, "transaction_id", ["from_account_id", "to_account_id"], "account_id")
+        decisions = materialize(
+            accounts.filter(~F.col("is_active"))
+            .join(blockers, "account_id", "left")
+            .select(
+                "account_id",
+                or_zero("referring_rows").alias("referring_rows"),
+                "first_blocker_id",
+                F.isnull("referring_rows").alias("deleted"),
+            )
         )
-    )
-    warehouse.publish({"bank_accounts": accounts.join(decisions.filter("deleted"), "account_id", "left_anti")})
-    return decisions
+        remaining = accounts.join(decisions.filter("deleted"), "account_id", "left_anti")
+        warehouse.publish({"bank_accounts": remaining}, step=step, returning=decisions)
+    return warehouse.returned(step)
 
 
+@scoped
 def delete_cascade(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, location: str = "Building D"
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, location: str = "Building D", run: str = ""
 ) -> DataFrame:
     """Close a location: delete its departments with their staff, projects and assignments.
 
-    All four tables change in one release. Returns the deleted rows.
+    All four tables change in one release, once per `run` name. Returns the deleted rows.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    tables = {spec.name: warehouse.read(spec.name) for spec in STAFF}
-    results = delete_cascading(STAFF, tables, "departments", F.col("location") == location)
-    warehouse.publish({name: result.table for name, result in results.items()})
-    deleted = (
-        results[spec.name].rows.select(F.lit(spec.name).alias("table_name"), F.col(spec.key[0]).alias("row_id"))
-        for spec in STAFF
-    )
-    return union_all(deleted)
+    step = f"close {location!r} {run}"
+    if not warehouse.done(step):
+        tables = {spec.name: warehouse.read(spec.name) for spec in STAFF}
+        results = delete_cascading(STAFF, tables, "departments", F.col("location") == location)
+        deleted = union_all(
+            results[spec.name].rows.select(F.lit(spec.name).alias("table_name"), F.col(spec.key[0]).alias("row_id"))
+            for spec in STAFF
+        )
+        warehouse.publish({name: result.table for name, result in results.items()}, step=step, returning=deleted)
+    return warehouse.returned(step)

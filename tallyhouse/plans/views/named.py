@@ -9,6 +9,7 @@ from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.views import FilteredView, define_view
 from tallyhouse.plans.loads.feed import HIRES, quarantined, sound
 from tallyhouse.plans.loads.hires import QUARANTINE, hire_lines, with_employee_ids
+from tallyhouse.sources.scratch import scoped
 from tallyhouse.sources.snapshot import read_tables
 from tallyhouse.sources.tables import EMPLOYEES
 from tallyhouse.sources.warehouse import Warehouse
@@ -48,6 +49,7 @@ def audience_views(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+@scoped
 def write_through_view(
     spark: SparkSession,
     input_dir: str,
@@ -62,7 +64,7 @@ def write_through_view(
     Hires that the view would not show go to `view_quarantine`. Applied once per `run` name.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    step = f"write through {department} view {run}"
+    step = f"write through {department!r} view with a minimum of {minimum_salary} {run}"
     if not warehouse.done(step):
         shows = F.col("department") == department
         lines = hire_lines(warehouse)
@@ -76,8 +78,8 @@ def write_through_view(
             .union(_outcome("rejected", hired.refused, "line_id"))
         )
         tables = {"employees": hired.table, "view_quarantine": hired.refused, QUARANTINE: quarantined(lines)}
-        warehouse.publish({**tables, "view_writes": writes}, step=step)
-    return warehouse.read("view_writes")
+        warehouse.publish(tables, step=step, returning=writes)
+    return warehouse.returned(step)
 
 
 def _outcome(name: str, rows: DataFrame, row_id: str) -> DataFrame:

@@ -28,7 +28,8 @@ def test_job_publishes_its_tables_and_writes_its_result(spark, awkward_dir, outp
     result = str(tmp_path / "result")
     cli.main(["raise_returning", "--input", awkward_dir, "--output", output_dir, "--result", result, "--amount", "7"])
     assert {row[0] for row in spark.read.parquet(result).selectExpr("new_salary - old_salary").collect()} == {7, None}
-    assert_rows(cli.sql(spark, output_dir, query="FROM flat_raises"), spark.read.parquet(result))
+    stored = "SELECT emp_id, salary FROM employees WHERE department = 'IT'"
+    assert_rows(cli.sql(spark, output_dir, query=stored), spark.read.parquet(result).select("emp_id", "new_salary"))
 
 
 def test_sql_runs_on_the_input_tables(spark, awkward_dir, capsys):

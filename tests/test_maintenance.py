@@ -21,6 +21,9 @@ from tests.support import assert_rows, load, rows_of
         (maintenance.add_column_backfill, "projects"),
         (maintenance.delete_ended_projects, "projects"),
         (maintenance.delete_unstaffed_departments, "departments"),
+        (maintenance.department_budget_from_pay, "departments"),
+        (maintenance.update_customers_audited, "bank_customers"),
+        (quality.delete_cascade, "departments"),
         (quality.reject_repeated_assignments, "assignments"),
     ],
 )
@@ -86,3 +89,16 @@ def test_audience_views_lack_the_columns_that_they_hide(spark, awkward_dir):
     views.audience_views(spark, awkward_dir)
     assert spark.table("staff_finance").columns == ["emp_id", "last_name", "salary"]
     assert "email" in spark.table("staff_hr").columns and "email" not in spark.table("staff_top_performers").columns
+
+
+def test_retry_returns_its_own_rows_after_another_step(spark, awkward_dir, output_dir):
+    first = rows_of(maintenance.raise_returning(spark, awkward_dir, output_dir, department="IT"))
+    other = rows_of(maintenance.raise_returning(spark, awkward_dir, output_dir, department="HR"))
+    assert first and other and set(first).isdisjoint(other)
+    assert_rows(maintenance.raise_returning(spark, awkward_dir, output_dir, department="IT"), first)
+
+
+def test_a_new_parameter_makes_a_new_step(spark, awkward_dir, output_dir):
+    for large_budget, anyone_funded in ((0, True), (10**9, False)):
+        raises = maintenance.raise_by_department_budget(spark, awkward_dir, output_dir, large_budget=large_budget)
+        assert any(row.well_funded for row in raises.collect()) == anyone_funded
