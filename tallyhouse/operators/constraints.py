@@ -80,26 +80,49 @@ def judge_load(
 
     Each table is computed once. The rules between rows then shuffle only its key columns.
     """
+    specs = list(specs)
+    spark = next(iter(offered.values())).sparkSession
+
+    def judge_alone(spec: TableSpec) -> tuple[str, DataFrame]:
+        return spec.name, materialize(_add_fault(with_defaults(offered[spec.name], spec), row_fault(spec)))
+
+    alone = dict(concurrently(spark, (partial(judge_alone, spec) for spec in specs if spec.name in offered)))
+    faults = key_faults(specs, alone, order, stored)
+    return {name: with_faults(rows, faults[name]) for name, rows in alone.items()}
+
+
+def key_faults(
+    specs: Iterable[TableSpec],
+    judged: Mapping[str, DataFrame],
+    order: str,
+    stored: Mapping[str, DataFrame] | None = None,
+) -> dict[str, DataFrame]:
+    """Per table, the `order` and `fault` of the rows that are sound on their own but break a foreign or unique key.
+
+    The `judged` rows, which have their own `fault`, are scanned several times and should be stored.
+    """
     specs = {spec.name: spec for spec in specs}
     stored = stored or {}
-    spark = next(iter(offered.values())).sparkSession
+    spark = next(iter(judged.values())).sparkSession
     parents = {name: rows.select(*specs[name].key) for name, rows in stored.items()}
 
-    def judge_alone(name: str) -> tuple[str, DataFrame]:
-        return name, materialize(_add_fault(with_defaults(offered[name], specs[name]), row_fault(specs[name])))
+    def judge(spec: TableSpec) -> tuple[str, DataFrame]:
+        return spec.name, materialize(_key_faults(spec, judged[spec.name], order, parents, stored.get(spec.name)))
 
-    def judge_together(spec: TableSpec) -> tuple[str, DataFrame]:
-        rows = judged[spec.name]
-        faults = materialize(_key_faults(spec, rows, order, parents, stored.get(spec.name))).toDF(order, "_fault")
-        return spec.name, _add_fault(rows.join(faults, order, "left"), F.col("_fault")).select(*rows.columns)
-
-    judged = dict(concurrently(spark, (partial(judge_alone, name) for name in offered)))
-    for level in parents_first(specs[name] for name in offered):
-        judged.update(concurrently(spark, (partial(judge_together, spec) for spec in level)))
+    faults = {}
+    for level in parents_first(specs[name] for name in judged):
+        faults.update(concurrently(spark, (partial(judge, spec) for spec in level)))
         for spec in level:
-            keys = judged[spec.name].filter(F.isnull("fault")).select(*spec.key)
+            sound = judged[spec.name].filter(F.isnull("fault"))
+            keys = sound.join(faults[spec.name], order, "left_anti").select(*spec.key)
             parents[spec.name] = parents[spec.name].union(keys) if spec.name in parents else keys
-    return judged
+    return faults
+
+
+def with_faults(judged: DataFrame, faults: DataFrame) -> DataFrame:
+    """Give judged rows the faults that `key_faults` found for them."""
+    order = faults.columns[0]
+    return _add_fault(judged.join(faults.toDF(order, "_fault"), order, "left"), F.col("_fault")).select(*judged.columns)
 
 
 def accepted(judged: DataFrame, spec: TableSpec) -> DataFrame:
@@ -122,7 +145,6 @@ def require_clean(judged: Mapping[str, DataFrame]) -> None:
 def _key_faults(
     spec: TableSpec, rows: DataFrame, order: str, parents: Mapping[str, DataFrame], stored: DataFrame | None
 ) -> DataFrame:
-    """The `order` and `fault` of the rows that are sound on their own but break a foreign or unique key."""
     columns = dict.fromkeys(chain(*spec.unique_keys, *(key.columns for key in spec.foreign_keys)))
     keys = unjoined = rows.filter(F.isnull("fault")).select(order, "fault", *columns)
     for key in spec.foreign_keys:

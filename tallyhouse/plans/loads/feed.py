@@ -88,9 +88,14 @@ TARGETS = (*SHOP, HIRES)
 LINE = ("line_id", "statement_id", "target", "row_json")
 
 
+def lines_for(feed: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
+    """The lines whose target is one of the given tables."""
+    return feed.filter(F.col("target").isin([spec.name for spec in specs]))
+
+
 def distinct_lines(feed: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
     """The lines for the given tables, once however often they were delivered."""
-    return feed.filter(F.col("target").isin([spec.name for spec in specs])).select(*LINE).distinct()
+    return lines_for(feed, specs).select(*LINE).dropDuplicates(["line_id"])
 
 
 def parse_lines(lines: DataFrame, specs: Sequence[TableSpec], defaults: bool = True) -> DataFrame:

@@ -12,7 +12,7 @@ from tallyhouse.operators.joins import union_all
 from tallyhouse.operators.ordered import number_rows
 from tallyhouse.policy import REPORT_TIME
 from tallyhouse.session import concurrently
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, scoped
 from tallyhouse.sources.specs import Field, ForeignKey, TableSpec
 from tallyhouse.sources.tables import TIME, table_path
 from tallyhouse.sources.warehouse import Warehouse
@@ -106,6 +106,7 @@ HOSPITAL = (
 )
 
 
+@scoped
 def load_hospital_records(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the hospital from the five Parquet tables of nested records that `RECORDS` declares."""
     records = {kind: spark.read.schema(schema).parquet(table_path(input_dir, kind)) for kind, schema in RECORDS.items()}

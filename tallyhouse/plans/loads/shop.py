@@ -1,14 +1,21 @@
 """Loads of the four shop tables from the insert feed."""
 
+from collections.abc import Mapping
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.constraints import accepted, judge_load, require_clean
+from tallyhouse.functions.dates import on_days
+from tallyhouse.operators.constraints import key_faults, require_clean, with_faults
 from tallyhouse.operators.joins import union_all
-from tallyhouse.plans.loads.feed import SHOP, distinct_lines, parse_lines, quarantined, sound
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.plans.loads.feed import SHOP, distinct_lines, lines_for, parse_lines, quarantined, sound
+from tallyhouse.policy import REPORT_DATE
+from tallyhouse.sources.scratch import materialize, scoped
 from tallyhouse.sources.warehouse import Warehouse
 
+_DAILY_OUTCOME = "line_id bigint, target string, load_date date, outcome string, row_key bigint"
+
 
 def load_shop_tables(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, strict: bool = False
@@ -19,20 +26,38 @@ def load_shop_tables(
     any rejected line fails the job and nothing is published.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
-    feed = warehouse.read("insert_feed")
-    offered = {spec.name: parse_lines(distinct_lines(feed, [spec]), [spec]) for spec in SHOP}
-    judged = judge_load(SHOP, offered, "line_id")
+    lines = _judged(warehouse.read("insert_feed"), stored={})
     if strict:
-        require_clean(judged)
-    lines = union_all(judged[spec.name].withColumn("row_key", F.col(spec.key[0])) for spec in SHOP)
-    tables = {f"shop_{spec.name}": accepted(judged[spec.name], spec) for spec in SHOP}
-    warehouse.publish({**tables, "shop_quarantine": quarantined(lines)})
-    return lines.select(
-        "line_id",
-        "target",
-        F.coalesce("fault", F.lit("accepted")).alias("outcome"),
-        F.when(F.isnull("fault"), F.col("row_key")).alias("row_key"),
-    )
+        require_clean({spec.name: lines_for(lines, [spec]) for spec in SHOP})
+    warehouse.publish(_tables(lines))
+    return _outcomes(lines)
+
+
+@scoped
+def load_shop_day(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, day: date = REPORT_DATE
+) -> DataFrame:
+    """Append the lines received on one day to the shop's tables, checking keys against their stored rows too.
+
+    A stored row always wins. A day is loaded once and as a whole; repeating it returns its first outcomes.
+    """
+    warehouse = Warehouse(spark, input_dir, output_dir)
+    step = f"shop load of {day}"
+    if not warehouse.done(step):
+        stored = {spec.name: warehouse.read(name) for spec in SHOP if warehouse.has(name := f"shop_{spec.name}")}
+        feed = warehouse.read("insert_feed", days=(day, day))
+        lines = _judged(feed.filter(on_days(F.col("received_at"), day, day)), stored)
+        outcomes = _outcomes(lines).select("line_id", "target", F.lit(day).alias("load_date"), "outcome", "row_key")
+        warehouse.publish(append=_tables(lines), step=step, returning=outcomes)
+    return warehouse.returned(step)
+
+
+def load_shop_increments(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load every day of the feed that is not loaded yet, earliest first, and return the outcomes of all days."""
+    warehouse = Warehouse(spark, input_dir, output_dir)
+    days = lines_for(warehouse.read("insert_feed"), SHOP).select(F.to_date("received_at")).distinct().collect()
+    loads = [load_shop_day(spark, input_dir, warehouse.output_dir, day=day) for (day,) in sorted(days)]
+    return union_all(loads) if loads else spark.createDataFrame([], _DAILY_OUTCOME)
 
 
 def load_statements_strict(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -56,3 +81,21 @@ def load_statements_strict(spark: SparkSession, input_dir: str, output_dir: str
     tables = {f"strict_{spec.name}": sound(loaded, spec).drop("line_id") for spec in SHOP}
     warehouse.publish({**tables, "strict_quarantine": quarantined(held_back)})
     return statements
+
+
+def _judged(feed: DataFrame, stored: Mapping[str, DataFrame]) -> DataFrame:
+    """The shop's lines with their typed values and first `fault`. The feed is read and parsed once."""
+    lines = materialize(parse_lines(distinct_lines(feed, SHOP), SHOP))
+    faults = key_faults(SHOP, {spec.name: lines_for(lines, [spec]) for spec in SHOP}, "line_id", stored)
+    return materialize(with_faults(lines, union_all(faults.values())))
+
+
+def _tables(lines: DataFrame) -> dict[str, DataFrame]:
+    tables = {f"shop_{spec.name}": sound(lines, spec).drop("line_id") for spec in SHOP}
+    return {**tables, "shop_quarantine": quarantined(lines)}
+
+
+def _outcomes(lines: DataFrame) -> DataFrame:
+    key = F.coalesce(*(F.when(F.col("target") == spec.name, F.col(spec.key[0])) for spec in SHOP))
+    outcome = F.coalesce("fault", F.lit("accepted")).alias("outcome")
+    return lines.select("line_id", "target", outcome, F.when(F.isnull("fault"), key).alias("row_key"))

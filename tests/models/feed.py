@@ -43,7 +43,20 @@ def hires(folder: str) -> list[SimpleNamespace]:
 
 
 def shop_outcomes(folder: str) -> list[tuple]:
-    feed, taken, outcomes = lines(folder), defaultdict(set), []
+    return _load(lines(folder), defaultdict(set))
+
+
+def daily_shop_outcomes(folder: str) -> list[tuple]:
+    feed, taken = lines(folder), defaultdict(set)
+    return [
+        (line_id, target, day, *outcome)
+        for day in sorted({line.received_at.date() for line in feed})
+        for line_id, target, *outcome in _load([line for line in feed if line.received_at.date() == day], taken)
+    ]
+
+
+def _load(feed: list[SimpleNamespace], taken: dict[str, set]) -> list[tuple]:
+    outcomes = []
     for target, (key, *_) in REQUIRED.items():
         unique = [key, "email"] if target == "customers" else [key]
         for line in (line for line in feed if line.target == target):
