@@ -1,5 +1,6 @@
 """Checks, unique keys and foreign keys applied to tables that are already stored."""
 
+from tallyhouse.plans.quality.bank_keys import check_bank_keys
 from tallyhouse.plans.quality.integrity import delete_cascade, delete_restrict, foreign_key_orphans
 from tallyhouse.plans.quality.rules import (
     audit_constraints,
@@ -10,6 +11,7 @@ from tallyhouse.plans.quality.rules import (
 
 __all__ = [
     "audit_constraints",
+    "check_bank_keys",
     "check_row_rules",
     "delete_cascade",
     "delete_restrict",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import documents
 from tallyhouse.functions.money import TOTAL, or_zero, quotient
 from tallyhouse.functions.text import fill
+from tallyhouse.operators.joins import per_key
 from tallyhouse.operators.ordered import SLICE, SlicedWindow, rank_rows
 from tallyhouse.operators.views import define_view
 from tallyhouse.plans.currency.rates import base_rates_at
@@ -30,6 +31,18 @@ def customer_balance_summary(spark: SparkSession, input_dir: str, *, as_of: date
     return define_view("customer_balance_summary", balance_summary(*tables, as_of))
 
 
+def customer_account_balances(spark: SparkSession, input_dir: str, *, as_of: datetime = REPORT_TIME) -> DataFrame:
+    """One row per active, owned account with its value in the base currency and its owner's total.
+
+    This is the account list of `customer_balance_summary` for a bank whose largest customer outgrows a row.
+    """
+    valued = _valued(*read_tables(spark, input_dir, "bank_accounts", "exchange_rates"), as_of)
+    totals = per_key(valued, ["customer_id"], F.sum("balance_kzt").cast(_VALUE).alias("total_balance_kzt"))
+    return valued.join(totals, "customer_id").select(
+        "account_id", "customer_id", "currency", "balance", F.col("balance_kzt").cast(_VALUE), "total_balance_kzt"
+    )
+
+
 def top_customers_by_balance(
     spark: SparkSession, input_dir: str, *, count: int = 3, as_of: datetime = REPORT_TIME
 ) -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import TOTAL, or_zero, total
 from tallyhouse.operators.ordered import earlier, running_sum
 from tallyhouse.operators.views import define_view
-from tallyhouse.plans.ledger import ACCOUNT_DAY, between, daily_outflows, limited_transfers, owned_accounts
+from tallyhouse.plans.ledger import ACCOUNT_DAY, between, daily_outflows, limited_transfers, owned_accounts, sent
 from tallyhouse.policy import REPORT_DATE
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.snapshot import read_tables
+from tallyhouse.sources.snapshot import Snapshot, read_table, read_tables
 
 
 def customer_daily_outflow(spark: SparkSession, input_dir: str, *, day: date = REPORT_DATE) -> DataFrame:
@@ -19,7 +19,9 @@ def customer_daily_outflow(spark: SparkSession, input_dir: str, *, day: date = R
 
     Also makes that day's total available to SQL as `daily_outflow(customer_id)`.
     """
-    customers, accounts, ledger = read_tables(spark, input_dir, "bank_customers", "bank_accounts", "bank_transactions")
+    bank = Snapshot(spark, input_dir)
+    customers, accounts = bank.read("bank_customers"), bank.read("bank_accounts")
+    ledger = bank.read("bank_transactions", days=(day, day))
     report = customers.join(customer_outflows(accounts, ledger, day), "customer_id", "left").select(
         "customer_id",
         or_zero("transfer_count").alias("transfer_count"),
@@ -37,6 +39,27 @@ def customer_daily_outflow(spark: SparkSession, input_dir: str, *, day: date = R
     return view
 
 
+def account_daily_outflow(spark: SparkSession, input_dir: str) -> DataFrame:
+    """What each account sent on each day in the base currency: in all, and as transfers, which its limit counts.
+
+    Also offers SQL `account_outflow(account_id, day)`, which is null if the account sent nothing that day.
+    """
+    dated = sent(read_table(spark, input_dir, "bank_transactions")).filter(F.isnotnull("created_at"))
+    report = dated.groupBy("account_id", F.to_date("created_at").alias("outflow_date")).agg(
+        F.count("*").alias("sent_count"),
+        total("amount_kzt").alias("sent_kzt"),
+        or_zero(total(F.when(F.col("type") == "transfer", F.col("amount_kzt")))).alias("transfer_kzt"),
+    )
+    view = define_view("account_daily_outflow", report)
+    spark.sql(
+        f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION account_outflow(account BIGINT, on_day DATE) RETURNS {TOTAL}
+        RETURN (SELECT max(sent_kzt) FROM account_daily_outflow WHERE account_id = account AND outflow_date = on_day)
+        """
+    )
+    return view
+
+
 def daily_limit_breaches(spark: SparkSession, input_dir: str) -> DataFrame:
     """The days on which an account sent more than its owner's limit, and the transfer that did it.
 

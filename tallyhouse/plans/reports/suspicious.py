@@ -1,8 +1,9 @@
 """Compliance rules on the ledger: large, frequent and rapid transactions."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.conditions import all_true
 from tallyhouse.functions.dates import hour_start, micros_between
 from tallyhouse.functions.money import total
 from tallyhouse.operators.joins import union_all
@@ -10,6 +11,7 @@ from tallyhouse.operators.ordered import earlier, running_max
 from tallyhouse.operators.views import define_view
 from tallyhouse.plans.ledger import owned_accounts, sent
 from tallyhouse.policy import BASE_CURRENCY, LARGE_AMOUNT, MAX_PER_HOUR, RAPID_SECONDS
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.snapshot import read_tables
 
 
@@ -37,18 +39,21 @@ def suspicious_feed(
     max_per_hour: int = MAX_PER_HOUR,
     rapid_seconds: int = RAPID_SECONDS,
 ) -> DataFrame:
-    """The rows of `suspicious_activity`. A frequent sender is listed once, at its first busy hour."""
-    first_busy_hours = (
-        busy_hours(timed(ledger), max_per_hour).groupBy("account_id").agg(F.min("hour_start").alias("created_at"))
-    )
-    findings = {
-        f"Large transaction (> {large_amount:,} {BASE_CURRENCY})": large(ledger, large_amount),
-        f"High frequency (>{max_per_hour} transactions/hour)": first_busy_hours,
-        f"Rapid sequential transfer (<{rapid_seconds} seconds between)": rapid(
-            with_latest_earlier(timed(ledger)), rapid_seconds
-        ),
+    """The rows of `suspicious_activity`. A frequent sender is listed once, at its first busy hour.
+
+    The ledger is read once, for the four columns that the rules need.
+    """
+    rows = materialize(_outgoing(ledger))
+    reasons = {
+        f"Large transaction (> {large_amount:,} {BASE_CURRENCY})": _is_large(large_amount),
+        f"Rapid sequential transfer (<{rapid_seconds} seconds between)": _is_rapid(rapid_seconds),
     }
-    feed = union_all(rows.withColumn("reason", F.lit(reason)) for reason, rows in findings.items())
+    flagged = with_latest_earlier(rows).withColumn("reason", F.explode(all_true(reasons)))
+    frequent = busy_hours(rows.dropna(subset="created_at"), max_per_hour).groupBy("account_id").agg(
+        F.min("hour_start").alias("created_at"),
+        F.lit(f"High frequency (>{max_per_hour} transactions/hour)").alias("reason"),
+    )
+    feed = union_all([flagged, frequent])
     return (
         feed.join(owned_accounts(accounts, customers), "account_id")
         .select("reason", "account_number", "transaction_id", "created_at", "amount_kzt", "full_name", "tin")
@@ -58,7 +63,7 @@ def suspicious_feed(
 
 def large(ledger: DataFrame, above: int) -> DataFrame:
     """Completed rows with a sender whose base amount is above a threshold. Works on a stream too."""
-    return _outgoing(ledger).filter(F.col("amount_kzt") > above)
+    return _outgoing(ledger).filter(_is_large(above))
 
 
 def timed(ledger: DataFrame) -> DataFrame:
@@ -66,10 +71,10 @@ def timed(ledger: DataFrame) -> DataFrame:
     return _outgoing(ledger).filter(F.isnotnull("created_at"))
 
 
-def busy_hours(rows: DataFrame, max_per_hour: int, *also_by: str) -> DataFrame:
+def busy_hours(rows: DataFrame, max_per_hour: int) -> DataFrame:
     """The clock hours in which an account has too many `timed` rows. Works on a stream too."""
     return (
-        rows.groupBy("account_id", hour_start(F.col("created_at")).alias("hour_start"), *also_by)
+        rows.groupBy("account_id", hour_start(F.col("created_at")).alias("hour_start"))
         .agg(F.count("*").alias("transaction_count"), total("amount_kzt").alias("volume_kzt"))
         .filter(F.col("transaction_count") > max_per_hour)
     )
@@ -86,8 +91,19 @@ def with_latest_earlier(rows: DataFrame) -> DataFrame:
 
 def rapid(rows: DataFrame, seconds: int) -> DataFrame:
     """The rows whose `gap_micros` since `latest_earlier_at` is too short. Backdated rows count."""
-    gap = micros_between(F.col("latest_earlier_at"), F.col("created_at"))
-    return rows.withColumn("gap_micros", gap).filter(F.col("gap_micros") < seconds * 1_000_000)
+    return rows.withColumn("gap_micros", _gap_micros()).filter(_is_rapid(seconds))
+
+
+def _is_large(above: int) -> Column:
+    return F.col("amount_kzt") > above
+
+
+def _is_rapid(seconds: int) -> Column:
+    return _gap_micros() < seconds * 1_000_000
+
+
+def _gap_micros() -> Column:
+    return micros_between(F.col("latest_earlier_at"), F.col("created_at"))
 
 
 def _outgoing(ledger: DataFrame) -> DataFrame:

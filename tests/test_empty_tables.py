@@ -4,8 +4,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 from tallyhouse.catalog import JOBS
 
-OWN_INPUTS = ("load_bank_files", "load_hospital_records")
-ROWS_WITHOUT_INPUT = {"salary_totals": 1, "audit_constraints": 7}
+OWN_INPUTS = ("load_bank_files", "load_hospital_records", "lookup_key")
+ROWS_WITHOUT_INPUT = {"salary_totals": 1, "audit_constraints": 7, "check_bank_keys": 8}
 
 
 def test_jobs_run_side_by_side_on_empty_tables(spark, empty_dir):
