@@ -9,7 +9,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.expressions import let, running_totals, text_of
+from tallyhouse.functions.binding import let
+from tallyhouse.llm.expressions import running_totals, text_of
 from tallyhouse.llm.frames import column
 from tallyhouse.operators.joins import stored_lookup
 from tallyhouse.operators.ordered import earlier, running_sum

@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.functions.binding import let
 from tallyhouse.llm.counters import count_hashes
-from tallyhouse.llm.expressions import WORD, let, text_of
+from tallyhouse.llm.expressions import WORD, text_of
 from tallyhouse.llm.frames import ROW, column, pack, quoted, unpack
 from tallyhouse.llm.kernels.arrays import Lists, spread, text_portions, text_slices
 from tallyhouse.llm.kernels.prefixes import PrefixFilter

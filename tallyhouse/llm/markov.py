@@ -10,7 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.expressions import let, text_of, uniform
+from tallyhouse.functions.binding import let
+from tallyhouse.llm.expressions import text_of, uniform
 from tallyhouse.llm.frames import column
 
 # State 0 is the start of a string or any other character, and state n the nth character here.

@@ -11,12 +11,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.components import component_roots
 from tallyhouse.llm.expressions import digest, text_of
 from tallyhouse.llm.forest import Forest, candidate_groups, sign
 from tallyhouse.llm.frames import column, pack, unpack
 from tallyhouse.llm.kernels.arrays import unite
 from tallyhouse.llm.verification import Similarity, verify
+from tallyhouse.operators.components import component_roots
 from tallyhouse.operators.joins import per_key, stored_lookup
 from tallyhouse.sources.scratch import materialize
 

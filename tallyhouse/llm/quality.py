@@ -10,9 +10,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.binding import let
 from tallyhouse.functions.conditions import all_true
 from tallyhouse.llm import sketches
-from tallyhouse.llm.expressions import WORD, let, text_of, words
+from tallyhouse.llm.expressions import WORD, text_of, words
 from tallyhouse.llm.frames import ROW, column, pack, unpack
 from tallyhouse.operators.joins import stored_lookup
 from tallyhouse.sources.scratch import materialize

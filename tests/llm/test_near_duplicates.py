@@ -1,16 +1,15 @@
-from itertools import combinations, pairwise
+from itertools import combinations
 from random import Random
 
 import pytest
 
-from tallyhouse.llm.components import component_roots
 from tallyhouse.llm.forest import Forest
 from tallyhouse.llm.near_duplicates import JaccardJoin, drop_near_duplicates, link_documents
 from tallyhouse.llm.queries import near_duplicate_classes
 from tallyhouse.session import BROADCAST_ROWS
 from tests.llm import corpus
 from tests.llm.corpus import CLASHING, documents, edited, numbered, odd_documents, prose, with_clashes
-from tests.support import assert_rows, data_dir, frame
+from tests.support import assert_rows, data_dir
 
 
 def brute_force(rows):
@@ -65,13 +64,6 @@ def test_prefix_is_shortened_until_enough_probes_are_found():
         Forest(trees=2).prefix_length({}, 0.5)
 
 
-def test_components_of_long_shuffled_chains(spark):
-    nodes = Random(5).sample(range(10_000), 300)
-    chains = nodes[:200], nodes[200:]
-    edges = frame(spark, "one bigint, other bigint", [edge for chain in chains for edge in pairwise(chain)])
-    assert_rows(component_roots(edges), [(node, min(chain)) for chain in chains for node in sorted(chain)[1:]])
-
-
 def test_generated_documents(spark):
     rows = [(doc["doc_id"], doc["text"]) for doc in corpus.generated("documents")]
     assert_rows(near_duplicate_classes(spark, data_dir("sf0.01")), brute_force(rows))
