@@ -10,7 +10,7 @@ from tallyhouse.functions import documents
 from tallyhouse.operators.changelog import is_change
 from tallyhouse.plans.changes.merging import ACCOUNT_COLUMNS, merge_log
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.replay import BATCHES, replay
+from tallyhouse.streaming.replay import BATCHES, replay, replay_in_order
 from tallyhouse.streaming.sinks import appending, publishing, read_appended
 
 
@@ -56,5 +56,5 @@ def stream_apply_changes(
 ) -> DataFrame:
     """Stream the change log into a copy of the accounts, holding each transaction until it commits."""
     warehouse = Warehouse(spark, input_dir, output_dir)
-    replay(warehouse, "account_changes", account_copy, batches)
+    replay_in_order(warehouse, "account_changes", account_copy, batches)
     return warehouse.read("bank_accounts").select(*ACCOUNT_COLUMNS, "commit_seq")

@@ -1,7 +1,7 @@
 """Streams that watch the ledger.
 
-A backdated row must correct its own hour or day however late it comes, so by default no watermark
-drops rows or state.
+A backdated row must correct its own hour or day however late it comes, so no watermark drops rows or
+state.
 """
 
 from functools import partial
@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.functions.dates import epoch_micros, hour_start
 from tallyhouse.plans.ledger import owned_accounts
 from tallyhouse.plans.reports import suspicious
 from tallyhouse.plans.reports.volumes import DAY_AND_TYPE, daily_volumes
@@ -18,7 +17,7 @@ from tallyhouse.policy import LARGE_AMOUNT, MAX_PER_HOUR, RAPID_SECONDS
 from tallyhouse.sources.merge import Merge
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.replay import BATCHES, replay
+from tallyhouse.streaming.replay import BATCHES, replay, replay_in_order
 from tallyhouse.streaming.sinks import appending, publishing, read_appended, upserting
 
 
@@ -27,22 +26,9 @@ def daily_volume(ledger: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     return upserting(daily_volumes(ledger), warehouse, "daily_volume", DAY_AND_TYPE)
 
 
-def hourly_velocity(
-    ledger: DataFrame, warehouse: Warehouse, max_per_hour: int = MAX_PER_HOUR, late_by: str = ""
-) -> DataStreamWriter:
-    """Keep `busy_hours` current. Counts only grow, so an alert is never taken back.
-
-    The state is one count per account and hour. `late_by`, such as "7 days", bounds it: an hour
-    that far behind the newest one is closed, and rows that still arrive for it are ignored.
-    """
-    rows = suspicious.timed(ledger)
-    watermarked = []
-    if late_by:
-        # A watermark needs an instant, so the zoneless hour is read as UTC.
-        instant = F.timestamp_micros(epoch_micros(hour_start(F.col("created_at"))))
-        rows = rows.withColumn("instant", instant).withWatermark("instant", late_by)
-        watermarked = ["instant"]
-    hours = suspicious.busy_hours(rows, max_per_hour, *watermarked).drop(*watermarked)
+def hourly_velocity(ledger: DataFrame, warehouse: Warehouse, max_per_hour: int = MAX_PER_HOUR) -> DataStreamWriter:
+    """Keep `busy_hours` current from one count per account and hour. Counts only grow, so no alert is taken back."""
+    hours = suspicious.busy_hours(suspicious.timed(ledger), max_per_hour)
     return upserting(hours, warehouse, "busy_hours", ["account_id", "hour_start"])
 
 
@@ -96,12 +82,11 @@ def stream_hourly_velocity(
     output_dir: str | None = None,
     *,
     max_per_hour: int = MAX_PER_HOUR,
-    late_by: str = "",
     batches: int = BATCHES,
 ) -> DataFrame:
     """Stream the ledger and list every clock hour in which an account sent too many transactions."""
     warehouse = Warehouse(spark, input_dir, output_dir)
-    stream = partial(hourly_velocity, max_per_hour=max_per_hour, late_by=late_by)
+    stream = partial(hourly_velocity, max_per_hour=max_per_hour)
     replay(warehouse, "bank_transactions", stream, batches)
     return warehouse.read("busy_hours")
 
@@ -130,5 +115,5 @@ def stream_rapid_transactions(
 ) -> DataFrame:
     """Stream the ledger and flag each transaction that comes too soon after one of the same account."""
     warehouse = Warehouse(spark, input_dir, output_dir)
-    replay(warehouse, "bank_transactions", partial(rapid_alerts, rapid_seconds=rapid_seconds), batches)
+    replay_in_order(warehouse, "bank_transactions", partial(rapid_alerts, rapid_seconds=rapid_seconds), batches)
     return warehouse.read("rapid_alerts")

@@ -7,19 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.functions.money import TOTAL, or_zero, times
+from tallyhouse.functions.money import TOTAL, or_zero, times, total
 from tallyhouse.operators.joins import unseen
 from tallyhouse.plans import ledger
 from tallyhouse.plans.ledger import ACCOUNT_DAY
 from tallyhouse.plans.payments.bank import Bank
-from tallyhouse.plans.payments.booking import OUTCOMES, book_requests, outcomes
+from tallyhouse.plans.payments.booking import book_requests, outcomes
 from tallyhouse.plans.payments.funds import allowance_leg, legs_of, standing_before
+from tallyhouse.sources.merge import Merge
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
-from tallyhouse.streaming.replay import BATCHES, replay
+from tallyhouse.streaming.replay import BATCHES, replay_in_order
 from tallyhouse.streaming.sinks import publishing
 
 DECISIONS = "limit_decisions"
+# One row per account and day with its `amount_kzt`: what the ledger shows as sent, and what was granted.
+SENT = "sent_per_day"
+GRANTED = "granted_per_day"
 
 # Stands in for a missing limit, so that the usage of such an account is tracked like any other.
 _UNLIMITED = Decimal(10**35)
@@ -28,20 +32,18 @@ _UNLIMITED = Decimal(10**35)
 def settlement(requests: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Settle and book each batch of transfers on the balances and limits that the last one left.
 
-    The ledger is read once, at the start, and condensed to what each account sent per day.
+    A batch reads only the ledger rows that `sent_per_day` does not hold yet, and adds them to it.
     """
     opening = Bank.read(warehouse)
-    last_id = warehouse.last_id("bank_transactions")
-    per_day = ledger.daily_outflows(opening.transfers).selectExpr(*ACCOUNT_DAY, "outflow_kzt AS amount_kzt")
-    sent_before = materialize(per_day.sortWithinPartitions("transfer_date"))
 
     def book(batch: DataFrame) -> None:
-        transfers = sent_before
-        if warehouse.has(OUTCOMES):
-            since = warehouse.read(OUTCOMES).filter(F.col("transaction_id") > last_id)
-            transfers = transfers.union(since.select("from_account_id", F.to_date("requested_at"), "amount_kzt"))
-        bank = replace(opening, accounts=warehouse.read("bank_accounts"), transfers=transfers)
-        book_requests(warehouse, batch, ["transfer"], bank.named_in(batch))
+        uncounted = warehouse.read("bank_transactions")
+        if warehouse.has(SENT):
+            uncounted = uncounted.filter(F.col("transaction_id") > warehouse.last_id(SENT))
+        added = materialize(_per_day(ledger.limited_transfers(uncounted)))
+        sent = added.union(warehouse.read(SENT)) if warehouse.has(SENT) else added
+        bank = replace(opening, accounts=warehouse.read("bank_accounts"), transfers=sent).named_in(batch)
+        book_requests(warehouse, batch, ["transfer"], bank, ledger_totals={SENT: _adding(warehouse, SENT, added)})
 
     return publishing(requests, warehouse, "settlement", book)
 
@@ -49,7 +51,7 @@ def settlement(requests: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 def daily_limit(requests: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Append to `limit_decisions` whether each transfer fits what is left of its account's day.
 
-    The stored decisions are the only state: they tell which requests were seen and what they used.
+    The decisions tell which requests were seen, and `granted_per_day` what they have used.
     """
     opening = Bank.read(warehouse)
 
@@ -57,11 +59,12 @@ def daily_limit(requests: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
         new = batch
         granted = opening.transfers.limit(0)
         if warehouse.has(DECISIONS):
-            past = warehouse.read(DECISIONS)
-            new = unseen(batch, past, "request_id")
-            granted = past.filter("accepted")
+            new = unseen(batch, warehouse.read(DECISIONS), "request_id")
+            granted = warehouse.read(GRANTED)
         bank = replace(opening, transfers=ledger.on_requested_days(granted, batch))
-        warehouse.publish(append={DECISIONS: _limit_decisions(new, bank.named_in(batch))})
+        decisions = materialize(_limit_decisions(new, bank.named_in(batch)))
+        used = _adding(warehouse, GRANTED, _per_day(decisions.filter("accepted")))
+        warehouse.publish(append={DECISIONS: decisions}, merge={GRANTED: used})
 
     return publishing(requests, warehouse, DECISIONS, decide)
 
@@ -71,7 +74,7 @@ def stream_settle_transfers(
 ) -> DataFrame:
     """Stream the request queue, settling transfers and keeping balances, ledger and audit log current."""
     warehouse = Warehouse(spark, input_dir, output_dir)
-    replay(warehouse, "payment_requests", settlement, batches)
+    replay_in_order(warehouse, "payment_requests", settlement, batches)
     return outcomes(warehouse, "transfer").select("request_id", "code", "credited", "sender_balance")
 
 
@@ -80,10 +83,21 @@ def stream_daily_limit(
 ) -> DataFrame:
     """Stream the request queue, tracking each account's daily usage and refusing what would pass its limit."""
     warehouse = Warehouse(spark, input_dir, output_dir)
-    replay(warehouse, "payment_requests", daily_limit, batches)
+    replay_in_order(warehouse, "payment_requests", daily_limit, batches)
     return warehouse.read(DECISIONS).drop("transfer_date")
 
 
+def _per_day(transfers: DataFrame) -> DataFrame:
+    return transfers.dropna(subset="transfer_date").groupBy(*ACCOUNT_DAY).agg(total("amount_kzt").alias("amount_kzt"))
+
+
+def _adding(warehouse: Warehouse, name: str, added: DataFrame) -> Merge:
+    """The merge that adds amounts per account and day to those of a stored table."""
+    if warehouse.has(name):
+        added = _per_day(added.union(warehouse.read(name).join(added, ACCOUNT_DAY, "left_semi")))
+    return Merge(added, ACCOUNT_DAY)
+
+
 def _limit_decisions(requests: DataFrame, bank: Bank) -> DataFrame:
     rows = materialize(_priced(requests, bank).join(ledger.daily_outflows(bank.transfers), ACCOUNT_DAY, "left"))
     account, amount = F.col("account_id"), F.col("amount_kzt")
@@ -92,7 +106,7 @@ def _limit_decisions(requests: DataFrame, bank: Bank) -> DataFrame:
     before = or_zero("outflow_kzt") + or_zero("allowance_used")
     accepted = before + amount <= limit
     used = F.when(accepted, before + amount).otherwise(before).cast(TOTAL)
-    return rows.join(standing_before(legs_of(rows, account, leg)), "request_id", "left").select(
+    return rows.join(standing_before(legs_of(rows, leg)), "request_id", "left").select(
         "request_id", *ACCOUNT_DAY, amount, accepted.alias("accepted"), used.alias("used_kzt")
     )
 

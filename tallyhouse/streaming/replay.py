@@ -1,81 +1,99 @@
-"""Feed a stored table to a stream in key order, to backfill it or to try it out."""
+"""Feed a stored table to a stream, to backfill it or to try it out."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from math import ceil
-from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
-from tallyhouse.session import shuffle_partitions
+from tallyhouse.session import BATCH_BYTES, setting, shuffle_partitions
 from tallyhouse.sources.files import Location
 from tallyhouse.sources.snapshot import Snapshot
 from tallyhouse.sources.tables import DECLARED
 from tallyhouse.sources.warehouse import Warehouse
 
+# The fewest batches of a replay. A large table gets as many as `BATCH_BYTES` calls for.
 BATCHES = 3
 
+Stream = Callable[[DataFrame, Warehouse], DataStreamWriter]
+
 _SMALLEST_FILE_BYTES = 2**20
-_PARTITIONS = "spark.sql.shuffle.partitions"
-_STARTING = Lock()
 
 
-def replay(
-    warehouse: Warehouse, table: str, stream: Callable[[DataFrame, Warehouse], DataStreamWriter], batches: int
-) -> None:
-    """Run a stream over an input table, in about `batches` batches ordered by its first column.
+def replay(warehouse: Warehouse, table: str, stream: Stream, batches: int) -> None:
+    """Run a stream over an input table in any order, and in about `batches` batches or more.
+
+    The table's own files feed the stream. Only if they are too few for that is it copied.
+    """
+    source = Snapshot(warehouse.spark, warehouse.input_dir)
+
+    def choose_folder() -> str:
+        rows, (path, *more) = source.read(table), source.paths(table)
+        if not more and not source.layout(table).partition_by and len(rows.inputFiles()) >= max(batches, 2):
+            return path
+        copy = warehouse.new_folder("replays")
+        rows.repartition(_batch_count(source, table, batches)).write.parquet(copy)
+        return copy
+
+    folder = _chosen_once(warehouse, f"{table}_in_any_order", choose_folder)
+    most = max(Location(warehouse.spark, folder).size() // _batch_count(source, table, batches), 1)
+    _run(stream(_reader(source, table).option("maxBytesPerTrigger", most).parquet(folder), warehouse))
 
-    The files that feed the stream are written once per output folder, so a stopped run resumes.
+
+def replay_in_order(warehouse: Warehouse, table: str, stream: Stream, batches: int) -> None:
+    """Run a stream over an input table in batches that follow the order of its first column.
+
+    The table is copied to one folder per key range, and the stream is given those in turn. Its
+    checkpoint knows the files that it has seen, so a stopped run passes over them.
     """
-    spark = warehouse.spark
-    pointer = Location(spark, f"{warehouse.output_dir}/replays/{table}")
+    source = Snapshot(warehouse.spark, warehouse.input_dir)
+
+    def write_ranges() -> str:
+        rows, ranges = source.read(table), _batch_count(source, table, batches)
+        files = min(ceil((source.size(table) + 1) / ranges / _SMALLEST_FILE_BYTES), shuffle_partitions(source.spark))
+        ordered = rows.repartitionByRange(ranges * files, rows.columns[0])
+        copy = warehouse.new_folder("replays")
+        ordered.withColumn("range", F.floor(F.spark_partition_id() / files)).write.partitionBy("range").parquet(copy)
+        return copy
+
+    folder = _chosen_once(warehouse, f"{table}_in_order", write_ranges)
+    names = sorted(Location(warehouse.spark, folder).data_names(), key=lambda name: int(name.removeprefix("range=")))
+    for name in names:
+        _run(stream(_reader(source, table).parquet(f"{folder}/{name}/*.parquet"), warehouse))
+    if not names:
+        # An empty table has no ranges, but the stream must still create its tables.
+        replay(warehouse, table, stream, 1)
+
+
+def _batch_count(source: Snapshot, table: str, at_least: int) -> int:
+    return max(ceil(source.size(table) / setting(source.spark, BATCH_BYTES)), at_least)
+
+
+def _chosen_once(warehouse: Warehouse, name: str, choose_folder: Callable[[], str]) -> str:
+    """The folder that feeds a replay. It is noted in the output folder, so that a stopped run resumes on it."""
+    pointer = Location(warehouse.spark, f"{warehouse.output_dir}/replays/{name}")
     if not pointer.exists():
-        pointer.create(_write_in_order(warehouse, table, batches))
-    folder = pointer.read_text()
-    files = len(_data_files(spark, folder))
-    reader = spark.readStream.schema(DECLARED[table].schema).option("maxFilesPerTrigger", ceil(files / batches))
-    writer = stream(reader.parquet(folder), warehouse).trigger(availableNow=True)
-    with _at_most_partitions(spark, max(files, spark.sparkContext.defaultParallelism)):
-        query = writer.start()
+        pointer.create(choose_folder())
+    return pointer.read_text()
+
+
+def _reader(source: Snapshot, table: str) -> DataStreamReader:
+    """A reader in a session of its own. A stream keeps one state store per partition, so these follow the data."""
+    spark = source.spark
+    own = spark.newSession()
+    for name, value in spark.conf.getAll.items() - own.conf.getAll.items():
+        if name.startswith("spark.sql.") and spark.conf.isModifiable(name):
+            own.conf.set(name, value)
+    useful = max(source.size(table) // _SMALLEST_FILE_BYTES, spark.sparkContext.defaultParallelism)
+    own.conf.set("spark.sql.shuffle.partitions", min(useful, shuffle_partitions(spark)))
+    # By default a file stream ignores files that are a week older than the newest.
+    return own.readStream.schema(DECLARED[table].schema).options(maxFileAge="36500d", recursiveFileLookup=True)
+
+
+def _run(writer: DataStreamWriter) -> None:
+    query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-@contextmanager
-def _at_most_partitions(spark: SparkSession, most: int) -> Iterator[None]:
-    """A stream keeps one state store per partition that it starts with, however little data it gets."""
-    with _STARTING:
-        configured = spark.conf.get(_PARTITIONS)
-        spark.conf.set(_PARTITIONS, min(int(configured), most))
-        try:
-            yield
-        finally:
-            spark.conf.set(_PARTITIONS, configured)
-
-
-def _write_in_order(warehouse: Warehouse, table: str, batches: int) -> str:
-    """Write one file per key range, dated in key order, since a file stream reads the oldest first."""
-    spark = warehouse.spark
-    folder = warehouse.new_folder("replays")
-    source = Snapshot(spark, warehouse.input_dir)
-    rows = source.read(table)
-    size = source.size(table)
-    per_batch = min(ceil(size / batches / _SMALLEST_FILE_BYTES), shuffle_partitions(spark))
-    rows.repartitionByRange(batches * max(per_batch, 1), rows.columns[0]).write.parquet(folder)
-    files = [Location(spark, f"{folder}/{name}") for name in _data_files(spark, folder)]
-    newest = files[-1].modified()
-    for age, file in enumerate(reversed(files)):
-        file.set_modified(newest - 1000 * age)
-    times = [file.modified() for file in files]
-    if times != sorted(set(times)):
-        raise OSError(f"cannot replay in order: the file system of {folder} does not let file times be set")
-    return folder
-
-
-def _data_files(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the written files, in the order of the partitions that they came from."""
-    names = (name for name in Location(spark, folder).names() if name.startswith("part-"))
-    return sorted(names, key=lambda name: int(name.split("-")[1]))

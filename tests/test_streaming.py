@@ -4,6 +4,7 @@ import json
 from datetime import datetime
 from decimal import Decimal
 from functools import partial
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -12,10 +13,11 @@ import pytest
 from tallyhouse import streaming
 from tallyhouse.plans import equivalent_sql
 from tallyhouse.plans.payments.booking import outcomes
+from tallyhouse.session import BATCH_BYTES
 from tallyhouse.sources.tables import DECLARED
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import changes, feed, monitoring, payments
-from tallyhouse.streaming.replay import replay
+from tallyhouse.streaming.replay import replay, replay_in_order
 from tallyhouse.streaming.sinks import publishing, read_appended
 from tests.models import changes as change_model
 from tests.models import feed as feed_model
@@ -61,11 +63,25 @@ def test_replay_delivers_ordered_batches(spark, awkward_dir, output_dir):
             rows, warehouse, "ids", lambda batch: batches.append(sorted(row[0] for row in batch.collect()))
         )
 
-    replay(Warehouse(spark, awkward_dir, output_dir), "bank_transactions", note, 5)
+    replay_in_order(Warehouse(spark, awkward_dir, output_dir), "bank_transactions", note, 5)
     assert len(batches) == 5
     assert sum(batches, []) == [row.transaction_id for row in load(awkward_dir, "bank_transactions")]
 
 
+def test_replay_streams_a_table_of_many_files_in_place_and_by_bytes(spark, awkward_dir, tmp_path, configure):
+    ledger = Warehouse(spark, awkward_dir).read("bank_transactions")
+    ledger.repartition(5).write.parquet(f"{tmp_path}/bank_transactions.parquet")
+    configure({BATCH_BYTES: 1})
+    sizes = []
+
+    def note(rows, warehouse):
+        return publishing(rows, warehouse, "sizes", lambda batch: sizes.append(batch.count()))
+
+    replay(Warehouse(spark, str(tmp_path), f"{tmp_path}/output"), "bank_transactions", note, 2)
+    assert (len(sizes), sum(sizes)) == (5, ledger.count())
+    assert not list(Path(tmp_path, "output").rglob("*.parquet"))
+
+
 def test_settlement(resumed, input_dir):
     expected = [(r.request_id, r.code, r.credited, r.sender_balance) for r in SerialBank(input_dir).run("transfer")]
     assert_rows(resumed(streaming.stream_settle_transfers), expected)
@@ -164,12 +180,11 @@ def test_large_alerts_continue_after_a_restart(deliver, awkward_dir):
     )
 
 
-@pytest.mark.parametrize(("late_by", "counted"), [(None, 3), ("1 day", 2)])
-def test_watermark_closes_old_hours_only_on_request(deliver, late_by, counted):
+def test_a_row_counts_in_its_hour_however_late_it_comes(deliver):
     def sent(*times: str) -> list[SimpleNamespace]:
         return [SimpleNamespace(from_account_id=1, status="completed", amount_kzt=1, created_at=at) for at in times]
 
-    stream = partial(monitoring.hourly_velocity, max_per_hour=1, late_by=late_by)
+    stream = partial(monitoring.hourly_velocity, max_per_hour=1)
     early, later, straggler = sent("2024-05-01 09:00", "2024-05-01 09:30"), sent("2024-05-09"), sent("2024-05-01 09:59")
     warehouse = deliver(stream, "bank_transactions", early, later, straggler)
-    assert_rows(warehouse.read("busy_hours"), [(1, datetime(2024, 5, 1, 9), counted, counted)])
+    assert_rows(warehouse.read("busy_hours"), [(1, datetime(2024, 5, 1, 9), 3, 3)])
