@@ -19,6 +19,7 @@ from tallyhouse.llm.expressions import digest
 from tallyhouse.llm.frames import column, pack, unpack
 from tallyhouse.operators.joins import stored_lookup
 from tallyhouse.operators.ordered import earlier, running_sum
+from tallyhouse.session import SLICE_ROWS, setting
 from tallyhouse.sources.scratch import materialize
 
 # What a record needs besides its text.
@@ -58,8 +59,8 @@ def assign_shards(
     seated = materialize(members.drop("size").join(_place(groups, shards), "group"))
     slots = earlier(seated, ["shard"], ["group", "id"], slot=running_sum("count"))
     placed = rows.join(stored_lookup(slots.select(F.struct("group", "id").alias("member"), "shard", "slot")), "member")
-    repeat = F.row_number().over(Window.partitionBy("member").orderBy("size")) - 1
-    return unpack(placed.withColumn("slot", F.col("slot") + repeat), "shard", "slot")
+    numbered = _number_repeats(placed, members.agg(F.max("count")).first()[0] or 0)
+    return unpack(numbered.withColumn("slot", F.col("slot") + F.col("repeat")), "shard", "slot")
 
 
 def write_shards(placed: DataFrame, folder: str) -> None:
@@ -97,6 +98,17 @@ def _count() -> Column:
     return F.count("*").alias("count")
 
 
+def _number_repeats(placed: DataFrame, most: int) -> DataFrame:
+    """Add `repeat`, which counts off the rows that share both group and id. There are `most` at most."""
+    if most <= 1:
+        return placed.withColumn("repeat", F.lit(0))
+    if most <= setting(placed.sparkSession, SLICE_ROWS):
+        return placed.withColumn("repeat", F.row_number().over(Window.partitionBy("member").orderBy("size")) - 1)
+    # Rows that nothing tells apart can be shared among tasks only once they are stored under a number.
+    stored = materialize(placed.withColumn("number", F.monotonically_increasing_id()))
+    return earlier(stored, ["shard", "slot"], ["number"], repeat=running_sum(F.lit(1)))
+
+
 def _place(groups: DataFrame, shards: int) -> DataFrame:
     """The `shard` of each `group`."""
 

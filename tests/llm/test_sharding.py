@@ -5,6 +5,7 @@ from pathlib import Path
 from random import Random
 
 import pyarrow.parquet as pq
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -43,11 +44,12 @@ def test_dealing_in_rounds_equals_dealing_one_by_one(loads, size, count):
     assert sorted(heap) == sorted(slow)
 
 
-def test_odd_rows_a_hot_group_and_a_hot_size(spark, configure, output_dir):
+@pytest.mark.parametrize("repeats", [3, 300])
+def test_odd_rows_a_hot_group_and_a_hot_size(spark, configure, output_dir, repeats):
     configure({SLICE_ROWS: 20, BROADCAST_ROWS: 0})
     random = Random(1)
     texts = ["hot"] * 200 + [f"{n:0400}" for n in range(200)] + [prose(random, n) for n in range(200)]
-    rows = numbered(texts) + odd_documents()
+    rows = numbered(texts) + odd_documents() + [(None, "same", None, None)] * repeats
     placed = assign_shards(with_clashes(documents(spark, rows), "slot"), 5)
     assert_rows(placed.drop("shard", "slot"), [row + CLASHING for row in rows])
     assert_scheduled(placed.select("text", "shard", "slot").collect(), 5)
