@@ -7,8 +7,9 @@ from pathlib import Path
 
 import pytest
 
-from tallyhouse.plans import audit, layouts, loads, maintenance, payments, quality, reports
+from tallyhouse.plans import audit, currency, layouts, loads, maintenance, payments, quality, reports
 from tallyhouse.plans.audit.trail import control_totals
+from tallyhouse.plans.changes import classify_logged_changes
 from tallyhouse.sources.snapshot import read_table
 from tallyhouse.sources.warehouse import Warehouse
 from tests import awkward
@@ -255,3 +256,59 @@ def test_daily_loads_count_the_stored_rows(spark, input_dir, output_dir):
     keys = [(key,) for _, target, _, outcome, key in expected if (target, outcome) == ("orders", "accepted")]
     assert_rows(read_table(spark, output_dir, "shop_orders").select("order_id"), keys)
     assert read_table(spark, output_dir, "shop_quarantine").count() == sum(row[3] != "accepted" for row in expected)
+
+
+def test_conversion_takes_the_first_route_that_exists(spark, bank):
+    euro = dict(rate_id=3, from_currency="EUR", to_currency="KZT", rate="550.0004", valid_from="2024-01-01")
+    ledger = [booked(1, 2, 1, 3), booked(2, 1, 2, "2.5"), booked(3, 3, 2, 10, currency="EUR"), booked(4, 1, 3, 1)]
+    ledger += [booked(5, 1, 2, 1, created_at=None), booked(6, 1, 99, 1)]
+    assert_rows(
+        currency.convert_currency(spark, bank(bank_transactions=ledger, exchange_rates=[*RATES, euro])),
+        [
+            (1, "KZT", "same", 1, 3),
+            (2, "USD", "direct", Decimal("0.002"), Decimal("0.01")),
+            (3, "USD", "via_base", Decimal("1.100001"), 11),
+            (4, "EUR", "none", None, None),
+            (5, "USD", "none", None, None),
+        ],
+    )
+
+
+def test_pairs_of_accounts_treat_nulls_as_equal(spark, bank):
+    april = dict(created_at="2024-04-30 23:59:59")
+    ledger = [booked(1, None, 1, 1, **april), booked(2, None, 1, 1), booked(3, 1, 2, 1, **april), booked(4, 2, 1, 1)]
+    ledger += [booked(5, 3, 3, 1, created_at=None), booked(6, 7, 8, 1, status="failed")]
+    folder = bank(bank_transactions=ledger)
+    assert_rows(reports.account_counterparties(spark, folder), [(None, 1), (1, None), (1, 2), (2, 1), (3, 3)])
+    assert_rows(reports.recurring_payment_pairs(spark, folder), [(None, 1)])
+    assert_rows(reports.new_payment_pairs(spark, folder), [(2, 1)])
+
+
+def test_breach_names_the_first_transfer_over_the_limit(spark, bank):
+    ledger = [booked(number, 2, 1, amount) for number, amount in enumerate([900, 1, -100, 200])]
+    ledger += [booked(8, 3, 1, 5), booked(9, 1, 2, 10**9)]
+    breaches = reports.daily_limit_breaches(spark, bank(bank_transactions=ledger))
+    assert_rows(breaches, [(2, NOON.date(), 2, 900, 4, 1001, 1)])
+
+
+def test_restricted_delete_leaves_the_accounts_that_the_ledger_names(spark, bank, output_dir):
+    accounts = [dict(account_id=number, is_active=active) for number, active in enumerate([True, None, False, False])]
+    folder = bank(bank_accounts=accounts, bank_transactions=[booked(5, 3, 3, 1), booked(6, None, 3, 1, status="failed")])
+    for _ in range(2):
+        assert_rows(quality.delete_restrict(spark, folder, output_dir), [(2, 0, None, True), (3, 2, 5, False)])
+    assert_rows(read_table(spark, output_dir, "bank_accounts").select("account_id"), [(0,), (1,), (3,)])
+
+
+def test_receivers_are_resolved_exactly_and_only_if_active(spark, bank):
+    requests = [transfer(number, receiver, 1) for number, receiver in enumerate(["B", "b", "C", None])]
+    resolved = layouts.active_account_lookup(spark, bank(payment_requests=requests * 2))
+    assert_rows(resolved, [(0, 2, 2), (1, None, None), (2, None, None), (3, None, None)])
+
+
+def test_each_logged_change_has_one_fate(spark, bank):
+    steps = [(1, "update"), (1, "savepoint"), (2, "delete"), (1, "update"), (1, "rollback_to"), (1, "commit")]
+    steps += [(1, "insert"), (2, "rollback"), (3, "insert")]
+    common = dict(account_id=1, savepoint_name="s", changed_at=NOON)
+    log = [dict(common, seq=seq, txn_id=txn_id, op=op) for seq, (txn_id, op) in enumerate(steps)]
+    fates = [(0, 1, 5, "committed"), (2, 2, 7, "rolled_back"), (3, 1, 5, "undone"), (6, 1, 5, "after_end")]
+    assert_rows(classify_logged_changes(spark, bank(account_changes=log)), [*fates, (8, 3, None, "open")])

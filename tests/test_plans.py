@@ -3,11 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import joins
 from tallyhouse.operators.uniqueness import first_wins
-from tallyhouse.plans import audit, currency, reports, staff
+from tallyhouse.plans import audit, currency, loads, reports, staff
 from tests.support import final_plan
 
 
@@ -70,3 +71,14 @@ def test_no_join_pairs_every_row_with_every_other(spark, awkward_dir, no_broadca
 def test_balance_summary_skips_the_parts_that_are_not_selected(spark, awkward_dir):
     plan = final_plan(reports.customer_balance_summary(spark, awkward_dir).select("full_name", "balance_rank"))
     assert "bank_transactions" not in plan and "collect_list" not in plan
+
+
+@pytest.mark.parametrize(
+    ("job", "table"), [(loads.load_shop_tables, "insert_feed"), (reports.suspicious_activity, "bank_transactions")]
+)
+def test_the_large_input_is_scanned_once(spark, awkward_dir, monkeypatch, job, table):
+    written, start_writing = [], DataFrameWriter.__init__
+    monkeypatch.setattr(DataFrameWriter, "__init__", lambda self, rows: written.append(rows) or start_writing(self, rows))
+    result = job(spark, awkward_dir)
+    plans = [rows._jdf.queryExecution().sparkPlan().toString() for rows in (*written, result)]
+    assert sum(plan.count(f"/{table}.parquet") for plan in plans) == 1
