@@ -9,31 +9,15 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import documents
 from tallyhouse.operators.constraints import accepted, judge_load, rejected
 from tallyhouse.operators.joins import union_all
+from tallyhouse.operators.mutations import split
 from tallyhouse.operators.ordered import number_rows
 from tallyhouse.policy import REPORT_TIME
 from tallyhouse.session import concurrently
 from tallyhouse.sources.scratch import materialize, scoped
 from tallyhouse.sources.specs import Field, ForeignKey, TableSpec
-from tallyhouse.sources.tables import TIME, table_path
+from tallyhouse.sources.tables import HOSPITAL_RECORDS, TIME
 from tallyhouse.sources.warehouse import Warehouse
 
-# The records that arrive. `source_id` is unique within each kind and gives the load order.
-RECORDS = {
-    "wards": "source_id bigint, dept_code string, dept_name string, location string, rooms array<int>",
-    "patients": (
-        "source_id bigint, name string, birthdate date, street string, city string, state string, "
-        "zip string, insurance_info string, phones array<string>"
-    ),
-    "doctors": "source_id bigint, name string, phones array<string>, specializations array<string>",
-    "appointments": (
-        "source_id bigint, patient_source_id bigint, doctor_source_id bigint, "
-        f"date_time {TIME}, purpose string, notes string"
-    ),
-    "prescriptions": (
-        "source_id bigint, patient_source_id bigint, doctor_source_id bigint, dosage string, instruction string"
-    ),
-}
-
 _PATIENT_ID = Field("patient_id", "bigint")
 _DOCTOR_ID = Field("doctor_id", "bigint")
 _OF_PATIENT = ForeignKey(("patient_id",), "patient", "cascade")
@@ -108,16 +92,29 @@ HOSPITAL = (
 
 @scoped
 def load_hospital_records(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the hospital from the five Parquet tables of nested records that `RECORDS` declares."""
-    records = {kind: spark.read.schema(schema).parquet(table_path(input_dir, kind)) for kind, schema in RECORDS.items()}
-    return load_hospital(Warehouse(spark, input_dir, output_dir), records)
+    """Load the hospital's unchecked wards, patients, doctors and entries into its nine tables."""
+    warehouse = Warehouse(spark, input_dir, output_dir)
+    wards, patients, doctors, entries = (
+        warehouse.read(spec.name).withColumnRenamed(spec.key[0], "source_id") for spec in HOSPITAL_RECORDS
+    )
+    prescriptions, appointments = split(entries, F.col("kind") == "prescription")
+    visit = ("source_id", "patient_ref AS patient_source_id", "doctor_ref AS doctor_source_id")
+    records = {
+        "wards": wards,
+        "patients": patients.select("*", "address.*").drop("address"),
+        "doctors": doctors,
+        "appointments": appointments.selectExpr(*visit, "date_time", "purpose", "notes"),
+        "prescriptions": prescriptions.selectExpr(*visit, "dosage", "instruction"),
+    }
+    return load_hospital(warehouse, records)
 
 
 def load_hospital(warehouse: Warehouse, records: Mapping[str, DataFrame]) -> DataFrame:
     """Generate keys, split multivalued attributes into child tables, check all rules and publish.
 
-    What depends on a rejected row is rejected with it and lands in `hospital_quarantine`. Returns
-    the number of rows per table and outcome.
+    In each kind of `records`, `source_id` is unique and gives the load order. What depends on a
+    rejected row is rejected with it and lands in `hospital_quarantine`. Returns the number of rows per
+    table and outcome.
     """
     judged = judge_load(HOSPITAL, _normalised(warehouse.spark, records), "position")
     refused = (

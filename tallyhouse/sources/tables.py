@@ -247,10 +247,63 @@ LINEITEM = TableSpec(
     ),
 )
 
+HOSPITAL_WARDS = TableSpec(
+    "hospital_wards",
+    (
+        Field("ward_ref", "bigint"),
+        Field("dept_code"),
+        Field("dept_name"),
+        Field("location"),
+        Field("rooms", "array<int>"),
+    ),
+    key=("ward_ref",),
+)
+
+HOSPITAL_PATIENTS = TableSpec(
+    "hospital_patients",
+    (
+        Field("patient_ref", "bigint"),
+        Field("name"),
+        Field("birthdate", "date"),
+        Field("address", "struct<street: string, city: string, state: string, zip: string>"),
+        Field("insurance_info"),
+        Field("phones", "array<string>"),
+    ),
+    key=("patient_ref",),
+)
+
+HOSPITAL_DOCTORS = TableSpec(
+    "hospital_doctors",
+    (
+        Field("doctor_ref", "bigint"),
+        Field("name"),
+        Field("specializations", "array<string>"),
+        Field("phones", "array<string>"),
+    ),
+    key=("doctor_ref",),
+)
+
+HOSPITAL_ENTRIES = TableSpec(
+    "hospital_entries",
+    (
+        Field("entry_ref", "bigint"),
+        Field("kind", required=True),
+        Field("patient_ref", "bigint"),
+        Field("doctor_ref", "bigint"),
+        Field("date_time", TIME),
+        Field("purpose"),
+        Field("notes"),
+        Field("dosage"),
+        Field("instruction"),
+    ),
+    key=("entry_ref",),
+)
+
 BANK = (BANK_CUSTOMERS, BANK_ACCOUNTS, EXCHANGE_RATES, BANK_TRANSACTIONS)
 STAFF = (DEPARTMENTS, EMPLOYEES, PROJECTS, ASSIGNMENTS)
 LOGS = (PAYMENT_REQUESTS, AUDIT_LOG, ACCOUNT_CHANGES, INSERT_FEED)
-DECLARED = {spec.name: spec for spec in (*BANK, *STAFF, *LOGS, ORDERS, LINEITEM)}
+HOSPITAL_RECORDS = (HOSPITAL_WARDS, HOSPITAL_PATIENTS, HOSPITAL_DOCTORS, HOSPITAL_ENTRIES)
+DECLARED = {spec.name: spec for spec in (*BANK, *STAFF, *LOGS, *HOSPITAL_RECORDS, ORDERS, LINEITEM)}
 
 # The time column by whose date a table is arranged when it is compacted.
 DAY_COLUMNS = {"bank_transactions": "created_at", "audit_log": "changed_at", "insert_feed": "received_at"}

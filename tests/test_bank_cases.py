@@ -293,7 +293,8 @@ def test_breach_names_the_first_transfer_over_the_limit(spark, bank):
 
 def test_restricted_delete_leaves_the_accounts_that_the_ledger_names(spark, bank, output_dir):
     accounts = [dict(account_id=number, is_active=active) for number, active in enumerate([True, None, False, False])]
-    folder = bank(bank_accounts=accounts, bank_transactions=[booked(5, 3, 3, 1), booked(6, None, 3, 1, status="failed")])
+    ledger = [booked(5, 3, 3, 1), booked(6, None, 3, 1, status="failed")]
+    folder = bank(bank_accounts=accounts, bank_transactions=ledger)
     for _ in range(2):
         assert_rows(quality.delete_restrict(spark, folder, output_dir), [(2, 0, None, True), (3, 2, 5, False)])
     assert_rows(read_table(spark, output_dir, "bank_accounts").select("account_id"), [(0,), (1,), (3,)])

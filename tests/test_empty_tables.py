@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from tallyhouse.catalog import JOBS
 
-OWN_INPUTS = ("load_bank_files", "load_hospital_records", "lookup_key")
+OWN_INPUTS = ("load_bank_files", "lookup_key")
 ROWS_WITHOUT_INPUT = {"salary_totals": 1, "audit_constraints": 7, "check_bank_keys": 8}
 
 

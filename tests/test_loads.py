@@ -3,7 +3,6 @@
 from collections import defaultdict
 from datetime import datetime
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,11 +10,11 @@ from tallyhouse.operators.constraints import ConstraintViolation
 from tallyhouse.operators.foreign_keys import delete_cascading
 from tallyhouse.plans import loads, views
 from tallyhouse.plans.loads.bank import export_bank_files
-from tallyhouse.plans.loads.hospital import HOSPITAL, RECORDS
+from tallyhouse.plans.loads.hospital import HOSPITAL
 from tallyhouse.sources.tables import BANK
 from tallyhouse.sources.warehouse import Warehouse
 from tests.models import feed
-from tests.support import arrow_table, assert_rows, load
+from tests.support import assert_rows, load, write_tables
 
 
 def assert_employees_grew(warehouse: Warehouse, added: int) -> None:
@@ -130,24 +129,24 @@ def test_bank_survives_export_and_load(spark, awkward_dir, tmp_path, output_dir)
 
 def test_hospital_is_normalised_and_deletes_cascade(spark, tmp_path, output_dir):
     # All people and phone numbers are made up.
-    records = {
-        "wards": [(1, "EYE", "Eyes", None, [1, 2, 2]), (2, "EYE", "Again", None, []), (3, "ENT", None, None, [1])],
-        "patients": [
-            dict(source_id=50, name="Mira", phones=["555-01", "555-02"]),
-            dict(source_id=40, name="x" * 101, phones=["555-03"]),
-            dict(source_id=60, name="Olzhas"),
+    visit = dict(kind="appointment", doctor_ref=9, date_time="2025-01-01 09:00")
+    write_tables(
+        tmp_path,
+        hospital_wards=[(1, "EYE", "Eyes", None, [1, 2, 2]), (2, "EYE", "Two", None, []), (3, "ENT", None, None, [1])],
+        hospital_patients=[
+            dict(patient_ref=50, name="Mira", phones=["555-01", "555-02"], address={"city": "Taraz"}),
+            dict(patient_ref=40, name="x" * 101, phones=["555-03"]),
+            dict(patient_ref=60, name="Olzhas"),
         ],
-        "doctors": [(9, "Dana", ["555-04"], ["Eyes", None])],
-        "appointments": [
-            (1, 50, 9, "2025-01-01 09:00", None, None),
-            (2, 77, 9, "2025-01-01 10:00", None, None),
-            (3, 60, None, "2025-01-01 11:00", None, None),
-            (4, 60, 9, None, None, None),
+        hospital_doctors=[(9, "Dana", ["Eyes", None], ["555-04"])],
+        hospital_entries=[
+            dict(visit, entry_ref=1, patient_ref=50),
+            dict(visit, entry_ref=2, patient_ref=77),
+            dict(visit, entry_ref=3, patient_ref=60, doctor_ref=None, kind="Prescription"),
+            dict(visit, entry_ref=4, patient_ref=60, date_time=None),
+            dict(visit, entry_ref=5, patient_ref=50, kind="prescription", dosage="5 mg", purpose="x" * 201),
         ],
-        "prescriptions": [(1, 50, 9, "5 mg", None)],
-    }
-    for kind, rows in records.items():
-        pq.write_table(arrow_table(RECORDS[kind], rows), tmp_path / f"{kind}.parquet")
+    )
     counts = defaultdict(dict)
     for table, outcome, count in loads.load_hospital_records(spark, str(tmp_path), output_dir).collect():
         counts[table][outcome] = count
@@ -164,7 +163,7 @@ def test_hospital_is_normalised_and_deletes_cascade(spark, tmp_path, output_dir)
     }
     warehouse = Warehouse(spark, str(tmp_path), output_dir)
     tables = {spec.name: warehouse.read(spec.name) for spec in HOSPITAL}
-    assert_rows(tables["patient"].select("patient_id", "name"), [(2, "Mira"), (3, "Olzhas")])
+    assert_rows(tables["patient"].select("patient_id", "name", "city"), [(2, "Mira", "Taraz"), (3, "Olzhas", None)])
     assert tables["department"].first().created_at == datetime(2024, 5, 31, 18)
     results = delete_cascading(HOSPITAL, tables, "patient", F.col("name") == "Mira")
     deleted = {name: count for name, result in results.items() if (count := result.rows.count())}

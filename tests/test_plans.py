@@ -77,8 +77,8 @@ def test_balance_summary_skips_the_parts_that_are_not_selected(spark, awkward_di
     ("job", "table"), [(loads.load_shop_tables, "insert_feed"), (reports.suspicious_activity, "bank_transactions")]
 )
 def test_the_large_input_is_scanned_once(spark, awkward_dir, monkeypatch, job, table):
-    written, start_writing = [], DataFrameWriter.__init__
-    monkeypatch.setattr(DataFrameWriter, "__init__", lambda self, rows: written.append(rows) or start_writing(self, rows))
+    written, start = [], DataFrameWriter.__init__
+    monkeypatch.setattr(DataFrameWriter, "__init__", lambda self, rows: written.append(rows) or start(self, rows))
     result = job(spark, awkward_dir)
     plans = [rows._jdf.queryExecution().sparkPlan().toString() for rows in (*written, result)]
     assert sum(plan.count(f"/{table}.parquet") for plan in plans) == 1

@@ -199,5 +199,5 @@ def test_menu_script_reprices_regrades_withdraws_and_deletes(spark, firm):
     items = [(1, "Soup", 19, True), (2, "Tea", 20, True), (3, "Tea", "4.99", True), (4, "Soup", "4.99", True)]
     menu = frame(spark, "item_id int, category string, base_price decimal(10,2), is_available boolean", items)
     lines = frame(spark, "item_id int, quantity double", [(2, 10), (3, 11), (4, 11), (4, 12), (1, float("nan"))])
-    expected = [(1, "Premium", Decimal("20.52"), True), (2, "Standard", 20, True), (4, "Budget", Decimal("5.39"), False)]
-    assert_rows(maintain_menu(Warehouse(spark, firm), menu, lines, "Soup", 10), expected)
+    kept = [(1, "Premium", Decimal("20.52"), True), (2, "Standard", 20, True), (4, "Budget", Decimal("5.39"), False)]
+    assert_rows(maintain_menu(Warehouse(spark, firm), menu, lines, "Soup", 10), kept)
