@@ -138,23 +138,30 @@ class PassageIndex:
         """
         slack = self.half_band - 1
         width = 2 * self.half_band + 2 * slack
-        steps = np.arange(width)
+        steps = np.arange(width, dtype=np.int32)
         lengths = self.ends[passage] - self.starts[passage]
         origin = diagonal + self.starts[passage] - slack
         low, high = texts.bounds()[text], texts.bounds()[text + 1]
         places = origin[:, None] + np.arange(lengths.max(initial=0) + width)
         inside = (low[:, None] <= places) & (places < high[:, None])
         nearby = np.where(inside, texts.values.take(places, mode="clip"), 0)
-        cells = np.tile(steps, (len(text), 1))
+        budgets, final = self.matching.budget(lengths), np.full((len(text), width), self.half_band * width, np.int32)
+        alive, cells = np.arange(len(text)), np.tile(steps, (len(text), 1))
         for row in range(lengths.max(initial=0)):
-            wanted = self.codes.take(self.starts[passage] + row, mode="clip")
-            moved = cells + width * (nearby[:, row : row + width] != wanted[:, None])
+            differs = nearby[alive, row : row + width] != self.codes[self.starts[passage[alive]] + row, None]
+            moved = cells + differs * np.int32(width)
             np.minimum(moved[:, :-1], cells[:, 1:] + width, out=moved[:, :-1])
-            moved = np.minimum.accumulate(moved - width * steps, axis=1) + width * steps
-            cells = np.where((row < lengths)[:, None], moved, cells)
-        edits, began = np.divmod(cells.min(axis=1), width)
-        start, end = np.maximum(origin + began, low), np.minimum(origin + lengths + cells.argmin(axis=1), high)
-        return np.column_stack((text, self.item_of[passage], start, end, edits))[edits <= self.matching.budget(lengths)]
+            cells = np.minimum.accumulate(moved - width * steps, axis=1) + width * steps
+            ended = lengths[alive] == row + 1
+            final[alive[ended]] = cells[ended]
+            # Edits only add up, so a band that has spent its budget is given up.
+            hopeful = ~ended & (cells.min(axis=1) // width <= budgets[alive])
+            alive, cells = alive[hopeful], cells[hopeful]
+            if not len(alive):
+                break
+        edits, began = np.divmod(final.min(axis=1), width)
+        start, end = np.maximum(origin + began, low), np.minimum(origin + lengths + final.argmin(axis=1), high)
+        return np.column_stack((text, self.item_of[passage], start, end, edits))[edits <= budgets]
 
 
 def _full_bands(keys: np.ndarray, width: int, needed: np.ndarray) -> np.ndarray:
