@@ -19,6 +19,7 @@ ALPHABET = ascii_letters + digits + "+/_-"
 _STATES = len(ALPHABET) + 1
 
 _NAMES_PER_TEXT = 4
+_NAME_PART = "[A-Za-z]{1,40}"
 
 
 class RandomnessModel(NamedTuple):
@@ -60,8 +61,6 @@ def bootstrap_samples(docs: DataFrame, *, text: str = "text", max_texts: int = 2
     Up to `max_texts` texts are chosen by hash. Their words, joined in the styles that programmers and
     web sites use, are the identifiers. Hashes of those words in the encodings of keys are the random strings.
     """
-    draws = docs.select(text_of(text).alias("text")).withColumn("draw", uniform(F.lit(seed), F.col("text")))
-    chosen = draws.filter(F.col("draw") * docs.count() < 2 * max_texts).distinct().orderBy("draw").limit(max_texts)
 
     def triples(words: Column) -> Column:
         def triple(nth: Column) -> Column:
@@ -69,8 +68,11 @@ def bootstrap_samples(docs: DataFrame, *, text: str = "text", max_texts: int = 2
 
         return F.when(F.size(words) > 0, F.transform(F.sequence(F.lit(1), F.lit(_NAMES_PER_TEXT)), triple))
 
-    words = F.regexp_extract_all("text", F.lit("[A-Za-z]+"), 0)
-    names = chosen.select("draw", F.posexplode(let(words, triples)).alias("nth", "parts"))
+    draws = docs.select(text_of(text).alias("text")).withColumn("draw", uniform(F.lit(seed), F.col("text")))
+    words = F.regexp_extract_all("text", F.lit(_NAME_PART), 0)
+    likely = draws.filter(F.col("draw") * docs.count() < 2 * max_texts)
+    chosen = likely.select("draw", let(words, triples).alias("names")).distinct().orderBy("draw").limit(max_texts)
+    names = chosen.select("draw", F.posexplode("names").alias("nth", "parts"))
     names = names.withColumn("hash", F.sha2(F.to_json(F.struct("draw", "nth", "parts")), 256))
     styles = [(sample, False) for sample in _identifier_styles(F.col("parts"), F.crc32("hash"))]
     styles += [(sample, True) for sample in _key_styles(F.col("hash"))]

@@ -37,7 +37,8 @@ def model(spark):
 
 def test_known_shapes_equal_plain_regular_expressions(spark, model):
     random = Random(2)
-    pieces = ["Token", "api_KEY", "secret", ": ", "=", " = '", '"', " ", "\n", "🙂", "AKIA", "ABC1234", "0123abcd", "xyz."]
+    pieces = ["Token", "api_KEY", "secret", ": ", "=", " = '", '"', " ", "\n", "🙂"]
+    pieces += ["AKIA", "ABC1234", "0123abcd", "xyz."]
     texts = ["".join(random.choices(pieces, k=120)) for _ in range(300)]
     texts += ["token: secret: abcdefghijklmnop", "é 0123456789abcdef " * 20_000]
     result = find_secrets(with_clashes(documents(spark, numbered(texts) + odd_documents()), "secrets"), model)
