@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.operators import changelog
 from tallyhouse.plans.audit.records import as_log_rows, with_images
 from tallyhouse.plans.changes.merging import ACCOUNT_COLUMNS, merge_log
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, scoped
 from tallyhouse.sources.snapshot import read_table
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -17,6 +17,7 @@ def classify_logged_changes(spark: SparkSession, input_dir: str) -> DataFrame:
     return changelog.classify(_log(spark, input_dir), "account_id").select("seq", "txn_id", "end_seq", "fate")
 
 
+@scoped
 def apply_committed_changes(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the committed changes that no savepoint undid into the accounts, and publish them."""
     warehouse = Warehouse(spark, input_dir, output_dir)

@@ -8,7 +8,7 @@ from tallyhouse.operators.mutations import insert
 from tallyhouse.operators.ordered import number_rows
 from tallyhouse.operators.uniqueness import first_wins
 from tallyhouse.plans.loads.feed import HIRES, distinct_lines, parse_lines, quarantined, sound
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, scoped
 from tallyhouse.sources.tables import EMPLOYEES
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -44,6 +44,7 @@ def hire_employees(spark: SparkSession, input_dir: str, output_dir: str | None =
     )
 
 
+@scoped
 def hire_if_absent(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Hire only those whose first and last name no employee, and no earlier line, has yet."""
     warehouse = Warehouse(spark, input_dir, output_dir)

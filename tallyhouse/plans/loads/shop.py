@@ -17,20 +17,21 @@ from tallyhouse.sources.warehouse import Warehouse
 _DAILY_OUTCOME = "line_id bigint, target string, load_date date, outcome string, row_key bigint"
 
 
+@scoped
 def load_shop_tables(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, strict: bool = False
 ) -> DataFrame:
     """Load the shop from scratch, line by line, under all its types, checks, keys and foreign keys.
 
-    Publishes `shop_<table>` and `shop_quarantine`, and returns each line's outcome. With `strict`,
+    Publishes `shop_<table>`, `shop_quarantine` and `shop_outcomes`, which it returns. With `strict`,
     any rejected line fails the job and nothing is published.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
     lines = _judged(warehouse.read("insert_feed"), stored={})
     if strict:
         require_clean({spec.name: lines_for(lines, [spec]) for spec in SHOP})
-    warehouse.publish(_tables(lines))
-    return _outcomes(lines)
+    warehouse.publish({**_tables(lines), "shop_outcomes": _outcomes(lines)})
+    return warehouse.read("shop_outcomes")
 
 
 @scoped
@@ -60,10 +61,11 @@ def load_shop_increments(spark: SparkSession, input_dir: str, output_dir: str |
     return union_all(loads) if loads else spark.createDataFrame([], _DAILY_OUTCOME)
 
 
+@scoped
 def load_statements_strict(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load multi-row inserts all or nothing: one line that is faulty on its own fails its statement.
 
-    Publishes `strict_<table>` and `strict_quarantine`, and returns each statement's result.
+    Publishes `strict_<table>`, `strict_quarantine` and `strict_statements`, which it returns.
     """
     warehouse = Warehouse(spark, input_dir, output_dir)
     lines = materialize(parse_lines(distinct_lines(warehouse.read("insert_feed"), SHOP), SHOP))
@@ -79,8 +81,8 @@ def load_statements_strict(spark: SparkSession, input_dir: str, output_dir: str
     loaded = lines.join(failed, "statement_id", "left_anti")
     held_back = lines.join(failed, "statement_id", "left_semi").fillna({"fault": "statement_failed"})
     tables = {f"strict_{spec.name}": sound(loaded, spec).drop("line_id") for spec in SHOP}
-    warehouse.publish({**tables, "strict_quarantine": quarantined(held_back)})
-    return statements
+    warehouse.publish({**tables, "strict_quarantine": quarantined(held_back), "strict_statements": statements})
+    return warehouse.read("strict_statements")
 
 
 def _judged(feed: DataFrame, stored: Mapping[str, DataFrame]) -> DataFrame:

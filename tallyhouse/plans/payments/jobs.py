@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import or_zero
+from tallyhouse.operators.joins import union_all
 from tallyhouse.plans.ledger import distinct_requests, postings
 from tallyhouse.plans.payments import payroll, transfers
 from tallyhouse.plans.payments.bank import Bank
@@ -17,6 +18,7 @@ from tallyhouse.sources.snapshot import Snapshot
 from tallyhouse.sources.warehouse import Warehouse
 
 
+@scoped
 def validate_transfers(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pre-check each transfer on its own against the current balances, moving nothing.
 
@@ -29,7 +31,7 @@ def validate_transfers(spark: SparkSession, input_dir: str, output_dir: str | No
     warehouse.publish(
         {"valid_transfers": judged.filter(valid).drop("message"), "rejected_transfers": judged.filter(~valid)}
     )
-    return judged.select("request_id", "code")
+    return union_all(map(warehouse.read, ("valid_transfers", "rejected_transfers"))).select("request_id", "code")
 
 
 def settle_transfers(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -120,8 +120,8 @@ class Warehouse(Snapshot):
         if not self.has(name):
             return self._replace(name, changes.live_rows())
         table, layout = self.read(name), self.layout(name)
-        if layout.bucket_by:
-            # Spark reads buckets only from whole folders.
+        if layout.bucket_by or len(table.inputFiles()) < 2:
+            # There is nothing to choose from, or Spark reads the buckets only from whole folders.
             return self._replace(name, changes.into(table))
         changes = changes._replace(rows=materialize(changes.rows))
         candidates = table if changes.among is None else table.filter(changes.among)

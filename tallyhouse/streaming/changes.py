@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyhouse.functions import documents
 from tallyhouse.operators.changelog import is_change
 from tallyhouse.plans.changes.merging import ACCOUNT_COLUMNS, merge_log
+from tallyhouse.sources.scratch import scoped
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.replay import BATCHES, replay, replay_in_order
 from tallyhouse.streaming.sinks import appending, publishing, read_appended
@@ -42,6 +43,7 @@ def account_copy(log: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     return publishing(log, warehouse, "account_copy", partial(merge_log, warehouse))
 
 
+@scoped
 def stream_audit_trail(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, batches: int = BATCHES
 ) -> DataFrame:
@@ -51,6 +53,7 @@ def stream_audit_trail(
     return read_appended(warehouse, "change_trail")
 
 
+@scoped
 def stream_apply_changes(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, batches: int = BATCHES
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from tallyhouse.plans.reports import suspicious
 from tallyhouse.plans.reports.volumes import DAY_AND_TYPE, daily_volumes
 from tallyhouse.policy import LARGE_AMOUNT, MAX_PER_HOUR, RAPID_SECONDS
 from tallyhouse.sources.merge import Merge
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, scoped
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.replay import BATCHES, replay, replay_in_order
 from tallyhouse.streaming.sinks import appending, publishing, read_appended, upserting
@@ -67,6 +67,7 @@ def rapid_alerts(ledger: DataFrame, warehouse: Warehouse, rapid_seconds: int = R
     return publishing(suspicious.timed(ledger), warehouse, "rapid_alerts", flag)
 
 
+@scoped
 def stream_daily_volume(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, batches: int = BATCHES
 ) -> DataFrame:
@@ -76,6 +77,7 @@ def stream_daily_volume(
     return warehouse.read("daily_volume")
 
 
+@scoped
 def stream_hourly_velocity(
     spark: SparkSession,
     input_dir: str,
@@ -91,6 +93,7 @@ def stream_hourly_velocity(
     return warehouse.read("busy_hours")
 
 
+@scoped
 def stream_large_alerts(
     spark: SparkSession,
     input_dir: str,
@@ -105,6 +108,7 @@ def stream_large_alerts(
     return read_appended(warehouse, "large_alerts")
 
 
+@scoped
 def stream_rapid_transactions(
     spark: SparkSession,
     input_dir: str,

@@ -15,7 +15,7 @@ from tallyhouse.plans.payments.bank import Bank
 from tallyhouse.plans.payments.booking import book_requests, outcomes
 from tallyhouse.plans.payments.funds import allowance_leg, legs_of, standing_before
 from tallyhouse.sources.merge import Merge
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, scoped
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.replay import BATCHES, replay_in_order
 from tallyhouse.streaming.sinks import publishing
@@ -69,6 +69,7 @@ def daily_limit(requests: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     return publishing(requests, warehouse, DECISIONS, decide)
 
 
+@scoped
 def stream_settle_transfers(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, batches: int = BATCHES
 ) -> DataFrame:

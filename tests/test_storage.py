@@ -70,6 +70,12 @@ def test_scratch_lies_in_the_shared_folder_and_only_scratch_is_removed(spark, tm
     assert tmp_path.exists()
 
 
+def test_a_job_that_returns_published_tables_leaves_no_scratch(spark, awkward_dir, output_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyhouse.sources.scratch.shared_folder", lambda _: str(tmp_path / "shared"))
+    assert payments.validate_transfers(spark, awkward_dir, output_dir).count() > 0
+    assert list((tmp_path / "shared").iterdir()) == []
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     on_cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
