@@ -6,7 +6,6 @@ filters of `kernels.prefixes` are then read again and verified on all their word
 """
 
 from collections.abc import Iterator
-from functools import partial
 from math import ceil
 from typing import NamedTuple
 
@@ -17,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.functions.binding import let
 from tallyhouse.llm.counters import count_hashes
 from tallyhouse.llm.expressions import WORD, text_of
 from tallyhouse.llm.frames import ROW, column, pack, quoted, unpack
@@ -65,21 +63,19 @@ def remove_similar_lines(docs: DataFrame, dedup: LineDedup = LineDedup()) -> Dat
     """
     identity, version = column(dedup.id), F.xxhash64(column(dedup.text))
     document = F.struct(identity.isNull().alias("unnamed"), identity.alias("id"), version.alias("hash"))
-    texts = docs.select(document.alias("document"), column(dedup.text).alias("text"))
-    readable = texts.withColumn("text", text_of("text"))
-    frequencies = _word_counts(readable.select("text"), dedup)
-    items = _first_occurrences(readable, frequencies, dedup)
+    texts = docs.select(document.alias("document"), text_of(dedup.text).alias("text"))
+    frequencies = _word_counts(texts.select("text"), dedup)
+    items = _first_occurrences(texts, frequencies, dedup)
     matched = verify(
         _candidates(items, frequencies, dedup),
         items.select("item", "size", F.col("place").alias("detail")),
-        partial(_with_line, texts),
+        _lines(texts),
         dedup.similarity(),
         _later_lines,
-        "item bigint",
+        items.select("place").schema,
         dedup.block_lines,
     )
-    novel = items.join(matched, "item", "left_anti").groupBy("place.document")
-    kept = stored_lookup(novel.agg(F.collect_list("place.number").alias("kept")))
+    kept = stored_lookup(_novel_lines(items.select("place"), matched))
     rows = docs.select(pack(docs.columns), document.alias("document")).join(kept, "document", "left")
     return unpack(_rewrite(rows, dedup.text), "removed_lines")
 
@@ -150,19 +146,22 @@ def _candidates(items: DataFrame, frequencies: np.ndarray, dedup: LineDedup) ->
     return postings.groupBy("parcel", "band").applyInArrow(connect, "first bigint, item bigint")
 
 
-def _with_line(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Add the `text` of the line at the place `detail`. Only the documents that have such a line are split."""
+def _lines(texts: DataFrame) -> DataFrame:
+    """The `text` of every line, with its place as `detail`."""
+    lines = texts.select("document", F.posexplode_outer(F.split("text", "\n")).alias("number", "text"))
+    return lines.select(F.struct("document", "number").alias("detail"), "text")
 
-    def quote(lines: Column) -> Column:
-        return F.transform("wanted", lambda line: line.withField("text", lines[line["detail"]["number"]]))
 
-    per_document = wanted.groupBy("detail.document").agg(F.collect_list(F.struct(*wanted.columns)).alias("wanted"))
-    quoted_lines = let(F.split(text_of("text"), "\n"), quote)
-    return texts.join(stored_lookup(per_document), "document").select(F.inline_outer(quoted_lines))
+def _later_lines(tiles: pa.RecordBatch, _: np.ndarray, later: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"place": tiles["detail"]}).filter(np.bincount(later, minlength=len(tiles)) > 0)
 
 
-def _later_lines(tiles: pa.RecordBatch, _: np.ndarray, later: np.ndarray) -> pa.RecordBatch:
-    return tiles.select(["item"]).filter(np.bincount(later, minlength=len(tiles)) > 0)
+def _novel_lines(firsts: DataFrame, matched: DataFrame) -> DataFrame:
+    """Per `document`, the numbers of the lines that are `kept`: first occurrences that match no earlier line."""
+    places = firsts.withColumn("matched", F.lit(False)).unionByName(matched.withColumn("matched", F.lit(True)))
+    number, is_match = F.col("place.number"), F.col("matched")
+    novel = F.array_except(F.collect_list(F.when(~is_match, number)), F.collect_set(F.when(is_match, number)))
+    return places.groupBy("place.document").agg(novel.alias("kept"))
 
 
 def _rewrite(docs: DataFrame, text: str) -> DataFrame:

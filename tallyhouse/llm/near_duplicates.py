@@ -75,7 +75,7 @@ def _classify(docs: DataFrame, join: JaccardJoin) -> DataFrame:
     reports = verify(
         candidate_groups(items, join.forest, join.similarity.threshold),
         items.select("item", "digest", "size", F.col("copies").alias("detail")),
-        lambda wanted: texts.join(wanted, "digest"),
+        texts.select("digest", "text"),
         join.similarity,
         _count_links,
         "item bigint, root bigint, links bigint",

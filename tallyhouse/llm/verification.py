@@ -14,10 +14,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.llm.kernels.arrays import Lists
 from tallyhouse.llm.kernels.tiles import TILE, similar_rows, whole_tiles
 from tallyhouse.llm.kernels.words import shingle_sets
+from tallyhouse.llm.screening import screen
 from tallyhouse.operators.joins import per_key, stored_lookup
 from tallyhouse.sources.scratch import materialize
 
@@ -48,17 +50,18 @@ class Similarity(NamedTuple):
 def verify(
     candidates: DataFrame,
     items: DataFrame,
-    with_text: Callable[[DataFrame], DataFrame],
+    texts: DataFrame,
     similarity: Similarity,
     report: Report,
-    schema: str,
+    schema: StructType | str,
     block_texts: int,
 ) -> DataFrame:
     """Compare all items that share a candidate group, and return what `report` makes of the matches.
 
     `candidates` has (`first`, `item`) for each member of a group but its least, `first`. `items` has
-    `item`, the `size` of its set, and a `detail` by which a tile's rows are sorted. `with_text` adds
-    `text` to the items that need it, and may repeat them. Each matching pair is reported once.
+    `item`, the `size` of its set, and a `detail` by which a tile's rows are sorted. `texts` has
+    `text` and one column of `items` that identifies it, and may repeat rows. They are screened, so
+    those in no group stay where they are read. Each matching pair is reported once.
     """
     threshold = similarity.exact_threshold()
 
@@ -66,15 +69,17 @@ def verify(
         for tiles in whole_tiles(batches):
             yield report(tiles, *similar_rows(tiles, similarity.sets(tiles["text"]), threshold))
 
-    guests = stored_lookup(items.join(_hosts(candidates), "item"))
+    (key,) = texts.drop("text").columns
+    hosts = materialize(_hosts(candidates))
+    guests = materialize(screen(items, hosts, "item").join(hosts, "item"))
     needed = F.ceil(F.greatest(F.count("*") / block_texts, F.sum("size") / BLOCK_ELEMENTS))
     sizes = guests.select("size", F.explode("hosts").alias("host"))
     crowded = sizes.groupBy("host").agg(F.least(needed, F.count("*")).alias("blocks")).filter("blocks > 1")
     blocks = F.coalesce("blocks", F.lit(1))
     seats = (
-        with_text(guests)
-        .select("item", "detail", "hosts", "text")
-        .distinct()
+        screen(texts, guests, key)
+        .dropDuplicates([key])
+        .join(guests, key)
         .withColumn("host", F.explode("hosts"))
         .join(stored_lookup(crowded), "host", "left")
         .withColumn("block", F.pmod(F.xxhash64("item"), blocks))
