@@ -11,10 +11,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.expressions import digest, text_of
+from tallyhouse.llm.expressions import WORD, digest, text_of
 from tallyhouse.llm.forest import Forest, candidate_groups, sign
 from tallyhouse.llm.frames import column, pack, unpack
 from tallyhouse.llm.kernels.arrays import unite
+from tallyhouse.llm.screening import POSSIBLE, flag_possible
 from tallyhouse.llm.verification import Similarity, verify
 from tallyhouse.operators.components import component_roots
 from tallyhouse.operators.joins import per_key, stored_lookup
@@ -48,14 +49,16 @@ def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) ->
     """One row of each class of `link_documents`, with its columns unchanged.
 
     It is the one with the least id. The digest of the text settles a tie, and of rows that repeat
-    both id and text any one stays.
+    both id and text any one stays. Rows that are sure to stay are not shuffled.
     """
     linked = _classify(docs, join).filter("n_links > 0").groupBy("key", "leader").count()
     leads = F.col("key") == F.col("leader")
-    surplus = stored_lookup(linked.filter(~leads | (F.col("count") > 1)).select("key", leads.alias("leads")))
-    keyed = docs.select(pack(docs.columns), _key(join))
-    repeated_leaders = keyed.join(stored_lookup(surplus.filter("leads")), "key", "left_semi").dropDuplicates(["key"])
-    return unpack(keyed.join(surplus, "key", "left_anti").unionByName(repeated_leaders))
+    surplus = materialize(linked.filter(~leads | (F.col("count") > 1)).select("key", leads.alias("leads")))
+    keyed = docs.select(pack(docs.columns), _key(join), text_of(join.text).rlike(WORD).alias("has_words"))
+    flagged = flag_possible(keyed, surplus, "key")
+    in_doubt = F.col(POSSIBLE) & F.col("has_words")
+    settled = flagged.filter(in_doubt).dropDuplicates(["key"]).join(surplus.filter("NOT leads"), "key", "left_anti")
+    return unpack(flagged.filter(~in_doubt).unionByName(settled))
 
 
 def _key(join: JaccardJoin) -> Column:

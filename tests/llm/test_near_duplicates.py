@@ -6,7 +6,7 @@ import pytest
 from tallyhouse.llm.forest import Forest
 from tallyhouse.llm.near_duplicates import JaccardJoin, drop_near_duplicates, link_documents
 from tallyhouse.llm.queries import near_duplicate_classes
-from tallyhouse.session import BROADCAST_ROWS
+from tallyhouse.session import BROADCAST_BYTES, BROADCAST_ROWS
 from tests.llm import corpus
 from tests.llm.corpus import CLASHING, documents, edited, numbered, odd_documents, prose, with_clashes
 from tests.support import assert_rows, data_dir
@@ -44,15 +44,20 @@ def test_crowded_groups_chains_and_shared_passages_equal_brute_force(spark, conf
     assert_rows(link_documents(with_clashes(documents(spark, rows)), JaccardJoin(block_texts=16)), brute_force(rows))
 
 
-def test_one_row_of_each_class_stays(spark):
-    rows = odd_documents()
+@pytest.mark.parametrize("settings", [{}, {BROADCAST_BYTES: 0}])
+def test_one_row_of_each_class_stays(spark, configure, settings):
+    configure(settings)
+    rows = [*odd_documents(), (9002, "", "xx", "web")]
     near_copy = (9010, rows[4][1] + " end", "yy", "web")
-    kept = drop_near_duplicates(with_clashes(documents(spark, [*rows, near_copy])))
+    # Enough copies to fill the smallest Bloom filter, so that it lets every row pass.
+    copies = [(number, *rows[4][1:]) for number in range(9100, 10_000)]
+    kept = drop_near_duplicates(with_clashes(documents(spark, [*rows, near_copy, *copies])))
     assert_rows(kept, [row + CLASHING for nth, row in enumerate(rows) if nth not in (5, 7, 9)])
 
 
-def test_no_rows_give_no_rows(spark):
-    assert link_documents(documents(spark, [])).collect() == []
+@pytest.mark.parametrize("operator", [link_documents, drop_near_duplicates])
+def test_no_rows_give_no_rows(spark, operator):
+    assert operator(documents(spark, [])).collect() == []
 
 
 def test_prefix_is_shortened_until_enough_probes_are_found():
