@@ -78,3 +78,10 @@ def test_generated_documents_are_judged_as_labelled(spark):
     for label in generated("labels"):
         verdict = verdicts[label["doc_id"]]
         assert verdict.kept == (label["quality"] == 1 and not verdict.base_failed)
+
+
+def test_letters_capitals_and_symbols_are_counted_in_any_script(spark):
+    texts = ["plain words", "Éa\u0301 Жук, 中文!\t#1 <B>\u00a0🙂", "", None]
+    judged = judge_quality(documents(spark, numbered(texts))).orderBy("doc_id")
+    counts = judged.select("word_chars", "n_letters", "n_capitals", "n_symbols").collect()
+    assert counts == [(10, 10, 0, 0), (17, 9, 3, 3), (0, 0, 0, 0), (0, 0, 0, 0)]
