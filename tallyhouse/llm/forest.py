@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.llm.kernels.arrays import Lists, bytes_of, mix, text_slices, to_binary
-from tallyhouse.llm.verification import Similarity
+from tallyhouse.llm.similarity import Similarity
 from tallyhouse.operators.joins import per_key
 from tallyhouse.sources.scratch import materialize
 

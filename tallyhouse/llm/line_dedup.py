@@ -22,8 +22,9 @@ from tallyhouse.llm.frames import ROW, column, pack, quoted, unpack
 from tallyhouse.llm.kernels.arrays import Lists, spread, text_portions, text_slices
 from tallyhouse.llm.kernels.prefixes import PrefixFilter
 from tallyhouse.llm.kernels.words import distinct, set_digests, word_hashes
-from tallyhouse.llm.verification import Similarity, verify
-from tallyhouse.operators.joins import stored_lookup
+from tallyhouse.llm.similarity import Similarity
+from tallyhouse.llm.verification import verify
+from tallyhouse.operators.joins import per_key, stored_lookup
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import materialize
 
@@ -66,15 +67,14 @@ def remove_similar_lines(docs: DataFrame, dedup: LineDedup = LineDedup()) -> Dat
     texts = docs.select(document.alias("document"), text_of(dedup.text).alias("text"))
     frequencies = _word_counts(texts.select("text"), dedup)
     items = _first_occurrences(texts, frequencies, dedup)
-    matched = verify(
+    verification = verify(
         _candidates(items, frequencies, dedup),
         items.select("item", "size", F.col("place").alias("detail")),
         _lines(texts),
         dedup.similarity(),
-        _later_lines,
-        items.select("place").schema,
         dedup.block_lines,
     )
+    matched = verification.compare(_later_lines, items.select("place").schema).union(_later_in(verification.circles))
     kept = stored_lookup(_novel_lines(items.select("place"), matched))
     rows = docs.select(pack(docs.columns), document.alias("document")).join(kept, "document", "left")
     return unpack(_rewrite(rows, dedup.text), "removed_lines")
@@ -156,6 +156,12 @@ def _later_lines(tiles: pa.RecordBatch, _: np.ndarray, later: np.ndarray) -> pa.
     return pa.record_batch({"place": tiles["detail"]}).filter(np.bincount(later, minlength=len(tiles)) > 0)
 
 
+def _later_in(circles: DataFrame) -> DataFrame:
+    """The `place` of all but the first line of each circle."""
+    firsts = per_key(circles, ["circle"], F.min("detail").alias("first"))
+    return circles.join(firsts, "circle").filter("detail != first").select(F.col("detail").alias("place"))
+
+
 def _novel_lines(firsts: DataFrame, matched: DataFrame) -> DataFrame:
     """Per `document`, the numbers of the lines that are `kept`: first occurrences that match no earlier line."""
     places = firsts.withColumn("matched", F.lit(False)).unionByName(matched.withColumn("matched", F.lit(True)))

@@ -16,7 +16,8 @@ from tallyhouse.llm.forest import Forest, candidate_groups, sign
 from tallyhouse.llm.frames import column, pack, unpack
 from tallyhouse.llm.kernels.arrays import unite
 from tallyhouse.llm.screening import POSSIBLE, flag_possible
-from tallyhouse.llm.verification import Similarity, verify
+from tallyhouse.llm.similarity import Similarity
+from tallyhouse.llm.verification import verify
 from tallyhouse.operators.components import component_roots
 from tallyhouse.operators.joins import per_key, stored_lookup
 from tallyhouse.sources.scratch import materialize
@@ -42,7 +43,8 @@ def link_documents(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFr
     nothing. Repeated rows are copies like any others. A null id never names a class that has another.
     Other columns are ignored, and no rows give no rows.
     """
-    return _classify(docs, join).select(F.col("key.id").alias(join.id), F.col("leader.id").alias("class_id"), "n_links")
+    classes = _classify(docs, join, count_links=True)
+    return classes.select(F.col("key.id").alias(join.id), F.col("leader.id").alias("class_id"), "n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
@@ -51,7 +53,7 @@ def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) ->
     It is the one with the least id. The digest of the text settles a tie, and of rows that repeat
     both id and text any one stays. Rows that are sure to stay are not shuffled.
     """
-    linked = _classify(docs, join).filter("n_links > 0").groupBy("key", "leader").count()
+    linked = _classify(docs, join, count_links=False).filter("n_links > 0").groupBy("key", "leader").count()
     leads = F.col("key") == F.col("leader")
     surplus = materialize(linked.filter(~leads | (F.col("count") > 1)).select("key", leads.alias("leads")))
     keyed = docs.select(pack(docs.columns), _key(join), text_of(join.text).rlike(WORD).alias("has_words"))
@@ -65,8 +67,11 @@ def _key(join: JaccardJoin) -> Column:
     return F.struct(column(join.id).alias("id"), digest(text_of(join.text)).alias("digest")).alias("key")
 
 
-def _classify(docs: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Per row its `key`, the key of its class's `leader`, and `n_links`."""
+def _classify(docs: DataFrame, join: JaccardJoin, count_links: bool) -> DataFrame:
+    """Per row its `key`, the key of its class's `leader`, and `n_links`.
+
+    Without `count_links`, that number only tells whether the row has any.
+    """
     texts = docs.select(_key(join), text_of(join.text).alias("text")).select("key.*", "text")
     rows = materialize(sign(texts, join.forest, join.similarity))
     items = materialize(
@@ -75,15 +80,16 @@ def _classify(docs: DataFrame, join: JaccardJoin) -> DataFrame:
         .agg(F.count("*").alias("copies"), F.min("id").alias("id"))
         .withColumn("item", F.monotonically_increasing_id())
     )
-    reports = verify(
+    verification = verify(
         candidate_groups(items, join.forest, join.similarity.threshold),
         items.select("item", "digest", "size", F.col("copies").alias("detail")),
         texts.select("digest", "text"),
         join.similarity,
-        _count_links,
-        "item bigint, root bigint, links bigint",
         join.block_texts,
+        mutual=count_links,
     )
+    compared = verification.compare(_count_links, "item bigint, root bigint, links bigint")
+    reports = compared.unionByName(_links_in(verification.circles))
     key = F.struct("id", "digest")
     return rows.join(stored_lookup(_classes(items, materialize(reports))), "digest", "left").select(
         key.alias("key"), F.coalesce("leader", key).alias("leader"), F.coalesce("n_links", F.lit(0)).alias("n_links")
@@ -100,6 +106,12 @@ def _count_links(tiles: pa.RecordBatch, one: np.ndarray, other: np.ndarray) -> p
     return pa.record_batch({"item": items, "root": least[roots], "links": links.astype(np.int64)}).filter(links > 0)
 
 
+def _links_in(circles: DataFrame) -> DataFrame:
+    """The same for the members of circles, each of which is linked to all the others."""
+    totals = per_key(circles, ["circle"], F.min("item").alias("root"), F.sum("detail").alias("rows"))
+    return circles.join(totals, "circle").select("item", "root", (F.col("rows") - F.col("detail")).alias("links"))
+
+
 def _classes(items: DataFrame, reports: DataFrame) -> DataFrame:
     """The `digest`, `leader` and `n_links` of every text that has a copy or a link."""
     roots = component_roots(reports.select("item", "root")).withColumnRenamed("node", "item")

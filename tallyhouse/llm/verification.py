@@ -2,25 +2,27 @@
 
 Candidate groups overlap heavily: near copies meet in many of them. So each group is assigned a host,
 the least item that any of its members shares a group with, and a text travels once to each distinct
-host of its groups. Usually that is one. The texts at a crowded host are cut into blocks, and every
-two blocks make a tile for one task. Pairs exist only inside a tile, which reports one row per text.
+host of its groups. Usually that is one.
+
+Where a host draws more texts than make one block, most of that crowd is settled at once as a circle;
+see `circles`. The others are cut into blocks, and each of these makes a tile for one task with every
+other block, the circle's included. Pairs exist only inside a tile, which reports one row per text.
 """
 
 from collections.abc import Callable, Iterator
-from fractions import Fraction
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.llm.kernels.arrays import Lists
+from tallyhouse.llm.circles import find_circles
 from tallyhouse.llm.kernels.tiles import TILE, similar_rows, whole_tiles
-from tallyhouse.llm.kernels.words import shingle_sets
 from tallyhouse.llm.screening import screen
-from tallyhouse.operators.joins import per_key, stored_lookup
+from tallyhouse.llm.similarity import Similarity
+from tallyhouse.operators.joins import per_key, stored_lookup, union_all
 from tallyhouse.sources.scratch import materialize
 
 # A block holds about this many set elements at most, whatever its number of texts.
@@ -30,21 +32,22 @@ BLOCK_ELEMENTS = 500_000
 Report = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], pa.RecordBatch]
 
 
-class Similarity(NamedTuple):
-    """Two texts match if the Jaccard similarity of their sets of `words`-word shingles reaches `threshold`."""
+class Verification(NamedTuple):
+    """The `circles` as rows of `circle`, `item` and `detail`, and the `tiles` that hold all other candidate pairs."""
+
+    circles: DataFrame
+    tiles: DataFrame
+    similarity: Similarity
 
-    words: int = 5
-    threshold: float = 0.8
-    ignore_case: bool = True
+    def compare(self, report: Report, schema: StructType | str) -> DataFrame:
+        """What `report` makes of the matching pairs that are not inside a circle. It sees each of them once."""
+        similarity, threshold = self.similarity, self.similarity.exact_threshold()
 
-    def exact_threshold(self) -> Fraction:
-        """The threshold as a fraction, so that 4 of 5 reaches 0.8 whatever the rounding."""
-        if not (0 < self.threshold <= 1 and self.words > 0):
-            raise ValueError("a similarity needs a threshold in (0, 1] and at least one word per shingle")
-        return Fraction(self.threshold).limit_denominator(10_000)
+        def reports(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for tiles in whole_tiles(batches):
+                yield report(tiles, *similar_rows(tiles, similarity.sets(tiles["text"]), threshold))
 
-    def sets(self, texts: pa.Array) -> Lists:
-        return shingle_sets(texts, self.words, self.ignore_case)
+        return self.tiles.repartition(*TILE).sortWithinPartitions(*TILE, "detail").mapInArrow(reports, schema)
 
 
 def verify(
@@ -52,56 +55,94 @@ def verify(
     items: DataFrame,
     texts: DataFrame,
     similarity: Similarity,
-    report: Report,
-    schema: StructType | str,
     block_texts: int,
-) -> DataFrame:
-    """Compare all items that share a candidate group, and return what `report` makes of the matches.
+    *,
+    mutual: bool = True,
+) -> Verification:
+    """Bring every two items that share a candidate group into one circle or one tile.
 
     `candidates` has (`first`, `item`) for each member of a group but its least, `first`. `items` has
-    `item`, the `size` of its set, and a `detail` by which a tile's rows are sorted. `texts` has
-    `text` and one column of `items` that identifies it, and may repeat rows. They are screened, so
-    those in no group stay where they are read. Each matching pair is reported once.
+    `item`, which is not negative, the `size` of its set, and a `detail` by which a tile's rows are
+    sorted. `texts` has `text` and one column of `items` that identifies it, and may repeat rows. They
+    are screened, so those in no group stay where they are read. Circles need not be `mutual` if only
+    classes are wanted.
     """
-    threshold = similarity.exact_threshold()
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tiles in whole_tiles(batches):
-            yield report(tiles, *similar_rows(tiles, similarity.sets(tiles["text"]), threshold))
-
     (key,) = texts.drop("text").columns
     hosts = materialize(_hosts(candidates))
     guests = materialize(screen(items, hosts, "item").join(hosts, "item"))
-    needed = F.ceil(F.greatest(F.count("*") / block_texts, F.sum("size") / BLOCK_ELEMENTS))
-    sizes = guests.select("size", F.explode("hosts").alias("host"))
-    crowded = sizes.groupBy("host").agg(F.least(needed, F.count("*")).alias("blocks")).filter("blocks > 1")
-    blocks = F.coalesce("blocks", F.lit(1))
+    invited = guests.join(_crowds(guests, block_texts), "item", "left")
+    present = materialize(screen(texts, guests, key).dropDuplicates([key]).join(invited, key))
+    crowded = present.filter(F.isnotnull("crowd"))
+    marked = crowded.join(materialize(find_circles(crowded, similarity, mutual)), "item", "left")
+    everyone = union_all([marked, present.filter(F.isnull("crowd"))])
+    circles = marked.filter(F.isnotnull("circle")).select("circle", "item", "detail")
+    return Verification(circles, _tiles(everyone, block_texts), similarity)
+
+
+def _hosts(candidates: DataFrame) -> DataFrame:
+    """Per `item`, the `hosts` of its groups. They are no more than the groups that it is in."""
+    members = candidates.select("first", F.explode(F.array("first", "item")).alias("item"))
+    groups = materialize(members.groupBy("item").agg(F.collect_set("first").alias("firsts")))
+    members = groups.select("item", F.array_min("firsts").alias("least"), F.explode("firsts").alias("first"))
+    hosts = per_key(members, ["first"], F.min("least").alias("host"))
+    return members.join(hosts, "first").groupBy("item").agg(F.collect_set("host").alias("hosts"))
+
+
+def _crowds(guests: DataFrame, block_texts: int) -> DataFrame:
+    """For each `item` at a host that needs several blocks, the fullest such host as `crowd`, and a `block` of it."""
+    loads = _loads(guests).withColumn("blocks", _blocks(F.col("texts"), F.col("elements"), block_texts))
+    seats = guests.select("item", F.explode("hosts").alias("host"))
+    crowded = seats.join(stored_lookup(loads.filter("blocks > 1")), "host")
+    fullest = crowded.groupBy("item").agg(F.max(F.struct("texts", "host", "blocks")).alias("at"))
+    return fullest.select("item", F.col("at.host").alias("crowd"), _block_of(F.col("at.blocks")).alias("block"))
+
+
+def _tiles(guests: DataFrame, block_texts: int) -> DataFrame:
+    """Each guest once per tile that it is in. A host's largest circle fills its last blocks, which never meet."""
+    in_core = F.col("circle") == F.col("core")
+    outer, inner = F.coalesce("outer", F.lit(1)), F.coalesce("inner", F.lit(0))
+    faced = F.when(in_core, outer).otherwise(outer + inner)
     seats = (
-        screen(texts, guests, key)
-        .dropDuplicates([key])
-        .join(guests, key)
-        .withColumn("host", F.explode("hosts"))
-        .join(stored_lookup(crowded), "host", "left")
-        .withColumn("block", F.pmod(F.xxhash64("item"), blocks))
-        .withColumn("facing", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        guests.withColumn("host", F.explode("hosts"))
+        .join(stored_lookup(_seating(guests, block_texts)), "host", "left")
+        .withColumn("block", F.when(in_core, outer + _block_of(inner)).otherwise(_block_of(outer)))
+        .withColumn("facing", F.explode(F.when(faced > 0, F.sequence(F.lit(0), faced - 1))))
     )
-    tiles = seats.select(
+    # A circle counts as one more host of its members, which comes before all others.
+    meetings = F.array_append("hosts", F.bitwise_not("circle"))
+    return seats.select(
         "host",
         F.least("block", "facing").alias("low"),
         F.greatest("block", "facing").alias("high"),
         "block",
         "item",
         "detail",
-        F.filter("hosts", lambda host: host < F.col("host")).alias("earlier_hosts"),
+        F.filter(meetings, lambda host: host < F.col("host")).alias("earlier_hosts"),
         "text",
     )
-    return tiles.repartition(*TILE).sortWithinPartitions(*TILE, "detail").mapInArrow(compare, schema)
 
 
-def _hosts(candidates: DataFrame) -> DataFrame:
-    """Per `item`, the `hosts` of its groups. They are no more than the groups that it is in."""
-    members = candidates.select("first", F.explode(F.array("first", "item")).alias("item"))
-    groups = materialize(members.groupBy("item").agg(F.collect_set("first").alias("firsts")))
-    members = groups.select("item", F.array_min("firsts").alias("least"), F.explode("firsts").alias("first"))
-    hosts = per_key(members, ["first"], F.min("least").alias("host"))
-    return members.join(hosts, "first").groupBy("item").agg(F.collect_set("host").alias("hosts"))
+def _seating(guests: DataFrame, block_texts: int) -> DataFrame:
+    """Per `host` that is not just one block: its largest circle, `core`, and its `inner` and `outer` blocks."""
+    largest = F.max(F.when(F.isnotnull("circle"), F.struct("texts", "elements", "circle")))
+    hosts = _loads(guests, "circle").groupBy("host")
+    inside = [F.coalesce(largest[name], F.lit(0)) for name in ("texts", "elements")]
+    outside = [F.sum("texts") - inside[0], F.sum("elements") - inside[1]]
+    return hosts.agg(
+        largest["circle"].alias("core"),
+        _blocks(*inside, block_texts).alias("inner"),
+        _blocks(*outside, block_texts).alias("outer"),
+    ).filter((F.col("inner") > 0) | (F.col("outer") > 1))
+
+
+def _loads(guests: DataFrame, *keys: str) -> DataFrame:
+    seats = guests.select(*keys, "size", F.explode("hosts").alias("host"))
+    return seats.groupBy("host", *keys).agg(F.count("*").alias("texts"), F.sum("size").alias("elements"))
+
+
+def _blocks(texts: Column, elements: Column, block_texts: int) -> Column:
+    return F.least(F.ceil(F.greatest(texts / block_texts, elements / BLOCK_ELEMENTS)), texts)
+
+
+def _block_of(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("item"), blocks)

@@ -30,8 +30,7 @@ def brute_force(rows):
     return [(row[0], min(named, default=None), count) for row, named, count in zip(rows, ids, links)]
 
 
-def test_crowded_groups_chains_and_shared_passages_equal_brute_force(spark, configure):
-    configure({BROADCAST_ROWS: 0})
+def crowds_chains_and_shared_passages():
     random = Random(4)
     base, passage, chain = prose(random, 150), prose(random, 60), [prose(random, 100)]
     for _ in range(40):
@@ -40,10 +39,22 @@ def test_crowded_groups_chains_and_shared_passages_equal_brute_force(spark, conf
     texts += [f"{passage} {prose(random, random.randint(1, 30))}" for _ in range(80)]
     texts += ["a b c d e f g h", "A b c d e f g h i", "a b", "a  B\n", "b a"]
     random.shuffle(texts)
-    rows = numbered(texts) + odd_documents()
+    return numbered(texts)
+
+
+def test_crowded_groups_chains_and_shared_passages_equal_brute_force(spark, configure):
+    configure({BROADCAST_ROWS: 0})
+    rows = crowds_chains_and_shared_passages() + odd_documents()
     assert_rows(link_documents(with_clashes(documents(spark, rows)), JaccardJoin(block_texts=16)), brute_force(rows))
 
 
+def test_crowded_groups_keep_the_leaders_that_brute_force_finds(spark):
+    rows = crowds_chains_and_shared_passages()
+    leaders = {leader for _, leader, _ in brute_force(rows)}
+    kept = drop_near_duplicates(documents(spark, rows), JaccardJoin(block_texts=16))
+    assert_rows(kept, [row for row in rows if row[0] in leaders])
+
+
 @pytest.mark.parametrize("settings", [{}, {BROADCAST_BYTES: 0}])
 def test_one_row_of_each_class_stays(spark, configure, settings):
     configure(settings)
