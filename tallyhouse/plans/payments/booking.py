@@ -48,12 +48,13 @@ def book_requests(
             partial(warehouse.last_id, "audit_log"),
         ],
     )
-    entries = materialize(journal.with_ids(entries, last_transaction_id, last_log_id))
+    numbered = warehouse.stage(OUTCOMES, journal.with_ids(entries, last_transaction_id, last_log_id))
+    entries = numbered.rows
     paid, audited = entries.agg(F.count("transaction_id"), F.count("log_id")).first()
     moved = postings(entries.filter(F.isnotnull("transaction_id")))
     accounts = warehouse.read("bank_accounts")
     appended = {
-        OUTCOMES: entries,
+        OUTCOMES: numbered,
         "bank_transactions": records.ledger_rows(entries),
         "audit_log": records.audit_records(entries),
     }

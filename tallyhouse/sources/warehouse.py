@@ -7,11 +7,13 @@ from dataclasses import asdict
 from functools import partial
 from hashlib import sha256
 from itertools import accumulate
+from typing import NamedTuple
 from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.session import concurrently
 from tallyhouse.sources.files import Location
@@ -21,6 +23,14 @@ from tallyhouse.sources.scratch import materialize, new_folder
 from tallyhouse.sources.snapshot import Snapshot, newest_release, release_file
 
 
+class Staged(NamedTuple):
+    """An append that is written but not published: its stored `rows`, and the table's `entry` in a release with it."""
+
+    rows: DataFrame
+    entry: dict
+    after_release: int
+
+
 class Warehouse(Snapshot):
     """The tables of an input folder, overlaid with what jobs have published to an output folder.
 
@@ -60,10 +70,16 @@ class Warehouse(Snapshot):
         """An unused path for the next version of a table or model."""
         return f"{self.output_dir}/{name}/{self._number + 1:08d}-{uuid4().hex[:12]}"
 
+    def stage(self, name: str, rows: DataFrame) -> Staged:
+        """Write an append ahead of the next `publish`, so that the release's other tables can be computed from it."""
+        entry = self._append(name, rows)
+        stored = self.layout(name).read(self.spark, StructType.fromJson(entry["schema"]), entry["folders"][-1:])
+        return Staged(stored, entry, self._number)
+
     def publish(
         self,
         replace: Mapping[str, DataFrame] | None = None,
-        append: Mapping[str, DataFrame] | None = None,
+        append: Mapping[str, DataFrame | Staged] | None = None,
         merge: Mapping[str, Merge] | None = None,
         *,
         step: str | None = None,
@@ -111,7 +127,11 @@ class Warehouse(Snapshot):
         layout.write(rows, folder)
         return {"schema": rows.schema.toNullable().jsonValue(), "layout": asdict(layout), "folders": [*beside, folder]}
 
-    def _append(self, name: str, rows: DataFrame) -> dict:
+    def _append(self, name: str, rows: DataFrame | Staged) -> dict:
+        if isinstance(rows, Staged):
+            if rows.after_release != self._number:
+                raise ValueError(f"the rows for {name} were staged before another release")
+            return rows.entry
         if not self.has(name):
             return self._replace(name, rows)
         return self._replace(name, self.read(name).limit(0).unionByName(rows), beside=self.paths(name))

@@ -198,3 +198,16 @@ def test_an_output_folder_serves_as_the_next_input(spark, awkward_dir, tmp_path)
     payrolls = [staff.salary_totals(spark, folder).first().total_payroll for folder in (awkward_dir, first, second)]
     assert payrolls[2] - payrolls[1] == 2 * (payrolls[1] - payrolls[0]) > 0
     assert_rows(staff.project_labels(spark, second), staff.project_labels(spark, awkward_dir))
+
+
+def test_staged_rows_are_written_once_and_appear_only_with_their_release(spark, empty_dir, output_dir):
+    warehouse = Warehouse(spark, empty_dir, output_dir)
+    warehouse.publish({"numbers": spark.range(2)})
+    staged = warehouse.stage("numbers", spark.range(2, 4))
+    assert_rows(staged.rows, [(2,), (3,)])
+    assert_rows(Warehouse(spark, empty_dir, output_dir).read("numbers"), [(0,), (1,)])
+    warehouse.publish(append={"numbers": staged})
+    assert_rows(warehouse.read("numbers"), [(0,), (1,), (2,), (3,)])
+    assert set(staged.rows.inputFiles()) < set(warehouse.read("numbers").inputFiles())
+    with pytest.raises(ValueError, match="before another release"):
+        warehouse.publish(append={"numbers": staged})
