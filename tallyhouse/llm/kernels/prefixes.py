@@ -78,18 +78,26 @@ class PrefixFilter(NamedTuple):
         largest = self._largest_partner(sizes, postings["position"][order])
         # A list is sorted by size, so the partners that length and position allow are the next few postings.
         ends = np.searchsorted(keys, keys >> 32 << 32 | largest.clip(0, 2**32 - 1).view(np.uint64), "right")
-        partners = np.maximum(ends - np.arange(1, len(keys) + 1), 0)
-        roots = np.arange(len(keys))
         slack = (1 - self.threshold) / (1 + self.threshold)
-        for portion in portions(partners, _PAIRS_AT_ONCE):
-            one, nth = spread(partners[portion])
-            one += portion.start
-            other = one + nth + 1
+
+        def connect(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
             open_pairs = (sizes[one] <= largest[other]) & (roots[one] != roots[other])
             one, other = one[open_pairs], other[open_pairs]
             differing = np.bitwise_count(bitmaps[one] ^ bitmaps[other]).sum(axis=1, dtype=np.int64)
             close = differing * slack.denominator <= (sizes[one] + sizes[other]) * slack.numerator
-            roots = unite(roots, one[close], other[close])
+            return unite(roots, one[close], other[close])
+
+        # Neighbours go first. Near copies become one connected run, inside which no other pair needs a look.
+        places = np.arange(len(keys))
+        followed = np.flatnonzero(ends > places + 1)
+        roots = connect(places.copy(), followed, followed + 1)
+        runs = run_bounds(roots)
+        starts = np.maximum(np.repeat(runs[1:], np.diff(runs)), places + 2)
+        partners = np.maximum(ends - starts, 0)
+        for portion in portions(partners, _PAIRS_AT_ONCE):
+            one, nth = spread(partners[portion])
+            one += portion.start
+            roots = connect(roots, one, starts[one] + nth)
         least = items.copy()
         np.minimum.at(least, roots, items)
         return pa.table({"first": least[roots], "item": items}).filter(least[roots] < items)

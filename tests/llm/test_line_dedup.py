@@ -65,3 +65,12 @@ def test_generated_documents(spark):
     found = sorted(deduplicated_lines(spark, data_dir("sf0.001")).collect())
     texts = [doc.text for doc in load(data_dir("sf0.001"), "documents")]
     assert [(row.text, row.removed_lines) for row in found] == list(brute_force(texts, 80))
+
+
+def test_a_crowd_of_near_copies_of_one_line_equals_brute_force(spark):
+    random = Random(9)
+    line = prose(random, 25)
+    texts = ["\n".join(edited(random, line, random.randint(1, 5)) for _ in range(3)) for _ in range(100)]
+    cleaned = remove_similar_lines(documents(spark, numbered(texts)), LineDedup(counter_bits=12, block_lines=32))
+    found = [(row.text, row.removed_lines) for row in cleaned.orderBy("doc_id").collect()]
+    assert found == list(brute_force(texts, 80))
