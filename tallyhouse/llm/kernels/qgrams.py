@@ -13,22 +13,22 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallyhouse.llm.kernels.arrays import Lists, portions, spread
+from tallyhouse.llm.kernels.arrays import Lists, portions, run_bounds, spread
 
 _HITS_AT_ONCE = 2**18
+_PASSAGES_AT_ONCE = 2**13
 _HASH_FACTOR = 0x9E3779B1
 _SPACE = ord(" ")
 
 
 class Matching(NamedTuple):
-    """A benchmark item is cut into passages of `passage` characters that start every `stride`.
+    """Every `passage` consecutive characters of a benchmark item are a passage, wherever they start.
 
     A passage matches with up to `error_rate` edits per character. A shorter item is one passage, and
     one under `shortest` characters is too short to be evidence. `q` affects only speed.
     """
 
     passage: int = 80
-    stride: int = 20
     error_rate: float = 0.1
     shortest: int = 24
     q: int = 8
@@ -70,20 +70,16 @@ class PassageIndex:
 
     def __init__(self, texts: pa.Array, matching: Matching):
         items = fold(texts).texts
-        lengths = np.minimum(items.sizes, matching.passage)
-        counts = np.where(items.sizes < max(matching.shortest, 1), 0, 1 - (lengths - items.sizes) // matching.stride)
+        self.lengths = lengths = np.minimum(items.sizes, matching.passage)
+        indexed = items.sizes >= max(matching.shortest, 1)
         # The lemma must leave at least one q-gram of every passage.
-        fitting = (lengths // (matching.budget(lengths) + 1))[counts > 0].min(initial=matching.q)
+        fitting = (lengths // (matching.budget(lengths) + 1))[indexed].min(initial=matching.q)
         self.matching = matching = matching._replace(q=int(fitting))
-        self.codes, self.item_at = items.values, items.owners().astype(np.int32)
-        self.item_of, nth = spread(counts)
-        spare = (items.sizes - lengths)[self.item_of]
-        self.starts = items.bounds()[self.item_of] + np.minimum(nth * matching.stride, spare)
-        self.ends = self.starts + lengths[self.item_of]
+        self.codes, self.item_at, self.item_bounds = items.values, items.owners().astype(np.int32), items.bounds()
         self.needed = matching.intact(lengths)
         self.half_band = matching.budget(matching.passage) + 1
-        item, offset = spread(np.where(counts > 0, items.sizes - matching.q + 1, 0))
-        places = items.bounds()[item] + offset
+        item, offset = spread(np.where(indexed, items.sizes - matching.q + 1, 0))
+        places = self.item_bounds[item] + offset
         self.bits = min(len(places).bit_length() + 5, 24)
         slots = self._slots(self.codes)[places]
         self.places = places[np.argsort(slots)].astype(np.int32)
@@ -101,7 +97,9 @@ class PassageIndex:
             portion = slice(portion.start, portion.stop + self.matching.passage + self.half_band)
             hit, nth = spread(counts[portion])
             here, there = found[portion][hit], self.places[first[portion][hit] + nth]
-            yield self._verify(texts, *self._regions(texts, here, there))
+            for passages in self._passages(*self._banded(texts, here, there)):
+                if (likely := self._screen(texts, *passages)).any():
+                    yield self._verify(texts, *(part[likely] for part in passages))
 
     def _slots(self, codes: np.ndarray) -> np.ndarray:
         """A hash of the q-gram at each position. A collision only adds a hit, which cannot lose a match."""
@@ -111,57 +109,93 @@ class PassageIndex:
             hashes *= _HASH_FACTOR
         return hashes >> (32 - self.bits)
 
-    def _regions(self, texts: Lists, here: np.ndarray, there: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The text, passage and first diagonal of each band with enough hits.
-
-        Hits are counted per item first, which discards most before they are shared among its passages.
-        """
+    def _banded(self, texts: Lists, here: np.ndarray, there: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The hits of all bands with enough for their item, as sorted (text, band's first diagonal, place)."""
         strips = (here - there + len(self.codes)) // self.half_band
         width = strips.max() + 2
         keys = self.item_at[there] * width + strips
-        full = _full_bands(keys, width, self.needed)
-        promising = np.isin(keys, np.concatenate((full, full + 1)))
-        here, there, strips = here[promising], there[promising], strips[promising]
-        first = np.searchsorted(self.ends, there + self.matching.q)
-        hit, nth = spread(np.maximum(np.searchsorted(self.starts, there, "right") - first, 0))
+        # A hit lies in the band that begins with its strip, and in the one before.
+        back, hit = np.nonzero(np.isin(np.stack((keys, keys - 1)), _full_bands(keys, width, self.needed)))
         text = np.searchsorted(texts.bounds(), here[hit], "right") - 1
-        pairs, pair = np.unique(text * len(self.starts) + first[hit] + nth, return_inverse=True)
-        text, passage = np.divmod(pairs, len(self.starts))
-        full = _full_bands(pair * width + strips[hit], width, self.needed[self.item_of[passage]])
-        pair, strip = np.divmod(full, width)
-        return text[pair], passage[pair], strip * self.half_band - len(self.codes)
+        diagonal = (strips[hit] - back) * self.half_band - len(self.codes)
+        order = np.lexsort((there[hit], diagonal, text))
+        return text[order], diagonal[order], there[hit][order]
+
+    def _passages(self, text: np.ndarray, diagonal: np.ndarray, there: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Portions of (text, passage's start, first diagonal) for each passage with enough hits in a band.
+
+        A hit stands for the passages in which it comes first: they start after the hit before it, and
+        have enough hits if they reach the last one needed.
+        """
+        item, hit = self.item_at[there], np.arange(len(there))
+        bounds = run_bounds(text, diagonal, item)
+        band, nth = spread(np.diff(bounds))
+        last = hit + self.needed[item] - 1
+        earliest = np.where(nth > 0, there[hit - 1] + 1, self.item_bounds[item])
+        earliest = np.maximum(earliest, there.take(last, mode="clip") + self.matching.q - self.lengths[item])
+        latest = np.minimum(there, self.item_bounds[item + 1] - self.lengths[item])
+        leading = np.flatnonzero((last < bounds[band + 1]) & (earliest <= latest))
+        counts = (latest - earliest + 1)[leading]
+        for portion in portions(counts, _PASSAGES_AT_ONCE):
+            owner, offset = spread(counts[portion])
+            first = leading[portion][owner]
+            yield text[first], earliest[first] + offset, diagonal[first]
+
+    def _screen(self, texts: Lists, text: np.ndarray, passage: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
+        """Which passages also meet the lemma's bound for grams of half the length, as every match does.
+
+        One shared phrase is enough for the long grams, but not for these. Consecutive passages share the work.
+        """
+        finer, slack = self.matching._replace(q=(self.matching.q + 1) // 2), self.half_band - 1
+        item = self.item_at[passage]
+        lengths = self.lengths[item]
+        bounds = run_bounds(text, diagonal, item, passage - np.arange(len(passage)))
+        heads, counts = bounds[:-1], np.diff(bounds)
+        run, offset = spread(counts + lengths[heads] - 1)
+        there = passage[heads][run] + offset
+        here, wanted = there + diagonal[heads][run], self.codes[there]
+        shared = np.zeros(len(there) - finer.q + 1, bool)
+        for shift in range(-slack, 2 * self.half_band + slack):
+            same = texts.values.take(here + shift, mode="clip") == wanted
+            shared |= np.logical_and.reduce([same[nth : nth + len(shared)] for nth in range(finer.q)])
+        totals, starts = np.concatenate(([0], np.cumsum(shared))), np.flatnonzero(offset < counts[run])
+        return totals[starts + lengths - finer.q + 1] - totals[starts] >= finer.intact(lengths)
 
     def _verify(self, texts: Lists, text: np.ndarray, passage: np.ndarray, diagonal: np.ndarray) -> np.ndarray:
         """Align each passage within its band, widened by the budget for edits outside its first and last hit.
 
         A cell holds edits * width plus the diagonal on which its alignment began, so minima carry the start.
+        Each passage has a column, so that every step works on long contiguous rows.
         """
         slack = self.half_band - 1
         width = 2 * self.half_band + 2 * slack
-        steps = np.arange(width, dtype=np.int32)
-        lengths = self.ends[passage] - self.starts[passage]
-        origin = diagonal + self.starts[passage] - slack
+        item = self.item_at[passage]
+        lengths = self.lengths[item]
+        origin = diagonal + passage - slack
         low, high = texts.bounds()[text], texts.bounds()[text + 1]
-        places = origin[:, None] + np.arange(lengths.max(initial=0) + width)
-        inside = (low[:, None] <= places) & (places < high[:, None])
-        nearby = np.where(inside, texts.values.take(places, mode="clip"), 0)
-        budgets, final = self.matching.budget(lengths), np.full((len(text), width), self.half_band * width, np.int32)
-        alive, cells = np.arange(len(text)), np.tile(steps, (len(text), 1))
-        for row in range(lengths.max(initial=0)):
-            differs = nearby[alive, row : row + width] != self.codes[self.starts[passage[alive]] + row, None]
-            moved = cells + differs * np.int32(width)
-            np.minimum(moved[:, :-1], cells[:, 1:] + width, out=moved[:, :-1])
-            cells = np.minimum.accumulate(moved - width * steps, axis=1) + width * steps
+        places = origin + np.arange(lengths.max() + width)[:, None]
+        nearby = np.where((low <= places) & (places < high), texts.values.take(places, mode="clip"), 0)
+        budgets, final = self.matching.budget(lengths), np.full((width, len(text)), self.half_band * width, np.int32)
+        alive, cells = np.arange(len(text)), np.tile(np.arange(width, dtype=np.int32)[:, None], len(text))
+        for row in range(lengths.max()):
+            differs = nearby[row : row + width] != self.codes.take(passage[alive] + row, mode="clip")
+            skipped = cells[1:] + width
+            cells += differs * np.int32(width)
+            np.minimum(cells[:-1], skipped, out=cells[:-1])
+            # Doubling covers every run of inserted characters that the budget allows.
+            for run in (2**bit for bit in range(slack.bit_length())):
+                np.minimum(cells[run:], cells[:-run] + run * width, out=cells[run:])
             ended = lengths[alive] == row + 1
-            final[alive[ended]] = cells[ended]
-            # Edits only add up, so a band that has spent its budget is given up.
-            hopeful = ~ended & (cells.min(axis=1) // width <= budgets[alive])
-            alive, cells = alive[hopeful], cells[hopeful]
-            if not len(alive):
+            final[:, alive[ended]] = cells[:, ended]
+            # Edits only add up, so bands that have spent their budget are given up once that is worth a copy.
+            hopeful = (lengths[alive] > row + 1) & (cells.min(axis=0) // width <= budgets[alive])
+            if not hopeful.any():
                 break
-        edits, began = np.divmod(final.min(axis=1), width)
-        start, end = np.maximum(origin + began, low), np.minimum(origin + lengths + final.argmin(axis=1), high)
-        return np.column_stack((text, self.item_of[passage], start, end, edits))[edits <= budgets]
+            if 2 * hopeful.sum() < len(alive):
+                alive, cells, nearby = alive[hopeful], cells.compress(hopeful, 1), nearby.compress(hopeful, 1)
+        edits, began = np.divmod(final.min(axis=0), width)
+        start, end = np.maximum(origin + began, low), np.minimum(origin + lengths + final.argmin(axis=0), high)
+        return np.column_stack((text, item, start, end, edits))[edits <= budgets]
 
 
 def _full_bands(keys: np.ndarray, width: int, needed: np.ndarray) -> np.ndarray:

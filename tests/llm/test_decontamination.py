@@ -17,21 +17,21 @@ def folded(text):
     return re.sub(r"[\W_]+", " ", (text or "").lower()).strip()
 
 
-def distance_within(passage, text):
-    """The least edit distance from the passage to any part of the text, by the full table."""
+def distance_within(passages, text):
+    """The least edit distance from any of the equally long passages to any part of the text, by the full tables."""
     codes, steps = np.array([ord(character) for character in text], int), np.arange(len(text) + 1)
-    row = np.zeros(len(text) + 1, int)
-    for character in passage:
-        row = np.concatenate(([row[0] + 1], np.minimum(row[:-1] + (codes != ord(character)), row[1:] + 1)))
-        row = np.minimum.accumulate(row - steps) + steps
-    return int(row.min())
+    rows = np.zeros((len(passages), len(text) + 1), int)
+    for characters in zip(*passages):
+        differs = codes != np.array([[ord(character)] for character in characters])
+        rows = np.column_stack((rows[:, 0] + 1, np.minimum(rows[:, :-1] + differs, rows[:, 1:] + 1)))
+        rows = np.minimum.accumulate(rows - steps, axis=1) + steps
+    return int(rows.min())
 
 
 def best_match(item, text, matching):
     item, text = folded(item), folded(text)
     length = min(len(item), matching.passage)
-    starts = {*range(0, len(item) - length, matching.stride), len(item) - length}
-    edits = min(distance_within(item[start : start + length], text) for start in starts)
+    edits = distance_within([item[start : start + length] for start in range(len(item) - length + 1)], text)
     return edits if len(item) >= matching.shortest and edits <= matching.budget(length) else None
 
 
@@ -41,7 +41,7 @@ def corrupted(random, text, share):
     return "".join(random.choice([*typos, c + "y"]) if random.random() < share else c for c in text)
 
 
-@pytest.mark.parametrize("search", [LeakSearch(), LeakSearch(Matching(30, 7, 0.2, 8), block_chars=300)])
+@pytest.mark.parametrize("search", [LeakSearch(), LeakSearch(Matching(30, 0.2, 8), block_chars=300)])
 def test_finds_exactly_what_full_alignment_does(spark, search):
     random = Random(3)
     items = [prose(random, words) for words in (2, 5, 8, 13, 25, 40)] + ["ab " * 30]
@@ -59,6 +59,21 @@ def test_finds_exactly_what_full_alignment_does(spark, search):
     assert_rows(found, [match for match in distances if match[2] is not None])
 
 
+def test_partial_quotes_are_found_at_every_offset(spark):
+    random = Random(5)
+    item = folded(prose(random, 60))[:140].strip()
+    parts = [item[start : start + 80] for start in range(len(item) - 79)]
+    # The typing errors are made up for the test: first four in each quote, then about as many as are allowed.
+    quotes = ["".join("7" if nth % 20 == 10 else c for nth, c in enumerate(part)) for part in parts]
+    quotes += [corrupted(random, part, 0.08) for part in parts]
+    texts = [f"{prose(random, 4)} {quote} {prose(random, 4)}" for quote in quotes]
+    docs, items = documents(spark, numbered(texts)), frame(spark, ITEMS, [(1, item)])
+    found = {row.doc_id: leak.edits for row in find_leaks(docs, items).collect() for leak in row.leaks}
+    assert found.keys() >= set(range(len(parts)))
+    assert [found.get(number) for number in range(len(texts))] == [best_match(item, text, Matching()) for text in texts]
+    assert {row.doc_id for row in drop_contaminated(docs, items).collect()} == set(range(len(texts))) - found.keys()
+
+
 def test_spans_point_into_the_original_text(spark):
     random = Random(4)
     item = prose(random, 40)
