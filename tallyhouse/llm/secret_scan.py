@@ -34,12 +34,17 @@ KNOWN_SHAPES = {
 
 
 class SecretScan(NamedTuple):
-    """Besides the known `shapes`, a `candidate` is a secret if the model gives it `min_score` bits per character."""
+    """Besides the known `shapes`, a `candidate` is a secret if the model gives it `min_score` bits per character.
+
+    It also needs `min_bits` in all, since a few odd steps can lift the mean of a short identifier.
+    Candidates begin at 12 characters, as the shortest known shape does.
+    """
 
     shapes: Mapping[str, Shape] = KNOWN_SHAPES
-    candidate: Shape = Shape(r"(?<![\w+/-])[\w+/-]{20,}={0,2}")
+    candidate: Shape = Shape(r"(?<![\w+/-])[\w+/-]{12,}={0,2}")
     min_score: float = 0.5
     text: str = "text"
+    min_bits: float = 10.0
 
 
 def find_secrets(docs: DataFrame, model: RandomnessModel, scan: SecretScan = SecretScan()) -> DataFrame:
@@ -50,9 +55,14 @@ def find_secrets(docs: DataFrame, model: RandomnessModel, scan: SecretScan = Sec
     ones are scanned whole. Nothing is shuffled, so repeated rows get the same result. `secrets`
     replaces a column of that name, and no rows give no rows.
     """
+
+    def looks_random(value: Column) -> Column:
+        needed = F.greatest(F.lit(scan.min_score), F.try_divide(F.lit(scan.min_bits), F.length(value)))
+        return model.score(value) >= needed
+
     text = F.col("text")
     found = [_spans(text, shape, rank) for rank, shape in enumerate(scan.shapes.values())]
-    found.append(_spans(text, scan.candidate, len(found), lambda value: model.score(value) >= scan.min_score))
+    found.append(_spans(text, scan.candidate, len(found), looks_random))
     kinds = F.lit([*scan.shapes, RANDOM])
 
     def named(span: Column) -> Column:

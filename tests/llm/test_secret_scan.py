@@ -62,6 +62,25 @@ def test_model_tells_held_out_keys_from_identifiers(spark, model):
     assert len(flagged - set(keys)) <= 0.01 * len(names)
 
 
+def test_short_keys_are_found_without_a_keyword(spark, model):
+    random = Random(4)
+    lengths = [*range(12, 20)] * 25
+    keys = ["".join(random.choices(ascii_letters + digits, k=length)) for length in lengths]
+    phrases = [(prose(random, 12).replace("é", ""), length) for length in lengths]
+    names = [name[:n] for p, n in phrases for name in (p.replace(" ", "_"), p.title().replace(" ", ""))]
+    rows = find_secrets(documents(spark, numbered([f"Bearer {value}." for value in keys + names])), model).collect()
+    flagged = {row.text[secret.start : secret.end] for row in rows for secret in row.secrets if secret.kind == RANDOM}
+    assert len(flagged & set(keys)) >= 0.98 * len(keys)
+    assert len(flagged - set(keys)) <= 0.01 * len(names)
+
+
+@pytest.mark.parametrize(("bits", "shortest"), [(0.5, 20), (0.625, 16), (1.0, 12)])
+def test_short_candidates_need_as_much_evidence_as_long_ones(spark, model, bits, shortest):
+    even = RandomnessModel((bits,) * len(model.log_ratios))
+    rows = find_secrets(documents(spark, numbered(["x" * length for length in range(25)])), even).collect()
+    assert sorted(len(row.text) for row in rows if row.secrets) == list(range(shortest, 25))
+
+
 def test_without_samples_every_score_is_zero(spark):
     samples = frame(spark, "sample string, is_random boolean", [(None, True), ("abc", None)])
     untrained = RandomnessModel.train(samples.union(bootstrap_samples(documents(spark, []))))
