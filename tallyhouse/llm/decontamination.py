@@ -38,6 +38,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
     match nothing, and long ones are searched whole. Repeated documents get the same result, repeated
     items count once, and null is an item id like any other. `leaks` replaces a column of that name.
     No documents give no rows, and an empty benchmark gives no leaks.
+
+    An item too short for edits is quoted by an exact copy that neither starts nor ends inside a word.
+    In scripts without spaces, such as Chinese, a word may end at any character.
     """
     return unpack(_searched(docs, benchmark, search), "leaks")
 

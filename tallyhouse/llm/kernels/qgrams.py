@@ -7,25 +7,35 @@ holds all those diagonals, so a band with fewer hits can be dropped without losi
 
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallyhouse.llm.kernels.arrays import Lists, portions, run_bounds, spread
+from tallyhouse.llm.kernels.arrays import Lists, mix, portions, run_bounds, spread
 
 _HITS_AT_ONCE = 2**18
 _PASSAGES_AT_ONCE = 2**13
 _HASH_FACTOR = 0x9E3779B1
 _SPACE = ord(" ")
+# Half-open ranges of the scripts that put no spaces between words.
+_UNSPACED = (
+    (0x0E00, 0x10A0),  # Thai, Lao, Tibetan, Myanmar
+    (0x1780, 0x1800),  # Khmer
+    (0x2E80, 0xA4D0),  # Han, kana, Yi
+    (0xF900, 0xFB00),  # Han compatibility forms
+    (0xFF66, 0xFFA0),  # half-width kana
+    (0x20000, 0x40000),  # Han extensions
+)
 
 
 class Matching(NamedTuple):
     """Every `passage` consecutive characters of a benchmark item are a passage, wherever they start.
 
     A passage matches with up to `error_rate` edits per character. A shorter item is one passage, and
-    one under `shortest` characters is too short to be evidence. `q` affects only speed.
+    one under `shortest` characters must occur exactly, as whole words. `q` affects only speed.
     """
 
     passage: int = 80
@@ -65,11 +75,48 @@ def fold(texts: pa.Array) -> Folded:
     return Folded(Lists(codes[origins], np.diff(np.searchsorted(origins, starts))), origins, starts[:-1])
 
 
+class WholeItemIndex:
+    """The hashes of the items under `shortest` characters, by length."""
+
+    def __init__(self, items: Lists, shortest: int):
+        self.by_length = {}
+        for length in np.unique(items.sizes[(0 < items.sizes) & (items.sizes < shortest)]).tolist():
+            item = np.flatnonzero(items.sizes == length)
+            codes = items.values[items.bounds()[item, None] + np.arange(length)]
+            hashes = reduce(_extended, codes.T, np.uint64(0))
+            order = np.argsort(hashes)
+            self.by_length[length] = hashes[order], item[order], codes[order]
+
+    def search(self, texts: Lists) -> Iterator[np.ndarray]:
+        """Rows of (text, item, start, end, 0) for exact copies that neither start nor end inside a word."""
+        if not self.by_length:
+            return
+        bounds, edges = texts.bounds(), _word_edges(texts)
+        starts = np.flatnonzero(edges[:-1] & (texts.values != _SPACE))
+        text = np.searchsorted(bounds, starts, "right") - 1
+        room, hashes = bounds[text + 1] - starts, np.uint64(0)
+        for length in range(1, max(self.by_length) + 1):
+            hashes = _extended(hashes, texts.values.take(starts + length - 1, mode="clip"))
+            if length not in self.by_length:
+                continue
+            known, items, codes = self.by_length[length]
+            whole = np.flatnonzero((length <= room) & edges.take(starts + length, mode="clip"))
+            first = np.searchsorted(known, hashes[whole])
+            counts = np.searchsorted(known, hashes[whole], "right") - first
+            for portion in portions(counts, _HITS_AT_ONCE):
+                hit, nth = spread(counts[portion])
+                word, entry = whole[portion][hit], first[portion][hit] + nth
+                start = starts[word]
+                same = (texts.values[start[:, None] + np.arange(length)] == codes[entry]).all(axis=1)
+                yield np.column_stack((text[word], items[entry], start, start + length, np.zeros_like(start)))[same]
+
+
 class PassageIndex:
     """The q-grams and passages of some benchmark items."""
 
     def __init__(self, texts: pa.Array, matching: Matching):
         items = fold(texts).texts
+        self.short_items = WholeItemIndex(items, matching.shortest)
         self.lengths = lengths = np.minimum(items.sizes, matching.passage)
         indexed = items.sizes >= max(matching.shortest, 1)
         # The lemma must leave at least one q-gram of every passage.
@@ -88,6 +135,7 @@ class PassageIndex:
 
     def search(self, texts: Lists) -> Iterator[np.ndarray]:
         """Rows of (text, item, start, end, edits) for matching passages, with positions in `texts.values`."""
+        yield from self.short_items.search(texts)
         slots = self._slots(texts.values)
         found = np.flatnonzero(self.used.take(slots))
         first = self.bounds[slots[found]]
@@ -198,6 +246,19 @@ class PassageIndex:
         return np.column_stack((text, item, start, end, edits))[edits <= budgets]
 
 
+def _extended(hashes: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """The hashes of the same strings with one more character each."""
+    return mix(hashes + codes)
+
+
+def _word_edges(texts: Lists) -> np.ndarray:
+    """Whether a word can start or end before each character, and after the last."""
+    apart = (texts.values == _SPACE) | (np.searchsorted(np.ravel(_UNSPACED), texts.values, "right") % 2 == 1)
+    edges = np.append(apart, True) | np.append(True, apart)
+    edges[texts.bounds()] = True
+    return edges
+
+
 def _full_bands(keys: np.ndarray, width: int, needed: np.ndarray) -> np.ndarray:
     """Of hits keyed owner * width + strip, the strips that with the next one hold what their owner needs."""
     strips, counts = np.unique(keys, return_counts=True)

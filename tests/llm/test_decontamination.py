@@ -30,9 +30,11 @@ def distance_within(passages, text):
 
 def best_match(item, text, matching):
     item, text = folded(item), folded(text)
+    if len(item) < matching.shortest:
+        return 0 if item and f" {item} " in f" {text} " else None
     length = min(len(item), matching.passage)
     edits = distance_within([item[start : start + length] for start in range(len(item) - length + 1)], text)
-    return edits if len(item) >= matching.shortest and edits <= matching.budget(length) else None
+    return edits if edits <= matching.budget(length) else None
 
 
 def corrupted(random, text, share):
@@ -74,6 +76,17 @@ def test_partial_quotes_are_found_at_every_offset(spark):
     assert {row.doc_id for row in drop_contaminated(docs, items).collect()} == set(range(len(texts))) - found.keys()
 
 
+def test_short_items_match_exactly_and_as_whole_words(spark):
+    # The questions and their altered copies are made up for the test.
+    items = ["What is 17 + 25?", "中国的首都是哪里？", "what is 17+25", "Ox", "?!"]
+    texts = ["Q: WHAT is 17+25? A: 42", "请问中国的首都是哪里呢", "ox", "What is 17 + 256?", "Somewhat is 17 + 25"]
+    texts += ["What is 17 + 26?", "What is 1", "7 + 25", "a box of oxen?!", "", None]
+    rows = find_leaks(documents(spark, numbered(texts)).coalesce(1), frame(spark, ITEMS, enumerate(items))).collect()
+    found = [(row.doc_id, item, row.text[start:end], edits) for row in rows for item, start, end, edits in row.leaks]
+    sums = [(0, 0, "WHAT is 17+25", 0), (0, 2, "WHAT is 17+25", 0)]
+    assert_rows(found, [*sums, (1, 1, "中国的首都是哪里", 0), (2, 3, "ox", 0)])
+
+
 def test_spans_point_into_the_original_text(spark):
     random = Random(4)
     item = prose(random, 40)
@@ -81,7 +94,9 @@ def test_spans_point_into_the_original_text(spark):
     before = f"🙂 {prose(random, 250_000)}!\n"
     items = frame(spark, ITEMS, [(None, item), (None, item), (2, None), (3, ""), (4, "an")])
     (row,) = find_leaks(documents(spark, numbered([f"{before}{quote}..."])), items).collect()
-    assert [tuple(leak) for leak in row.leaks] == [(None, len(before), len(before) + len(quote), 0)]
+    first, *_, last = re.finditer(r"(?i)\ban\b", row.text)
+    spans = [(None, len(before), len(before) + len(quote), 0), (4, first.start(), last.end(), 0)]
+    assert [tuple(leak) for leak in row.leaks] == spans
 
 
 def test_only_quoting_rows_are_dropped(spark):
