@@ -13,7 +13,7 @@ from tallyhouse.llm.mixing import Mix, cyclic_weights, plan_mix
 from tallyhouse.llm.near_duplicates import link_documents
 from tallyhouse.llm.page_labels import looks_bad
 from tallyhouse.llm.quality import judge_quality
-from tallyhouse.llm.secret_scan import KNOWN_SHAPES, find_secrets
+from tallyhouse.llm.secret_scan import KNOWN_SHAPES, SecretScan, find_secrets
 from tallyhouse.llm.sharding import assign_shards, record_bytes
 from tallyhouse.llm.token_counts import length_histogram
 from tallyhouse.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
@@ -100,7 +100,7 @@ def secret_findings(spark: SparkSession, input_dir: str) -> DataFrame:
         return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     docs = read_corpus_table(spark, input_dir, "documents").select("doc_id", "text")
-    return find_secrets(docs, RandomnessModel.train(bootstrap_samples(docs))).select(
+    return find_secrets(docs, RandomnessModel.train(bootstrap_samples(docs)), SecretScan(whole_matches=True)).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in KNOWN_SHAPES),
         F.sha2(listed(of_kinds(*KNOWN_SHAPES)), 256).alias("base_sha256"),

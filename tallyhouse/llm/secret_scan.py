@@ -37,7 +37,8 @@ class SecretScan(NamedTuple):
     """Besides the known `shapes`, a `candidate` is a secret if the model gives it `min_score` bits per character.
 
     It also needs `min_bits` in all, since a few odd steps can lift the mean of a short identifier.
-    Candidates begin at 12 characters, as the shortest known shape does.
+    Candidates begin at 12 characters, as the shortest known shape does. A span covers its shape's
+    `group`, or with `whole_matches` the match, such as an assignment from its keyword on.
     """
 
     shapes: Mapping[str, Shape] = KNOWN_SHAPES
@@ -45,6 +46,7 @@ class SecretScan(NamedTuple):
     min_score: float = 0.5
     text: str = "text"
     min_bits: float = 10.0
+    whole_matches: bool = False
 
 
 def find_secrets(docs: DataFrame, model: RandomnessModel, scan: SecretScan = SecretScan()) -> DataFrame:
@@ -61,8 +63,8 @@ def find_secrets(docs: DataFrame, model: RandomnessModel, scan: SecretScan = Sec
         return model.score(value) >= needed
 
     text = F.col("text")
-    found = [_spans(text, shape, rank) for rank, shape in enumerate(scan.shapes.values())]
-    found.append(_spans(text, scan.candidate, len(found), looks_random))
+    found = [_spans(text, shape, rank, scan.whole_matches) for rank, shape in enumerate(scan.shapes.values())]
+    found.append(_spans(text, scan.candidate, len(found), scan.whole_matches, looks_random))
     kinds = F.lit([*scan.shapes, RANDOM])
 
     def named(span: Column) -> Column:
@@ -72,12 +74,15 @@ def find_secrets(docs: DataFrame, model: RandomnessModel, scan: SecretScan = Sec
     return unpack(rows.withColumn("secrets", F.transform(F.sort_array(F.concat(*found)), named)), "secrets")
 
 
-def _spans(text: Column, shape: Shape, rank: int, test: Callable[[Column], Column] | None = None) -> Column:
+def _spans(
+    text: Column, shape: Shape, rank: int, whole: bool, test: Callable[[Column], Column] | None = None
+) -> Column:
     """(`start`, `rank`, `end`) of the matches that pass. Their places follow from their lengths and their gaps'."""
 
     def width(match: Column) -> Column:
         value = F.regexp_extract(match, shape.pattern, shape.group) if shape.group else match
-        return F.when((F.length(value) >= shape.shortest) & (test(value) if test else True), F.length(value))
+        passes = (F.length(value) >= shape.shortest) & (test(value) if test else True)
+        return F.when(passes, F.length(match if whole else value))
 
     def located(matches: Column, widths: Column) -> Column:
         def strides(gaps: Column) -> Column:

@@ -18,9 +18,9 @@ ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']
 PLAIN_SHAPES = [("assign", ASSIGN, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
 
 
-def known_spans(text):
+def known_spans(text, whole_matches=False):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, shortest in PLAIN_SHAPES
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -88,10 +88,27 @@ def test_without_samples_every_score_is_zero(spark):
     assert find_secrets(documents(spark, []), untrained).collect() == []
 
 
+def test_findings_span_an_assignment_from_its_keyword(spark, tmp_path):
+    random = Random(5)
+    pieces = ["Token", "apiKEY", "PASSWD", "\u017fecret", "to\u212aen", ": ", "=", " = '", '"', "\t", "\r\n", "\0"]
+    pieces += ["🙂", "e\u0301", "\u2028", "\u0130", "AKIA", "akia", "ABC1234", "0123abcd", "0123456789", "xyz."]
+    texts = ["🙂 Token = '0123456789abcdef' secret=short", None, "", "AKIA" + "Z" * 13, "AKIA" + "Z" * 14]
+    texts += ["".join(random.choices(pieces, k=length)) for length in [150] * 200 + [100_000]]
+    frame(spark, "doc_id bigint, text string", list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = sorted(secret_findings(spark, str(tmp_path)).collect())
+    assert rows[0].base_sha256 == sha256(b"assign:2:27,hex:11:27").hexdigest()
+    for row, text in zip(rows, texts, strict=True):
+        spans = known_spans(text, whole_matches=True)
+        listed = [f"{kind}:{start}:{end}" for kind, start, end in spans]
+        assert row[1:4] == tuple(sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex"))
+        assert row.base_sha256 == sha256(",".join(listed).encode()).hexdigest()
+        assert re.findall(r"(?:assign|access|hex):\d+:\d+", row.spans) == listed
+
+
 def test_generated_documents(spark):
     texts = {doc["doc_id"]: doc["text"] for doc in generated("documents")}
     for row in secret_findings(spark, data_dir("sf0.01")).collect():
-        spans = known_spans(texts[row.doc_id])
+        spans = known_spans(texts[row.doc_id], whole_matches=True)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         assert row[1:4] == tuple(sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex"))
         assert row.base_sha256 == sha256(listed.encode()).hexdigest()
