@@ -14,7 +14,8 @@ can one pass per payer, since a credit may fund a later debit.
 
 So each check is first bounded from below and above, by assuming the worst and the best of the
 requests before it. These are running sums, cut into slices where a pot is busy. Most requests are
-decided by their bounds and are folded into the slacks of the others.
+decided by their bounds and are folded into the slacks of the others. A pot whose checks all pass
+at their worst cannot refuse anything, so its legs take no further part in deciding.
 
 The rest really wait for each other, but only through pots that still have an open check. The groups
 that such pots connect are independent, and tasks walk them side by side. A group too long for one
@@ -22,51 +23,62 @@ task is sorted once and walked range by range, with the totals of its pots carri
 """
 
 from collections.abc import Iterator, Sequence
+from decimal import Decimal
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import TOTAL, or_zero, total
+from tallyhouse.functions.money import TOTAL, or_zero
 from tallyhouse.operators import in_task
 from tallyhouse.operators.components import component_roots, shortened
-from tallyhouse.operators.joins import per_key, union_all
+from tallyhouse.operators.joins import broadcast_if_small, per_key, union_all
 from tallyhouse.operators.ordered import SlicedWindow, rank_rows, running_sum
 from tallyhouse.session import SERIAL_ROWS, setting
 from tallyhouse.sources.scratch import materialize
 
 # Bounding is repeated on what it leaves open for as long as that is at most this share of its input.
 _WORTH_REPEATING = 0.25
+# The first number of cents that a decimal(18,2) cannot hold.
+_MOST_CENTS = 10**18
 
 
 class Admission:
     """The decided queue. `refused` holds the `seq` of every refused request.
 
-    The legs are scanned several times, so they should come straight from a stored table.
+    The legs are stored once in whole cents, which Spark adds and shuffles faster than wide decimals.
+    Where sums of those could overflow, the given legs are scanned several times instead.
     """
 
     def __init__(self, legs: DataFrame, pot: Sequence[str]):
         amounts = (F.col(name).cast(TOTAL) for name in ("delta", "slack"))
-        self._queue = _Queue(legs.select(F.col("seq").cast("bigint"), *pot, *amounts), list(pot))
+        legs = legs.select(F.col("seq").cast("bigint"), *pot, *amounts)
+        cents = materialize(legs.withColumns({name: _cents(F.col(name)) for name in ("delta", "slack")}))
+        size, turnover = cents.agg(F.count("*"), or_zero(F.sum(F.abs("delta").cast("double")))).first()
+        # With this little turnover, no delta was clamped and no sum can change the sign of a clamped slack.
+        fits = turnover < _MOST_CENTS / 2
+        self._unit = Decimal("0.01" if fits else "1")
+        self._queue = _Queue(cents if fits else legs, list(pot), size)
         self.refused = union_all(self._refusals())
 
     def checks(self) -> DataFrame:
         """The legs that have a slack, with `moved`: what accepted requests added to the pot before."""
-        marked = self._queue.legs.join(self.refused.withColumn("refused", F.lit(True)), "seq", "left")
+        refused = broadcast_if_small(self.refused.withColumn("refused", F.lit(True)))
         moved = running_sum(F.when(F.isnull("refused"), F.col("delta")))
-        totals = self._queue.by_pot.earlier(marked, moved=moved)
-        return totals.filter(F.isnotnull("slack")).select("seq", *self._queue.pot, "moved")
+        totals = self._queue.by_pot.earlier(self._queue.legs.join(refused, "seq", "left"), moved=moved)
+        amount = (F.col("moved") * F.lit(self._unit)).cast(TOTAL)
+        return totals.filter(F.isnotnull("slack")).select("seq", *self._queue.pot, amount.alias("moved"))
 
     def _refusals(self) -> Iterator[DataFrame]:
-        queue = self._queue
-        doubtful = materialize(_doubtful(queue.bounded(queue.legs.withColumn("undecided", F.lit(True)))))
+        before = self._queue.size
+        queue = _Queue(materialize(self._queue.contested()), self._queue.pot)
         while True:
-            yield doubtful.filter("NOT undecided").select("seq")
-            before = queue.size
-            queue = _Queue(materialize(queue.bounded(queue.legs.join(doubtful, "seq", "left"))), queue.pot)
+            yield queue.legs.filter("high < 0").select("seq").distinct()
+            marked = queue.legs.join(_doubtful(queue.legs), "seq", "left")
+            queue = _Queue(materialize(queue.bounded(marked)), queue.pot)
             if not 0 < queue.size <= _WORTH_REPEATING * before:
                 break
-            doubtful = _doubtful(queue.legs)
+            before = queue.size
         if queue.size:
             yield from queue.walk()
 
@@ -74,16 +86,27 @@ class Admission:
 class _Queue:
     """The legs of the requests that are not decided yet."""
 
-    def __init__(self, legs: DataFrame, pot: list[str]):
+    def __init__(self, legs: DataFrame, pot: list[str], size: int | None = None):
         self.legs = legs
         self.pot = pot
-        self.size = legs.count()
+        self.size = legs.count() if size is None else size
 
     @cached_property
     def by_pot(self) -> SlicedWindow:
         """A request's check comes before its own other legs on the same pot."""
         return SlicedWindow(self.legs, self.pot, ["seq", F.isnull("slack")], self.size)
 
+    def contested(self) -> DataFrame:
+        """Bound every check while nothing is decided, and keep the pots that are busy or may refuse a request."""
+        totals = self.by_pot.earlier_where_any(
+            self.legs,
+            F.expr("slack + may_leave < 0"),
+            may_leave=running_sum(F.expr("if(delta < 0, delta, NULL)")),
+            may_arrive=running_sum(F.expr("if(delta > 0, delta, NULL)")),
+        )
+        bounds = "slack + may_leave AS low", "slack + may_arrive AS high"
+        return totals.selectExpr("seq", *self.pot, "delta", "slack", *bounds)
+
     def bounded(self, legs: DataFrame) -> DataFrame:
         """Keep the undecided legs and bound their checks. `undecided` is null on accepted legs."""
         totals = self.by_pot.earlier(
@@ -107,7 +130,11 @@ class _Queue:
         if self.size <= limit:
             yield _walk_groups(self._grouped(), self.pot)
             return
-        ranges = self._in_ranges(materialize(self._grouped()), limit)
+        grouped = materialize(self._grouped())
+        if grouped.groupBy("group").count().filter(F.col("count") > limit).isEmpty():
+            yield _walk_groups(grouped, self.pot)
+            return
+        ranges = self._in_ranges(grouped, limit)
         carried = ranges.select(*self.pot, "last_range", F.col("delta").alias("moved")).limit(0)
         for (number,) in sorted(ranges.select("range").distinct().collect()):
             legs = ranges.filter(F.col("range") == number)
@@ -116,7 +143,7 @@ class _Queue:
             yield refused
             moves = carried.union(legs.join(refused, "seq", "left_anti").select(*self.pot, "last_range", "delta"))
             needed = moves.filter(F.col("last_range") > number)
-            carried = materialize(needed.groupBy(*self.pot, "last_range").agg(total("moved").alias("moved")))
+            carried = materialize(needed.groupBy(*self.pot, "last_range").agg(F.sum("moved").alias("moved")))
 
     def _grouped(self) -> DataFrame:
         """The legs on pots with an open check, and the `group` of the requests that those pots connect."""
@@ -136,6 +163,12 @@ class _Queue:
         return materialize(ended.repartitionByRange("range", "seq").sortWithinPartitions("range"))
 
 
+def _cents(amount: Column) -> Column:
+    """An amount as a whole number of cents, clamped to `_MOST_CENTS` either way."""
+    exact = (amount.try_cast("decimal(18,2)") * 100).cast("bigint")
+    return F.coalesce(exact, F.signum(amount).cast("bigint") * _MOST_CENTS)
+
+
 def _doubtful(bounded: DataFrame) -> DataFrame:
     """The requests that their bounds do not accept, and whether each is `undecided` rather than refused."""
     return bounded.filter("low < 0").groupBy("seq").agg(F.expr("min(high) >= 0 AS undecided"))

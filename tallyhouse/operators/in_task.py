@@ -74,8 +74,8 @@ def _values(column: pa.Array) -> list:
 
 
 def _cents(column: pa.Array) -> list[int]:
-    """Exact integers for a decimal column, also beyond 64 bits; 0 for null."""
-    unscaled = column.view(pa.decimal128(38, 0))
+    """Exact integers for a column of cents or of decimals, also beyond 64 bits; 0 for null."""
+    unscaled = column.view(pa.decimal128(38, 0)) if pa.types.is_decimal(column.type) else column
     try:
         return _values(unscaled.cast(pa.int64()).fill_null(0))
     except pa.ArrowInvalid:

@@ -89,10 +89,13 @@ class SlicedWindow:
 
     def earlier(self, rows: DataFrame, **totals: Total) -> DataFrame:
         """Add each named total over the rows that come before a row in its group."""
-        sliced = self.sliced(rows)
-        before = _before([*self._keys, SLICE], self._order)
-        inside = sliced.withColumns({name: total.aggregate(total.value).over(before) for name, total in totals.items()})
-        return self._add_carried(inside, sliced, totals)
+        return self._earlier(rows, totals).drop(SLICE)
+
+    def earlier_where_any(self, rows: DataFrame, condition: Column, **totals: Total) -> DataFrame:
+        """`earlier`, without the groups that lie in one slice and have no row that then meets `condition`."""
+        met = F.max(condition).over(Window.partitionBy(*self._keys, SLICE))
+        marked = self._earlier(rows, totals).withColumn("_kept", met | self._is_cut() if self._cuts else met)
+        return marked.filter("_kept").drop(SLICE, "_kept")
 
     def rank(self, rows: DataFrame, name: str, spread_by: str) -> DataFrame:
         """Add 1 plus the number of rows of the group that come strictly before a row.
@@ -104,7 +107,7 @@ class SlicedWindow:
         salt = F.when(F.col(SLICE) % 2 == 1, F.pmod(F.xxhash64(spread_by), F.lit(self._slices)))
         part = Window.partitionBy(*self._keys, SLICE, salt).orderBy(*self._order)
         inside = sliced.withColumn(name, F.rank().over(part).cast("bigint"))
-        return self._add_carried(inside, sliced, {name: running_sum(F.lit(1))})
+        return self._add_carried(inside, sliced, {name: running_sum(F.lit(1))}).drop(SLICE)
 
     def sliced(self, rows: DataFrame) -> DataFrame:
         """Add the column `SLICE`, which ascends with the order and is odd for rows exactly on a cut."""
@@ -120,6 +123,12 @@ class SlicedWindow:
         on_cut = position == F.get(self._literal(self._cuts), found)
         return search.withColumn(SLICE, 2 * found + F.when(on_cut, 1).otherwise(0)).drop("_position")
 
+    def _earlier(self, rows: DataFrame, totals: dict[str, Total]) -> DataFrame:
+        sliced = self.sliced(rows)
+        before = _before([*self._keys, SLICE], self._order)
+        inside = sliced.withColumns({name: total.aggregate(total.value).over(before) for name, total in totals.items()})
+        return self._add_carried(inside, sliced, totals)
+
     def _is_cut(self) -> Column:
         return F.expr(f"{self._digest} IN ({', '.join(map(str, self._cut_groups))})")
 
@@ -148,7 +157,7 @@ class SlicedWindow:
         """Combine the totals inside each slice with those of the group's earlier slices."""
         if not self._cuts:
             alone = {name: total.combine(F.col(name), F.lit(None)) for name, total in totals.items()}
-            return inside.withColumns(alone).drop(SLICE)
+            return inside.withColumns(alone)
         parts = (
             sliced.filter(self._is_cut())
             .groupBy(self._group.alias("_group"), SLICE)
@@ -162,7 +171,7 @@ class SlicedWindow:
             inside.withColumn("_group", self._group)
             .join(F.broadcast(carried), ["_group", SLICE], "left")
             .withColumns(combined)
-            .drop("_group", SLICE, "_carried")
+            .drop("_group", "_carried")
         )
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import TOTAL
 from tallyhouse.operators.admission import Admission
 
-_BALANCE = "balance"
+# An allowance is named by the number of its day, and no day has this one.
+_BALANCE = -(2**31)
 
 
 def balance_leg(account_id: Column, delta: Column, slack: Column | None = None) -> Column:
@@ -19,7 +20,7 @@ def balance_leg(account_id: Column, delta: Column, slack: Column | None = None)
 
 def allowance_leg(account_id: Column, delta: Column, slack: Column | None = None) -> Column:
     """A leg on what an account may still send on the day of the request."""
-    return _leg(account_id, F.to_date("requested_at").cast("string"), delta, slack)
+    return _leg(account_id, F.unix_date(F.to_date("requested_at")), delta, slack)
 
 
 def legs_of(requests: DataFrame, *legs: Column) -> DataFrame:

@@ -1,6 +1,7 @@
 """Ordered admission equals a serial run, however the work is divided."""
 
 from collections import Counter
+from decimal import Decimal
 from itertools import groupby
 from random import Random
 
@@ -94,3 +95,24 @@ def test_rows_written_grow_in_step_with_a_hot_chain(spark, configure, calls):
         totals.append(sum(rows.count() for rows in written))
         written.clear()
     assert totals[1] < 4.2 * totals[0]
+
+
+def test_pots_that_cannot_refuse_are_bounded_only_once(spark, calls):
+    bounded = calls("_doubtful")
+    rich = [leg for seq in range(50) for leg in transfer(seq, seq, -2, 1, 1000)]
+    short = [leg for seq in range(50, 53) for leg in transfer(seq, -1, 7, 2, 3)]
+    assert assert_serial(spark, rich + short + transfer(53, 7, -2, 1, 1000)) == 2
+    assert {row.pot for legs in bounded for row in legs.collect()} == {-1}
+
+
+def test_many_short_chains_are_not_cut_into_ranges(spark, configure, calls):
+    configure({SERIAL_ROWS: 20})
+    ranked = calls("rank_rows")
+    assert assert_serial(spark, [(seq, seq % 30, -2, 3) for seq in range(150)]) == 90
+    assert not ranked
+
+
+@pytest.mark.parametrize("amount", [Decimal("0.01"), Decimal("999999999999999.99"), 9 * 10**15, 10**17])
+def test_amounts_and_slacks_around_64_bits_stay_exact(spark, amount):
+    slacks = [10**20, -(10**20), amount, 2 * amount - Decimal("0.01")]
+    assert assert_serial(spark, [(seq, 0, -amount, slack) for seq, slack in enumerate(slacks)]) == 2
