@@ -1,6 +1,8 @@
 """Turn row changes into audit records and append them to the log."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import documents
@@ -9,15 +11,15 @@ from tallyhouse.operators.ordered import Order, number_rows
 from tallyhouse.sources.tables import AUDIT_LOG
 
 
-def with_images(changes: DataFrame, key: str) -> DataFrame:
+def with_images(changes: DataFrame, key: str, as_json: Callable[[Column], Column] = documents.write) -> DataFrame:
     """Add `record_id`, `action`, `old_values` and `new_values` to rows with structs `old` and `new`."""
     old, new = F.col("old"), F.col("new")
     return changes.withColumns(
         {
             "record_id": F.coalesce(new[key], old[key]),
             "action": F.when(new.isNull(), "DELETE").when(old.isNull(), "INSERT").otherwise("UPDATE"),
-            "old_values": documents.write(old),
-            "new_values": documents.write(new),
+            "old_values": as_json(old),
+            "new_values": as_json(new),
         }
     )
 

@@ -1,8 +1,9 @@
 """The account's row before and after each debit and credit of a numbered journal."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions import documents
 from tallyhouse.functions.money import TOTAL
 from tallyhouse.operators.mutations import with_defaults
 from tallyhouse.operators.ordered import earlier, running_sum
@@ -11,7 +12,7 @@ from tallyhouse.sources.tables import AUDIT_LOG
 
 
 def updates(journal: DataFrame, accounts: DataFrame, last_transaction_id: int, last_log_id: int) -> DataFrame:
-    """Two rows per payment, with the stored `account`, its balance around the `leg`, and the next `log_id`.
+    """Two rows per payment, with the JSON of the `account`, its balance around the `leg`, and the next `log_id`.
 
     Transaction ids are gapless and in order, so they number the updates too.
     """
@@ -24,7 +25,7 @@ def updates(journal: DataFrame, accounts: DataFrame, last_transaction_id: int, l
         " AS (leg, account_id, delta)",
     )
     numbered = legs.withColumn("log_id", F.expr("credit_id - int(leg = 'debit')"))
-    stored = accounts.select("account_id", F.struct(*accounts.columns).alias("account"))
+    stored = accounts.select("account_id", "balance", _json_around_balance(accounts.columns).alias("account"))
     return (
         earlier(numbered, ["account_id"], ["log_id"], moved=running_sum("delta"))
         .join(stored, "account_id")
@@ -33,8 +34,8 @@ def updates(journal: DataFrame, accounts: DataFrame, last_transaction_id: int, l
             "item_no",
             "leg",
             "account_id",
-            f"CAST(account.balance + moved AS {TOTAL}) AS old_balance",
-            f"CAST(account.balance + moved + delta AS {TOTAL}) AS new_balance",
+            f"CAST(balance + moved AS {TOTAL}) AS old_balance",
+            f"CAST(balance + moved + delta AS {TOTAL}) AS new_balance",
             "log_id",
             "requested_at",
             "account",
@@ -44,7 +45,22 @@ def updates(journal: DataFrame, accounts: DataFrame, last_transaction_id: int, l
 
 def audit_records(updates: DataFrame, user: str) -> DataFrame:
     """Each update as an UPDATE of `accounts`, in the audit log's columns."""
-    rows = {side: F.col("account").withField("balance", F.col(f"{side}_balance")) for side in ("old", "new")}
+
+    def as_json(row: Column) -> Column:
+        return F.concat("account.head", F.coalesce(row["balance"].cast("string"), F.lit("null")), "account.tail")
+
+    rows = {side: F.struct("account_id", F.col(f"{side}_balance").alias("balance")) for side in ("old", "new")}
     origin = {"table_name": F.lit("accounts"), "changed_by": F.lit(user), "changed_at": F.col("requested_at")}
-    records = with_images(updates.withColumns(rows | origin), "account_id")
+    records = with_images(updates.withColumns(rows | origin), "account_id", as_json)
     return with_defaults(records, AUDIT_LOG).select(*AUDIT_LOG.columns)
+
+
+def _json_around_balance(columns: list[str]) -> Column:
+    """An account's JSON as the `head` before its balance and the `tail` after it, which all its updates share."""
+    place = columns.index("balance")
+    blank = F.lit(0).alias("balance")
+    head = documents.write(F.struct(*columns[:place], blank))
+    tail = documents.write(F.struct(blank, *columns[place + 1 :]))
+    return F.struct(
+        F.rtrim(head, F.lit("0}")).alias("head"), F.substr(tail, F.lit(len('{"balance":0') + 1)).alias("tail")
+    )
