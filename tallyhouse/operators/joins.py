@@ -79,9 +79,12 @@ def unseen(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The `rows` whose key is not among the unique keys of `stored`, a table that keeps growing.
 
     Only its part in their key range is read, and for few enough rows none of it is shuffled.
+    If that part is empty, the result is `rows` itself.
     """
     low, high, size = rows.agg(F.min(key), F.max(key), F.count("*")).first()
     seen = stored.select(key).filter(F.col(key).between(low, high))
+    if seen.isEmpty():
+        return rows
     if size <= setting(rows.sparkSession, BROADCAST_ROWS):
         seen = F.broadcast(seen.join(F.broadcast(rows.select(key)), key, "left_semi"))
     return rows.join(seen, key, "left_anti")

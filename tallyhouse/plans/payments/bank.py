@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import per_key
 from tallyhouse.plans.currency.rates import RateHistory
 from tallyhouse.plans.ledger import by_number, limited_transfers
+from tallyhouse.session import BROADCAST_ROWS, setting
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -34,8 +35,11 @@ class Bank:
     def named_in(self, requests: DataFrame) -> "Bank":
         """Only what concerns the senders and receivers of some stored requests.
 
-        For a small batch, Spark then scans the bank's large tables without shuffling them.
+        For a small batch, Spark then scans the bank's large tables without shuffling them. A batch too
+        large to broadcast gets the whole bank, since narrowing it would only add shuffles.
         """
+        if requests.count() > setting(requests.sparkSession, BROADCAST_ROWS):
+            return self
         numbers = requests.select(F.explode(F.array("from_account_number", "to_account_number"))).distinct()
         accounts = materialize(self.accounts.join(numbers.toDF("account_number"), "account_number", "left_semi"))
         customers = self.customers.join(accounts.select("customer_id").distinct(), "customer_id", "left_semi")

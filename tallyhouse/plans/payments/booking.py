@@ -37,7 +37,8 @@ def book_requests(
     """
     requests = requests.filter(F.col("kind").isin(*kinds))
     if warehouse.has(OUTCOMES):
-        requests = materialize(unseen(requests, outcomes(warehouse, *kinds), "request_id"))
+        new = unseen(requests, outcomes(warehouse, *kinds), "request_id")
+        requests = requests if new is requests else materialize(new)
         if requests.isEmpty():
             return
     entries, last_transaction_id, last_log_id = concurrently(

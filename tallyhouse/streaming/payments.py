@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyhouse.functions.conditions import holds
 from tallyhouse.functions.money import TOTAL, or_zero, times, total
 from tallyhouse.operators.joins import unseen
 from tallyhouse.plans import ledger
@@ -43,7 +44,8 @@ def settlement(requests: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
         added = materialize(_per_day(ledger.limited_transfers(uncounted)))
         sent = added.union(warehouse.read(SENT)) if warehouse.has(SENT) else added
         bank = replace(opening, accounts=warehouse.read("bank_accounts"), transfers=sent).named_in(batch)
-        book_requests(warehouse, batch, ["transfer"], bank, ledger_totals={SENT: _adding(warehouse, SENT, added)})
+        totals = _adding(warehouse, SENT, added if warehouse.has(SENT) else _past_days_apart(added, batch))
+        book_requests(warehouse, batch, ["transfer"], bank, ledger_totals={SENT: totals})
 
     return publishing(requests, warehouse, "settlement", book)
 
@@ -92,11 +94,20 @@ def _per_day(transfers: DataFrame) -> DataFrame:
     return transfers.dropna(subset="transfer_date").groupBy(*ACCOUNT_DAY).agg(total("amount_kzt").alias("amount_kzt"))
 
 
+def _past_days_apart(totals: DataFrame, requests: DataFrame) -> DataFrame:
+    """The same rows, with the days before the requests in files of their own, which later merges leave alone."""
+    past = holds(F.col("transfer_date") < F.lit(requests.agg(F.min(F.to_date("requested_at"))).first()[0]))
+    return totals.filter(past).union(totals.filter(~past))
+
+
 def _adding(warehouse: Warehouse, name: str, added: DataFrame) -> Merge:
-    """The merge that adds amounts per account and day to those of a stored table."""
-    if warehouse.has(name):
-        added = _per_day(added.union(warehouse.read(name).join(added, ACCOUNT_DAY, "left_semi")))
-    return Merge(added, ACCOUNT_DAY)
+    """The merge that adds amounts per account and day to those of a stored table. It shuffles only their days."""
+    if not warehouse.has(name):
+        return Merge(added, ACCOUNT_DAY)
+    day = F.col("transfer_date")
+    on_days = day.between(*added.agg(F.min(day), F.max(day)).first())
+    stored = warehouse.read(name).filter(on_days).join(added, ACCOUNT_DAY, "left_semi")
+    return Merge(_per_day(added.union(stored)), ACCOUNT_DAY, among=on_days)
 
 
 def _limit_decisions(requests: DataFrame, bank: Bank) -> DataFrame:

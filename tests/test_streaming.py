@@ -13,7 +13,7 @@ import pytest
 from tallyhouse import streaming
 from tallyhouse.plans import equivalent_sql
 from tallyhouse.plans.payments.booking import outcomes
-from tallyhouse.session import BATCH_BYTES
+from tallyhouse.session import BATCH_BYTES, BROADCAST_ROWS
 from tallyhouse.sources.tables import DECLARED
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import changes, feed, monitoring, payments
@@ -22,7 +22,7 @@ from tallyhouse.streaming.sinks import publishing, read_appended
 from tests.models import changes as change_model
 from tests.models import feed as feed_model
 from tests.models.bank import SerialBank
-from tests.support import arrow_table, assert_matches_sql, assert_rows, load
+from tests.support import arrow_table, assert_matches_sql, assert_rows, load, write_tables
 
 
 @pytest.fixture
@@ -87,6 +87,26 @@ def test_settlement(resumed, input_dir):
     assert_rows(resumed(streaming.stream_settle_transfers), expected)
 
 
+def test_settlement_does_not_rewrite_the_totals_of_past_days(spark, tmp_path, output_dir, configure):
+    configure({BROADCAST_ROWS: 0})
+    money = dict(amount=40, amount_kzt=40, currency="KZT")
+    booked = dict(money, from_account_id=1, type="transfer", status="completed")
+    request = dict(money, kind="transfer", from_account_number="A", to_account_number="A", requested_at="2024-05-31")
+    folder = write_tables(
+        tmp_path / "input",
+        bank_customers=[dict(customer_id=1, tin="1", full_name="N", status="active", daily_limit_kzt=100)],
+        bank_accounts=[dict(account_id=1, customer_id=1, account_number="A", currency="KZT", balance=50)],
+        bank_transactions=[dict(booked, transaction_id=day, created_at=f"2024-05-{day}") for day in (30, 31)],
+        payment_requests=[dict(request, request_id=number) for number in (1, 2)],
+    )
+    settled = streaming.stream_settle_transfers(spark, folder, output_dir, batches=2)
+    assert_rows(settled.select("request_id", "code"), [(1, "00000"), (2, "LIMEX")])
+    sent = Warehouse(spark, folder, output_dir).read(payments.SENT)
+    totals = sent.select("transfer_date", "amount_kzt", "_metadata.file_path").collect()
+    releases = [(day.day, amount, int(Path(file).parent.name.split("-")[0])) for day, amount, file in totals]
+    assert_rows(releases, [(30, 40, 1), (31, 80, 2)])
+
+
 def test_daily_limit(resumed, input_dir):
     assert_rows(resumed(streaming.stream_daily_limit), SerialBank(input_dir).limit_decisions())
 
