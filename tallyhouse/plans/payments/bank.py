@@ -1,6 +1,6 @@
 """The state of the bank that payment requests are judged against."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ class Bank:
     customers: DataFrame
     rates: RateHistory
     transfers: DataFrame
+    stored_parties: DataFrame | None = None
 
     @classmethod
     def read(cls, warehouse: Warehouse) -> "Bank":
@@ -45,8 +46,14 @@ class Bank:
         customers = self.customers.join(accounts.select("customer_id").distinct(), "customer_id", "left_semi")
         return Bank(accounts, customers, self.rates, self.transfers.join(accounts, "account_id", "left_semi"))
 
+    def with_stored_parties(self) -> "Bank":
+        """The same bank with `parties` computed once, for several queues that are judged on these accounts."""
+        return replace(self, stored_parties=materialize(self.parties()))
+
     def parties(self) -> DataFrame:
         """A lookup by account number of everything that the rules ask about a payer or receiver."""
+        if self.stored_parties is not None:
+            return self.stored_parties
         return by_number(
             self._with_owners(), "currency", "balance", "is_active", "has_owner", "owner_status", "daily_limit_kzt"
         )

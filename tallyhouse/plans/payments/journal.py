@@ -51,6 +51,8 @@ _COLUMNS = {
 def settle(requests: DataFrame, bank: Bank, kinds: Collection[str]) -> DataFrame:
     """Decide the requests of the given kinds in `request_id` order, on one set of balances."""
     queue_types = {"transfer": _TransferQueue, "payroll": _PayrollQueue}
+    if len(kinds) > 1:
+        bank = bank.with_stored_parties()
     queues = concurrently(requests.sparkSession, (partial(queue_types[kind], requests, bank) for kind in kinds))
     standing = standing_before(union_all(queue.legs() for queue in queues))
     if len(queues) > 1:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import joins
 from tallyhouse.operators.uniqueness import first_wins
-from tallyhouse.plans import audit, currency, loads, reports, staff
+from tallyhouse.plans import audit, currency, loads, payments, reports, staff
 from tests.support import final_plan
 
 
@@ -82,3 +82,10 @@ def test_the_large_input_is_scanned_once(spark, awkward_dir, monkeypatch, job, t
     result = job(spark, awkward_dir)
     plans = [rows._jdf.queryExecution().sparkPlan().toString() for rows in (*written, result)]
     assert sum(plan.count(f"/{table}.parquet") for plan in plans) == 1
+
+
+def test_transfers_and_salaries_share_one_lookup_of_accounts(spark, awkward_dir, monkeypatch):
+    built, by_number = [], payments.bank.by_number
+    monkeypatch.setattr(payments.bank, "by_number", lambda *given: built.append(given) or by_number(*given))
+    payments.process_payment_queue(spark, awkward_dir)
+    assert len(built) == 1
